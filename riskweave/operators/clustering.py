@@ -2,7 +2,7 @@
 
 Spark ML's k-means draws its start per partition and makes a single attempt. Here the best of many
 starts is chosen on a small weighted sample, drawn by a hash of each row's key (Bachem et al.,
-"Scalable k-Means Clustering via Lightweight Coresets", 2018), and then refined on all rows.
+"Practical Coreset Constructions for Machine Learning", 2017), and then refined on all rows.
 """
 
 from dataclasses import dataclass
@@ -91,8 +91,11 @@ def _refine(rows: DataFrame, centres: np.ndarray) -> Clusters:
 
 def _sample(rows: DataFrame, key: str, clusters: Clusters) -> tuple[np.ndarray, np.ndarray]:
     """About `SAMPLE_SIZE` points at most, and how many rows each stands for."""
-    misfit = nearest_centre(F.col("point"), clusters.centres)["distance"] / clusters.cost
-    chance = F.least(SAMPLE_SIZE * (misfit + 1 / int(clusters.sizes.sum())) / 2, F.lit(1.0))
+    nearest = nearest_centre(F.col("point"), clusters.centres)
+    misfit = nearest["distance"] / clusters.cost
+    # Each cluster has an equal claim to the other half of the sample, so a small one is not lost.
+    claim = F.lit((1 / clusters.sizes / len(clusters.sizes)).tolist())[nearest["index"]]
+    chance = F.least(SAMPLE_SIZE * (misfit + claim) / 2, F.lit(1.0))
     drawn = rows.where(lottery(0, key) < chance).select("point", 1 / chance)
     points, weights = map(np.array, zip(*sorted(drawn.collect())))
     return points, weights

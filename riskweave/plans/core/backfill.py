@@ -61,3 +61,10 @@ def backfill_customer_risk_table(
     if latest_day is not None:
         table.rebuild(latest_day)
     return table.read()
+
+
+def backfill_one_day(spark: SparkSession, data_dir: str, folder: str, day: date) -> DataFrame:
+    """Rebuild one `day` of the table of pairs in `folder`, and return that day."""
+    table = PairTable(spark, Topics.in_folder(data_dir), folder)
+    table.rebuild(day)
+    return table.read().where(F.col("record_day") == day)

@@ -1,13 +1,15 @@
-"""The score to expect of a customer: its own mean, drawn towards that of its age group.
+"""The score to expect of a customer: its own mean and trend, as far as they can be trusted.
 
-The fewer readings a customer has, the more its birth decade counts, and the fewer customers a
-decade has, the more the mean of all customers does. How much is estimated from how scores vary
-within and between customers, as in Bühlmann's credibility theory.
+The fewer readings a customer has, the more its birth decade's mean counts instead, and the fewer
+customers a decade has, the more the mean of all customers does. How much is estimated from how
+scores vary within and between customers, as in Bühlmann's credibility theory. A trend is followed
+to the end of the training data and no further.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.functions.times import DAY, micros
 from riskweave.storage.scratch import materialize
 from riskweave.storage.tables import VersionedTable
 
@@ -31,31 +33,33 @@ class ScoreLevels:
 
     def train(self, taken: DataFrame, years: DataFrame) -> None:
         """Learn from readings and from the customers' `birth_year`s."""
+        day = F.unix_micros("record_ts") / micros(DAY)
         own = taken.groupBy("customer").agg(
             F.count("*").alias("readings"),
             F.avg("score").alias("mean"),
             F.var_pop("score").alias("variance"),
+            F.avg(day).alias("mean_day"),
+            F.max(day).alias("last_day"),
+            F.var_pop(day).alias("day_variance"),
+            F.regr_slope("score", day).alias("slope"),
         )
         decades = years.select("customer", F.expr("birth_year DIV 10").alias("decade"))
         customers = materialize(own.join(decades, "customer", "full"))
-        typical, overall, noise = customers.agg(
+        typical, overall, noise, last_day = customers.agg(
             F.zeroifnull(F.avg("mean")),
             F.zeroifnull(F.expr("sum(mean * readings) / sum(readings)")),
             F.zeroifnull(F.expr("try_divide(sum(variance * readings), sum(readings - 1))")),
+            F.zeroifnull(F.max("last_day")),
         ).first()
 
-        decade_mean = (F.zeroifnull(F.sum("mean")) + _DECADE_BALLAST * typical) / (
-            F.count("mean") + _DECADE_BALLAST
-        )
-        # Four-digit years make at most a thousand decades.
-        priors = F.broadcast(customers.groupBy("decade").agg(decade_mean.alias("prior")))
-        placed = customers.join(priors, "decade", "left").fillna({"prior": typical})
-        gap, uncertainty = F.expr("mean - prior"), noise / F.col("readings")
-        individuality = placed.agg(F.greatest(F.avg(gap * gap - uncertainty), F.lit(0.0))).scalar()
-        trust = F.try_divide(individuality, individuality + uncertainty)
+        placed = _with_decade_prior(customers, typical)
+        mean_error = noise / F.col("readings")
+        offset = _credible(placed, F.expr("mean - prior"), mean_error, weight=F.lit(1.0))
+        slope_error = F.try_divide(mean_error, "day_variance")
+        slope = _credible(placed, F.col("slope"), slope_error, weight=F.col("day_variance"))
         levels = placed.select(
             "customer",
-            (F.col("prior") + F.zeroifnull(trust * gap)).alias("predicted"),
+            (F.col("prior") + offset + slope * (last_day - F.col("mean_day"))).alias("predicted"),
             F.coalesce("mean", F.lit(overall)).alias("baseline"),
         )
         strangers = taken.sparkSession.range(1, numPartitions=1).select(
@@ -68,3 +72,18 @@ class ScoreLevels:
         levels = self.table.read()
         for_strangers = levels.where("customer IS NULL").drop("customer").first()
         return rows.join(levels, "customer", "left").fillna(for_strangers.asDict())
+
+
+def _with_decade_prior(customers: DataFrame, typical: float) -> DataFrame:
+    total = F.zeroifnull(F.sum("mean")) + _DECADE_BALLAST * typical
+    prior = total / (F.count("mean") + _DECADE_BALLAST)
+    # Four-digit years make at most a thousand decades.
+    priors = F.broadcast(customers.groupBy("decade").agg(prior.alias("prior")))
+    return customers.join(priors, "decade", "left").fillna({"prior": typical})
+
+
+def _credible(customers: DataFrame, estimate: Column, error: Column, weight: Column) -> Column:
+    """An estimate shrunk towards 0 by how its `error` variance compares with real differences."""
+    excess = F.try_divide(F.sum(weight * (estimate * estimate - error)), F.sum(weight))
+    real = customers.where(estimate.isNotNull()).agg(F.greatest(excess, F.lit(0.0))).scalar()
+    return F.zeroifnull(estimate * F.try_divide(real, real + error))

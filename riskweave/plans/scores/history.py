@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import record_position
 from riskweave.operators.risk import is_reading, parse_risk, readings, with_risk_ts
+from riskweave.sources.inputs import read_risk_events
 from riskweave.sources.json_lines import read_json_lines
+from riskweave.storage.scratch import scratch_folder
 from riskweave.storage.tables import VersionedTable
 
 SCORE = "customer string, risk_ts timestamp, score float, source string"
@@ -38,3 +40,13 @@ class RiskHistory:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def build_risk_history(
+    spark: SparkSession, data_dir: str, archive: str, folder: str | None = None
+) -> DataFrame:
+    """Load the JSON-lines files in `archive` into a table, merge the topic in, and return it."""
+    history = RiskHistory(spark, folder or scratch_folder(spark, "RiskHistory"))
+    history.load_archive(archive)
+    history.merge_topic(read_risk_events(spark, data_dir))
+    return history.read()

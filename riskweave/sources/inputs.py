@@ -22,10 +22,12 @@ class Topics:
     risk: Topic
 
     @classmethod
-    def in_folder(cls, data_dir: str, **options: Any) -> Self:
+    def in_folder(
+        cls, data_dir: str, changes: str = CHANGES, risk: str = RISK_EVENTS, **options: Any
+    ) -> Self:
         return cls(
-            FolderTopic(table_path(data_dir, CHANGES), CHANGES, **options),
-            FolderTopic(table_path(data_dir, RISK_EVENTS), RISK_EVENTS, **options),
+            FolderTopic(table_path(data_dir, changes), changes, **options),
+            FolderTopic(table_path(data_dir, risk), risk, **options),
         )
 
     @classmethod

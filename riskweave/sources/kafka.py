@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping
 from dataclasses import KW_ONLY, dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,10 @@ class KafkaTopic(Topic):
     partitions: int = 1
     client_options: Mapping[str, str] = field(default_factory=dict)
 
+    connector: ClassVar[str] = "kafka"
+
     def history(self, spark: SparkSession) -> DataFrame:
-        return _as_records(spark.read.format("kafka").options(**self._read_options()).load())
+        return _as_records(spark.read.load(format=self.connector, **self._read_options()))
 
     def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
         options = self._read_options()
@@ -40,14 +43,14 @@ class KafkaTopic(Topic):
             options["startingOffsets"] = self._starting_offsets(positions)
         if self.records_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
-        return _as_records(spark.readStream.format("kafka").options(**options).load())
+        return _as_records(spark.readStream.load(format=self.connector, **options))
 
     def publish(self, records: DataFrame) -> None:
         """Send the keys and values. Kafka assigns their partitions, offsets and times."""
         messages = records.select(
             F.col("record_key").alias("key"), F.col("record_value").alias("value")
         )
-        writer = messages.write.format("kafka").options(**self._connection(), topic=self.name)
+        writer = messages.write.format(self.connector).options(**self._connection(), topic=self.name)
         writer.save(mode="append")
 
     def _connection(self) -> dict[str, str]:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +59,14 @@ class KafkaSink(Sink):
     topic: str
     client_options: Mapping[str, str] = field(default_factory=dict)
 
+    connector: ClassVar[str] = "kafka"
+
     def options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.topic, **self.client_options}
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("kafka").options(**self.options())
+        return rows.writeStream.format(self.connector).options(**self.options())
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        records = spark.read.format("kafka").options(**self.options(), subscribe=self.topic).load()
+        records = spark.read.load(format=self.connector, subscribe=self.topic, **self.options())
         return records.select(F.col("key").cast("string"), F.col("value").cast("string"))

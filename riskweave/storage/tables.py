@@ -59,6 +59,9 @@ class _Table:
 class AppendTable(_Table):
     """Rows that only accumulate."""
 
+    def has_batch(self, batch_id: int) -> bool:
+        return self._is_complete("batch", batch_id)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._write(rows, "batch", batch_id)
 

@@ -7,7 +7,7 @@ from riskweave.functions.ordering import RECORD_ORDER
 from riskweave.operators.changes import profiles
 from riskweave.operators.risk import readings
 from riskweave.storage.tables import MergedTable
-from riskweave.streaming.job import TableJob
+from riskweave.streaming.job import TableJob, advance_state
 
 POINT = "email string, birthYear string, score float, risk_ts timestamp, batch_id long"
 
@@ -44,6 +44,8 @@ class GraphPoints(TableJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.points.has_batch(batch_id):
+            advance_state(batch)
         self.points.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def result(self) -> DataFrame:

@@ -149,3 +149,8 @@ class TableJob(StreamJob):
             self.process(batch, batch_id)
         finally:
             batch.unpersist()
+
+
+def advance_state(batch: DataFrame) -> None:
+    """Compute a replayed batch whose output is stored already: Spark's own state still needs it."""
+    batch.write.format("noop").save(mode="append")

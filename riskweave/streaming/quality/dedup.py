@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.risk import readings
 from riskweave.storage.tables import AppendTable
-from riskweave.streaming.job import TableJob
+from riskweave.streaming.job import TableJob, advance_state
 
 READING = "customer string, risk_ts timestamp, score float"
 
@@ -33,6 +33,8 @@ class FirstSightings(TableJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.distinct.has_batch(batch_id):
+            advance_state(batch)
         self.distinct.append(batch, batch_id)
 
     def result(self) -> DataFrame:

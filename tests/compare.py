@@ -41,11 +41,12 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [_sort_key(row[index]) for index in order])
 
 
-def assert_as_defined(result: DataFrame, query: Callable, data_dir: str | Path) -> None:
-    """The result has the columns, types and rows of the query's SQL definition."""
+def assert_as_defined(result: DataFrame, query: Callable, data_dir: str | Path) -> int:
+    """The result has the columns, types and rows of the query's SQL definition. Counts the rows."""
     actual, expected = result.toArrow(), run_sql(sql_definition(query), data_dir)
     assert _layout(actual) == _layout(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
+    return actual.num_rows
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
