@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+OUTERMOST_BIN = 50
 _FLOAT_DIGITS = 9
 
 
@@ -13,6 +14,12 @@ def is_finite(score: Column) -> Column:
     return F.abs(score) < math.inf
 
 
+def score_bin(score: Column) -> Column:
+    """A finite score rounded down to a whole number; the outermost bins take all beyond them."""
+    limited = F.greatest(F.least(score, F.lit(OUTERMOST_BIN)), F.lit(-OUTERMOST_BIN))
+    return F.floor(limited).cast("int")
+
+
 def needs_exponent(score: Column) -> Column:
     """Whether a score is written with an exponent in JSON."""
     size = F.abs(score)

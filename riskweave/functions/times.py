@@ -9,6 +9,9 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+# Options under which instants pass through JSON unchanged; by default they lose their microseconds.
+WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", "timeZone": "UTC"}
+
 # The accepted spellings of a date and an instant. Spark's casts alone would take many more.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _INSTANT = _DATE + r"T\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
@@ -44,6 +47,11 @@ def utc_midnight(day: Column) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("long") * micros(DAY))
 
 
+def millis_between(start: Column, end: Column) -> Column:
+    """The time from one instant to another in milliseconds, rounded down also when negative."""
+    return F.unix_millis(F.timestamp_micros(F.unix_micros(end) - F.unix_micros(start)))
+
+
 def shifted(instant: Column, by: timedelta) -> Column:
     """An instant moved by an exact duration; adding an interval would follow daylight saving."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(by))

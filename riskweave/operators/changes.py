@@ -12,10 +12,9 @@ from riskweave.functions.documents import fields_once, once
 from riskweave.functions.ordering import RECORD_ORDER, newest
 from riskweave.functions.text import base64_text, birth_year, year_number
 from riskweave.operators.records import with_value_text
-from riskweave.schemas import CUSTOMER, ENVELOPE, VIEWED_ENVELOPE, narrowed
+from riskweave.schemas import CUSTOMER, ELEMENTS_ONLY, VIEWED_ENVELOPE
 
 PROFILE_FIELDS = ("customerName", "phone", "birthDay")
-ENTRIES_ONLY = narrowed(ENVELOPE, "zSetEntries")
 
 
 def envelopes(records: DataFrame, schema: StructType = VIEWED_ENVELOPE) -> DataFrame:
@@ -34,7 +33,7 @@ def with_customer(rows: DataFrame, element: Column) -> DataFrame:
     return decoded.select("*", fields_once(F.from_json("customer", CUSTOMER)))
 
 
-def customer_records(records: DataFrame, schema: StructType = ENTRIES_ONLY) -> DataFrame:
+def customer_records(records: DataFrame, schema: StructType = ELEMENTS_ONLY) -> DataFrame:
     """Add the payload of each record's first entry, and the customer fields found in it."""
     return with_customer(envelopes(records, schema), first_element())
 

@@ -8,6 +8,7 @@ a join, so a node with very many neighbours is merged before the shuffle and spl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.operators.lookups import join_lookup
 from riskweave.storage.scratch import materialize
 
 
@@ -24,20 +25,21 @@ def least_connected(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "least")
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    """Each `node` that has lesser neighbours, with the `least` of them."""
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add the `least` of the lesser neighbours of each edge's `low` or `high` end, if any."""
+    least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    return join_lookup(edges, least, end, "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least one."""
-    joined = edges.join(_least_neighbours(edges), F.expr("low = node"), "left")
+    joined = _with_least_neighbour(edges, "low")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    joined = edges.join(_least_neighbours(edges), F.expr("high = node"))
+    joined = _with_least_neighbour(edges, "high")
     attached = F.when(F.expr("low = least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(attached.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -1,5 +1,7 @@
 """The join of profiles and risk scores by e-mail, and the records published for its pairs."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ from riskweave.schemas import PAIR
 
 PAIR_COLUMNS = tuple(PAIR.names)
 
+# Where the join is bounded in time: how long before and after a score its profile may be sent,
+# and how far out of time order records may arrive.
+LOOKBACK = timedelta(days=7)
+LOOKAHEAD = timedelta(hours=1)
+DISORDER = timedelta(days=3)
+
 
 def pairs(
     profiles: DataFrame,
@@ -20,7 +28,7 @@ def pairs(
     """Pair every profile with every score of exactly the same e-mail, versions and resends too.
 
     The result has `PAIR_COLUMNS`, `profile_ts` and the score's `record_ts`; `bound` is a further
-    condition on the last two. Streams need `lanes` to spread hot accounts. In a batch, adaptive
+    condition on a pair. Streams need `lanes` to spread hot accounts. In a batch, adaptive
     execution splits them.
     """
     profiles = profiles.withColumnRenamed("record_ts", "profile_ts")

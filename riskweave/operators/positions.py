@@ -3,7 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.operators.timelines import Timeline
+
 PARTITION = ["topic", "partition_id"]
+BLOCK_BITS = 16
+
+
+def offset_block(offset: Column) -> Column:
+    """The block of 2 ** `BLOCK_BITS` offsets that holds one: a bounded piece of a partition."""
+    return F.shiftright(offset, BLOCK_BITS)
+
+
+def offset_timeline() -> Timeline:
+    """Each partition's records by offset, in blocks, so that no task sorts a whole partition."""
+    return Timeline(PARTITION, ["record_offset"], offset_block(F.col("record_offset")))
 
 
 def latest_positions(commits: DataFrame) -> DataFrame:

@@ -1,36 +1,58 @@
 """Windows over the rows of a key, for keys that may hold a large part of all rows.
 
-A plain window sorts all rows of a key in one task. Here each key's rows are cut into slices that
-are consecutive in the window's order, such as ten minutes of time or a block of offsets. Slices
-are sorted independently, and only one or two rows of each meet in the key's own task.
+A plain window sorts all rows of a key in one task. Here a large key's rows are cut into slices
+that are consecutive in the window's order. Slices are sorted independently, and only one or two
+rows of each meet in the key's own task. Where the cuts fall never changes a result.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import RECORD_ORDER
-from riskweave.functions.times import time_slot
+from riskweave.functions.times import WITH_MICROSECONDS
+from riskweave.session import shuffle_tasks
 
-SLICE_WIDTH = timedelta(minutes=10)
+# A slice holds about this part of an average task, so that several in one task do no harm.
+SLICES_PER_TASK = 8
+_SAMPLED_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in an order. `slice_of` must never fall as that order advances."""
+    """The rows of each key in an order.
+
+    `slice_of` must never fall as that order advances. It is null for a key that is left whole.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_of: Column
 
     @classmethod
-    def by_time(cls, key: str, order: Sequence[str] = RECORD_ORDER) -> Self:
-        """A timeline whose order begins with an instant, by default that of records."""
-        return cls([key], order, time_slot(F.col(order[0]), SLICE_WIDTH))
+    def measured(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = RECORD_ORDER
+    ) -> Self:
+        """A timeline that cuts the hot keys of `rows` into even slices, and leaves the rest whole.
+
+        The cuts are taken from a sample, so bursts and rows of one instant are divided too. The
+        size of the sample follows the number of tasks and not the number of rows. `rows` should
+        be stored, as they are read here already.
+        """
+        key, position = F.xxhash64(*keys), F.struct(F.xxhash64(*keys).alias("_key"), *order)
+        wanted = shuffle_tasks(rows.sparkSession) * SLICES_PER_TASK * _SAMPLED_PER_SLICE
+        sample = rows.sample(wanted / max(rows.count(), wanted), seed=0)
+        cuts = sample.agg(F.sort_array(F.collect_list(position)).alias("sampled")).select(
+            F.filter("sampled", _fills_a_slice).alias("cuts")
+        )
+        as_json, count, hot_keys = cuts.select(
+            F.to_json("cuts", WITH_MICROSECONDS), F.size("cuts"), F.array_distinct("cuts._key")
+        ).first()
+        known_cuts = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType, WITH_MICROSECONDS)
+        return cls(keys, order, F.when(key.isin(hot_keys), _rank(position, known_cuts, count)))
 
     def steps(self, rows: DataFrame, value: str, keep: Column) -> DataFrame:
         """Add `previous`, the `value` of the key's row before, and keep the rows that meet `keep`.
@@ -42,10 +64,10 @@ class Timeline:
         local = (
             rows.withColumn("_slice", self.slice_of)
             .withColumn("previous", F.lag(value).over(inside))
-            .withColumn("_inner_slice", F.when(~on_edge, F.col("_slice")))
+            .withColumn("_inner_slice", F.when(~on_edge, F.zeroifnull("_slice")))
             .where(F.col("_inner_slice").isNull() | keep)
         )
-        # The first and last rows of all slices share one window; inner rows are done and stay apart.
+        # The first and last rows of all slices share one window. Inner rows are done already.
         across = Window.partitionBy(*self.keys, "_inner_slice").orderBy(*self.order)
         return (
             local.withColumn("previous", F.coalesce("previous", F.lag(value).over(across)))
@@ -53,21 +75,21 @@ class Timeline:
             .drop("_slice", "_inner_slice")
         )
 
-    def running(
-        self, rows: DataFrame, fold: Callable[[str], Column], **results: str
-    ) -> DataFrame:
+    def running(self, rows: DataFrame, fold: Callable[[str], Column], **results: str) -> DataFrame:
         """Add columns with a sum, maximum or minimum over all earlier rows of the key.
 
         `running(rows, F.sum, so_far="amount")` adds `so_far`, which is null where no earlier row
-        has an amount. The rows are read twice, so they should be stored or cheap to compute.
+        has an amount. The rows are read twice, so they should be stored.
         """
         sliced = rows.withColumn("_slice", self.slice_of)
-        values = set(results.values())
-        totals = sliced.groupBy(*self.keys, "_slice").agg(*(fold(v).alias(v) for v in values))
+        values = sorted(set(results.values()))
         across = _earlier(Window.partitionBy(*self.keys).orderBy("_slice"))
         # Each slice is opened by an extra row that stands for all slices before it.
-        openers = totals.withColumns({v: fold(v).over(across) for v in values}).dropna(
-            how="all", subset=list(values)
+        openers = (
+            sliced.dropna(subset="_slice")
+            .groupBy(*self.keys, "_slice")
+            .agg(*(fold(value).alias(value) for value in values))
+            .withColumns({value: fold(value).over(across) for value in values})
         )
         opened = sliced.withColumn("_given", F.lit(True)).unionByName(
             openers.withColumn("_given", F.lit(False)), allowMissingColumns=True
@@ -80,5 +102,22 @@ class Timeline:
         )
 
 
+def _fills_a_slice(position: Column, index: Column) -> Column:
+    """Whether a position in the sorted sample ends a whole slice of its own key."""
+    slice_start = F.get("sampled", index - _SAMPLED_PER_SLICE)
+    return (index % _SAMPLED_PER_SLICE == 0) & (slice_start["_key"] == position["_key"])
+
+
+def _rank(position: Column, cuts: Column, count: int) -> Column:
+    """How many of the sorted cuts lie at or before a position, by binary search."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed)
+
+    strides = [2**bit for bit in reversed(range(max(count, 1).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import base64_text
-from riskweave.operators.changes import (
-    ENTRIES_ONLY,
-    customer_records,
-    envelopes,
-    first_element,
-    profiles,
-)
+from riskweave.operators.changes import customer_records, envelopes, first_element, profiles
 from riskweave.operators.records import record_texts
 from riskweave.operators.risk import risk_values
 from riskweave.operators.views import create_change_views
-from riskweave.schemas import CUSTOMER, RISK
+from riskweave.schemas import CUSTOMER, ELEMENTS_ONLY, RISK
 from riskweave.sources.inputs import read_changes, read_risk_events
 
 BIRTH_YEARS = """
@@ -49,7 +43,7 @@ def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The element of every envelope's first entry, still in base64."""
-    parsed = envelopes(read_changes(spark, data_dir), ENTRIES_ONLY)
+    parsed = envelopes(read_changes(spark, data_dir), ELEMENTS_ONLY)
     return parsed.select(first_element().alias("encodedCustomer"))
 
 

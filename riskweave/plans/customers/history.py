@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import RECORD_ORDER
-from riskweave.functions.times import time_slot
 from riskweave.operators.changes import PROFILE_FIELDS, profiles
-from riskweave.operators.timelines import SLICE_WIDTH
+from riskweave.operators.timelines import Timeline
 from riskweave.sources.inputs import read_changes
 from riskweave.storage.scratch import materialize, scratch_folder
 from riskweave.storage.tables import VersionedTable
@@ -20,10 +19,12 @@ VERSION = """
 def profile_versions(written: DataFrame) -> DataFrame:
     """One row per unbroken run of equal profiles of an e-mail, numbered from 1.
 
-    Runs are found within slices of time, so that no task sorts all writes of a busy e-mail. Only
+    Runs are found within slices, so that no task sorts all writes of a busy e-mail. Only
     one row per slice is needed to number them throughout and to rejoin those that a slice cut.
     """
-    runs = materialize(_runs_within_slices(written))
+    stored = materialize(written.select("email", *RECORD_ORDER, *PROFILE_FIELDS))
+    sliced = stored.withColumn("slice", F.zeroifnull(Timeline.measured(stored, ["email"]).slice_of))
+    runs = materialize(_runs_within_slices(sliced))
     ends = F.struct("valid_from", F.coalesce("next_run_from", "next_slice_from").alias("valid_to"))
     return (
         runs.join(_slice_links(runs), ["email", "slice"])
@@ -38,21 +39,17 @@ def profile_versions(written: DataFrame) -> DataFrame:
     )
 
 
-def _runs_within_slices(written: DataFrame) -> DataFrame:
+def _runs_within_slices(sliced: DataFrame) -> DataFrame:
     whole = Window.partitionBy("email", "slice")
     in_order = whole.orderBy(*RECORD_ORDER)
     document = F.struct(*PROFILE_FIELDS)
-    starts = (
-        written.withColumn("slice", time_slot(F.col("record_ts"), SLICE_WIDTH))
-        .withColumns(
-            {
-                "place": F.row_number().over(in_order),
-                "end_place": F.count("*").over(whole) + 1,
-                "repeats": document.eqNullSafe(F.lag(document).over(in_order)),
-            }
-        )
-        .where("NOT repeats")
-    )
+    starts = sliced.withColumns(
+        {
+            "place": F.row_number().over(in_order),
+            "end_place": F.count("*").over(whole) + 1,
+            "repeats": document.eqNullSafe(F.lag(document).over(in_order)),
+        }
+    ).where("NOT repeats")
     return starts.select(
         "email",
         "slice",

@@ -7,28 +7,32 @@ The log is not played one command at a time. Each command on a member is describ
     reset     the score that replaces that of a present member (null: it keeps its own), and
     add       what is added to a present member's score after that.
 
-Consecutive effects combine into one of the same form. They are combined per slice of time and then
-per member, so the commands on a busy member never meet in one task.
+Consecutive effects combine into one of the same form. They are combined per slice of a member's
+commands and then per member, so the commands on a busy member never meet in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.documents import once
 from riskweave.functions.ordering import RECORD_ORDER
 from riskweave.functions.text import base64_text
-from riskweave.functions.times import time_slot
 from riskweave.operators.sorted_sets import entry_score, set_commands
-from riskweave.operators.timelines import SLICE_WIDTH
+from riskweave.operators.timelines import Timeline
 from riskweave.sources.inputs import read_changes
+from riskweave.storage.scratch import materialize
 
 _MEMBER = ["set_name", "member"]
 
 
 def final_members(changes: DataFrame) -> DataFrame:
     """The `set_name`, `member` and `score` of all members that are left, starting from empty sets."""
-    effects = _effects(changes).withColumn("slice", time_slot(F.col("record_ts"), SLICE_WIDTH))
-    per_slice = _combine(effects, [*_MEMBER, "slice"], [*RECORD_ORDER, "item"])
+    effects = materialize(_effects(changes))
+    timeline = Timeline.measured(effects, _MEMBER, [*RECORD_ORDER, "item"])
+    sliced = effects.withColumn("slice", timeline.slice_of)
+    per_slice = _combine(sliced, [*_MEMBER, "slice"], timeline.order)
     per_member = _combine(per_slice, _MEMBER, ["slice"])
     return per_member.where("create IS NOT NULL").select(*_MEMBER, F.col("create").alias("score"))
 
@@ -68,7 +72,7 @@ def _item(element: Column, number: Column, removes: bool) -> Column:
     )
 
 
-def _combine(effects: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+def _combine(effects: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The one effect that equals each group's effects in order."""
     whole = Window.partitionBy(*group)
     step = F.col("step")

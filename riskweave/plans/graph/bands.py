@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.changes import newest_birth_years
+from riskweave.operators.lookups import join_lookup
 from riskweave.operators.risk import readings
 from riskweave.sources.inputs import read_changes, read_risk_events
 
@@ -14,7 +15,7 @@ def score_bands(taken: DataFrame, years: DataFrame, accuracy: int = 1000) -> Dat
     """Per birth year, scores whose ranks are within 1 / `accuracy` of the `QUANTILES`."""
     estimates = F.percentile_approx("score", list(QUANTILES.values()), accuracy)
     return (
-        taken.join(years, "customer")
+        join_lookup(taken, years, "customer")
         .groupBy("birthYear")
         .agg(
             F.count("*").alias("readings"),

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskweave.functions.scores import score_bin
 from riskweave.operators.changes import numeric_birth_years
 from riskweave.operators.risk import readings
 from riskweave.sources.inputs import read_changes, read_risk_events
 
-OUTERMOST_BIN = 50
-
 
 def density_grid(taken: DataFrame, years: DataFrame) -> DataFrame:
-    """Readings and customers per birth year and whole score; the outermost bins take all beyond."""
-    on_grid = F.greatest(F.least("score", F.lit(OUTERMOST_BIN)), F.lit(-OUTERMOST_BIN))
+    """Readings and customers per birth year and whole score. Readings are counted first."""
     year_total = F.sum("readings").over(Window.partitionBy("birth_year"))
     return (
-        taken.groupBy("customer", F.floor(on_grid).cast("int").alias("score_bin"))
+        taken.groupBy("customer", score_bin(F.col("score")).alias("score_bin"))
         .count()
         .join(years, "customer")
         .groupBy("birth_year", "score_bin")

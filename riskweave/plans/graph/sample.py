@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import RECORD_ID, lottery
 from riskweave.operators.changes import newest_birth_years
+from riskweave.operators.lookups import join_lookup
 from riskweave.operators.risk import readings
 from riskweave.sources.inputs import read_changes, read_risk_events
 from riskweave.storage.scratch import materialize
@@ -23,16 +24,18 @@ def sample_per_year(taken: DataFrame, years: DataFrame, size: int, seed: int) ->
     so a year of any size sends only a few hundred rows to its task.
     """
     eligible = materialize(
-        taken.join(years, "customer").select(*RECORD_ID, "birthYear", "customer", "score")
+        join_lookup(taken, years, "customer").select(*RECORD_ID, "birthYear", "customer", "score")
     )
     shortlist = size + _CERTAINTY + math.sqrt(_CERTAINTY**2 + 2 * _CERTAINTY * size)
     number = lottery(seed, *RECORD_ID)
-    place = F.row_number().over(Window.partitionBy("birthYear", "count").orderBy(number, *RECORD_ID))
+    by_number = Window.partitionBy("birthYear").orderBy(number, *RECORD_ID)
     weight = F.col("count") / F.least("count", F.lit(size))
     return (
         eligible.join(materialize(eligible.groupBy("birthYear").count()), "birthYear")
         .where(number * F.col("count") <= shortlist)
-        .withColumn("place", place)
+        # Spark splits a large year in the join only if the window does not rely on its shuffle.
+        .repartition("birthYear")
+        .withColumn("place", F.row_number().over(by_number))
         .where(F.col("place") <= size)
         .select(*eligible.columns, weight.alias("weight"))
     )

@@ -19,14 +19,16 @@ def with_profile_in_force(scores: DataFrame, written: DataFrame) -> DataFrame:
     """
     versions = written.select(
         F.col("email").alias("customer"),
-        "record_ts",
+        *RECORD_ORDER,
         F.lit(False).alias("is_score"),
         F.struct(*RECORD_ORDER, "birthYear").alias("profile"),
     )
-    events = versions.unionByName(scores.withColumn("is_score", F.lit(True)), True)
-    timeline = Timeline.by_time("customer", ["record_ts", "is_score"])
+    events = materialize(
+        versions.unionByName(scores.withColumn("is_score", F.lit(True)), allowMissingColumns=True)
+    )
     return (
-        timeline.running(materialize(events), F.max, in_force="profile")
+        Timeline.measured(events, ["customer"], ["record_ts", "is_score", *RECORD_ID])
+        .running(events, F.max, in_force="profile")
         .where("is_score")
         .select(
             *RECORD_ID,

@@ -44,15 +44,14 @@ def bound_coverage(
         event(shifted(sent, -lookahead), _OPENS, 1, list(counters.values())),
         *(event(shifted(sent, h * HOUR), _CLOSES, -1, [name]) for h, name in counters.items()),
     )
-    events = written.select("email", F.inline(periods)).unionByName(
-        scores.select(
-            F.col("customer").alias("email"), sent.alias("at"), F.lit(_SCORE).alias("phase")
-        ),
-        allowMissingColumns=True,
-    )
-    counted = Timeline.by_time("email", ["at", "phase"]).running(
-        materialize(events), F.sum, **{name: name for name in names}
+    scored = F.array(event(sent, _SCORE, 0, []))
+    events = materialize(
+        written.select("email", "record_offset", F.inline(periods)).union(
+            scores.select("customer", "record_offset", F.inline(scored))
+        )
     )
+    timeline = Timeline.measured(events, ["email"], ["at", "phase", "record_offset"])
+    counted = timeline.running(events, F.sum, **{name: name for name in names})
     totals = counted.where(F.col("phase") == _SCORE).agg(*map(_kept, names))
     bounds = F.create_map(*(part for h, name in counters.items() for part in (F.lit(h), name)))
     return totals.select("unbounded", F.explode(bounds).alias("lookback_hours", "kept")).select(

@@ -7,27 +7,28 @@ from riskweave.functions.documents import once
 from riskweave.functions.ordering import RECORD_ID, RECORD_ORDER, newest
 from riskweave.functions.text import folded_email
 from riskweave.operators.changes import profiles
+from riskweave.operators.lookups import join_lookup
 from riskweave.operators.risk import attributed_scores
 from riskweave.sources.inputs import read_changes, read_risk_events
 from riskweave.storage.scratch import materialize
 
 
 def join_folded(scores: DataFrame, written: DataFrame) -> DataFrame:
-    """Each score with the newest profile of its folded address; `recovered` if no e-mail is exact."""
+    """Each score with the newest profile of its folded address.
+
+    A row is `recovered` if no profile spells the address exactly as the score does.
+    """
     spellings = materialize(written.select("email", "birthYear", *RECORD_ORDER))
-    lookup = (
+    newest_by_folded = (
         spellings.groupBy(folded_email(F.col("email")).alias("folded"))
         .agg(newest("email", "birthYear").alias("profile"))
         .where("folded != ''")
     )
-    exact = spellings.select(F.col("email").alias("exact")).distinct()
-    return (
-        scores.select("*", once(folded_email(F.col("customer"))).alias("folded"))
-        .join(lookup, "folded")
-        .join(exact, F.expr("customer = exact"), "left")
-        .select(
-            *RECORD_ID, "customer", "profile.*", "score", F.isnull("exact").alias("recovered")
-        )
+    exact = spellings.select(F.col("email").alias("customer"), F.lit(True).alias("exact"))
+    folded = scores.withColumn("folded", once(folded_email(F.col("customer"))))
+    matched = join_lookup(folded, newest_by_folded, "folded")
+    return join_lookup(matched, exact.distinct(), "customer", "left").select(
+        *RECORD_ID, "customer", "profile.*", "score", F.isnull("exact").alias("recovered")
     )
 
 

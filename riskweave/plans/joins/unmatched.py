@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import folded_email
-from riskweave.operators.changes import ENTRIES_ONLY, envelopes, is_profile, with_customer
+from riskweave.operators.changes import envelopes, is_profile, with_customer
+from riskweave.operators.lookups import join_lookup
 from riskweave.operators.risk import attributed_scores
+from riskweave.schemas import ELEMENTS_ONLY
 from riskweave.sources.inputs import read_changes, read_risk_events, read_snapshot
 from riskweave.storage.scratch import materialize
 
@@ -17,25 +19,24 @@ def unmatched_customers(scores: DataFrame, changes: DataFrame, snapshot: DataFra
     written, but not as an envelope's first entry. `snapshot_only`: it is in the export. `unknown`.
     """
     addresses = materialize(_sightings(scores, changes, snapshot))
-    folded = folded_email(F.col("customer"))
-    spellings = addresses.where("first_index = 0").select(folded.alias("spelling")).distinct()
+    addresses = addresses.withColumn("folded", folded_email(F.col("customer")))
+    spellings = addresses.where("first_index = 0").select("folded", F.lit(True).alias("misspelt"))
+    unmatched = addresses.where("records > 0 AND first_index IS DISTINCT FROM 0")
     cause = (
-        F.when(F.col("spelling").isNotNull(), "spelling")
+        F.when(F.col("misspelt"), "spelling")
         .when(F.col("first_index").isNotNull(), "later_entry")
         .when(F.col("exported"), "snapshot_only")
         .otherwise("unknown")
     )
-    return (
-        addresses.where("records > 0 AND first_index IS DISTINCT FROM 0")
-        .join(spellings, folded == F.col("spelling"), "left")
-        .select("customer", "records", "last_ts", cause.alias("cause"))
+    return join_lookup(unmatched, spellings.distinct(), "folded", "left").select(
+        "customer", "records", "last_ts", cause.alias("cause")
     )
 
 
 def _sightings(scores: DataFrame, changes: DataFrame, snapshot: DataFrame) -> DataFrame:
     """All that the three inputs say of each address, gathered in one shuffle."""
     address = F.col("email").alias("customer")
-    entries = envelopes(changes, ENTRIES_ONLY).select(
+    entries = envelopes(changes, ELEMENTS_ONLY).select(
         F.posexplode("zSetEntries.element").alias("index", "element")
     )
     written = with_customer(entries, F.col("element")).where(is_profile()).select(address, "index")

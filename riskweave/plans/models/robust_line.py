@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.changes import numeric_birth_years
+from riskweave.operators.lookups import join_lookup
 from riskweave.operators.risk import readings
 from riskweave.sources.inputs import read_changes, read_risk_events
 from riskweave.storage.scratch import materialize
@@ -124,7 +125,7 @@ def _matrix(moments: list[float]) -> np.ndarray:
 def robust_risk_age_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The robust line of all readings' scores on their customers' birth years since 1900."""
     taken = readings(read_risk_events(spark, data_dir))
-    dated = taken.join(numeric_birth_years(read_changes(spark, data_dir)), "customer")
+    dated = join_lookup(taken, numeric_birth_years(read_changes(spark, data_dir)), "customer")
     return huber_line(
         dated.select((F.col("birth_year") - BASE_YEAR).alias("x"), F.col("score").alias("y"))
     )

@@ -31,23 +31,42 @@ def field_census(changes: DataFrame, risk_events: DataFrame) -> DataFrame:
         .unionByName(risk_documents)
         .select("record_ts", "document", once(any_fields(mark_strings(F.col("text")))).alias("all"))
     )
-    fields = parsed.select(
-        "record_ts", "document", F.map_keys("all").alias("names"), F.map_values("all").alias("texts")
-    ).select("*", F.explode(F.array_distinct("names")).alias("field"))
-    # A field that is given twice counts by its last value.
-    from_end = F.array_position(F.reverse("names"), F.col("field")).cast("int")
+    # Most documents have one of a few layouts, so these are counted first and taken apart after.
+    layouts = parsed.groupBy(
+        "document",
+        F.map_keys("all").alias("names"),
+        F.transform(F.map_values("all"), json_type).alias("types"),
+    ).agg(
+        F.count("*").alias("records"),
+        F.min("record_ts").alias("first_seen"),
+        F.max("record_ts").alias("last_seen"),
+    )
     return (
-        fields.withColumn("text", F.element_at("texts", -from_end))
-        .groupBy("document", "field", json_type(F.col("text")).alias("json_type"))
+        _last_of_each_name(layouts)
+        .groupBy("document", "field", "json_type")
         .agg(
-            F.count("*").alias("records"),
-            F.min("record_ts").alias("first_seen"),
-            F.max("record_ts").alias("last_seen"),
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("declared", _is_declared())
     )
 
 
+def _last_of_each_name(layouts: DataFrame) -> DataFrame:
+    """One row per layout and `field`. A field that is given twice has its last `json_type`."""
+
+    def described(name: Column, place: Column) -> Column:
+        kind = F.get("types", place)
+        return F.struct(name.alias("field"), place.alias("place"), kind.alias("json_type"))
+
+    def is_last(item: Column, index: Column) -> Column:
+        return ~F.get("by_name", index + 1)["field"].eqNullSafe(item["field"])
+
+    ordered = layouts.withColumn("by_name", once(F.sort_array(F.transform("names", described))))
+    return ordered.select("*", F.inline(F.filter("by_name", is_last)))
+
+
 def _change_documents(changes: DataFrame) -> DataFrame:
     """The three nested documents of each change record, each as JSON `text`."""
     entries = envelopes(changes, struct_of(zSetEntries=ArrayType(TEXT)))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.times import DAY, HOUR, utc_day
+from riskweave.functions.times import DAY, HOUR, millis_between, utc_day
 from riskweave.operators.percentiles import exact_percentiles
 from riskweave.operators.risk import readings
 from riskweave.sources.inputs import read_risk_events
@@ -16,10 +16,9 @@ _MILLISECOND = timedelta(milliseconds=1)
 
 def daily_delays(taken: DataFrame) -> DataFrame:
     """Per day of sending, the number of early and late readings and exact percentiles of delay."""
-    micros = F.unix_micros("record_ts") - F.unix_micros("risk_ts")
-    whole_millis = F.unix_millis(F.timestamp_micros(micros))
+    sent = F.col("record_ts")
     tallies = taken.groupBy(
-        utc_day(F.col("record_ts")).alias("record_day"), whole_millis.alias("delay")
+        utc_day(sent).alias("record_day"), millis_between(F.col("risk_ts"), sent).alias("delay")
     ).count()
     delay = F.col("delay")
     classes = {

@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators.positions import PARTITION
-from riskweave.operators.timelines import Timeline
+from riskweave.operators.positions import PARTITION, offset_timeline
 from riskweave.sources.inputs import read_both_topics
 
 
-def offset_gaps(records: DataFrame, block_bits: int = 16) -> DataFrame:
-    """One row per range of offsets missing between two neighbouring records.
-
-    A partition is searched in blocks of 2 ** `block_bits` offsets, never as a whole.
-    """
+def offset_gaps(records: DataFrame) -> DataFrame:
+    """One row per range of offsets missing between two neighbouring records."""
     offset, before = F.col("record_offset"), F.col("previous.record_offset")
-    by_offset = Timeline(PARTITION, ["record_offset"], F.shiftright(offset, block_bits))
     placed = records.select(*PARTITION, offset, F.struct(offset, "record_ts").alias("record"))
-    return by_offset.steps(placed, "record", keep=offset - 1 > before).select(
+    return offset_timeline().steps(placed, "record", keep=offset - 1 > before).select(
         *PARTITION,
         (before + 1).alias("first_missing"),
         (offset - 1).alias("last_missing"),

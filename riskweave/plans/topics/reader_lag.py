@@ -3,29 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators.positions import (
-    PARTITION,
-    expired_records,
-    latest_positions,
-    partition_extents,
-)
+from riskweave.operators.positions import PARTITION, expired_records, latest_positions, offset_block
 from riskweave.sources.inputs import read_both_topics, read_commits
 from riskweave.storage.scratch import materialize
 
+_POSITION = ["reader", *PARTITION, "next_offset"]
+
 
 def backlogs(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """One row per reader and partition with records, whether the reader has been there or not."""
-    readers = commits.agg(F.collect_set("reader")).scalar()
+    """One row per reader and partition with records, whether the reader has been there or not.
+
+    Records are totalled per block of offsets once for all readers. Only in the block in which a
+    reader stands are they counted one by one.
+    """
     # Stored, so that Spark sees how small it is and need not shuffle the records to meet it.
-    positions = materialize(
-        partition_extents(records)
-        .withColumn("readers", readers)
-        .withColumn("reader", F.explode("readers"))
-        .drop("readers")
-        .join(latest_positions(commits), ["reader", *PARTITION], "left")
-    )
+    positions = materialize(latest_positions(commits))
     next_offset = F.col("next_offset")
-    is_unread = next_offset.isNull() | (F.col("record_offset") >= next_offset)
     status = (
         F.when(next_offset.isNull(), "never_read")
         .when(expired_records() > 0, "lost")
@@ -33,18 +26,51 @@ def backlogs(records: DataFrame, commits: DataFrame) -> DataFrame:
         .when(next_offset - 1 > F.col("last_offset"), "beyond_end")
         .otherwise("current")
     )
+    placed = records.withColumn("block", offset_block(F.col("record_offset")))
     return (
-        records.join(positions, PARTITION)
-        .groupBy(*positions.columns)
+        _later_blocks(placed, positions)
+        .unionByName(_rest_of_own_block(placed, positions), allowMissingColumns=True)
+        .groupBy(_POSITION)
         .agg(
-            F.count_if(is_unread).alias("unread"),
-            F.min(F.when(is_unread, F.col("record_ts"))).alias("oldest_unread_ts"),
+            F.zeroifnull(F.sum("backlog.records")).alias("unread"),
+            F.min("backlog.oldest_ts").alias("oldest_unread_ts"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
         )
         .withColumns({"expired": expired_records(), "status": status})
         .drop("first_offset", "last_offset")
     )
 
 
+def _later_blocks(placed: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each block's extent once per reader, with a `backlog` if the reader has yet to reach it."""
+    blocks = placed.groupBy(*PARTITION, "block").agg(
+        F.struct(F.count("*").alias("records"), F.min("record_ts").alias("oldest_ts")).alias("all"),
+        F.min("record_offset").alias("first_offset"),
+        F.max("record_offset").alias("last_offset"),
+    )
+    # Readers are applications, so their number does not grow with the records.
+    readers = positions.agg(F.collect_set("reader")).scalar()
+    is_ahead = F.col("next_offset").isNull() | (F.col("block") > offset_block(F.col("next_offset")))
+    return (
+        blocks.withColumn("readers", readers)
+        .withColumn("reader", F.explode("readers"))
+        .join(positions, ["reader", *PARTITION], "left")
+        .withColumn("backlog", F.when(is_ahead, F.col("all")))
+        .select(*_POSITION, "backlog", "first_offset", "last_offset")
+    )
+
+
+def _rest_of_own_block(placed: DataFrame, positions: DataFrame) -> DataFrame:
+    one = F.struct(F.lit(1).cast("long").alias("records"), F.col("record_ts").alias("oldest_ts"))
+    own_blocks = positions.withColumn("block", offset_block(F.col("next_offset")))
+    return (
+        placed.join(own_blocks, [*PARTITION, "block"])
+        .where("record_offset >= next_offset")
+        .select(*_POSITION, one.alias("backlog"))
+    )
+
+
 def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader's position, backlog and lost records in every partition of both topics."""
     return backlogs(read_both_topics(spark, data_dir), read_commits(spark, data_dir))

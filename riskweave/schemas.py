@@ -26,11 +26,6 @@ def struct_of(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-def narrowed(schema: StructType, *names: str) -> StructType:
-    """The named fields of a schema, so that the JSON parser can skip all others."""
-    return StructType([schema[name] for name in names])
-
-
 RECORD = struct_of(
     record_offset=LongType(),
     partition_id=LongType(),
@@ -50,6 +45,9 @@ ENVELOPE = struct_of(
     zSetEntries=ArrayType(struct_of(element=TEXT, score=TEXT)),
 )
 
+# The part of it that leads to a customer. The parser skips the rest, which saves a third.
+ELEMENTS_ONLY = struct_of(zSetEntries=ArrayType(struct_of(element=TEXT)))
+
 # `exitType` is a misspelling and stays null; the views also offer the field that producers send.
 VIEWED_ENVELOPE = StructType([*ENVELOPE, StructField("existType", TEXT)])
 

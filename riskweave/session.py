@@ -1,5 +1,6 @@
 """Spark sessions and settings."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -7,10 +8,13 @@ from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins of all risk records with a lookup count on these two to split a hot account.
+    # Batch joins count on these two to split a hot account.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Decoding a megabyte of compressed JSON takes far longer than opening a file.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -43,3 +47,20 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process instead of on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle divides its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def executor_heap_bytes(spark: SparkSession) -> int:
+    """The size of one executor's heap."""
+    if runs_locally(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return spark._jsc.getConf().getSizeAsBytes("spark.executor.memory", "1g")

@@ -1,10 +1,10 @@
 """Scratch space in the folder that the cluster shares, so that it outlives any executor."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweave.session import runs_locally
 from riskweave.storage.files import Location
 
 
@@ -14,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not runs_locally(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="riskweave-"))
     return context.getCheckpointDir()

@@ -8,12 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.operators.lanes import Lanes
 from riskweave.sources.inputs import Topics
 from riskweave.storage.scratch import scratch_folder
 from riskweave.storage.sinks import KafkaSink, Sink
 from riskweave.streaming.core.birth_years import BirthYears
 from riskweave.streaming.core.publish import Publisher
 from riskweave.streaming.core.risk_scores import RiskScores
+from riskweave.streaming.settings import state_fits_heap
 
 OUTPUT_TOPIC = "customer_risk"
 _WATCH_SECONDS = 0.05
@@ -31,15 +33,19 @@ class Delivery:
     topics: Topics
     folder: str
     sink: Sink | None = None
+    lanes: Lanes | None = None
+    state_on_heap: bool = False
 
     def __post_init__(self) -> None:
+        join = {"sink": self.sink, "lanes": self.lanes, "state_on_heap": self.state_on_heap}
         self.jobs = {
             "birth_years": BirthYears(self.spark, self.topics, f"{self.folder}/birth_years"),
             "risk_scores": RiskScores(self.spark, self.topics, f"{self.folder}/risk_scores"),
-            "publish": Publisher(self.spark, self.topics, f"{self.folder}/publish", self.sink),
+            "publish": Publisher(self.spark, self.topics, f"{self.folder}/publish", **join),
         }
 
     def run(self, until_done: bool = False, interval: str | None = None) -> None:
+        """Start the jobs and wait until all have ended or one has failed."""
         with ExitStack() as started:
             running = []
             for job in self.jobs.values():
@@ -72,10 +78,12 @@ def live_topic_delivery(
     With `brokers`, the topics are read from and the pairs published to Kafka. Without, the tables
     in `data_dir` and a scratch folder stand in for the topics.
     """
-    topics, sink = Topics.in_folder(data_dir), None
+    folder = scratch_folder(spark, "Delivery")
     if brokers:
         topics = Topics.on_brokers(brokers, tolerate_loss=True)
-        sink = KafkaSink(brokers, OUTPUT_TOPIC)
-    delivery = Delivery(spark, topics, scratch_folder(spark, "Delivery"), sink)
+        delivery = Delivery(spark, topics, folder, KafkaSink(brokers, OUTPUT_TOPIC))
+    else:
+        on_heap = state_fits_heap(spark, data_dir)
+        delivery = Delivery(spark, Topics.in_folder(data_dir), folder, state_on_heap=on_heap)
     delivery.run(until_done=True)
     return delivery.result()

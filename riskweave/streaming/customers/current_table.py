@@ -16,7 +16,7 @@ from riskweave.operators.changes import (
     snapshot_profiles,
     with_customer,
 )
-from riskweave.schemas import ENVELOPE, SET_COMMAND
+from riskweave.schemas import ELEMENTS_ONLY, SET_COMMAND
 from riskweave.sources.inputs import read_snapshot
 from riskweave.storage.tables import MergedTable
 from riskweave.streaming.job import TableJob
@@ -26,7 +26,7 @@ CHANGE = """
     record_ts timestamp, record_offset long, partition_id long
 """
 
-_ENTRIES_AND_MEMBERS = StructType([ENVELOPE["zSetEntries"], SET_COMMAND["members"]])
+_ENTRIES_AND_MEMBERS = StructType([*ELEMENTS_ONLY, SET_COMMAND["members"]])
 _SNAPSHOT_BATCH = -1
 
 

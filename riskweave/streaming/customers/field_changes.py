@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import RECORD_ORDER, record_position
 from riskweave.operators.changes import PROFILE_FIELDS, profiles
+from riskweave.operators.lookups import join_lookup
 from riskweave.operators.timelines import Timeline
 from riskweave.storage.tables import AppendTable, MergedTable
 from riskweave.streaming.job import TableJob
@@ -54,11 +55,11 @@ def _newest(written: DataFrame) -> DataFrame:
 def _changed_fields(written: DataFrame, known: DataFrame) -> DataFrame:
     known_positions = known.select("email", record_position().alias("known"))
     fresh = (
-        written.join(known_positions, "email", "left")
+        join_lookup(written, known_positions, "email", "left")
         .where(F.col("known").isNull() | (record_position() > F.col("known")))
         .drop("known")
     )
-    edits = Timeline.by_time("email").steps(
+    edits = Timeline.measured(written, ["email"]).steps(
         fresh.unionByName(known), "document", keep=F.col("previous") != F.col("document")
     )
     fields = (

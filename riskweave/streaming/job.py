@@ -1,7 +1,7 @@
 """What all streaming jobs share: their folder, their settings, and how they are run."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any, ClassVar, Self
 
@@ -11,27 +11,9 @@ from pyspark.sql.types import StructType
 
 from riskweave.session import default_settings
 from riskweave.sources.inputs import Topics
-from riskweave.storage.files import Location
 from riskweave.storage.scratch import scratch_folder
 from riskweave.storage.sinks import FolderSink, Sink
-
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-STREAM_SETTINGS = {
-    # State that is kept for ever outgrows the executors' heaps, so it goes to their disks.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
-# On a local disk Hadoop keeps checksums itself, and its default renaming starts a process per file.
-LOCAL_FOLDER_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+from riskweave.streaming.settings import state_fits_heap, stream_settings
 
 
 @dataclass
@@ -39,16 +21,22 @@ class StreamJob(ABC):
     """A job that reads `topics` and keeps its progress and its tables in `folder`.
 
     A job made on the folder of an earlier one resumes it. On a cluster, all executors must be
-    able to reach the folder.
+    able to reach the folder. Spark's state goes to the executors' disks; `state_on_heap` is about
+    twice as fast, but only fit for input that is known to stay small.
     """
 
     spark: SparkSession
     topics: Topics
     folder: str
+    state_on_heap: bool = field(default=False, kw_only=True)
+
+    uses_state_store: ClassVar[bool] = False
 
     @classmethod
     def on_tables(cls, spark: SparkSession, data_dir: str, **parameters: Any) -> Self:
         """The job for a single run over a folder of tables, working in scratch space."""
+        if cls.uses_state_store:
+            parameters.setdefault("state_on_heap", state_fits_heap(spark, data_dir))
         folder = scratch_folder(spark, cls.__name__)
         return cls(spark, Topics.in_folder(data_dir), folder, **parameters)
 
@@ -73,8 +61,7 @@ class StreamJob(ABC):
         It runs until it is stopped, with a batch every `interval` ("30 seconds") or as often as
         it can. With `until_done`, it ends by itself when the present backlog is done.
         """
-        is_local = Location(self.spark, self.folder).is_local()
-        settings = STREAM_SETTINGS | (LOCAL_FOLDER_SETTINGS if is_local else {})
+        settings = stream_settings(self.spark, self.folder, self.state_on_heap)
         with default_settings(self.spark, settings):
             writer = self.writer().option("checkpointLocation", self.path("progress"))
             if until_done:

@@ -8,6 +8,7 @@ from riskweave.operators.changes import profiles
 from riskweave.operators.lanes import Lanes
 from riskweave.operators.pairs import join_sides
 from riskweave.operators.risk import attributed_scores
+from riskweave.session import shuffle_tasks
 from riskweave.sources.topic import Topic
 from riskweave.storage.files import Location
 from riskweave.streaming.job import SinkJob
@@ -26,6 +27,8 @@ class JoinJob(SinkJob):
     lanes: Lanes | None = None
     sample_fraction: float = 0.01
 
+    uses_state_store = True
+
     def saved_lanes(self) -> Lanes:
         """The lanes of the first start, by which the saved state is keyed."""
         folder = Location(self.spark, self.folder)
@@ -43,7 +46,7 @@ class JoinJob(SinkJob):
             profiles(self._sample(self.topics.changes)),
             attributed_scores(self._sample(self.topics.risk)),
         )
-        return Lanes.measure(sides, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return Lanes.measure(sides, shuffle_tasks(self.spark))
 
     def _sample(self, topic: Topic) -> DataFrame:
         return topic.history(self.spark).sample(self.sample_fraction, seed=0)

@@ -7,47 +7,55 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.times import DAY, HOUR, WEEK, micros
+from riskweave.functions.times import WEEK, micros, shifted, time_slot
 from riskweave.operators.changes import profiles
-from riskweave.operators.pairs import pairs
+from riskweave.operators.pairs import DISORDER, LOOKAHEAD, LOOKBACK, pairs
 from riskweave.operators.risk import attributed_scores
 from riskweave.streaming.joining import JoinJob
 
 
 @dataclass
 class BoundedPairs(JoinJob):
-    """Appends the pairs whose profile was sent from `lookback` before to `lookahead` after the score.
+    """Appends the pairs whose profile was sent at most `lookback` before or `lookahead` after.
 
     Records leave the state once the watermark shows that they can no longer match. `disorder` is
     how far out of time order records may arrive and still be joined.
+
+    The score's week is part of the join key, and a profile is copied into each week that it can
+    reach. A long backlog therefore compares a score only with the profiles near it in time.
     """
 
-    lookback: timedelta = WEEK
-    lookahead: timedelta = HOUR
-    disorder: timedelta = 3 * DAY
+    lookback: timedelta = LOOKBACK
+    lookahead: timedelta = LOOKAHEAD
+    disorder: timedelta = DISORDER
 
     def rows(self) -> DataFrame:
         delay = f"{micros(self.disorder)} microseconds"
-        written = profiles(self.topics.changes.stream(self.spark))
-        scores = attributed_scores(self.topics.risk.stream(self.spark))
         sent = F.col("record_ts")
+        reach = (time_slot(shifted(sent, by), WEEK) for by in (-self.lookahead, self.lookback))
+        written = profiles(self.topics.changes.stream(self.spark)).withWatermark("record_ts", delay)
+        scores = attributed_scores(self.topics.risk.stream(self.spark))
+        is_near = F.col("profile_ts").between(
+            sent - _exact_interval(self.lookback), sent + _exact_interval(self.lookahead)
+        )
         return pairs(
-            written.withWatermark("record_ts", delay),
-            scores.withWatermark("record_ts", delay),
+            written.withColumn("week_in_reach", F.explode(F.sequence(*reach))),
+            scores.withWatermark("record_ts", delay).withColumn("week", time_slot(sent, WEEK)),
             self.saved_lanes(),
-            bound=F.col("profile_ts").between(
-                sent - _exact_interval(self.lookback), sent + _exact_interval(self.lookahead)
-            ),
+            bound=F.expr("week = week_in_reach") & is_near,
         )
 
 
 def _exact_interval(duration: timedelta) -> Column:
-    """An interval from which Spark can tell when to forget; in seconds, to ignore daylight saving."""
+    """An interval that tells Spark when to forget; in seconds, to ignore daylight saving."""
     return F.make_interval(secs=F.lit(Decimal(micros(duration)).scaleb(-6)))
 
 
 def stream_join_time_bounded(
-    spark: SparkSession, data_dir: str, lookback: timedelta = WEEK, lookahead: timedelta = HOUR
+    spark: SparkSession,
+    data_dir: str,
+    lookback: timedelta = LOOKBACK,
+    lookahead: timedelta = LOOKAHEAD,
 ) -> DataFrame:
     """Join the two streams by e-mail where profile and score were sent close enough in time."""
     job = BoundedPairs.on_tables(spark, data_dir, lookback=lookback, lookahead=lookahead)

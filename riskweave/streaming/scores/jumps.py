@@ -41,7 +41,7 @@ class ScoreJumps(TableJob):
         ranked = batch.withColumn("reading", _ranked_reading(batch_id))
         # Remembered rows have no record time, which puts them before all rows of the batch.
         remembered = self.last_accepted.read(before=batch_id, keys=batch.select("customer"))
-        compared = Timeline.by_time("customer").running(
+        compared = Timeline.measured(batch, ["customer"]).running(
             ranked.unionByName(remembered, allowMissingColumns=True), F.max, previous="reading"
         )
         reading, previous = F.col("reading"), F.col("previous")

@@ -1,39 +1,35 @@
-"""Each customer's bursts of readings as sessions, so that repeated attempts count as one sitting."""
+"""Each customer's bursts of readings as sessions, so that repeated attempts count as one."""
 
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.functions.times import shifted, time_slot
 from riskweave.operators.risk import readings
 from riskweave.operators.score_totals import TOTALS_SCHEMA, added_totals, mean_score, single_totals
+from riskweave.operators.spans import SPAN, merge_spans, single_span
 from riskweave.storage.tables import MergedTable
 from riskweave.streaming.job import TableJob
 
-SESSION = f"customer string, first_ts timestamp, last_ts timestamp, {TOTALS_SCHEMA}"
+SESSION = f"{SPAN}, {TOTALS_SCHEMA}"
 
 
 @dataclass
 class Sessions(TableJob):
     """Keeps a table of sessions; a pause of more than `gap` between readings starts a new one.
 
-    No session is ever closed: a late reading extends one, or joins two into one.
+    No session is ever closed: a late reading extends one, or joins two into one. Spark's session
+    window would need a watermark to emit sessions, and would then drop such readings.
     """
 
     gap: timedelta = timedelta(minutes=30)
 
     def __post_init__(self) -> None:
-        merge = partial(merge_sessions, gap=self.gap)
-        self.sessions = MergedTable(self.spark, self.path("sessions"), SESSION, merge)
+        self.sessions = MergedTable(self.spark, self.path("sessions"), SESSION, self._merge)
 
     def rows(self) -> DataFrame:
-        taken = F.col("risk_ts")
-        return readings(self.topics.risk.stream(self.spark)).select(
-            "customer", taken.alias("first_ts"), taken.alias("last_ts"), *single_totals()
-        )
+        taken = readings(self.topics.risk.stream(self.spark))
+        return taken.select(*single_span("risk_ts"), *single_totals())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.sessions.upsert(batch, batch_id)
@@ -43,29 +39,8 @@ class Sessions(TableJob):
             "customer", "first_ts", "last_ts", "readings", mean_score(), "max_score"
         )
 
-
-def merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge each customer's pieces of sessions that overlap or lie at most `gap` apart.
-
-    Pieces that begin in the same slot of that length always belong together. Merging them first
-    leaves one row per slot, so even the busiest account brings few rows to the window.
-    """
-    slot = time_slot(F.col("first_ts"), gap).alias("slot")
-    in_order = Window.partitionBy("customer").orderBy("slot")
-    reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.groupBy("customer", slot)
-        .agg(*_merged())
-        .withColumn("after_pause", F.col("first_ts") > shifted(reach, gap))
-        .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy("customer", "session")
-        .agg(*_merged())
-        .drop("session")
-    )
-
-
-def _merged() -> list[Column]:
-    return [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *added_totals()]
+    def _merge(self, sessions: DataFrame) -> DataFrame:
+        return merge_spans(sessions, self.gap, *added_totals())
 
 
 def stream_risk_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

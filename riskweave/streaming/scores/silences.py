@@ -6,12 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.times import WEEK, shifted, time_slot
+from riskweave.functions.times import WEEK, shifted
 from riskweave.operators.risk import risk_values
+from riskweave.operators.spans import SPAN, merge_spans, single_span
 from riskweave.storage.tables import MergedTable
 from riskweave.streaming.job import TableJob
 
-ACTIVITY = "customer string, slot long, first_seen timestamp, last_seen timestamp"
 ALERT = "customer string, last_seen timestamp, resumed_at timestamp, stands boolean, batch_id long"
 
 
@@ -22,34 +22,28 @@ class SilentCustomers(TableJob):
     The clock is the newest record of any customer, so an alert does not wait for the silent one.
     Its next record closes the alert, and a late record from within the silence corrects it.
 
-    No silence fits into a slot as long as `patience`. The job therefore keeps only the first and
-    last sign of life per customer and slot, however many records lie between them.
+    The job keeps one row for each span of activity between two silences, however many records lie
+    in it. Each batch revises the alerts of its own customers and of those who just fell silent.
     """
 
     patience: timedelta = WEEK
 
     def __post_init__(self) -> None:
-        self.activity = MergedTable(self.spark, self.path("activity"), ACTIVITY, _widest)
-        self.alerts = MergedTable(self.spark, self.path("alerts"), ALERT, _last_word)
+        self.activity = MergedTable(self.spark, self.path("activity"), SPAN, self._merge)
+        self.alerts = MergedTable(self.spark, self.path("alerts"), ALERT, _last_revisions)
 
     def rows(self) -> DataFrame:
-        sent = F.col("record_ts")
-        return risk_values(self.topics.risk.stream(self.spark)).select(
-            "customer",
-            time_slot(sent, self.patience).alias("slot"),
-            sent.alias("first_seen"),
-            sent.alias("last_seen"),
-        )
+        return risk_values(self.topics.risk.stream(self.spark)).select(*single_span("record_ts"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.activity.upsert(batch, batch_id)
         new, earlier = self.activity.changes(batch_id), self.activity.unmerged(before=batch_id)
-        old_clock = earlier.agg(F.max("last_seen")).scalar()
-        clock = earlier.unionByName(new).agg(F.max("last_seen")).scalar()
+        old_clock = earlier.agg(F.max("last_ts")).scalar()
+        clock = F.greatest(old_clock, new.agg(F.max("last_ts")).scalar())
         fell_silent = earlier.where(self._silent_until(clock) & ~self._silent_until(old_clock))
         affected = new.unionByName(fell_silent).select("customer")
 
-        spans = _widest(self.activity.read(batch_id, keys=affected).unionByName(new))
+        spans = self.activity.read(before=batch_id + 1, keys=affected)
         silences = self._silences(spans, clock).withColumn("stands", F.lit(True))
         withdrawn = self.alerts.read(batch_id, keys=affected).withColumn("stands", F.lit(False))
         revised = silences.unionByName(withdrawn, allowMissingColumns=True)
@@ -58,27 +52,26 @@ class SilentCustomers(TableJob):
     def result(self) -> DataFrame:
         return self.alerts.read().where("stands").select("customer", "last_seen", "resumed_at")
 
+    def _merge(self, spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, self.patience)
+
     def _silences(self, spans: DataFrame, clock: Column) -> DataFrame:
-        resumed_at = F.lead("first_seen").over(Window.partitionBy("customer").orderBy("slot"))
+        resumed_at = F.lead("first_ts").over(Window.partitionBy("customer").orderBy("first_ts"))
         return (
-            spans.dropna(subset="customer")
-            .select("customer", "last_seen", resumed_at.alias("resumed_at"))
+            spans.withColumn("resumed_at", resumed_at)
             .where(self._silent_until(F.coalesce("resumed_at", clock)))
+            .select("customer", F.col("last_ts").alias("last_seen"), "resumed_at")
         )
 
     def _silent_until(self, instant: Column) -> Column:
-        return instant > shifted(F.col("last_seen"), self.patience)
-
-
-def _widest(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("customer", "slot").agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    )
+        return instant > shifted(F.col("last_ts"), self.patience)
 
 
-def _last_word(alerts: DataFrame) -> DataFrame:
+def _last_revisions(alerts: DataFrame) -> DataFrame:
+    """An alert's newest revision. Within a batch, raising it again outranks withdrawing it."""
+    key = ["customer", "last_seen"]
     last = F.max(F.struct("batch_id", "stands", "resumed_at")).alias("last")
-    return alerts.groupBy("customer", "last_seen").agg(last).select("customer", "last_seen", "last.*")
+    return alerts.groupBy(key).agg(last).select(*key, "last.*")
 
 
 def stream_silent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
