@@ -23,11 +23,25 @@ def streaming_jobs() -> dict[str, type]:
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function that computes a DataFrame from a folder of tables."""
-    return {
-        name: member
-        for name, member in _public_members()
-        if inspect.isfunction(member) and "data_dir" in inspect.signature(member).parameters
-    }
+    return {name: member for name, member in _public_members() if _is_query(member)}
+
+
+def self_contained_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries that need no argument besides a session and the folder of tables."""
+    return {name: query for name, query in queries().items() if len(_required(query)) == 2}
+
+
+def _is_query(member: Any) -> bool:
+    return (
+        inspect.isfunction(member)
+        and _required(member)[:2] == ["spark", "data_dir"]
+        and inspect.signature(member).return_annotation is DataFrame
+    )
+
+
+def _required(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
 def _public_members() -> Iterator[tuple[str, Any]]:

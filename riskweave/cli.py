@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
@@ -28,6 +28,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         _print_catalog()
         return
+    if options.command == "describe":
+        _print_description(options.name)
+        return
     logging.basicConfig()
     logging.getLogger("riskweave").setLevel(logging.INFO)
     spark = spark or build_session(f"riskweave {options.name}", log_level=options.log_level)
@@ -45,12 +48,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskweave", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all jobs and queries")
+    describe = commands.add_parser("describe", help="explain a job or query and its parameters")
+    describe.add_argument("name", choices=streaming_jobs() | queries(), metavar="NAME")
 
     query = commands.add_parser("query", parents=[shared], help="run a query over tables")
     query.set_defaults(action=_run_query)
     query.add_argument("name", choices=queries(), metavar="QUERY")
     query.add_argument("--data", required=True, help="the folder of input tables")
-    query.add_argument("--output", help="a new folder for the result; else its first rows are shown")
+    query.add_argument("--output", help="a new folder for the result; else a few rows are shown")
 
     stream = commands.add_parser("stream", parents=[shared], help="run a streaming job")
     stream.set_defaults(action=_run_stream)
@@ -95,6 +100,16 @@ def _print_catalog() -> None:
             print(f"  {name}: {inspect.getdoc(member).splitlines()[0]}")
 
 
+def _print_description(name: str) -> None:
+    for command, members in (("stream", streaming_jobs()), ("query", queries())):
+        if name in members:
+            print(f"riskweave {command} {name}\n\n{inspect.getdoc(members[name])}\n")
+            for parameter in _settable(members[name], besides=_HAS_OWN_FLAG[command]):
+                is_required = parameter.default is parameter.empty
+                note = "required" if is_required else f"default: {parameter.default}"
+                print(f"  --set {parameter.name}=...  ({note})")
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = queries()[options.name]
     result = _call(query, {"spark": spark, "data_dir": options.data}, options.set)
@@ -160,23 +175,40 @@ _FROM_TEXT: dict[type, Callable[[str], Any]] = {
 }
 # These parameters are given as the folder of tables from which to read them.
 _FROM_FOLDER = {"snapshot": read_snapshot, "commits": read_commits}
+_HAS_OWN_FLAG = {"stream": "folder", "query": "data_dir"}
+
+
+def _parameters(target: Callable) -> Mapping[str, inspect.Parameter]:
+    return inspect.signature(target).parameters
+
+
+def _declared_type(parameter: inspect.Parameter) -> type:
+    """A parameter's type, without the None that an optional one also takes."""
+    return (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+
+
+def _settable(target: Callable, besides: str) -> list[inspect.Parameter]:
+    return [
+        parameter
+        for name, parameter in _parameters(target).items()
+        if name != besides and (name in _FROM_FOLDER or _declared_type(parameter) in _FROM_TEXT)
+    ]
 
 
 def _call(target: Callable, given: dict[str, Any], texts: Sequence[tuple[str, str]]) -> Any:
-    """Call with the given arguments, and with further ones read from text by their declared types."""
-    signature = inspect.signature(target)
+    """Call with the given arguments, and with others read from text by their declared types."""
     arguments = dict(given)
     for name, text in texts:
         try:
-            declared = signature.parameters[name].annotation
+            declared = _declared_type(_parameters(target)[name])
             if name in _FROM_FOLDER:
                 arguments[name] = _FROM_FOLDER[name](given["spark"], text)
             else:
-                arguments[name] = _FROM_TEXT[(typing.get_args(declared) or [declared])[0]](text)
+                arguments[name] = _FROM_TEXT[declared](text)
         except (KeyError, ValueError) as error:
             raise UsageError(f"cannot set {name} to {text!r}") from error
     try:
-        signature.bind(**arguments)
+        inspect.signature(target).bind(**arguments)
     except TypeError as error:
         raise UsageError(f"{target.__name__}: {error}") from error
     return target(**arguments)

@@ -107,7 +107,9 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     return min(starts, key=lambda centres: _cost(points, weights, centres))
 
 
-def _spread(points: np.ndarray, weights: np.ndarray, k: int, dice: np.random.Generator) -> np.ndarray:
+def _spread(
+    points: np.ndarray, weights: np.ndarray, k: int, dice: np.random.Generator
+) -> np.ndarray:
     """Up to k distinct points, drawn as k-means++ does."""
     chosen, odds = [], weights
     while len(chosen) < k and odds.sum() > 0:

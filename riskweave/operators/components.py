@@ -47,5 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
+    nodes = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.max("is_high").alias("is_high")
+    )
     return nodes.where("is_high = 1 AND degree > 1").isEmpty()

@@ -1,11 +1,11 @@
 -- The topics decoded in DuckDB: common table expressions that precede every query's statement.
 -- A JSON object becomes the lists `names` and `items`, reversed, so the last of two fields counts.
 WITH utf8 AS (
-    -- Over hexadecimal bytes: a well-formed character, and the longest beginning of one.
-    SELECT '[0-7].|(?:C[2-9A-F]|D.)[89AB].|(?:E0[AB]|ED[89]|E[1-9ABCEF][89AB]).[89AB].'
-               || '|(?:F0[9AB]|F48|F[123][89AB]).[89AB].[89AB].' AS whole,
-           '(?:F0[9AB]|F48|F[123][89AB]).(?:[89AB].)?|(?:E0[AB]|ED[89]|E[1-9ABCEF][89AB]).|..'
-               AS partial
+    -- Over hexadecimal bytes: a well-formed character (group 1), or the longest beginning of one.
+    SELECT '([0-7].|(?:C[2-9A-F]|D.)[89AB].|(?:E0[AB]|ED[89]|E[1-9ABCEF][89AB]).[89AB].'
+           || '|(?:F0[9AB]|F48|F[123][89AB]).[89AB].[89AB].)'
+           || '|(?:F0[9AB]|F48|F[123][89AB]).(?:[89AB].)?|(?:E0[AB]|ED[89]|E[1-9ABCEF][89AB]).|..'
+           AS sequence
 ),
 records AS (
     SELECT * REPLACE ('store_changes' AS topic) FROM store_changes
@@ -14,8 +14,8 @@ records AS (
 ),
 repaired_records AS (
     SELECT raw, decode(unhex(array_to_string(list_transform(
-               regexp_extract_all(hex(raw), whole || '|' || partial),
-               lambda piece: if(regexp_full_match(piece, whole), piece, 'EFBFBD')), ''))) AS text
+               regexp_extract_all(hex(raw), sequence, 1),
+               lambda piece: if(piece != '', piece, 'EFBFBD')), ''))) AS text
     FROM (SELECT DISTINCT unnest([record_key, record_value]) AS raw FROM records), utf8
     WHERE raw IS NOT NULL AND try(decode(raw)) IS NULL
 ),
@@ -94,7 +94,7 @@ encoded_removals AS (
     SELECT record_order, unnest(json_extract(member_list, '$[*]')) ->> '$' AS element
     FROM encoded_envelopes
 ),
-base64_bytes AS (
+base64_bytes AS MATERIALIZED (
     SELECT element, regexp_replace(element, '\s', '', 'g') AS bare, rtrim(bare, '=') AS digits,
            CASE WHEN regexp_full_match(bare,
                     '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}(==)?|[A-Za-z0-9+/]{3}=?)?')
@@ -115,10 +115,13 @@ payloads AS (
            items[list_position(names, 'phone')] ->> '$' AS phone,
            items[list_position(names, 'birthDay')] ->> '$' AS birthDay
     FROM (
-        SELECT element, coalesce(try(decode(raw)), decode(unhex(array_to_string(list_transform(
-                   regexp_extract_all(hex(raw), whole || '|' || partial),
-                   lambda piece: if(regexp_full_match(piece, whole), piece, 'EFBFBD')), '')))) AS text
+        SELECT element, try(decode(raw)) AS text FROM base64_bytes WHERE text IS NOT NULL
+        UNION ALL
+        SELECT element, decode(unhex(array_to_string(list_transform(
+                   regexp_extract_all(hex(raw), sequence, 1),
+                   lambda piece: if(piece != '', piece, 'EFBFBD')), '')))
         FROM base64_bytes, utf8
+        WHERE try(decode(raw)) IS NULL
     )
 ),
 envelopes AS (

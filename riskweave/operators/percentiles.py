@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def exact_percentiles(
     tallies: DataFrame, group: str, value: str, percents: Mapping[str, int], bucket_bits: int = 16
 ) -> DataFrame:
-    """Per group of n rows, a column for each percent p with the value at position ceil(p * n / 100).
+    """Per group of n rows, a column for each percent p: the value at place ceil(p * n / 100).
 
     `tallies` has one row per group and whole-numbered value, with its `count`. A histogram over
     buckets of 2 ** `bucket_bits` values finds the bucket of each position, and only these buckets

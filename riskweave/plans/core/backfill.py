@@ -16,6 +16,16 @@ from riskweave.storage.scratch import scratch_folder
 DATED_PAIR = "email string, birthYear string, customer string, score float, record_day date"
 
 
+def dated_pairs(spark: SparkSession, topics: Topics, day: date | None = None) -> DataFrame:
+    """The pairs whose score was sent on one UTC day, or on any, with that `record_day`."""
+    records, sent = topics.risk.history(spark), F.col("record_ts")
+    if day is not None:
+        start = datetime.combine(day, time(), UTC)
+        records = records.where((sent >= start) & (sent < start + DAY))
+    joined = pairs(profiles(topics.changes.history(spark)), attributed_scores(records))
+    return joined.select(*PAIR_COLUMNS, utc_day(sent).alias("record_day"))
+
+
 @dataclass
 class PairTable:
     """The pairs of `topics` under `path`, in one folder per day.
@@ -30,15 +40,9 @@ class PairTable:
 
     def rebuild(self, day: date | None = None) -> None:
         """Rebuild one UTC day, or all."""
-        records = self.topics.risk.history(self.spark)
-        if day is not None:
-            start = datetime.combine(day, time(), UTC)
-            sent = F.col("record_ts")
-            records = records.where((sent >= start) & (sent < start + DAY))
-        joined = pairs(profiles(self.topics.changes.history(self.spark)), attributed_scores(records))
         (
-            joined.select(*PAIR_COLUMNS, utc_day(F.col("record_ts")).alias("record_day"))
-            # Without this every task would write to every day. Large days are split, small ones not.
+            dated_pairs(self.spark, self.topics, day)
+            # Without this every task would write to every day. Only large days are split.
             .hint("rebalance", "record_day")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy="record_day")

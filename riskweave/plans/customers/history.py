@@ -62,7 +62,7 @@ def _runs_within_slices(sliced: DataFrame) -> DataFrame:
 
 
 def _slice_links(runs: DataFrame) -> DataFrame:
-    """Per slice, the number of versions that ended before its first run, and when the next begins."""
+    """Per slice, how many versions ended before its first run, and when the next slice begins."""
     slices = runs.groupBy("email", "slice").agg(
         F.max("run").alias("runs"),
         F.min("valid_from").alias("slice_from"),

@@ -37,7 +37,7 @@ def identity_groups(contacts: DataFrame) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the e-mails of the log and the export that ever shared a phone, directly or in chains."""
+    """Group the logged and exported e-mails that ever shared a phone, directly or in chains."""
     logged = profiles(read_changes(spark, data_dir)).select("email", "phone")
     exported = read_snapshot(spark, data_dir).select("email", "phone")
     return identity_groups(logged.unionByName(exported))

@@ -28,7 +28,7 @@ _MEMBER = ["set_name", "member"]
 
 
 def final_members(changes: DataFrame) -> DataFrame:
-    """The `set_name`, `member` and `score` of all members that are left, starting from empty sets."""
+    """The `set_name`, `member` and `score` of the remaining members, starting from empty sets."""
     effects = materialize(_effects(changes))
     timeline = Timeline.measured(effects, _MEMBER, [*RECORD_ORDER, "item"])
     sliced = effects.withColumn("slice", timeline.slice_of)
@@ -39,8 +39,10 @@ def final_members(changes: DataFrame) -> DataFrame:
 
 def _effects(changes: DataFrame) -> DataFrame:
     """One effect per entry and per removed member; a record's removals follow its entries."""
-    written = F.transform("entries", lambda entry: _item(entry["element"], entry_score(entry), False))
-    removed = F.transform("members", lambda element: _item(element, F.lit(None), True))
+    written = F.transform(
+        "entries", lambda entry: _item(entry["element"], entry_score(entry), removes=False)
+    )
+    removed = F.transform("members", lambda element: _item(element, F.lit(None), removes=True))
     items = F.flatten(F.array_compact(F.array(written, removed)))
     number, increments = F.col("number"), F.col("increments")
     if_absent = ~F.col("existType").eqNullSafe("XX")

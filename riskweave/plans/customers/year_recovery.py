@@ -46,5 +46,5 @@ def _only_year_in(birth_day: Column) -> Column:
 
 
 def birth_year_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers without a usable birth year, each with a year found elsewhere if there is one."""
+    """The customers without a usable birth year, each with a year found elsewhere, if any."""
     return recovered_years(profiles(read_changes(spark, data_dir)), read_snapshot(spark, data_dir))

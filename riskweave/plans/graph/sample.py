@@ -1,7 +1,5 @@
 """A fair, repeatable sample of each birth year's readings, small enough to plot."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,36 +7,37 @@ from riskweave.functions.ordering import RECORD_ID, lottery
 from riskweave.operators.changes import newest_birth_years
 from riskweave.operators.lookups import join_lookup
 from riskweave.operators.risk import readings
+from riskweave.session import shuffle_tasks
 from riskweave.sources.inputs import read_changes, read_risk_events
-from riskweave.storage.scratch import materialize
 
-# The shortlist of a year is too short with a chance below e to the minus this.
-_CERTAINTY = 100
+_DRAWN = (*RECORD_ID, "birthYear", "customer", "score")
 
 
 def sample_per_year(taken: DataFrame, years: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw `size` readings of each birth year, or all; `weight` is how many each stands for.
 
-    The readings with the lowest lottery numbers win. Those that cannot are left out before the
-    shuffle, by the bound in Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013),
-    so a year of any size sends only a few hundred rows to its task.
+    The readings with the lowest lottery numbers win. A year is first dealt over all tasks, and
+    only the winners of each part meet, so no task sorts a whole year.
     """
-    eligible = materialize(
-        join_lookup(taken, years, "customer").select(*RECORD_ID, "birthYear", "customer", "score")
-    )
-    shortlist = size + _CERTAINTY + math.sqrt(_CERTAINTY**2 + 2 * _CERTAINTY * size)
-    number = lottery(seed, *RECORD_ID)
-    by_number = Window.partitionBy("birthYear").orderBy(number, *RECORD_ID)
-    weight = F.col("count") / F.least("count", F.lit(size))
-    return (
-        eligible.join(materialize(eligible.groupBy("birthYear").count()), "birthYear")
-        .where(number * F.col("count") <= shortlist)
-        # Spark splits a large year in the join only if the window does not rely on its shuffle.
-        .repartition("birthYear")
-        .withColumn("place", F.row_number().over(by_number))
-        .where(F.col("place") <= size)
-        .select(*eligible.columns, weight.alias("weight"))
+    tickets = join_lookup(taken, years, "customer").select(
+        *_DRAWN,
+        lottery(seed, *RECORD_ID).alias("number"),
+        F.pmod(F.hash(*RECORD_ID), shuffle_tasks(taken.sparkSession)).alias("part"),
+        F.lit(1).alias("readings"),
     )
+    finalists = _winners(tickets, ["birthYear", "part"], size)
+    # The first of each part brings the number of the part's readings along.
+    counted = finalists.withColumn("readings", F.when(F.col("place") == 1, F.col("total")))
+    weight = F.col("total") / F.least("total", F.lit(size))
+    return _winners(counted, ["birthYear"], size).select(*_DRAWN, weight.alias("weight"))
+
+
+def _winners(tickets: DataFrame, group: list[str], size: int) -> DataFrame:
+    """Each group's lowest numbers, with their `place` and the `total` of the group's readings."""
+    whole = Window.partitionBy(*group)
+    place = F.row_number().over(whole.orderBy("number", *RECORD_ID))
+    ranked = tickets.withColumns({"place": place, "total": F.sum("readings").over(whole)})
+    return ranked.where(F.col("place") <= size)
 
 
 def graph_sample_by_birth_year(

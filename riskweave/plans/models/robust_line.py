@@ -19,8 +19,8 @@ from riskweave.storage.scratch import materialize
 THRESHOLD = 3.0
 BASE_YEAR = 1900
 
-# How much the points beyond the threshold bend a step. With 0 it is Newton's, which ends the
-# search once the right points are within; with 1 it is reweighted least squares, which always gains.
+# How much the points beyond the threshold bend a step. With 0 it is Newton's, which ends the search
+# once the right points are within; with 1 it is reweighted least squares, which always gains.
 _DAMPINGS = (0.0, 1e-4, 1e-2, 0.1, 1.0)
 _TOLERANCE = 1e-11
 _MAX_STEPS = 500

@@ -1,4 +1,4 @@
-"""Distinct scored customers per day and per trailing week, from small daily HyperLogLog sketches."""
+"""Distinct scored customers per day and per trailing week, from daily HyperLogLog sketches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

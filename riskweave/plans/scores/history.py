@@ -1,4 +1,4 @@
-"""A history of scores that reaches back beyond the topic: the archived files, and the topic on top."""
+"""A history of scores that reaches back beyond the topic: archived files, and the topic on top."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

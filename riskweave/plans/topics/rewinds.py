@@ -11,7 +11,7 @@ _READING = ["reader", *PARTITION]
 
 
 def rewinds(commits: DataFrame) -> DataFrame:
-    """One row per commit below the one before it. Of commits at one instant, the greatest counts."""
+    """One row per commit below the one before it. Of simultaneous ones, the greatest counts."""
     position, previous = F.col("next_offset"), F.col("previous")
     positions = commits.groupBy(*_READING, "committed_at").agg(F.max(position).alias("next_offset"))
     timeline = Timeline.measured(commits, _READING, ["committed_at"])

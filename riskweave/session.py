@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     # Decoding a megabyte of compressed JSON takes far longer than opening a file.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Else every stream gets a class loader of its own, and compiles all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -50,8 +50,8 @@ class KafkaTopic(Topic):
         messages = records.select(
             F.col("record_key").alias("key"), F.col("record_value").alias("value")
         )
-        writer = messages.write.format(self.connector).options(**self._connection(), topic=self.name)
-        writer.save(mode="append")
+        writer = messages.write.format(self.connector).options(**self._connection())
+        writer.save(mode="append", topic=self.name)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **self.client_options}

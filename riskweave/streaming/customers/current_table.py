@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from riskweave.functions.ordering import RECORD_ORDER, record_position
@@ -57,10 +56,9 @@ class CustomerTable(TableJob):
             .select(*self.customers.schema.names)
         )
 
-    def writer(self) -> DataStreamWriter:
+    def prepare(self) -> None:
         if self.snapshot is not None:
             self.customers.upsert(_as_writes(self.snapshot), _SNAPSHOT_BATCH)
-        return super().writer()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.customers.upsert(batch, batch_id)

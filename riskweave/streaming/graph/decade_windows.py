@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from riskweave.functions.times import utc_day, utc_midnight
 from riskweave.operators.changes import numeric_birth_years
+from riskweave.operators.lookups import join_lookup
 from riskweave.operators.risk import readings
 from riskweave.operators.score_totals import TOTALS_SCHEMA, added_totals, mean_score, single_totals
 from riskweave.storage.tables import MergedTable, VersionedTable
@@ -31,14 +31,13 @@ class DecadeWindows(TableJob):
             "customer", utc_day(F.col("record_ts")).alias("record_day"), *single_totals()
         )
 
-    def writer(self) -> DataStreamWriter:
+    def prepare(self) -> None:
         years = numeric_birth_years(self.topics.changes.history(self.spark))
-        self.decades.replace(years.withColumn("birth_decade", F.expr("birth_year - birth_year % 10")))
-        return super().writer()
+        decade = F.expr("birth_year - birth_year % 10")
+        self.decades.replace(years.withColumn("birth_decade", decade))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        customer_days = batch.groupBy("customer", "record_day").agg(*added_totals())
-        self.days.upsert(customer_days.join(self.decades.read(), "customer"), batch_id)
+        self.days.upsert(join_lookup(batch, self.decades.read(), "customer"), batch_id)
 
     def result(self) -> DataFrame:
         week = F.window(utc_midnight(F.col("record_day")), "7 days", "1 day")

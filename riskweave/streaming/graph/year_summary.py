@@ -75,7 +75,7 @@ def _add_years(years: DataFrame) -> DataFrame:
 
 
 def _points(with_profiles: DataFrame, with_scores: DataFrame) -> DataFrame:
-    """The totals of the points between the profiles of one set of sides and the scores of another."""
+    """The totals of the points that the profiles in one table form with the scores in another."""
     counts = with_profiles.where("birthYear IS NOT NULL").select("email", "birthYear", "profiles")
     totals = with_scores.where("birthYear IS NULL").drop("birthYear", "profiles")
     return counts.join(totals, "email").withColumns(

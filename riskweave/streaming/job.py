@@ -1,13 +1,12 @@
 """What all streaming jobs share: their folder, their settings, and how they are run."""
 
+import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from riskweave.session import default_settings
 from riskweave.sources.inputs import Topics
@@ -15,6 +14,9 @@ from riskweave.storage.scratch import scratch_folder
 from riskweave.storage.sinks import FolderSink, Sink
 from riskweave.streaming.settings import state_fits_heap, stream_settings
 
+# Starting a job briefly changes settings and views of the session, which threads may share.
+_STARTING = threading.Lock()
+
 
 @dataclass
 class StreamJob(ABC):
@@ -40,6 +42,9 @@ class StreamJob(ABC):
         folder = scratch_folder(spark, cls.__name__)
         return cls(spark, Topics.in_folder(data_dir), folder, **parameters)
 
+    def prepare(self) -> None:
+        """Do the batch work that comes before each start, such as loading a lookup."""
+
     @abstractmethod
     def rows(self) -> DataFrame:
         """The stream that the job writes."""
@@ -53,6 +58,7 @@ class StreamJob(ABC):
         """The job's output so far."""
 
     def path(self, name: str) -> str:
+        """A subfolder of the job's folder."""
         return f"{self.folder}/{name}"
 
     def start(self, until_done: bool = False, interval: str | None = None) -> StreamingQuery:
@@ -61,8 +67,9 @@ class StreamJob(ABC):
         It runs until it is stopped, with a batch every `interval` ("30 seconds") or as often as
         it can. With `until_done`, it ends by itself when the present backlog is done.
         """
+        self.prepare()
         settings = stream_settings(self.spark, self.folder, self.state_on_heap)
-        with default_settings(self.spark, settings):
+        with _STARTING, default_settings(self.spark, settings):
             writer = self.writer().option("checkpointLocation", self.path("progress"))
             if until_done:
                 writer = writer.trigger(availableNow=True)
@@ -94,18 +101,15 @@ class SinkJob(StreamJob):
 
     def __post_init__(self) -> None:
         self.sink = self.sink or FolderSink(self.path("output"), self.partition_by)
-
-    @cached_property
-    def schema(self) -> StructType:
-        return self.rows().schema
+        self._written_schema = None
 
     def writer(self) -> DataStreamWriter:
         rows = self.rows()
-        self.schema = rows.schema
+        self._written_schema = rows.schema
         return self.sink.writer(rows).outputMode("append")
 
     def result(self) -> DataFrame:
-        return self.sink.read(self.spark, self.schema)
+        return self.sink.read(self.spark, self._written_schema or self.rows().schema)
 
 
 @dataclass

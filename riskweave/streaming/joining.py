@@ -29,17 +29,18 @@ class JoinJob(SinkJob):
 
     uses_state_store = True
 
-    def saved_lanes(self) -> Lanes:
-        """The lanes of the first start, by which the saved state is keyed."""
+    def prepare(self) -> None:
         folder = Location(self.spark, self.folder)
         if not folder.holds(_LANES_FILE):
             if folder.holds("progress"):
                 raise FileNotFoundError(f"{self.folder} has saved progress but no {_LANES_FILE}")
             folder.write_text(_LANES_FILE, (self.lanes or self._measure_lanes()).to_json())
-        saved = Lanes.from_json(folder.read_text(_LANES_FILE))
-        if self.lanes not in (None, saved):
+        elif self.lanes and self.lanes != (saved := self.saved_lanes()):
             raise ValueError(f"The state in {self.folder} was saved with other lanes: {saved}")
-        return saved
+
+    def saved_lanes(self) -> Lanes:
+        """The lanes of the first start, by which the saved state is keyed."""
+        return Lanes.from_json(Location(self.spark, self.folder).read_text(_LANES_FILE))
 
     def _measure_lanes(self) -> Lanes:
         sides = join_sides(

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.functions.ordering import RECORD_ID
 from riskweave.operators.changes import newest_birth_years
+from riskweave.operators.lookups import join_lookup
 from riskweave.operators.risk import attributed_scores
-from riskweave.storage.scratch import materialize
+from riskweave.storage.tables import VersionedTable
 from riskweave.streaming.job import SinkJob
 
+BIRTH_YEAR = "customer string, birthYear string"
+
 
 class EnrichedScores(SinkJob):
     """Appends each score with its customer's newest birth year, or null for an unknown customer.
@@ -16,10 +19,16 @@ class EnrichedScores(SinkJob):
     query has no state, so adaptive execution splits a hot account in the join.
     """
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.years = VersionedTable(self.spark, self.path("years"), BIRTH_YEAR)
+
+    def prepare(self) -> None:
+        self.years.replace(newest_birth_years(self.topics.changes.history(self.spark)))
+
     def rows(self) -> DataFrame:
-        years = materialize(newest_birth_years(self.topics.changes.history(self.spark)))
         scores = attributed_scores(self.topics.risk.stream(self.spark))
-        enriched = scores.join(years, "customer", "left")
+        enriched = join_lookup(scores, self.years.read(), "customer", "left")
         return enriched.select(*RECORD_ID, "customer", "score", "birthYear")
 
 

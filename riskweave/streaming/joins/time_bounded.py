@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.times import WEEK, micros, shifted, time_slot
+from riskweave.functions.times import micros
 from riskweave.operators.changes import profiles
 from riskweave.operators.pairs import DISORDER, LOOKAHEAD, LOOKBACK, pairs
 from riskweave.operators.risk import attributed_scores
@@ -20,9 +20,6 @@ class BoundedPairs(JoinJob):
 
     Records leave the state once the watermark shows that they can no longer match. `disorder` is
     how far out of time order records may arrive and still be joined.
-
-    The score's week is part of the join key, and a profile is copied into each week that it can
-    reach. A long backlog therefore compares a score only with the profiles near it in time.
     """
 
     lookback: timedelta = LOOKBACK
@@ -32,17 +29,16 @@ class BoundedPairs(JoinJob):
     def rows(self) -> DataFrame:
         delay = f"{micros(self.disorder)} microseconds"
         sent = F.col("record_ts")
-        reach = (time_slot(shifted(sent, by), WEEK) for by in (-self.lookahead, self.lookback))
-        written = profiles(self.topics.changes.stream(self.spark)).withWatermark("record_ts", delay)
+        written = profiles(self.topics.changes.stream(self.spark))
         scores = attributed_scores(self.topics.risk.stream(self.spark))
         is_near = F.col("profile_ts").between(
             sent - _exact_interval(self.lookback), sent + _exact_interval(self.lookahead)
         )
         return pairs(
-            written.withColumn("week_in_reach", F.explode(F.sequence(*reach))),
-            scores.withWatermark("record_ts", delay).withColumn("week", time_slot(sent, WEEK)),
+            written.withWatermark("record_ts", delay),
+            scores.withWatermark("record_ts", delay),
             self.saved_lanes(),
-            bound=F.expr("week = week_in_reach") & is_near,
+            bound=is_near,
         )
 
 

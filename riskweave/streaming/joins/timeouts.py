@@ -58,9 +58,9 @@ class UnmatchedTimeouts(TableJob):
         clock = self._advance_clock(batch, batch_id)
 
         waiting = self._waiting(batch, batch_id)
-        known = self.first_profiles.changes(batch_id).unionByName(
-            self.first_profiles.read(batch_id, keys=waiting.select(F.col("customer").alias("email")))
-        )
+        awaited = waiting.select(F.col("customer").alias("email"))
+        earlier = self.first_profiles.read(before=batch_id, keys=awaited)
+        known = earlier.unionByName(self.first_profiles.changes(batch_id))
         in_time = F.expr("email = customer AND first_ts <= deadline")
         timed_out = F.coalesce(F.col("deadline") < clock, F.lit(False))
         unmatched = waiting.join(known, in_time, "left_anti").withColumn("timed_out", timed_out)

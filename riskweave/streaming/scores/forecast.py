@@ -47,8 +47,9 @@ class Forecast(SinkJob):
                 F.expr("sqrt(avg(pow(score - baseline, 2)))").alias("baseline_rmse"),
             )
         )
-        log.info("Over %s readings, the model errs by %s, the baseline by %s", *errors.read().first())
-        return errors.read()
+        report = errors.read()
+        log.info("Over %s readings, the model errs by %s, the baseline by %s", *report.first())
+        return report
 
 
 def next_score_forecast(

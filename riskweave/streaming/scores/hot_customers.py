@@ -1,13 +1,14 @@
 """The e-mails that dominate the risk stream and would overload a join, found in bounded memory.
 
 The summary is that of Misra and Gries (1982), merged batch by batch as in Agarwal et al.,
-"Mergeable Summaries" (2012).
+"Mergeable Summaries" (2012): add the batch's counts to the kept ones, then lower all of them by
+just enough that few stay above zero.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.operators.risk import attributed_scores
@@ -37,7 +38,6 @@ class HotCustomers(TableJob):
         return attributed_scores(self.topics.risk.stream(self.spark)).select("customer")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        size = math.ceil(2 / self.min_share)
         before = self.summary.read(before=batch_id)
         counts = (
             batch.select(F.lit(1).cast("long").alias("surplus"), "customer")
@@ -45,18 +45,17 @@ class HotCustomers(TableJob):
             .groupBy("customer")
             .agg(F.sum("surplus").alias("surplus"))
         )
-        leaders = (
-            counts.orderBy(F.desc("surplus"), "customer")
-            .limit(size + 1)
-            .agg(F.sort_array(F.collect_list(F.struct("surplus", "customer")), False).alias("top"))
-        )
-        cut = F.coalesce(F.get("top", size)["surplus"], F.lit(0))
-        lowered = F.transform("top", lambda one: one.withField("surplus", one["surplus"] - cut))
-        uncounted = F.expr("total_records - aggregate(counters.surplus, 0L, (a, b) -> a + b)")
-        summary = leaders.select(
-            (_total(counts, "surplus") + _total(before, uncounted)).alias("total_records"),
-            (cut + _total(before, "discount")).alias("discount"),
-            F.filter(lowered, lambda one: one["surplus"] > 0).alias("counters"),
+        tallies = counts.groupBy("surplus").agg(F.count("*").alias("customers"))
+        cut = _lowest_cut(tallies, math.ceil(2 / self.min_share))
+        lowered = counts.withColumn("surplus", F.col("surplus") - cut).where("surplus > 0")
+        counters = F.collect_list(F.struct("surplus", "customer")).alias("counters")
+        counted = _total(tallies, "surplus * customers")
+        uncounted = "total_records - aggregate(counters.surplus, 0L, (a, b) -> a + b)"
+        summary = lowered.agg(counters).withColumns(
+            {
+                "total_records": counted + _total(before, uncounted),
+                "discount": cut + _total(before, "discount"),
+            }
         )
         self.summary.replace(summary, batch_id)
 
@@ -70,8 +69,16 @@ class HotCustomers(TableJob):
         )
 
 
-def _total(rows: DataFrame, amount: Column | str) -> Column:
-    return F.coalesce(rows.agg(F.sum(amount)).scalar(), F.lit(0))
+def _lowest_cut(tallies: DataFrame, size: int) -> Column:
+    """The least amount by which to lower all counts so that at most `size` stay above zero."""
+    leading = tallies.orderBy(F.desc("surplus")).limit(size + 1)
+    reaching = F.sum("customers").over(Window.orderBy(F.desc("surplus")))
+    too_many = leading.withColumn("reaching", reaching).where(F.col("reaching") > size)
+    return F.zeroifnull(too_many.agg(F.max("surplus")).scalar())
+
+
+def _total(rows: DataFrame, amount: str) -> Column:
+    return F.zeroifnull(rows.agg(F.sum(F.expr(amount))).scalar())
 
 
 def approx_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from riskweave.operators.timelines import Timeline
 from riskweave.storage.tables import AppendTable, MergedTable
 from riskweave.streaming.job import TableJob
 
-ALERT = "customer string, risk_ts timestamp, score float, previous_ts timestamp, previous_score float"
+ALERT = """
+    customer string, risk_ts timestamp, score float, previous_ts timestamp, previous_score float
+"""
 LAST_ACCEPTED = """
     customer string, reading struct<risk_ts: timestamp, seniority: array<long>, score: float>
 """
@@ -62,7 +64,7 @@ class ScoreJumps(TableJob):
 
 
 def _ranked_reading(batch_id: int) -> Column:
-    """A reading whose maximum is the last accepted one: taken last and, among equals, seen first."""
+    """The maximum of this is the last accepted reading: taken last and, if tied, seen first."""
     arrival = (F.lit(batch_id), F.unix_micros("record_ts"), "record_offset", "partition_id")
     seniority = F.array(*map(F.bitwise_not, arrival))
     return F.struct("risk_ts", seniority.alias("seniority"), "score")

@@ -12,8 +12,6 @@ COMMON = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A cached batch is read once or twice, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # No output waits for a watermark, so old state can as well be dropped with the next records.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # State that is kept for ever outgrows the executors' heaps, so it goes to their disks.

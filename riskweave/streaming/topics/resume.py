@@ -39,10 +39,12 @@ class ResumedScores(SinkJob):
         super().__post_init__()
         self.positions = VersionedTable(self.spark, self.path("positions"), POSITION)
 
-    def rows(self) -> DataFrame:
+    def prepare(self) -> None:
         # Only the first start writes this version; later ones go on from the job's own progress.
         self.positions.replace(self._find_positions(), version=0)
         self._report_expired()
+
+    def rows(self) -> DataFrame:
         records = self.topics.risk.stream(self.spark, self.positions.read())
         return risk_values(records).select(*RECORD_ID, "customer", "score")
 

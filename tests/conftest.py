@@ -1,23 +1,20 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from riskweave.session import build_session
 from tests.made_up import Tables, odd_tables
+from tests.sessions import start_session
+
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # A zone with daylight saving and a half-hour offset shows anything that is not done in UTC.
-    settings = {
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-    }
-    return build_session("riskweave tests", "local[*]", settings, log_level="ERROR")
+    return start_session("local[*]")
 
 
 @pytest.fixture
@@ -38,6 +35,26 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, spark: SparkSession) -> Callable[[Callable], None]:
+    """Run a check that takes a session of its own and the test's parameters.
+
+    Spark mostly waits on tables this small. The first case of a test therefore runs the check for
+    all selected cases, several at a time, and each case then reports its own outcome.
+    """
+
+    def run(check: Callable) -> None:
+        if _OUTCOME not in request.node.stash:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(5) as threads:
+                for case in cases:
+                    parameters = case.callspec.params
+                    case.stash[_OUTCOME] = threads.submit(check, spark.newSession(), **parameters)
+        request.node.stash[_OUTCOME].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic set of tables."""

@@ -1,4 +1,4 @@
-"""Builders of test input. Every customer, address and broken value here is made up for the tests."""
+"""Builders of test input. Every customer, address and broken value is made up for the tests."""
 
 import base64
 import json
@@ -90,7 +90,8 @@ def customer(email: Any, birth_day: Any = "1950-01-02", phone: Any = "1", name:
 
 def envelope(*elements: str | None, key: str = "customer_docs") -> dict:
     entries = [{"element": element, "score": 0.0} for element in elements]
-    return {"key": encoded(key), "existType": "NONE", "zSetEntries": entries, "zsetEntries": entries}
+    both_lists = {"zSetEntries": entries, "zsetEntries": entries}
+    return {"key": encoded(key), "existType": "NONE", **both_lists}
 
 
 def profile(email: Any, birth_day: Any = "1950-01-02", phone: Any = "1") -> dict:
@@ -131,7 +132,10 @@ _DATES = [
     *("2024-03-07T00:00:00", "2024-03-07T00:00:00.1234567Z", "2024-03-07T00:00:00Z\n"),
     *("1969-12-31T23:59:59.9995Z", "2030-01-01T00:00:00Z", "1500-03-01T00:00:00Z"),
 ]
-_BROKEN = [None, b"", b" ", b"plain", b"{}", b"null", b"7", b'{"key":"YQ==","zSet', b"\xff\xed\xa0{"]
+_BROKEN = [
+    *(None, b"", b" ", b"plain", b"{}", b"null", b"7"),
+    *(b'{"key":"YQ==","zSet', b"\xff\xed\xa0{"),
+]
 _ELEMENTS = [None, "", "A", "_-8=", "eyJhIjoxfQ=", "ey!JhIjoxfQ==", "eyJlbWFpbCI6Ig==", "/w=="]
 _SETS = ["usage", "usage", "Usage", "wear:1", "wear:2", ":x", "a/b=é%:1", "f" * 300, ""]
 

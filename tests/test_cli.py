@@ -17,6 +17,14 @@ def test_list_describes_jobs_and_queries_but_no_base_classes(capsys):
     assert "_job:" not in listing
 
 
+def test_describe_names_the_parameters_that_can_be_set(capsys):
+    main(["describe", "resumed_scores"])
+    description = capsys.readouterr().out
+    assert "--set commits=...  (required)" in description
+    assert "--set reader=...  (default: enricher)" in description
+    assert "--set folder" not in description and "--set spark" not in description
+
+
 def test_a_query_takes_parameters_and_writes_its_result(spark, odd_dir, tmp_path):
     arguments = f"query top_risk_per_birth_year --data {odd_dir} --output {tmp_path}/top"
     main([*arguments.split(), "--set", "places=2"], spark)

@@ -47,7 +47,11 @@ def test_base64_is_written_on_one_line(spark):
 
 
 def test_only_real_and_fully_written_instants_are_valid(spark):
-    valid = ["2024-02-29T12:00:00Z", "2024-02-29T17:30:00.0+05:30", "2024-02-29T12:00:00.000000-00:00"]
+    valid = [
+        "2024-02-29T12:00:00Z",
+        "2024-02-29T17:30:00.0+05:30",
+        "2024-02-29T12:00:00.000000-00:00",
+    ]
     invalid = [
         *("2023-02-29T12:00:00Z", "2024-02-29T24:00:00Z", "2024-02-29T12:00:60Z"),
         *("2024-02-29T12:00:00", "2024-02-29 12:00:00Z", "2024-02-29T12:00:00+0530"),
@@ -81,8 +85,8 @@ def test_only_a_first_entry_with_email_and_birthday_is_a_profile(spark, tmp_path
 
 def test_envelope_fields_match_by_exact_name(spark, tmp_path):
     entries = [{"element": "YQ==", "Score": 0.0}]
-    change = {"key": "aw==", "existType": "NONE", "Ch": False, "Incr": False, "zSetEntries": entries}
-    data_dir = Tables(records(change)).write(tmp_path)
+    change = {"key": "aw==", "existType": "NONE", "Ch": False, "Incr": False}
+    data_dir = Tables(records(change | {"zSetEntries": entries})).write(tmp_path)
     assert rows_of(envelope_parse(spark, data_dir)) == [("aw==", None, "NONE", None, None, 1, None)]
 
 

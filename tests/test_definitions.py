@@ -9,7 +9,16 @@ from tests.compare import assert_as_defined
 DEFINED = {name: query for name, query in queries().items() if sql_definition(query)}
 
 
+@pytest.fixture
+def folders(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, name, data_dir, empty_dir):
-    compared = assert_as_defined(DEFINED[name](spark, data_dir), DEFINED[name], data_dir)
-    assert compared > 0 or data_dir == empty_dir
+def test_query_matches_its_definition(side_by_side, folders, name, tables):
+    @side_by_side
+    def check(spark, name, tables):
+        query, data_dir = DEFINED[name], folders[tables]
+        compared = assert_as_defined(query(spark, data_dir), query, data_dir)
+        assert compared > 0 or tables == "empty"

@@ -59,7 +59,8 @@ def test_a_daily_sketch_stays_small_and_accurate_for_many_customers(spark):
 
 def assert_hot_customers(rows, counts, min_share):
     total = sum(counts.values())
-    assert {row[0] for row in rows} >= {name for name, n in counts.items() if n >= min_share * total}
+    hot = {name for name, count in counts.items() if count >= min_share * total}
+    assert {row[0] for row in rows} >= hot
     for name, estimate, reported_total in rows:
         assert reported_total == total
         assert counts[name] >= min_share / 2 * total

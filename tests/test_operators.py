@@ -12,7 +12,7 @@ from riskweave.operators.components import least_connected
 from riskweave.operators.lanes import LANES_PER_TASK, Lanes
 from riskweave.operators.pairs import join_sides, pairs
 from riskweave.operators.percentiles import exact_percentiles
-from riskweave.operators.timelines import Timeline
+from riskweave.operators.timelines import SLICES_PER_TASK, Timeline
 from tests.compare import rows_of
 
 
@@ -34,9 +34,9 @@ def amounts(spark):
 def test_steps_equal_a_plain_lag(amounts, width):
     rows = amounts.dropna()
     keep = ~F.col("previous").eqNullSafe(F.col("amount"))
-    sliced = Timeline(["key"], ["place"], F.floor(F.col("place") / width)).steps(rows, "amount", keep)
+    timeline = Timeline(["key"], ["place"], F.floor(F.col("place") / width))
     plain = rows.withColumn("previous", F.lag("amount").over(unsliced())).where(keep)
-    assert rows_of(sliced) == rows_of(plain)
+    assert rows_of(timeline.steps(rows, "amount", keep)) == rows_of(plain)
 
 
 @pytest.mark.parametrize("fold", [F.sum, F.max])
@@ -48,11 +48,28 @@ def test_running_folds_equal_a_plain_window(amounts, width, fold):
     assert rows_of(timeline.running(amounts, fold, so_far="amount")) == rows_of(plain)
 
 
+def test_a_measured_timeline_cuts_a_burst_evenly_and_leaves_other_keys_whole(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 5000)) AS key",
+        "timestamp_micros(if(id < 25000, 1, id)) AS sent",
+        "id AS place",
+    )
+    timeline = Timeline.measured(rows, ["key"], ["sent", "place"])
+    slices = rows.groupBy("key", timeline.slice_of.alias("slice"))
+    cut = rows_of(slices.agg(F.count("*"), F.min("place"), F.max("place")).dropna())
+
+    keys, _, sizes, firsts, lasts = zip(*cut)
+    assert set(keys) == {"hot"} and sum(sizes) == 10_000
+    assert max(sizes) < 3 * 30_000 / (8 * SLICES_PER_TASK)
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+
+
 @pytest.mark.parametrize("bucket_bits", [0, 3, 40])
 def test_percentiles_equal_those_of_the_sorted_values(spark, bucket_bits):
     dice = random.Random(0)
-    groups = {size: sorted(dice.randrange(-40, 40) for _ in range(size)) for size in (1, 2, 100, 333)}
-    tallies = [(size, *tally) for size, values in groups.items() for tally in Counter(values).items()]
+    sizes = (1, 2, 100, 333)
+    groups = {size: sorted(dice.randrange(-40, 40) for _ in range(size)) for size in sizes}
+    tallies = [(size, *tally) for size in sizes for tally in Counter(groups[size]).items()]
     percents = {"low": 1, "median": 50, "high": 99, "most": 100}
     rows = spark.createDataFrame(tallies, "group int, value long, count long")
 

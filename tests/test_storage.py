@@ -115,7 +115,11 @@ def test_the_history_prefers_the_topic_then_later_files_and_merges_only_once(spa
     same_instant = line("a", 3, "2024-03-07T01:00:00+01:00")
     (archive / "2.jsonl").write_text("\r\n".join([line("a", 2), same_instant, line("d", '"NaN"')]))
     data_dir = Tables(risk_events=records(risk("b", 5), risk("b", 4), risk("e", 1))).write(tmp_path)
-    expected = [("a", START, 3.0, "archive"), ("b", START, 4.0, "topic"), ("e", START, 1.0, "topic")]
+    expected = [
+        ("a", START, 3.0, "archive"),
+        ("b", START, 4.0, "topic"),
+        ("e", START, 1.0, "topic"),
+    ]
 
     folder = str(tmp_path / "history")
     assert rows_of(build_risk_history(spark, data_dir, str(archive), folder)) == expected

@@ -8,19 +8,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskweave.operators.lanes import Lanes
+from riskweave.operators.risk import parse_risk, with_risk_ts
 from riskweave.plans.customers.snapshot import as_change_records
 from riskweave.sources.inputs import Topics, read_commits, read_snapshot
 from riskweave.sources.topic import LostRecordsError
 from riskweave.storage.sinks import ConsoleSink, FolderSink
+from riskweave.streaming.core.audit import audit_delivery
 from riskweave.streaming.core.birth_years import BirthYears
 from riskweave.streaming.core.delivery import Delivery
-from riskweave.streaming.core.publish import JoinedPairs, stream_join
+from riskweave.streaming.core.publish import JoinedPairs, Publisher, stream_join
 from riskweave.streaming.core.risk_scores import RiskScores
 from riskweave.streaming.core.views import ChangeSql
 from riskweave.streaming.customers.field_changes import FieldChanges
 from riskweave.streaming.joins.time_bounded import BoundedPairs
 from riskweave.streaming.joins.timeouts import UnmatchedTimeouts
+from riskweave.streaming.quality.dedup import FirstSightings
 from riskweave.streaming.quality.quarantine import ChangeQuarantine, RiskQuarantine
+from riskweave.streaming.quality.repair import RiskRepairs
 from riskweave.streaming.scores.hourly import HourlyScores
 from riskweave.streaming.scores.jumps import ScoreJumps
 from riskweave.streaming.scores.sessions import Sessions
@@ -153,7 +157,9 @@ def test_the_archive_holds_each_record_once_and_feeds_other_jobs(spark, feed, od
 
     assert rows_of(archived.changes.history(spark)) == rows_of(original.changes.history(spark))
     assert rows_of(archived.risk.history(spark)) == rows_of(original.risk.history(spark))
-    counts = select("SELECT topic, record_day, partition_id, count(*) FROM record_texts GROUP BY ALL", odd_dir)
+    counts = select(
+        "SELECT topic, record_day, partition_id, count(*) FROM record_texts GROUP BY ALL", odd_dir
+    )
     assert [row[:4] for row in rows_of(archive_inventory(archiver.result()))] == counts
     feed.topics = archived
     assert_as_defined(feed.job(JoinedPairs).catch_up(), stream_join, odd_dir)
@@ -201,14 +207,15 @@ def test_lost_records_stop_a_job_unless_they_are_tolerated(spark, feed, caplog,
     ("kind", "topic", "usable"),
     [(ChangeQuarantine, "changes", "profiles"), (RiskQuarantine, "risk", "readings")],
 )
-def test_a_record_is_accepted_or_else_quarantined_with_its_bytes(spark, odd_dir, kind, topic, usable):
+def test_a_record_is_accepted_or_quarantined_with_its_bytes(spark, odd_dir, kind, topic, usable):
     job = kind.on_tables(spark, odd_dir)
     job.run(until_done=True)
     accepted = job.accepted.read()
     raw = ["partition_id", "record_offset", "record_key", "record_value"]
     others = getattr(job.topics, topic).history(spark).join(accepted, raw[:2], "left_anti")
 
-    assert rows_of(accepted) == select(f"SELECT {', '.join(accepted.columns)} FROM {usable}", odd_dir)
+    columns = ", ".join(accepted.columns)
+    assert rows_of(accepted) == select(f"SELECT {columns} FROM {usable}", odd_dir)
     assert rows_of(job.quarantine.read().select(raw)) == rows_of(others.select(raw))
 
 
@@ -265,3 +272,51 @@ def test_an_overtaken_profile_changes_no_field(feed):
         feed.change(profile("a", phone=phone), at(days=day))
         changes = feed.job(FieldChanges).catch_up()
     assert rows_of(changes.select("field", "old_value", "new_value")) == [("phone", "old", "new")]
+
+
+def test_repaired_records_are_readings_for_the_other_jobs(feed):
+    # Made-up misspellings. The last three cannot be repaired without guessing.
+    values = [
+        risk("sound"),
+        risk("quoted", "-2.5"),
+        risk("millis", taken=int(START.timestamp()) * 1000),
+        {"Customer": "capitals", "Score": 3, "RiskDate": "03/07/2024 00:00"},
+        risk("no score", None),
+        risk("no number", "1f"),
+        risk("no such day", taken="04/31/2024 00:00"),
+    ]
+    Tables(risk_events=records(*values)).write(feed.folder)
+    repaired = feed.job(RiskRepairs).catch_up()
+
+    assert rows_of(repaired.select("customer", "score", "risk_ts", "repaired")) == [
+        ("capitals", 3.0, START, "customer,score,risk_ts"),
+        ("millis", 1.0, START, "risk_ts"),
+        ("quoted", -2.5, START, "score"),
+    ]
+    read_again = with_risk_ts(parse_risk(repaired.selectExpr("value AS value_text")))
+    reading = ["customer", "score", "risk_ts"]
+    assert rows_of(read_again.select(reading)) == rows_of(repaired.select(reading))
+
+
+def test_the_audit_finds_a_lost_and_a_repeated_record_although_the_totals_agree(feed):
+    feed.change(profile("a"))
+    for score in (1, 2, None, "NaN"):
+        feed.score("a", score=score)
+    published = feed.job(Publisher).catch_up()
+    assert rows_of(audit_delivery(published, feed.topics)) == [("1950", 4, 4, 0, 0)]
+
+    damaged = published.withColumn("value", F.replace("value", F.lit("2.0"), F.lit("1.0")))
+    assert rows_of(audit_delivery(damaged, feed.topics)) == [("1950", 4, 4, 1, 1)]
+
+
+def test_state_goes_to_disk_unless_the_input_is_known_to_be_small(spark, feed, monkeypatch):
+    def keeps_state_on_disk(job):
+        query = job.start(until_done=True)
+        query.awaitTermination()
+        return any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+
+    feed.score("a")
+    assert keeps_state_on_disk(feed.job(FirstSightings))
+    assert not keeps_state_on_disk(FirstSightings.on_tables(spark, str(feed.folder)))
+    monkeypatch.setattr("riskweave.streaming.settings.HEAP_BYTES_PER_RECORD", 2**40)
+    assert keeps_state_on_disk(FirstSightings.on_tables(spark, str(feed.folder)))
