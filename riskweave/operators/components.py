@@ -8,7 +8,7 @@ a join, so a node with very many neighbours is merged before the shuffle and spl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.operators.lookups import join_lookup
+from riskweave.operators.lookups import splittable
 from riskweave.storage.scratch import materialize
 
 
@@ -28,7 +28,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Add the `least` of the lesser neighbours of each edge's `low` or `high` end, if any."""
     least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return join_lookup(edges, least, end, "left")
+    return edges.join(splittable(least, end), end, "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,17 +1,47 @@
-"""Joining rows with a lookup, where one key may hold a large part of the rows."""
+"""Choosing how to join, where one side may be small and one key may hold many of the rows.
 
-from pyspark.sql import DataFrame
+Spark guesses the size of decoded records from their compressed files and comes out tens of times
+too low, so it would broadcast millions of rows. Joins of decoded records therefore do not leave
+the choice to it: a side is broadcast only if it has been measured, and is shuffled otherwise.
+In a shuffled join, adaptive execution splits the partition of a hot key over many tasks.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from riskweave.functions.documents import once
+from riskweave.session import broadcast_limit
+from riskweave.storage.scratch import materialize
+
+_FIELD_BYTES = 8
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows` with a `lookup` of one row per `key`, without gathering a hot key in one task.
+    """Join `rows` with a `lookup`, which is first stored and measured."""
+    return rows.join(broadcast_if_small(materialize(lookup)), key, how)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored side of flat rows, to be broadcast if it is within the limit and else shuffled."""
+    size = stored.agg(F.zeroifnull(F.sum(sum(map(_bytes_of, stored.schema))))).first()[0]
+    return F.broadcast(stored) if size <= broadcast_limit(stored.sparkSession) else shuffled(stored)
+
 
-    Spark broadcasts the lookup if it is below the session's size limit. Otherwise it shuffles
-    both sides, and adaptive execution splits an oversized partition over many tasks. It does that
-    only if both sides come straight from a shuffle, which a lookup that was grouped by the key
-    does not. The key is therefore made a new column, so that the lookup is shuffled afresh.
+def shuffled(side: DataFrame) -> DataFrame:
+    """A side of a join in which neither side is to be broadcast."""
+    return side.hint("merge")
+
+
+def splittable(grouped: DataFrame, key: str) -> DataFrame:
+    """An aggregate by `key`, made fit for a join with rows among which that key may be hot.
+
+    Spark splits a hot key only if both sides come straight from a shuffle. It would reuse the
+    aggregate's partitioning instead, so the key is made a new column.
     """
-    return rows.join(lookup.withColumn(key, once(F.col(key))), key, how)
+    return grouped.withColumn(key, once(F.col(key)))
+
+
+def _bytes_of(field: StructField) -> Column:
+    text_bytes = F.octet_length(field.name) if field.dataType == StringType() else F.lit(0)
+    return F.zeroifnull(text_bytes).cast("long") + _FIELD_BYTES

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from riskweave.functions.documents import fields_once
 from riskweave.functions.scores import needs_exponent, shortest_exponent_text
 from riskweave.operators.lanes import Lanes
+from riskweave.operators.lookups import broadcast_if_small
 from riskweave.schemas import PAIR
+from riskweave.storage.scratch import materialize
 
 PAIR_COLUMNS = tuple(PAIR.names)
 
@@ -28,8 +30,8 @@ def pairs(
     """Pair every profile with every score of exactly the same e-mail, versions and resends too.
 
     The result has `PAIR_COLUMNS`, `profile_ts` and the score's `record_ts`; `bound` is a further
-    condition on a pair. Streams need `lanes` to spread hot accounts. In a batch, adaptive
-    execution splits them.
+    condition on a pair. Streams need `lanes` to spread hot accounts. In a batch, pass the
+    profiles through `profile_side` instead.
     """
     profiles = profiles.withColumnRenamed("record_ts", "profile_ts")
     match = F.expr("email = customer")
@@ -42,6 +44,11 @@ def pairs(
     return profiles.join(scores, match).select(*PAIR_COLUMNS, "profile_ts", "record_ts")
 
 
+def profile_side(profiles: DataFrame) -> DataFrame:
+    """A batch of profiles, stored for `pairs`: few are broadcast, and else hot keys are split."""
+    return broadcast_if_small(materialize(profiles.select("email", "birthYear", "record_ts")))
+
+
 def published_records(joined: DataFrame) -> DataFrame:
     """Each pair as a record for the graph application: the customer as `key`, JSON as `value`."""
     score = F.col("score")

@@ -25,12 +25,14 @@ _SAMPLED_PER_SLICE = 8
 class Timeline:
     """The rows of each key in an order.
 
-    `slice_of` must never fall as that order advances. It is null for a key that is left whole.
+    `slice_of` must never fall as that order advances. Where only some keys have several slices,
+    `is_cut` tells which.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_of: Column
+    is_cut: Column | None = None
 
     @classmethod
     def measured(
@@ -52,7 +54,9 @@ class Timeline:
             F.to_json("cuts", WITH_MICROSECONDS), F.size("cuts"), F.array_distinct("cuts._key")
         ).first()
         known_cuts = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType, WITH_MICROSECONDS)
-        return cls(keys, order, F.when(key.isin(hot_keys), _rank(position, known_cuts, count)))
+        is_cut = key.isin(hot_keys)
+        slice_of = F.when(is_cut, _rank(position, known_cuts, count)).otherwise(0)
+        return cls(keys, order, slice_of, is_cut)
 
     def steps(self, rows: DataFrame, value: str, keep: Column) -> DataFrame:
         """Add `previous`, the `value` of the key's row before, and keep the rows that meet `keep`.
@@ -64,7 +68,7 @@ class Timeline:
         local = (
             rows.withColumn("_slice", self.slice_of)
             .withColumn("previous", F.lag(value).over(inside))
-            .withColumn("_inner_slice", F.when(~on_edge, F.zeroifnull("_slice")))
+            .withColumn("_inner_slice", F.when(~on_edge, F.col("_slice")))
             .where(F.col("_inner_slice").isNull() | keep)
         )
         # The first and last rows of all slices share one window. Inner rows are done already.
@@ -86,7 +90,7 @@ class Timeline:
         across = _earlier(Window.partitionBy(*self.keys).orderBy("_slice"))
         # Each slice is opened by an extra row that stands for all slices before it.
         openers = (
-            sliced.dropna(subset="_slice")
+            (sliced if self.is_cut is None else sliced.where(self.is_cut))
             .groupBy(*self.keys, "_slice")
             .agg(*(fold(value).alias(value) for value in values))
             .withColumns({value: fold(value).over(across) for value in values})
@@ -110,13 +114,17 @@ def _fills_a_slice(position: Column, index: Column) -> Column:
 
 def _rank(position: Column, cuts: Column, count: int) -> Column:
     """How many of the sorted cuts lie at or before a position, by binary search."""
+    strides = [2**bit for bit in reversed(range(max(count, 1).bit_length()))]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed)
+    def search(wanted: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.get(cuts, further - 1) <= wanted, further).otherwise(passed)
 
-    strides = [2**bit for bit in reversed(range(max(count, 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+    # As an item of an array, the position is built once and not again at every step.
+    return F.transform(F.array(position), search)[0]
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.times import DAY, utc_day
 from riskweave.operators.changes import profiles
-from riskweave.operators.pairs import PAIR_COLUMNS, pairs
+from riskweave.operators.pairs import PAIR_COLUMNS, pairs, profile_side
 from riskweave.operators.risk import attributed_scores
 from riskweave.sources.inputs import Topics
 from riskweave.storage.scratch import scratch_folder
@@ -16,13 +17,13 @@ from riskweave.storage.scratch import scratch_folder
 DATED_PAIR = "email string, birthYear string, customer string, score float, record_day date"
 
 
-def dated_pairs(spark: SparkSession, topics: Topics, day: date | None = None) -> DataFrame:
-    """The pairs whose score was sent on one UTC day, or on any, with that `record_day`."""
-    records, sent = topics.risk.history(spark), F.col("record_ts")
+def dated_pairs(written: DataFrame, records: DataFrame, day: date | None = None) -> DataFrame:
+    """The pairs of the risk records sent on one UTC day, or on any, with that `record_day`."""
+    sent = F.col("record_ts")
     if day is not None:
         start = datetime.combine(day, time(), UTC)
         records = records.where((sent >= start) & (sent < start + DAY))
-    joined = pairs(profiles(topics.changes.history(spark)), attributed_scores(records))
+    joined = pairs(written, attributed_scores(records))
     return joined.select(*PAIR_COLUMNS, utc_day(sent).alias("record_day"))
 
 
@@ -31,7 +32,7 @@ class PairTable:
     """The pairs of `topics` under `path`, in one folder per day.
 
     Rebuilding replaces the days for which the topics give pairs and leaves all others, so days
-    whose records have expired since are kept.
+    whose records have expired since are kept. The change log is decoded once for all rebuilds.
     """
 
     spark: SparkSession
@@ -41,7 +42,7 @@ class PairTable:
     def rebuild(self, day: date | None = None) -> None:
         """Rebuild one UTC day, or all."""
         (
-            dated_pairs(self.spark, self.topics, day)
+            dated_pairs(self._profiles, self.topics.risk.history(self.spark), day)
             # Without this every task would write to every day. Only large days are split.
             .hint("rebalance", "record_day")
             .write.option("partitionOverwriteMode", "dynamic")
@@ -51,13 +52,17 @@ class PairTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(DATED_PAIR).parquet(self.path)
 
+    @cached_property
+    def _profiles(self) -> DataFrame:
+        return profile_side(profiles(self.topics.changes.history(self.spark)))
+
 
 def backfill_customer_risk_table(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Rebuild the table of pairs from both topics' whole history, and return it.
 
-    Records keep arriving while the history is rebuilt, so the latest day is rebuilt once more.
+    Scores keep arriving while the history is rebuilt, so the latest day is rebuilt once more.
     """
     table = PairTable(spark, Topics.in_folder(data_dir), folder or scratch_folder(spark, "pairs"))
     table.rebuild()

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.operators.changes import profiles
-from riskweave.operators.pairs import PAIR_COLUMNS, pairs, published_records
+from riskweave.operators.pairs import PAIR_COLUMNS, pairs, profile_side, published_records
 from riskweave.operators.risk import attributed_scores
 from riskweave.sources.inputs import read_changes, read_risk_events
 
 
 def customer_risk_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every risk score with the birth year of every profile of its customer."""
-    written = profiles(read_changes(spark, data_dir))
+    written = profile_side(profiles(read_changes(spark, data_dir)))
     scores = attributed_scores(read_risk_events(spark, data_dir))
     return pairs(written, scores).select(*PAIR_COLUMNS)
 

@@ -23,7 +23,7 @@ def profile_versions(written: DataFrame) -> DataFrame:
     one row per slice is needed to number them throughout and to rejoin those that a slice cut.
     """
     stored = materialize(written.select("email", *RECORD_ORDER, *PROFILE_FIELDS))
-    sliced = stored.withColumn("slice", F.zeroifnull(Timeline.measured(stored, ["email"]).slice_of))
+    sliced = stored.withColumn("slice", Timeline.measured(stored, ["email"]).slice_of)
     runs = materialize(_runs_within_slices(sliced))
     ends = F.struct("valid_from", F.coalesce("next_run_from", "next_slice_from").alias("valid_to"))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.text import phone_digits
 from riskweave.operators.changes import profiles
 from riskweave.operators.components import least_connected
-from riskweave.operators.lookups import join_lookup
+from riskweave.operators.lookups import splittable
 from riskweave.sources.inputs import read_changes, read_snapshot
 from riskweave.storage.scratch import materialize
 
@@ -20,10 +20,10 @@ def identity_groups(contacts: DataFrame) -> DataFrame:
     owned = contacts.select("email", phone_digits(F.col("phone")).alias("phone"))
     owned = materialize(owned.dropna(subset="email").distinct())
     first_owners = owned.groupBy("phone").agg(F.min("email").alias("first_owner"))
-    linked = least_connected(join_lookup(owned, first_owners, "phone").drop("phone"))
+    linked = least_connected(owned.join(splittable(first_owners, "phone"), "phone").drop("phone"))
     sizes = linked.groupBy("least").agg((F.count("*") + 1).alias("size"))
     roots = sizes.withColumn("node", F.col("least"))
-    members = join_lookup(linked, sizes, "least").unionByName(roots)
+    members = linked.join(splittable(sizes, "least"), "least").unionByName(roots)
     return (
         owned.select("email")
         .distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import record_position
 from riskweave.operators.changes import profiles
+from riskweave.operators.lookups import shuffled
 from riskweave.operators.risk import attributed_scores
 from riskweave.sources.inputs import read_changes, read_risk_events
 from riskweave.storage.scratch import materialize
@@ -26,7 +27,7 @@ def stale_years(written: DataFrame, scores: DataFrame) -> DataFrame:
     return (
         years.join(corrected, "email")
         .where("birthYear != current_year")
-        .join(scored, "email")
+        .join(shuffled(scored), "email")
         .select(
             "email",
             F.col("birthYear").alias("stale_year"),

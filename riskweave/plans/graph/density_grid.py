@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.scores import score_bin
 from riskweave.operators.changes import numeric_birth_years
+from riskweave.operators.lookups import shuffled
 from riskweave.operators.risk import readings
 from riskweave.sources.inputs import read_changes, read_risk_events
 
@@ -15,7 +16,7 @@ def density_grid(taken: DataFrame, years: DataFrame) -> DataFrame:
     return (
         taken.groupBy("customer", score_bin(F.col("score")).alias("score_bin"))
         .count()
-        .join(years, "customer")
+        .join(shuffled(years), "customer")
         .groupBy("birth_year", "score_bin")
         .agg(F.sum("count").alias("readings"), F.count("*").alias("customers"))
         .withColumn("year_share", F.col("readings") / year_total)

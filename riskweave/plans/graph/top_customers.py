@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.operators.changes import newest_birth_years
+from riskweave.operators.lookups import shuffled
 from riskweave.operators.risk import readings
 from riskweave.sources.inputs import read_changes, read_risk_events
 from riskweave.storage.scratch import materialize
@@ -17,7 +18,7 @@ def top_customers(taken: DataFrame, years: DataFrame, places: int) -> DataFrame:
     means = taken.groupBy("customer").agg(
         F.count("*").alias("readings"), F.avg("score").alias("mean_score")
     )
-    customers = materialize(means.join(years, "customer"))
+    customers = materialize(means.join(shuffled(years), "customer"))
     year_means = customers.groupBy("birthYear").agg(F.avg("mean_score").alias("year_mean"))
     ranking = Window.partitionBy("birthYear").orderBy(F.desc("mean_score"), "customer")
     return (

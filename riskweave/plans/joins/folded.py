@@ -23,12 +23,13 @@ def join_folded(scores: DataFrame, written: DataFrame) -> DataFrame:
         spellings.groupBy(folded_email(F.col("email")).alias("folded"))
         .agg(newest("email", "birthYear").alias("profile"))
         .where("folded != ''")
+        .select("folded", "profile.*")
     )
     exact = spellings.select(F.col("email").alias("customer"), F.lit(True).alias("exact"))
     folded = scores.withColumn("folded", once(folded_email(F.col("customer"))))
     matched = join_lookup(folded, newest_by_folded, "folded")
     return join_lookup(matched, exact.distinct(), "customer", "left").select(
-        *RECORD_ID, "customer", "profile.*", "score", F.isnull("exact").alias("recovered")
+        *RECORD_ID, "customer", "email", "birthYear", "score", F.isnull("exact").alias("recovered")
     )
 
 

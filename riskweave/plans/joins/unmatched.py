@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.text import folded_email
 from riskweave.operators.changes import envelopes, is_profile, with_customer
-from riskweave.operators.lookups import join_lookup
+from riskweave.operators.lookups import splittable
 from riskweave.operators.risk import attributed_scores
 from riskweave.schemas import ELEMENTS_ONLY
 from riskweave.sources.inputs import read_changes, read_risk_events, read_snapshot
@@ -28,7 +28,7 @@ def unmatched_customers(scores: DataFrame, changes: DataFrame, snapshot: DataFra
         .when(F.col("exported"), "snapshot_only")
         .otherwise("unknown")
     )
-    return join_lookup(unmatched, spellings.distinct(), "folded", "left").select(
+    return unmatched.join(splittable(spellings.distinct(), "folded"), "folded", "left").select(
         "customer", "records", "last_ts", cause.alias("cause")
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.changes import numeric_birth_years
+from riskweave.operators.lookups import shuffled
 from riskweave.operators.risk import readings
 from riskweave.sources.inputs import read_changes, read_risk_events
 from riskweave.storage.scratch import materialize, scratch_folder
@@ -40,7 +41,7 @@ def risk_age_regression(spark: SparkSession, data_dir: str, folder: str | None =
     taken = readings(read_risk_events(spark, data_dir))
     means = taken.groupBy("customer").agg(F.avg("score").alias("mean_score"))
     years = numeric_birth_years(read_changes(spark, data_dir))
-    customers = materialize(years.join(means, "customer"))
+    customers = materialize(years.join(shuffled(means), "customer"))
     line = AgeLine(spark, folder or scratch_folder(spark, "AgeLine"))
     line.train(customers)
     return line.predict(customers)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.times import DAY, micros
-from riskweave.operators.lookups import join_lookup
+from riskweave.operators.lookups import broadcast_if_small
 from riskweave.storage.scratch import materialize
 from riskweave.storage.tables import VersionedTable
 
@@ -72,7 +72,8 @@ class ScoreLevels:
         """Add `predicted` and `baseline` for each row's `customer`, to a batch or a stream."""
         levels = self.table.read()
         for_strangers = levels.where("customer IS NULL").drop("customer").first()
-        return join_lookup(rows, levels, "customer", "left").fillna(for_strangers.asDict())
+        predicted = rows.join(broadcast_if_small(levels), "customer", "left")
+        return predicted.fillna(for_strangers.asDict())
 
 
 def _with_decade_prior(customers: DataFrame, typical: float) -> DataFrame:

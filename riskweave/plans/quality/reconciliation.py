@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.scores import is_finite
 from riskweave.functions.times import utc_day
 from riskweave.operators.changes import profiles
+from riskweave.operators.lookups import shuffled
 from riskweave.operators.risk import risk_values
 from riskweave.sources.inputs import read_changes, read_risk_events
 
@@ -27,7 +28,7 @@ def reconcile(written: DataFrame, values: DataFrame) -> DataFrame:
         "unplottable": (records - F.col("plottable")) * partners,
     }
     return (
-        customer_days.join(versions, "customer", "left")
+        customer_days.join(shuffled(versions), "customer", "left")
         .groupBy("record_day")
         .agg(*(F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()))
     )

@@ -9,6 +9,7 @@ from riskweave.functions.times import DAY, HOUR, millis_between, utc_day
 from riskweave.operators.percentiles import exact_percentiles
 from riskweave.operators.risk import readings
 from riskweave.sources.inputs import read_risk_events
+from riskweave.storage.scratch import materialize
 
 PERCENTS = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100}
 _MILLISECOND = timedelta(milliseconds=1)
@@ -17,9 +18,10 @@ _MILLISECOND = timedelta(milliseconds=1)
 def daily_delays(taken: DataFrame) -> DataFrame:
     """Per day of sending, the number of early and late readings and exact percentiles of delay."""
     sent = F.col("record_ts")
-    tallies = taken.groupBy(
+    delays = taken.groupBy(
         utc_day(sent).alias("record_day"), millis_between(F.col("risk_ts"), sent).alias("delay")
-    ).count()
+    )
+    tallies = materialize(delays.count())
     delay = F.col("delay")
     classes = {
         "readings": delay.isNotNull(),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.operators.lookups import broadcast_if_small
 from riskweave.operators.positions import PARTITION, expired_records, latest_positions, offset_block
 from riskweave.sources.inputs import read_both_topics, read_commits
 from riskweave.storage.scratch import materialize
@@ -16,7 +17,6 @@ def backlogs(records: DataFrame, commits: DataFrame) -> DataFrame:
     Records are totalled per block of offsets once for all readers. Only in the block in which a
     reader stands are they counted one by one.
     """
-    # Stored, so that Spark sees how small it is and need not shuffle the records to meet it.
     positions = materialize(latest_positions(commits))
     next_offset = F.col("next_offset")
     status = (
@@ -65,7 +65,7 @@ def _rest_of_own_block(placed: DataFrame, positions: DataFrame) -> DataFrame:
     one = F.struct(F.lit(1).cast("long").alias("records"), F.col("record_ts").alias("oldest_ts"))
     own_blocks = positions.withColumn("block", offset_block(F.col("next_offset")))
     return (
-        placed.join(own_blocks, [*PARTITION, "block"])
+        placed.join(broadcast_if_small(own_blocks), [*PARTITION, "block"])
         .where("record_offset >= next_offset")
         .select(*_POSITION, one.alias("backlog"))
     )

@@ -6,14 +6,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These also apply, while it writes, where the library is used with a session made elsewhere.
+FILE_SETTINGS = {
+    # Decoding a megabyte of compressed JSON takes far longer than opening a file.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Spark's default type has no statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 SESSION_SETTINGS = {
+    **FILE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Batch joins count on these two to split a hot account.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Decoding a megabyte of compressed JSON takes far longer than opening a file.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Else every stream gets a class loader of its own, and compiles all generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -21,6 +27,9 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# About what Spark's default limit, which is meant for compressed files, comes to in memory.
+BROADCAST_BYTES = 64 * 2**20
+
 
 def build_session(
     app_name: str = "riskweave",
@@ -61,6 +70,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of measured rows to broadcast: the session's own limit, if it has set one."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return BROADCAST_BYTES
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def executor_heap_bytes(spark: SparkSession) -> int:
     """The size of one executor's heap."""
     if runs_locally(spark):

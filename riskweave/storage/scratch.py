@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.session import runs_locally
+from riskweave.session import FILE_SETTINGS, default_settings, runs_locally
 from riskweave.storage.files import Location
 
 
@@ -33,5 +33,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/rows"
-    rows.write.parquet(path)
+    with default_settings(spark, FILE_SETTINGS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

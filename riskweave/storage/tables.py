@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskweave.session import FILE_SETTINGS, default_settings
 from riskweave.storage.files import Location
 
 _COMPLETE = "_SUCCESS"
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Table:
@@ -35,11 +37,9 @@ class _Table:
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         if self._is_complete(kind, number):
             return
-        (
-            rows.select(*self.schema.names)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{kind}={number}", mode="overwrite")
-        )
+        writer = rows.select(*self.schema.names).write.option(_MARK_COMPLETE, True)
+        with default_settings(rows.sparkSession, FILE_SETTINGS):
+            writer.parquet(f"{self.path}/{kind}={number}", mode="overwrite")
         self._written.add((kind, number))
 
     def _read(self, parts: Iterable[tuple[str, int]]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.changes import profiles
+from riskweave.operators.lookups import shuffled
 from riskweave.operators.pairs import PAIR_COLUMNS, parse_published
 from riskweave.operators.risk import attributed_scores
 from riskweave.sources.inputs import Topics
@@ -22,7 +23,7 @@ def audit_delivery(published: DataFrame, topics: Topics) -> DataFrame:
     # Equal pairs are multiplied out instead of being formed.
     owed = (
         versions.agg(F.count("*").alias("versions"))
-        .join(scores.count(), F.expr("email = customer"))
+        .join(shuffled(scores.count()), F.expr("email = customer"))
         .select(*PAIR_COLUMNS, F.expr("versions * count AS expected"), F.lit(0).alias("published"))
     )
     found = parse_published(published).select(*PAIR_COLUMNS, F.lit(0), F.lit(1))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import RECORD_ORDER, record_position
 from riskweave.operators.changes import PROFILE_FIELDS, profiles
-from riskweave.operators.lookups import join_lookup
+from riskweave.operators.lookups import splittable
 from riskweave.operators.timelines import Timeline
 from riskweave.storage.tables import AppendTable, MergedTable
 from riskweave.streaming.job import TableJob
@@ -55,7 +55,7 @@ def _newest(written: DataFrame) -> DataFrame:
 def _changed_fields(written: DataFrame, known: DataFrame) -> DataFrame:
     known_positions = known.select("email", record_position().alias("known"))
     fresh = (
-        join_lookup(written, known_positions, "email", "left")
+        written.join(splittable(known_positions, "email"), "email", "left")
         .where(F.col("known").isNull() | (record_position() > F.col("known")))
         .drop("known")
     )

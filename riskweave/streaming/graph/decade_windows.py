@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.times import utc_day, utc_midnight
 from riskweave.operators.changes import numeric_birth_years
-from riskweave.operators.lookups import join_lookup
+from riskweave.operators.lookups import broadcast_if_small
 from riskweave.operators.risk import readings
 from riskweave.operators.score_totals import TOTALS_SCHEMA, added_totals, mean_score, single_totals
 from riskweave.storage.tables import MergedTable, VersionedTable
@@ -35,9 +35,10 @@ class DecadeWindows(TableJob):
         years = numeric_birth_years(self.topics.changes.history(self.spark))
         decade = F.expr("birth_year - birth_year % 10")
         self.decades.replace(years.withColumn("birth_decade", decade))
+        self._lookup = broadcast_if_small(self.decades.read())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.upsert(join_lookup(batch, self.decades.read(), "customer"), batch_id)
+        self.days.upsert(batch.join(self._lookup, "customer"), batch_id)
 
     def result(self) -> DataFrame:
         week = F.window(utc_midnight(F.col("record_day")), "7 days", "1 day")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.functions.ordering import RECORD_ID
 from riskweave.operators.changes import newest_birth_years
-from riskweave.operators.lookups import join_lookup
+from riskweave.operators.lookups import broadcast_if_small
 from riskweave.operators.risk import attributed_scores
 from riskweave.storage.tables import VersionedTable
 from riskweave.streaming.job import SinkJob
@@ -28,7 +28,7 @@ class EnrichedScores(SinkJob):
 
     def rows(self) -> DataFrame:
         scores = attributed_scores(self.topics.risk.stream(self.spark))
-        enriched = join_lookup(scores, self.years.read(), "customer", "left")
+        enriched = scores.join(broadcast_if_small(self.years.read()), "customer", "left")
         return enriched.select(*RECORD_ID, "customer", "score", "birthYear")
 
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-from riskweave.session import executor_heap_bytes
+from riskweave.session import FILE_SETTINGS, executor_heap_bytes
 from riskweave.sources.inputs import read_both_topics
 from riskweave.storage.files import Location
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 COMMON = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **FILE_SETTINGS,
     # A cached batch is read once or twice, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }

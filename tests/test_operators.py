@@ -55,8 +55,8 @@ def test_a_measured_timeline_cuts_a_burst_evenly_and_leaves_other_keys_whole(spa
         "id AS place",
     )
     timeline = Timeline.measured(rows, ["key"], ["sent", "place"])
-    slices = rows.groupBy("key", timeline.slice_of.alias("slice"))
-    cut = rows_of(slices.agg(F.count("*"), F.min("place"), F.max("place")).dropna())
+    slices = rows.where(timeline.is_cut).groupBy("key", timeline.slice_of.alias("slice"))
+    cut = rows_of(slices.agg(F.count("*"), F.min("place"), F.max("place")))
 
     keys, _, sizes, firsts, lasts = zip(*cut)
     assert set(keys) == {"hot"} and sum(sizes) == 10_000

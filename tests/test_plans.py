@@ -6,14 +6,17 @@ from datetime import date
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskweave.operators.changes import profiles
+from riskweave.operators.lookups import join_lookup
 from riskweave.plans.core.backfill import dated_pairs
 from riskweave.plans.core.decoding import customer_birth_year, risk_scores, sql_view_customers
 from riskweave.plans.core.join import customer_risk_join, sink_records
 from riskweave.plans.graph.top_customers import top_risk_per_birth_year
 from riskweave.plans.scores.rolling import customer_rolling_risk
 from riskweave.plans.topics.offset_gaps import topic_offset_gaps
-from riskweave.sources.inputs import Topics
+from riskweave.sources.inputs import read_changes, read_risk_events
 
 
 def plan_of(rows):
@@ -34,7 +37,7 @@ def scanned_columns(rows):
         (sql_view_customers, 2),
         (risk_scores, 1),
         (customer_rolling_risk, 1),
-        (sink_records, 3),
+        (sink_records, 1),
     ],
 )
 def test_each_document_is_parsed_once(spark, odd_dir, query, documents):
@@ -47,15 +50,26 @@ def test_decoding_needs_no_shuffle(spark, odd_dir, query):
 
 
 def test_scans_read_only_the_columns_that_a_query_needs(spark, odd_dir):
-    assert scanned_columns(customer_risk_join(spark, odd_dir)) == {"record_value"}
+    assert scanned_columns(customer_birth_year(spark, odd_dir)) == {"record_value"}
+    stored_profiles = {"email", "birthYear"}
+    assert scanned_columns(customer_risk_join(spark, odd_dir)) == {"record_value", *stored_profiles}
     positions = {"partition_id", "record_offset", "record_ts"}
     assert scanned_columns(topic_offset_gaps(spark, odd_dir)) == positions
 
 
 def test_the_bounds_of_a_rebuilt_day_reach_the_scan(spark, odd_dir):
-    one_day = dated_pairs(spark, Topics.in_folder(odd_dir), date(2024, 3, 8))
+    written = profiles(read_changes(spark, odd_dir))
+    one_day = dated_pairs(written, read_risk_events(spark, odd_dir), date(2024, 3, 8))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(record_ts.*LessThan", plan_of(one_day))
 
 
+@pytest.mark.parametrize(("limit", "join"), [("2m", "BroadcastHashJoin"), ("1m", "SortMergeJoin")])
+def test_a_lookup_is_broadcast_by_its_size_in_memory(spark, configure, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    # One and a half megabytes, which compress to almost nothing.
+    lookup = spark.range(1500).withColumn("text", F.repeat(F.lit("a"), 1000))
+    assert join in plan_of(join_lookup(spark.range(10), lookup, "id"))
+
+
 def test_each_task_keeps_only_its_own_top_customers_before_the_shuffle(spark, odd_dir):
     assert "row_number(), 10, Partial" in plan_of(top_risk_per_birth_year(spark, odd_dir))
