@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import record_position
 from riskweave.operators.changes import profiles
-from riskweave.operators.lookups import shuffled
+from riskweave.operators.lookups import shuffled, splittable
 from riskweave.operators.risk import attributed_scores
 from riskweave.sources.inputs import read_changes, read_risk_events
 from riskweave.storage.scratch import materialize
@@ -25,9 +25,8 @@ def stale_years(written: DataFrame, scores: DataFrame) -> DataFrame:
     )
     scored = scores.groupBy(F.col("customer").alias("email")).agg(F.count("*").alias("records"))
     return (
-        years.join(corrected, "email")
+        years.join(splittable(corrected.join(shuffled(scored), "email"), "email"), "email")
         .where("birthYear != current_year")
-        .join(shuffled(scored), "email")
         .select(
             "email",
             F.col("birthYear").alias("stale_year"),

@@ -1,5 +1,6 @@
 """Folder operations on any file system that the session can reach (local, HDFS, object stores)."""
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -24,12 +25,11 @@ class Location:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def folders_holding(self, name: str) -> list[str]:
-        """The names of the subfolders that hold a file of this name."""
-        if not self._files.exists(self._path):
-            return []
-        folders = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return [folder for folder in folders if self.holds(f"{folder}/{name}")]
+    def folders_holding(self, name: str, named: str) -> list[str]:
+        """The sorted names of the subfolders that match the glob `named` and hold this file."""
+        this_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._path_type(f"{this_folder}/{named}/{name}")) or []
+        return sorted(status.getPath().getParent().getName() for status in found)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -1,11 +1,13 @@
 """Parquet tables that a streaming job can update exactly once, without a table format.
 
-A table is a folder of numbered subfolders, each the output of one Spark write. A subfolder counts
+A table is a folder of numbered parts, each a new subfolder made by one Spark write. A part counts
 once Spark has marked it complete, so readers never see half a batch, and a batch that is replayed
-after a restart finds its work done. A table has one writer.
+after a restart finds its work done. Nothing is overwritten. A table has one writer.
 """
 
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,55 +20,71 @@ _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+class _Part(NamedTuple):
+    kind: str
+    number: int
+    attempt: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.kind}_{self.number}_{self.attempt}"
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._location = Location(spark, path)
-        self._written: set[tuple[str, int]] = set()
-
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        parts = (name.partition("=") for name in self._location.folders_holding(_COMPLETE))
-        numbers = sorted(int(number) for prefix, _, number in parts if prefix == kind)
-        return [number for number in numbers if before is None or number < before]
+        self._own_parts: list[_Part] = []
 
-    def _is_complete(self, kind: str, number: int) -> bool:
-        return self._location.holds(f"{kind}={number}/{_COMPLETE}")
+    def _parts(self, kind: str, number: int | str = "*", before: int | None = None) -> list[_Part]:
+        """The complete parts of a kind, in order and one for each number."""
+        parts = {}
+        for folder in self._location.folders_holding(_COMPLETE, named=f"{kind}_{number}_*"):
+            _, digits, attempt = folder.split("_")
+            if before is None or int(digits) < before:
+                parts.setdefault(digits, _Part(kind, int(digits), attempt))
+        return sorted(parts.values())
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        if self._is_complete(kind, number):
+        if self._parts(kind, number):
             return
+        part = _Part(kind, number, uuid.uuid4().hex)
         writer = rows.select(*self.schema.names).write.option(_MARK_COMPLETE, True)
         with default_settings(rows.sparkSession, FILE_SETTINGS):
-            writer.parquet(f"{self.path}/{kind}={number}", mode="overwrite")
-        self._written.add((kind, number))
+            writer.parquet(f"{self.path}/{part.folder}")
+        self._own_parts.append(part)
 
-    def _read(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
-        paths = [f"{self.path}/{kind}={number}" for kind, number in parts]
-        if paths:
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        if parts:
+            paths = (f"{self.path}/{part.folder}" for part in parts)
             return self.spark.read.schema(self.schema).parquet(*paths)
+        # Spark can tell that this is empty, and drops every join and union with it from a plan.
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*nulls).limit(0)
 
     def _remove_own(self, below: int) -> None:
-        """Free the space of outdated subfolders. Those of earlier runs are left alone."""
-        for kind, number in [part for part in self._written if part[1] < below]:
-            self._location.remove_own(f"{kind}={number}")
-            self._written.remove((kind, number))
+        """Free the space of outdated parts. Those of earlier runs are left alone."""
+        for part in [part for part in self._own_parts if part.number < below]:
+            self._location.remove_own(part.folder)
+            self._own_parts.remove(part)
 
 
 class AppendTable(_Table):
     """Rows that only accumulate."""
 
     def has_batch(self, batch_id: int) -> bool:
-        return self._is_complete("batch", batch_id)
+        """Whether this batch has been appended."""
+        return bool(self._parts("batch", batch_id))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch, unless the table has that batch already."""
         self._write(rows, "batch", batch_id)
 
     def read(self) -> DataFrame:
-        return self._read(("batch", number) for number in self._numbers("batch"))
+        """The rows of all batches."""
+        return self._read(self._parts("batch"))
 
 
 class VersionedTable(_Table):
@@ -75,17 +93,17 @@ class VersionedTable(_Table):
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Write a version: by default the next one, in a streaming job that of the batch id."""
         if version is None:
-            version = max(self._numbers("version"), default=-1) + 1
+            version = max((part.number for part in self._parts("version")), default=-1) + 1
         self._write(rows, "version", version)
         self._remove_own(below=version - 1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest one below `before`. No rows if there is none."""
-        return self._read(("version", number) for number in self._numbers("version", before)[-1:])
+        return self._read(self._parts("version", before=before)[-1:])
 
 
 class MergedTable(_Table):
-    """Keyed rows that each batch updates, at a cost that follows the batch and not the table.
+    """Keyed rows that each batch updates without rewriting the others.
 
     `merge` reduces rows of the table's schema to one per key, and must give the same result
     whether it gets them at once or in stages. Each batch stores its own merged rows, and reading
@@ -106,20 +124,21 @@ class MergedTable(_Table):
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch has been merged, be it into a snapshot by now."""
-        return any(number >= batch_id for _, number in self._current_parts())
+        return any(part.number >= batch_id for part in self._current_parts())
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge the rows of a batch in, unless the table has that batch already."""
         if self.has_batch(batch_id):
             return
         parts = self._current_parts()
         if len(parts) > self.snapshot_every:
-            self._write(self.merge(self._read(parts)), "snapshot", parts[-1][1])
-            self._remove_own(below=parts[0][1])
+            self._write(self.merge(self._read(parts)), "snapshot", parts[-1].number)
+            self._remove_own(below=parts[0].number)
         self._write(self.merge(rows), "batch", batch_id)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The merged rows of the latest batch alone."""
-        return self._read([("batch", batch_id)])
+        return self._read(self._parts("batch", batch_id))
 
     def unmerged(self, before: int | None = None) -> DataFrame:
         """The rows as stored, possibly several per key. Reading them takes no shuffle."""
@@ -133,9 +152,10 @@ class MergedTable(_Table):
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         return (self.merge(rows) if len(parts) > 1 else rows).select(*self.schema.names)
 
-    def _current_parts(self, before: int | None = None) -> list[tuple[str, int]]:
-        snapshot = self._numbers("snapshot", before)[-1:]
-        batches = self._numbers("batch", before)
-        return [("snapshot", number) for number in snapshot] + [
-            ("batch", number) for number in batches if not snapshot or number > snapshot[0]
-        ]
+    def _current_parts(self, before: int | None = None) -> list[_Part]:
+        """The newest snapshot, if there is one, and the batches since."""
+        batches = self._parts("batch", before=before)
+        snapshots = self._parts("snapshot", before=before)
+        if not snapshots:
+            return batches
+        return [snapshots[-1], *(part for part in batches if part.number > snapshots[-1].number)]

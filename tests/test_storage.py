@@ -56,8 +56,8 @@ def test_a_merged_table_stays_compact_and_removes_only_what_it_wrote(spark, tmp_
 
     assert rows_of(table.read()) == [("a", 20), ("b", 50)]
     assert rows_of(table.read(before=9, keys=rows.select("key").where("key = 'a'"))) == [("a", 18)]
-    kept = {"batch=0", "batch=6", "batch=7", "batch=8", "batch=9", "snapshot=6", "snapshot=8"}
-    assert names_in(tmp_path) == kept
+    kept = {"batch_0", "batch_6", "batch_7", "batch_8", "batch_9", "snapshot_6", "snapshot_8"}
+    assert sorted(name.rpartition("_")[0] for name in names_in(tmp_path)) == sorted(kept)
 
 
 def test_rows_are_materialized_in_the_shared_folder(spark):
