@@ -2,7 +2,8 @@
 
 The rows of a hot e-mail are dealt over several lanes, and its rows on the other side are copied
 into each of them, so every pair still meets exactly once. Other e-mails use one lane and are not
-copied. Lanes are part of the join's state key: a job must keep them as long as it keeps its state.
+copied. An e-mail that is hot on both sides has a grid of lanes, numbered so that its risk rows can
+be given further lanes later without renumbering the present ones.
 """
 
 import json
@@ -28,6 +29,10 @@ class Lanes:
     risk: Mapping[str, int] = field(default_factory=dict)
     usual_risk: int = 1
 
+    def __post_init__(self) -> None:
+        if min([self.usual_risk, *self.profiles.values(), *self.risk.values()]) < 1:
+            raise ValueError(f"Every e-mail needs at least one lane: {self}")
+
     @classmethod
     def measure(cls, sampled_sides: DataFrame, tasks: int) -> Self:
         """Plan for a join in so many tasks, from the `join_sides` of a sample of the topics.
@@ -35,13 +40,13 @@ class Lanes:
         An e-mail is hot if it fills more than one lane. Each side fills `tasks * LANES_PER_TASK`
         lanes in all, so it has fewer hot e-mails than that however large the topics are.
         """
+        sides = ("profiles", "risk_records")
+        totals = sampled_sides.agg(F.struct(*(F.sum(side).alias(side) for side in sides))).scalar()
 
         def lanes(side: str) -> Column:
-            total = sampled_sides.agg(F.struct(*map(_total, sides))).scalar()[side]
-            size = F.greatest(total / (tasks * LANES_PER_TASK), F.lit(MIN_SAMPLED_PER_LANE))
+            size = F.greatest(totals[side] / (tasks * LANES_PER_TASK), F.lit(MIN_SAMPLED_PER_LANE))
             return F.ceil(F.col(side) / size).alias(side)
 
-        sides = ("profiles", "risk_records")
         hot = sampled_sides.select("email", *map(lanes, sides)).where(F.greatest(*sides) > 1)
         rows = hot.collect()
         return cls(*({row.email: row[side] for row in rows if row[side] > 1} for side in sides))
@@ -53,25 +58,42 @@ class Lanes:
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
+    def widens(self, earlier: Self) -> bool:
+        """Whether these lanes differ from earlier ones only by giving risk rows more of them."""
+        return (
+            self.profiles == earlier.profiles
+            and self.usual_risk >= earlier.usual_risk
+            and all(
+                self.risk.get(email, self.usual_risk) >= earlier.risk.get(email, earlier.usual_risk)
+                for email in {*self.risk, *earlier.risk}
+            )
+        )
+
     def spread_profiles(self, profiles: DataFrame) -> DataFrame:
-        """Add `lane`, with a copy of the row for each lane of its e-mail's risk rows."""
+        """Add `profile_lane`, with a copy of the row for each lane of its e-mail's risk rows."""
         own, other = self._counts(F.col("email"))
-        first = _deal(own) * other
-        return profiles.withColumn("lane", F.explode(F.sequence(first, first + other - 1)))
+        lanes = F.sequence(_deal(own), own * other - 1, own)
+        return profiles.withColumn("profile_lane", F.explode(lanes))
 
     def spread_risk(self, scores: DataFrame) -> DataFrame:
         """Add `lane`, with a copy of the row for each lane of its customer's profiles."""
         other, own = self._counts(F.col("customer"))
-        return scores.withColumn("lane", F.explode(F.sequence(_deal(own), own * other - 1, own)))
+        first = _deal(own) * other
+        return scores.withColumn("lane", F.explode(F.sequence(first, first + other - 1)))
+
+    def fill_new_lanes(self, spread: DataFrame, earlier: Self) -> DataFrame:
+        """For profiles that were spread over `earlier` lanes, the copies that these lanes lack."""
+        own, other = self._counts(F.col("email"))
+        _, earlier_other = earlier._counts(F.col("email"))
+        lane = F.col("profile_lane")
+        new_lanes = F.sequence(lane + own * earlier_other, own * other - 1, own)
+        first_copies = spread.where((lane < own) & (other > earlier_other))
+        return first_copies.withColumn("profile_lane", F.explode(new_lanes))
 
     def _counts(self, email: Column) -> tuple[Column, Column]:
         return _lane_count(email, self.profiles, 1), _lane_count(email, self.risk, self.usual_risk)
 
 
-def _total(side: str) -> Column:
-    return F.sum(side).alias(side)
-
-
 def _deal(lanes: Column) -> Column:
     """A record's lane. It depends on the record alone, so a retried task deals the same way."""
     return F.pmod(F.hash(*RECORD_ID), lanes)

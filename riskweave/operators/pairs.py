@@ -26,19 +26,24 @@ def pairs(
     scores: DataFrame,
     lanes: Lanes | None = None,
     bound: Column | None = None,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Pair every profile with every score of exactly the same e-mail, versions and resends too.
 
     The result has `PAIR_COLUMNS`, `profile_ts` and the score's `record_ts`; `bound` is a further
-    condition on a pair. Streams need `lanes` to spread hot accounts. In a batch, pass the
-    profiles through `profile_side` instead.
+    condition on a pair. Streams need `lanes` to spread hot accounts; `copies` are further profiles
+    that have their lane already. In a batch, pass the profiles through `profile_side` instead.
     """
     profiles = profiles.withColumnRenamed("record_ts", "profile_ts")
     match = F.expr("email = customer")
     if lanes is not None:
-        profiles = lanes.spread_profiles(profiles).withColumnRenamed("lane", "profile_lane")
+        profiles = lanes.spread_profiles(profiles)
         scores = lanes.spread_risk(scores)
         match &= F.col("profile_lane") == F.col("lane")
+    if copies is not None:
+        # A stored column counts as nullable, but the state's key must have one type in all batches.
+        copies = copies.fillna({"profile_lane": 0})
+        profiles = profiles.unionByName(copies, allowMissingColumns=True)
     if bound is not None:
         match &= bound
     return profiles.join(scores, match).select(*PAIR_COLUMNS, "profile_ts", "record_ts")

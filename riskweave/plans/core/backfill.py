@@ -1,13 +1,13 @@
 """The joined customer and risk rows as a table, stored by the day on which the score was sent."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.times import DAY, utc_day
+from riskweave.functions.times import utc_day
 from riskweave.operators.changes import profiles
 from riskweave.operators.pairs import PAIR_COLUMNS, pairs, profile_side
 from riskweave.operators.risk import attributed_scores
@@ -17,16 +17,6 @@ from riskweave.storage.scratch import scratch_folder
 DATED_PAIR = "email string, birthYear string, customer string, score float, record_day date"
 
 
-def dated_pairs(written: DataFrame, records: DataFrame, day: date | None = None) -> DataFrame:
-    """The pairs of the risk records sent on one UTC day, or on any, with that `record_day`."""
-    sent = F.col("record_ts")
-    if day is not None:
-        start = datetime.combine(day, time(), UTC)
-        records = records.where((sent >= start) & (sent < start + DAY))
-    joined = pairs(written, attributed_scores(records))
-    return joined.select(*PAIR_COLUMNS, utc_day(sent).alias("record_day"))
-
-
 @dataclass
 class PairTable:
     """The pairs of `topics` under `path`, in one folder per day.
@@ -41,8 +31,11 @@ class PairTable:
 
     def rebuild(self, day: date | None = None) -> None:
         """Rebuild one UTC day, or all."""
+        risk = self.topics.risk
+        records = risk.history(self.spark) if day is None else risk.sent_on(self.spark, day)
         (
-            dated_pairs(self._profiles, self.topics.risk.history(self.spark), day)
+            pairs(self._profiles, attributed_scores(records))
+            .select(*PAIR_COLUMNS, utc_day(F.col("record_ts")).alias("record_day"))
             # Without this every task would write to every day. Only large days are split.
             .hint("rebalance", "record_day")
             .write.option("partitionOverwriteMode", "dynamic")

@@ -23,6 +23,13 @@ def daily_sketches(scores: DataFrame) -> DataFrame:
     )
 
 
+def fullest_sketches(sketches: DataFrame) -> DataFrame:
+    """Of several sketches of a day, the one made when the topic held most of its records."""
+    return sketches.groupBy("record_day").agg(
+        F.max("records").alias("records"), F.max_by("sketch", "records").alias("sketch")
+    )
+
+
 def active_customers(sketches: DataFrame) -> DataFrame:
     """Estimates for each sketched day and for the week that ends with it."""
     is_last_day = F.col("days_ago") == 0
@@ -41,7 +48,11 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def approx_active_customers(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store a sketch per day, and estimate daily and weekly customers from the sketches alone."""
+    """Store a sketch per day, and estimate daily and weekly customers from the sketches alone.
+
+    Sketches that are in `folder` already are kept, so the estimates outlast the topic's retention.
+    """
     table = VersionedTable(spark, folder or scratch_folder(spark, "sketches"), DAILY_SKETCH)
-    table.replace(daily_sketches(attributed_scores(read_risk_events(spark, data_dir))))
+    fresh = daily_sketches(attributed_scores(read_risk_events(spark, data_dir)))
+    table.replace(fullest_sketches(fresh.unionByName(table.read())))
     return active_customers(table.read())

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import KW_ONLY, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +67,18 @@ class FolderTopic(Topic):
 class ArchivedTopic(FolderTopic):
     """One topic of the archive that `riskweave.streaming.topics.archive` fills."""
 
+    def sent_on(self, spark: SparkSession, day: date) -> DataFrame:
+        that_day = self._archived(spark.read, self.path).where(F.col("record_day") == day)
+        return that_day.select(*RECORD.names)
+
     def publish(self, records: DataFrame) -> None:
         raise NotImplementedError("Only the archiving job adds to the archive")
 
     def _records(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        archive = reader.schema(ARCHIVED_RECORD).parquet(path)
-        return archive.where(F.col("topic") == self.name).select(*RECORD.names)
+        return self._archived(reader, path).select(*RECORD.names)
+
+    def _archived(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        return reader.schema(ARCHIVED_RECORD).parquet(path).where(F.col("topic") == self.name)
 
 
 def _from_positions(records: DataFrame, positions: DataFrame | None) -> DataFrame:

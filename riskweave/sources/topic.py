@@ -1,8 +1,12 @@
 """What every source of raw records offers."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskweave.functions.times import DAY, utc_midnight
 
 
 class LostRecordsError(RuntimeError):
@@ -19,6 +23,12 @@ class Topic(ABC):
     def history(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
 
+    def sent_on(self, spark: SparkSession, day: date) -> DataFrame:
+        """The records of one UTC day."""
+        sent = F.col("record_ts")
+        start, end = (utc_midnight(F.lit(edge)) for edge in (day, day + DAY))
+        return self.history(spark).where((sent >= start) & (sent < end))
+
     @abstractmethod
     def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
         """The records as a stream, from the earliest one.

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from pathlib import PurePosixPath
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,21 +18,25 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def is_file(self) -> bool:
+        """Whether a file, and not a folder or nothing, is there."""
         return self._files.isFile(self._path)
 
     def is_local(self) -> bool:
+        """Whether the path is on a disk of this machine, or mounted like one."""
         return self._files.getUri().getScheme() == "file"
 
     def holds(self, name: str) -> bool:
+        """Whether the folder has a file or subfolder of this name."""
         return self._files.exists(self._child(name))
 
-    def folders_holding(self, name: str, named: str) -> list[str]:
-        """The sorted names of the subfolders that match the glob `named` and hold this file."""
+    def glob(self, pattern: str) -> list[PurePosixPath]:
+        """The paths within the folder that match a pattern, in order."""
         this_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", self.path)
-        found = self._files.globStatus(self._path_type(f"{this_folder}/{named}/{name}")) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+        found = self._files.globStatus(self._path_type(f"{this_folder}/{pattern}")) or []
+        return sorted(PurePosixPath(status.getPath().toString()) for status in found)
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

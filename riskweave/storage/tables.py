@@ -41,8 +41,8 @@ class _Table:
     def _parts(self, kind: str, number: int | str = "*", before: int | None = None) -> list[_Part]:
         """The complete parts of a kind, in order and one for each number."""
         parts = {}
-        for folder in self._location.folders_holding(_COMPLETE, named=f"{kind}_{number}_*"):
-            _, digits, attempt = folder.split("_")
+        for mark in self._location.glob(f"{kind}_{number}_*/{_COMPLETE}"):
+            _, digits, attempt = mark.parent.name.split("_")
             if before is None or int(digits) < before:
                 parts.setdefault(digits, _Part(kind, int(digits), attempt))
         return sorted(parts.values())
@@ -86,6 +86,11 @@ class AppendTable(_Table):
         """The rows of all batches."""
         return self._read(self._parts("batch"))
 
+    def stream(self) -> DataFrame:
+        """The batches so far as a stream. A restarted job gets those that it has not had yet."""
+        folders = ",".join(part.folder for part in self._parts("batch")) or "none"
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{{{folders}}}")
+
 
 class VersionedTable(_Table):
     """Rows that are replaced as a whole. The previous version stays for those still reading it."""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskweave.session import default_settings
 from riskweave.sources.inputs import Topics
+from riskweave.storage.files import Location
 from riskweave.storage.scratch import scratch_folder
 from riskweave.storage.sinks import FolderSink, Sink
 from riskweave.streaming.settings import state_fits_heap, stream_settings
@@ -85,6 +86,12 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def ended_between_batches(self) -> bool:
+        """Whether the job has run, and has finished the last batch that it began."""
+        progress = Location(self.spark, self.path("progress"))
+        begun = [int(path.name) for path in progress.glob("offsets/*") if path.name.isdigit()]
+        return bool(begun) and progress.holds(f"commits/{max(begun)}")
+
     def catch_up(self) -> DataFrame:
         """Work off the backlog, stop, and return the output so far."""
         self.run(until_done=True)

@@ -1,5 +1,6 @@
 """The base of the jobs that join the two streams in Spark's state store."""
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,15 @@ from riskweave.sources.topic import Topic
 from riskweave.storage.files import Location
 from riskweave.streaming.job import SinkJob
 
-_LANES_FILE = "lanes.json"
+_LANES_FILE = "lanes_{}.json"
 
 
 @dataclass
 class JoinJob(SinkJob):
     """A join whose hot accounts are spread over `lanes`.
 
-    Without `lanes`, they are measured on `sample_fraction` of the backlog at the first start. A
-    job that starts on empty topics has nothing to measure, and should be given them.
+    Without `lanes`, they are measured on `sample_fraction` of the backlog at the first start. The
+    state is keyed by them, so they are saved, and later starts go on with the saved ones.
     """
 
     lanes: Lanes | None = None
@@ -30,17 +31,32 @@ class JoinJob(SinkJob):
     uses_state_store = True
 
     def prepare(self) -> None:
-        folder = Location(self.spark, self.folder)
-        if not folder.holds(_LANES_FILE):
-            if folder.holds("progress"):
-                raise FileNotFoundError(f"{self.folder} has saved progress but no {_LANES_FILE}")
-            folder.write_text(_LANES_FILE, (self.lanes or self._measure_lanes()).to_json())
-        elif self.lanes and self.lanes != (saved := self.saved_lanes()):
-            raise ValueError(f"The state in {self.folder} was saved with other lanes: {saved}")
+        history = self.lanes_history()
+        if not history:
+            if Location(self.spark, self.folder).holds("progress"):
+                raise FileNotFoundError(f"{self.folder} has saved progress but no lanes")
+            self.save_lanes(self.lanes or self._measure_lanes())
+        elif self.lanes not in (None, history[-1]):
+            self.change_lanes(history[-1])
+
+    def change_lanes(self, saved: Lanes) -> None:
+        """Go over from the saved lanes to the given ones, where a job is able to."""
+        raise ValueError(f"The state in {self.folder} was saved with other lanes: {saved}")
 
     def saved_lanes(self) -> Lanes:
-        """The lanes of the first start, by which the saved state is keyed."""
-        return Lanes.from_json(Location(self.spark, self.folder).read_text(_LANES_FILE))
+        """The lanes by which the state is keyed now."""
+        return self.lanes_history()[-1]
+
+    def lanes_history(self) -> list[Lanes]:
+        """All lanes that the job has had, oldest first."""
+        folder = Location(self.spark, self.folder)
+        names = itertools.takewhile(folder.holds, map(_LANES_FILE.format, itertools.count()))
+        return [Lanes.from_json(folder.read_text(name)) for name in names]
+
+    def save_lanes(self, lanes: Lanes) -> None:
+        """Add lanes to the history."""
+        name = _LANES_FILE.format(len(self.lanes_history()))
+        Location(self.spark, self.folder).write_text(name, lanes.to_json())
 
     def _measure_lanes(self) -> Lanes:
         sides = join_sides(

@@ -21,7 +21,7 @@ from riskweave.plans.scores.active_customers import (
 from riskweave.sources.inputs import Topics
 from riskweave.streaming.scores.hot_customers import HotCustomers, approx_hot_customers
 from tests.compare import rows_of, select
-from tests.made_up import Tables, odd_tables, record, risk
+from tests.made_up import Tables, at, odd_tables, record, risk
 
 NAMED = "FROM risk_values WHERE customer IS NOT NULL"
 DATED = "FROM readings JOIN newest_profiles ON email = customer"
@@ -57,6 +57,14 @@ def test_a_daily_sketch_stays_small_and_accurate_for_many_customers(spark):
     assert estimates == [pytest.approx((3e5, 3e5), rel=0.03), pytest.approx((3e5, 4e5), rel=0.03)]
 
 
+def test_stored_sketches_outlast_the_records_that_they_were_made_of(spark, tmp_path):
+    scores = [record(n, risk(name), at(days=n // 2)) for n, name in enumerate("abbcd")]
+    for name, retained in (("first", scores[:4]), ("later", scores[3:])):
+        data_dir = Tables(risk_events=retained).write(tmp_path / name)
+        days = rows_of(approx_active_customers(spark, data_dir, str(tmp_path / "sketches")))
+    assert [day[1:] for day in days] == [(2, 2, 2), (2, 2, 3), (1, 1, 4)]
+
+
 def assert_hot_customers(rows, counts, min_share):
     total = sum(counts.values())
     hot = {name for name, count in counts.items() if count >= min_share * total}

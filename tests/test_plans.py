@@ -8,15 +8,15 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators.changes import profiles
 from riskweave.operators.lookups import join_lookup
-from riskweave.plans.core.backfill import dated_pairs
 from riskweave.plans.core.decoding import customer_birth_year, risk_scores, sql_view_customers
 from riskweave.plans.core.join import customer_risk_join, sink_records
 from riskweave.plans.graph.top_customers import top_risk_per_birth_year
 from riskweave.plans.scores.rolling import customer_rolling_risk
 from riskweave.plans.topics.offset_gaps import topic_offset_gaps
-from riskweave.sources.inputs import read_changes, read_risk_events
+from riskweave.sources.inputs import Topics
+from riskweave.streaming.topics.archive import Archiver
+from tests.compare import rows_of
 
 
 def plan_of(rows):
@@ -57,9 +57,14 @@ def test_scans_read_only_the_columns_that_a_query_needs(spark, odd_dir):
     assert scanned_columns(topic_offset_gaps(spark, odd_dir)) == positions
 
 
-def test_the_bounds_of_a_rebuilt_day_reach_the_scan(spark, odd_dir):
-    written = profiles(read_changes(spark, odd_dir))
-    one_day = dated_pairs(written, read_risk_events(spark, odd_dir), date(2024, 3, 8))
+def test_a_single_day_is_picked_by_the_scan(spark, odd_dir):
+    archiver = Archiver.on_tables(spark, odd_dir)
+    archiver.run(until_done=True)
+    one_day = archiver.topics.risk.sent_on(spark, date(2024, 3, 8))
+    archived_day = Topics.in_archive(archiver.sink.path).risk.sent_on(spark, date(2024, 3, 8))
+
+    assert rows_of(archived_day) == rows_of(one_day) != []
+    assert re.search(r"PartitionFilters: .*record_day#\d+ = 2024-03-08", plan_of(archived_day))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(record_ts.*LessThan", plan_of(one_day))
 
 

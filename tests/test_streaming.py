@@ -20,6 +20,8 @@ from riskweave.streaming.core.publish import JoinedPairs, Publisher, stream_join
 from riskweave.streaming.core.risk_scores import RiskScores
 from riskweave.streaming.core.views import ChangeSql
 from riskweave.streaming.customers.field_changes import FieldChanges
+from riskweave.streaming.graph.points import GraphPoints
+from riskweave.streaming.graph.year_summary import YearSummary
 from riskweave.streaming.joins.time_bounded import BoundedPairs
 from riskweave.streaming.joins.timeouts import UnmatchedTimeouts
 from riskweave.streaming.quality.dedup import FirstSightings
@@ -91,6 +93,17 @@ def test_a_running_join_pairs_whichever_side_comes_first(feed):
     assert rows_of(job.result()) == [("a", "1950", "a", 1.0), ("b", "1950", "b", 2.0)]
 
 
+@pytest.mark.parametrize("kind", [JoinedPairs, BoundedPairs, GraphPoints, YearSummary])
+def test_a_batch_may_bring_only_one_of_the_two_topics(feed, kind):
+    feed.score("a")
+    assert feed.job(kind).catch_up().count() == 0
+    feed.change(profile("a"))
+    feed.change(profile("b", "1960"))
+    assert feed.job(kind).catch_up().count() == 1
+    feed.score("b")
+    assert feed.job(kind).catch_up().count() == 2
+
+
 def test_a_join_measures_its_lanes_once_and_refuses_others(feed):
     Tables(records(profile("hot")), records(*[risk("hot")] * 300)).write(feed.folder)
     first = feed.job(JoinedPairs, sample_fraction=0.5)
