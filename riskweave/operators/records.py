@@ -1,10 +1,13 @@
-"""Raw records as text, and rows as records. Works on batches and on streams."""
+"""Steps on the raw records of either topic. They work on batches and on streams."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import RECORD_ID
 from riskweave.functions.text import utf8_text
+from riskweave.functions.times import micros
 
 
 def record_texts(records: DataFrame) -> DataFrame:
@@ -20,3 +23,8 @@ def record_texts(records: DataFrame) -> DataFrame:
 def with_value_text(records: DataFrame) -> DataFrame:
     """Add `value_text`, the text that the JSON parsers read."""
     return records.withColumn("value_text", utf8_text(F.col("record_value")))
+
+
+def allowing_disorder(records: DataFrame, disorder: timedelta) -> DataFrame:
+    """Give a stream a watermark that trails its newest `record_ts` by `disorder`."""
+    return records.withWatermark("record_ts", f"{micros(disorder)} microseconds")

@@ -3,44 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.ordering import RECORD_ORDER, record_position
+from riskweave.functions.ordering import RECORD_ORDER
 from riskweave.operators.changes import PROFILE_FIELDS, profiles
-from riskweave.operators.lookups import splittable
 from riskweave.operators.timelines import Timeline
 from riskweave.storage.tables import AppendTable, MergedTable
-from riskweave.streaming.job import TableJob
+from riskweave.streaming.ordered import OrderedJob
 
 FIELD_CHANGE = """
     partition_id long, record_offset long, field string, email string, record_ts timestamp,
     old_value string, new_value string
 """
 
-PROFILE = """
-    email string, record_ts timestamp, record_offset long, partition_id long,
-    document struct<customerName: string, phone: string, birthDay: string>
+# A profile begins with the position of its record, so the greater of two is the newer.
+LAST_PROFILE = """
+    email string,
+    profile struct<
+        record_ts: timestamp, record_offset: long, partition_id: long,
+        customerName: string, phone: string, birthDay: string
+    >
 """
 
 
-class FieldChanges(TableJob):
+class FieldChanges(OrderedJob):
     """Appends the old and new value of each field in which a profile differs from the one before.
 
     A profile that arrives in a later batch than a newer one of its e-mail has been overtaken, and
-    changes nothing.
+    changes nothing. Set `disorder` to wait for such profiles instead.
     """
 
-    reads_batch_twice = True
-
     def __post_init__(self) -> None:
         self.feed = AppendTable(self.spark, self.path("feed"), FIELD_CHANGE)
-        self.last_profiles = MergedTable(self.spark, self.path("last_profiles"), PROFILE, _newest)
+        self.last_profiles = MergedTable(
+            self.spark, self.path("last_profiles"), LAST_PROFILE, _newest
+        )
 
     def rows(self) -> DataFrame:
+        profile = F.struct(*RECORD_ORDER, *PROFILE_FIELDS).alias("profile")
         written = profiles(self.topics.changes.stream(self.spark))
-        return written.select("email", *RECORD_ORDER, F.struct(*PROFILE_FIELDS).alias("document"))
+        return written.select("email", *RECORD_ORDER, profile)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.last_profiles.read(before=batch_id, keys=batch.select("email"))
-        self.feed.append(_changed_fields(batch, known), batch_id)
+        # Remembered rows have no record time, which puts them before all rows of the batch.
+        remembered = self.last_profiles.read(before=batch_id, keys=batch.select("email"))
+        compared = Timeline.measured(batch, ["email"]).running(
+            batch.unionByName(remembered, allowMissingColumns=True), F.max, previous="profile"
+        )
+        self.feed.append(_changed_fields(compared.where("profile > previous")), batch_id)
         self.last_profiles.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
@@ -48,29 +56,19 @@ class FieldChanges(TableJob):
 
 
 def _newest(written: DataFrame) -> DataFrame:
-    newest = F.max(F.struct(*RECORD_ORDER, "document")).alias("newest")
-    return written.groupBy("email").agg(newest).select("email", "newest.*")
+    return written.groupBy("email").agg(F.max("profile").alias("profile"))
 
 
-def _changed_fields(written: DataFrame, known: DataFrame) -> DataFrame:
-    known_positions = known.select("email", record_position().alias("known"))
-    fresh = (
-        written.join(splittable(known_positions, "email"), "email", "left")
-        .where(F.col("known").isNull() | (record_position() > F.col("known")))
-        .drop("known")
-    )
-    edits = Timeline.measured(written, ["email"]).steps(
-        fresh.unionByName(known), "document", keep=F.col("previous") != F.col("document")
-    )
+def _changed_fields(compared: DataFrame) -> DataFrame:
     fields = (
         F.struct(
             F.lit(name).alias("field"),
             F.col("previous")[name].alias("old_value"),
-            F.col("document")[name].alias("new_value"),
+            F.col("profile")[name].alias("new_value"),
         )
         for name in PROFILE_FIELDS
     )
-    return edits.select("*", F.inline(F.array(*fields))).where("NOT old_value <=> new_value")
+    return compared.select("*", F.inline(F.array(*fields))).where("NOT old_value <=> new_value")
 
 
 def stream_customer_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

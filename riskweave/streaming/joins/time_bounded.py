@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.times import micros
 from riskweave.operators.changes import profiles
 from riskweave.operators.pairs import DISORDER, LOOKAHEAD, LOOKBACK, pairs
+from riskweave.operators.records import allowing_disorder
 from riskweave.operators.risk import attributed_scores
 from riskweave.streaming.joining import JoinJob
 
@@ -27,7 +28,6 @@ class BoundedPairs(JoinJob):
     disorder: timedelta = DISORDER
 
     def rows(self) -> DataFrame:
-        delay = f"{micros(self.disorder)} microseconds"
         sent = F.col("record_ts")
         written = profiles(self.topics.changes.stream(self.spark))
         scores = attributed_scores(self.topics.risk.stream(self.spark))
@@ -35,8 +35,8 @@ class BoundedPairs(JoinJob):
             sent - _exact_interval(self.lookback), sent + _exact_interval(self.lookahead)
         )
         return pairs(
-            written.withWatermark("record_ts", delay),
-            scores.withWatermark("record_ts", delay),
+            allowing_disorder(written, self.disorder),
+            allowing_disorder(scores, self.disorder),
             self.saved_lanes(),
             bound=is_near,
         )

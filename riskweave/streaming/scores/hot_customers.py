@@ -71,6 +71,7 @@ class HotCustomers(TableJob):
 
 def _lowest_cut(tallies: DataFrame, size: int) -> Column:
     """The least amount by which to lower all counts so that at most `size` stay above zero."""
+    # Each row stands for at least one customer, so the window needs no more rows than these.
     leading = tallies.orderBy(F.desc("surplus")).limit(size + 1)
     reaching = F.sum("customers").over(Window.orderBy(F.desc("surplus")))
     too_many = leading.withColumn("reaching", reaching).where(F.col("reaching") > size)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.operators.risk import readings
 from riskweave.operators.timelines import Timeline
 from riskweave.storage.tables import AppendTable, MergedTable
-from riskweave.streaming.job import TableJob
+from riskweave.streaming.ordered import OrderedJob
 
 ALERT = """
     customer string, risk_ts timestamp, score float, previous_ts timestamp, previous_score float
@@ -19,7 +19,7 @@ LAST_ACCEPTED = """
 
 
 @dataclass
-class ScoreJumps(TableJob):
+class ScoreJumps(OrderedJob):
     """Appends an alert when an accepted score is at least `threshold` above the one before it.
 
     A reading is accepted if it was taken after all earlier ones of its customer, and not after it
@@ -28,8 +28,6 @@ class ScoreJumps(TableJob):
 
     threshold: float = 10.0
 
-    reads_batch_twice = True
-
     def __post_init__(self) -> None:
         self.alerts = AppendTable(self.spark, self.path("alerts"), ALERT)
         self.last_accepted = MergedTable(

@@ -29,7 +29,7 @@ LOCAL_FOLDER = {
     ),
 }
 
-# A record takes some 400 bytes as state; the rest is room for everything else on the heap.
+# A record takes some 300 bytes as state; the rest is room for everything else on the heap.
 HEAP_BYTES_PER_RECORD = 4096
 
 
