@@ -2,9 +2,14 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+FLAWED_TEXT = "flawed_text"
 STRING_MARK = " "
 
+_FLAW = StructField(FLAWED_TEXT, StringType())
+_REPORT_FLAWS = {"columnNameOfCorruptRecord": FLAWED_TEXT}
+
 
 def once(expression: Column) -> Column:
     """The expression, evaluated once per row whatever is done with it afterwards.
@@ -20,14 +25,34 @@ def fields_once(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def any_fields(text: Column) -> Column:
-    """All top-level fields of a JSON object as a map of texts, or null if it is no object."""
-    return F.from_json(text, "map<string, string>")
+def parse_object(text: str, schema: StructType, with_flaw: bool = False, **options: str) -> Column:
+    """The declared fields of the JSON object in the column `text`, or null if there is none.
+
+    A field of the wrong type is null, alone. `with_flaw` adds the field `FLAWED_TEXT`, which then
+    holds the text. `from_json` treats a text that breaks off inside a nested field in the same
+    way, and keeps the fields before it. The few flawed texts are therefore checked once more.
+    """
+    parsed = F.from_json(text, StructType([*schema, _FLAW]), _REPORT_FLAWS | options)
+
+    def if_complete(fields: Column) -> Column:
+        is_complete = fields[FLAWED_TEXT].isNull() | is_json_object(fields[FLAWED_TEXT])
+        return F.when(is_complete, fields if with_flaw else fields.dropFields(FLAWED_TEXT))
+
+    # As an item of an array, the text is parsed once for all uses of its fields.
+    return F.transform(F.array(parsed), if_complete)[0]
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is a complete JSON object. Never null."""
-    return any_fields(text).isNotNull()
+    # With no field declared, the only possible flaw is one of syntax.
+    checked = F.from_json(text, StructType([_FLAW]), _REPORT_FLAWS)
+    flawless = F.struct(F.lit(None).cast("string").alias(FLAWED_TEXT))
+    return text.contains("}") & checked.eqNullSafe(flawless)
+
+
+def any_fields(text: Column) -> Column:
+    """All top-level fields of a JSON object as a map of texts, or null if it is no object."""
+    return F.from_json(text, "map<string, string>")
 
 
 def mark_strings(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.functions.documents import fields_once, once
+from riskweave.functions.documents import fields_once, once, parse_object
 from riskweave.functions.ordering import RECORD_ORDER, newest
 from riskweave.functions.text import base64_text, birth_year, year_number
 from riskweave.operators.records import with_value_text
@@ -19,7 +19,7 @@ PROFILE_FIELDS = ("customerName", "phone", "birthDay")
 
 def envelopes(records: DataFrame, schema: StructType = VIEWED_ENVELOPE) -> DataFrame:
     """Add the fields of each record's envelope."""
-    return with_value_text(records).select("*", fields_once(F.from_json("value_text", schema)))
+    return with_value_text(records).select("*", fields_once(parse_object("value_text", schema)))
 
 
 def first_element() -> Column:
@@ -30,7 +30,7 @@ def first_element() -> Column:
 def with_customer(rows: DataFrame, element: Column) -> DataFrame:
     """Add an element's decoded text as `customer`, and the customer fields found in it."""
     decoded = rows.select("*", once(base64_text(element)).alias("customer"))
-    return decoded.select("*", fields_once(F.from_json("customer", CUSTOMER)))
+    return decoded.select("*", fields_once(parse_object("customer", CUSTOMER)))
 
 
 def customer_records(records: DataFrame, schema: StructType = ELEMENTS_ONLY) -> DataFrame:

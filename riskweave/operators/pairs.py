@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.documents import fields_once
+from riskweave.functions.documents import fields_once, parse_object
 from riskweave.functions.scores import needs_exponent, shortest_exponent_text
 from riskweave.operators.lanes import Lanes
 from riskweave.operators.lookups import broadcast_if_small
@@ -68,7 +68,7 @@ def published_records(joined: DataFrame) -> DataFrame:
 
 def parse_published(records: DataFrame) -> DataFrame:
     """The pairs in published records, as a consumer reads them."""
-    return records.select("*", fields_once(F.from_json("value", PAIR))).drop("key", "value")
+    return records.select("*", fields_once(parse_object("value", PAIR))).drop("key", "value")
 
 
 def join_sides(profiles: DataFrame, scores: DataFrame) -> DataFrame:

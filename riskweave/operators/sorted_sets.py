@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.documents import fields_once
+from riskweave.functions.documents import fields_once, parse_object
 from riskweave.functions.ordering import RECORD_ORDER
 from riskweave.functions.text import base64_text
 from riskweave.operators.records import with_value_text
@@ -19,7 +19,7 @@ _DISTINCT_NAMES = """struct<
 
 def set_commands(records: DataFrame) -> DataFrame:
     """One row per record: `set_name`, `existType`, `increments`, `entries`, removed `members`."""
-    command = F.from_json("value_text", SET_COMMAND, {"allowNonNumericNumbers": "false"})
+    command = parse_object("value_text", SET_COMMAND, allowNonNumericNumbers="false")
     parsed = with_value_text(records).select(
         *RECORD_ORDER, fields_once(command.cast(_DISTINCT_NAMES))
     )

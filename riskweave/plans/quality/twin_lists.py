@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from riskweave.functions.documents import fields_once
+from riskweave.functions.documents import fields_once, parse_object
 from riskweave.functions.ordering import RECORD_ID
 from riskweave.operators.records import with_value_text
 from riskweave.schemas import TEXT, struct_of
@@ -17,7 +17,7 @@ _DISTINCT_NAMES = struct_of(original=_ELEMENTS, twin=_ELEMENTS)
 
 def differing_twins(changes: DataFrame) -> DataFrame:
     """The records whose two lists differ in their elements, and where they first do."""
-    both = F.from_json("value_text", _BOTH_LISTS).cast(_DISTINCT_NAMES)
+    both = parse_object("value_text", _BOTH_LISTS).cast(_DISTINCT_NAMES)
     original, twin = (F.coalesce(f"{name}.element", F.array()) for name in _DISTINCT_NAMES.names)
     agrees = F.zip_with(original, twin, lambda one, other: one.eqNullSafe(other))
     first_unequal = F.nullif(F.array_position(agrees, False), F.lit(0)) - 1

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.documents import fields_once
+from riskweave.functions.documents import fields_once, parse_object
 from riskweave.functions.ordering import RECORD_ID
 from riskweave.functions.times import WITH_MICROSECONDS, strict_instant
 from riskweave.operators.risk import is_reading, risk_values, with_risk_ts
@@ -36,7 +36,7 @@ class RiskRepairs(SinkJob):
 def repaired_readings(records: DataFrame) -> DataFrame:
     """The readings that a lenient second look finds in the records that strict decoding rejects."""
     strict = with_risk_ts(risk_values(records))
-    spellings = F.from_json("value_text", _SPELLINGS).cast(_DISTINCT_NAMES)
+    spellings = parse_object("value_text", _SPELLINGS).cast(_DISTINCT_NAMES)
     lenient = {
         "customer": F.col("capital_customer"),
         "score": _number_in(F.coalesce("score_text", "capital_score")),

@@ -40,8 +40,9 @@ def scanned_columns(rows):
         (sink_records, 1),
     ],
 )
-def test_each_document_is_parsed_once(spark, odd_dir, query, documents):
-    assert plan_of(query(spark, odd_dir)).count("from_json(") == documents
+def test_each_document_is_parsed_once_unless_it_is_flawed(spark, odd_dir, query, documents):
+    parsed = re.findall(r"from_json\(.*?#\d+(\.flawed_text)?", plan_of(query(spark, odd_dir)))
+    assert parsed == ["", ".flawed_text"] * documents
 
 
 @pytest.mark.parametrize("query", [customer_birth_year, risk_scores])
