@@ -6,7 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskweave.definitions import sql_definition, with_decoded_topics
 
@@ -41,6 +41,14 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [_sort_key(row[index]) for index in order])
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str = "string"
+) -> list:
+    """What a column function makes of each value, in order."""
+    rows = spark.createDataFrame(list(enumerate(values)), f"place int, value {kind}")
+    return [value for _, value in rows_of(rows.select("place", function(rows["value"])))]
+
+
 def assert_as_defined(result: DataFrame, query: Callable, data_dir: str | Path) -> int:
     """The result has the columns, types and rows of the query's SQL definition. Counts the rows."""
     actual, expected = result.toArrow(), run_sql(sql_definition(query), data_dir)

@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskweave.functions.text import base64_text, to_base64, utf8_text
 from riskweave.functions.times import strict_instant
@@ -21,15 +20,10 @@ from riskweave.sources.inputs import read_snapshot
 from riskweave.streaming.core.birth_years import stream_customer_birth_years
 from riskweave.streaming.core.publish import stream_join
 from riskweave.streaming.core.risk_scores import stream_risk_scores
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, evaluate, rows_of
 from tests.made_up import Tables, customer, encoded, envelope, profile, records, risk
 
 
-def evaluate(spark, function, values, kind="string"):
-    rows = spark.createDataFrame(list(enumerate(values)), f"place int, value {kind}")
-    return [value for _, value in rows_of(rows.select("place", function(F.col("value"))))]
-
-
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     values = [b"", b"caf\xc3\xa9", b"caf\xe9", b"\xe2\x82", b"\xed\xa0\x80", b"\xf0\x9f\x98x"]
     expected = [value.decode(errors="replace") for value in values]
