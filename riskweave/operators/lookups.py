@@ -8,7 +8,7 @@ In a shuffled join, adaptive execution splits the partition of a hot key over ma
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from riskweave.functions.documents import once
 from riskweave.session import broadcast_limit
@@ -23,8 +23,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored side of flat rows, to be broadcast if it is within the limit and else shuffled."""
-    size = stored.agg(F.zeroifnull(F.sum(sum(map(_bytes_of, stored.schema))))).first()[0]
+    """A stored side, to be broadcast if it is within the limit and else shuffled."""
+    row_bytes = sum(_bytes_of(stored[field.name], field.dataType) for field in stored.schema)
+    size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
     return F.broadcast(stored) if size <= broadcast_limit(stored.sparkSession) else shuffled(stored)
 
 
@@ -42,6 +43,12 @@ def splittable(grouped: DataFrame, key: str) -> DataFrame:
     return grouped.withColumn(key, once(F.col(key)))
 
 
-def _bytes_of(field: StructField) -> Column:
-    text_bytes = F.octet_length(field.name) if field.dataType == StringType() else F.lit(0)
-    return F.zeroifnull(text_bytes).cast("long") + _FIELD_BYTES
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        inner = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("long")
+        inner = F.aggregate(value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType))
+    else:
+        inner = F.octet_length(value) if isinstance(kind, StringType | BinaryType) else F.lit(0)
+    return F.zeroifnull(inner).cast("long") + _FIELD_BYTES
