@@ -1,14 +1,30 @@
 """Reading JSON documents."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    FloatType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 FLAWED_TEXT = "flawed_text"
 STRING_MARK = " "
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 _FLAW = StructField(FLAWED_TEXT, StringType())
 _REPORT_FLAWS = {"columnNameOfCorruptRecord": FLAWED_TEXT}
+# From the end of one string value: all up to the next, names included, and then that value.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{JSON_STRING}(?=\s*:))*+")({JSON_STRING[1:]})'
+_NUMBER = r"\A-?\d"
+# A 32-bit float is a JSON number or one of these three strings.
+_FLOAT = rf"{_NUMBER}|\A{STRING_MARK}(?:NaN|Infinity|-Infinity)\z"
 
 
 def once(expression: Column) -> Column:
@@ -25,21 +41,62 @@ def fields_once(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def parse_object(text: str, schema: StructType, with_flaw: bool = False, **options: str) -> Column:
+def parse_object(text: str, schema: StructType, **options: str) -> Column:
     """The declared fields of the JSON object in the column `text`, or null if there is none.
 
-    A field of the wrong type is null, alone. `with_flaw` adds the field `FLAWED_TEXT`, which then
-    holds the text. `from_json` treats a text that breaks off inside a nested field in the same
-    way, and keeps the fields before it. The few flawed texts are therefore checked once more.
+    A field or an item of the wrong type is null, alone, and of a field given twice the last counts.
+    `from_json` gets that right for a sound text. In a flawed one it drops a whole list for one
+    item, prefers an earlier value to an unusable last, and keeps fields before a break; and it
+    takes further spellings of infinity. Those few texts are read again, one value at a time.
     """
     parsed = F.from_json(text, StructType([*schema, _FLAW]), _REPORT_FLAWS | options)
+    floats = [field.name for field in schema if field.dataType == FloatType()]
 
-    def if_complete(fields: Column) -> Column:
-        is_complete = fields[FLAWED_TEXT].isNull() | is_json_object(fields[FLAWED_TEXT])
-        return F.when(is_complete, fields if with_flaw else fields.dropFields(FLAWED_TEXT))
+    def confirmed(fields: Column) -> Column:
+        in_doubt = fields[FLAWED_TEXT].isNotNull()
+        for name in floats:
+            in_doubt |= F.abs(fields[name]) >= math.inf
+        raw = F.col(text)
+        second_reading = F.when(is_json_object(raw), _read_fields(raw, mark_strings(raw), schema))
+        return F.when(in_doubt, second_reading).otherwise(fields.dropFields(FLAWED_TEXT))
 
     # As an item of an array, the text is parsed once for all uses of its fields.
-    return F.transform(F.array(parsed), if_complete)[0]
+    return F.transform(F.array(parsed), confirmed)[0]
+
+
+def _read_fields(text: Column, marked: Column, schema: StructType) -> Column:
+    """An object's fields, each taken as text and converted alone. `marked` tells their types."""
+    as_texts = StructType([StructField(field.name, StringType()) for field in schema])
+    if as_texts == schema:
+        return F.from_json(text, schema)
+    # Fields are taken by their place, as Spark cannot tell names apart that differ only in case.
+    by_place = StructType([StructField(str(place), StringType()) for place in range(len(schema))])
+
+    def converted(texts: Column, marks: Column) -> Column:
+        return F.struct(
+            *(
+                _read_value(texts[place], marks[place], field.dataType).alias(field.name)
+                for place, field in zip(by_place.names, schema)
+            )
+        )
+
+    both = (F.array(F.from_json(each, as_texts).cast(by_place)) for each in (text, marked))
+    return F.zip_with(*both, converted)[0]
+
+
+def _read_value(text: Column, marked: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType():
+            return text
+        case BooleanType():
+            return F.when(marked.isin("true", "false"), marked == "true")
+        case StructType():
+            return F.when(marked.startswith("{"), _read_fields(text, marked, kind))
+        case ArrayType(elementType=item):
+            both = (F.from_json(each, ArrayType(StringType())) for each in (text, marked))
+            items = F.zip_with(*both, lambda plain, mark: _read_value(plain, mark, item))
+            return F.when(marked.startswith("["), items)
+    return F.when(marked.rlike(_FLOAT if kind == FloatType() else _NUMBER), text.try_cast(kind))
 
 
 def is_json_object(text: Column) -> Column:
@@ -56,12 +113,11 @@ def any_fields(text: Column) -> Column:
 
 
 def mark_strings(text: Column) -> Column:
-    """JSON text in which every string value of a field begins with `STRING_MARK`.
+    """JSON text in which every string that is not a name begins with `STRING_MARK`.
 
-    A field read as text gives `1.5` for both 1.5 and "1.5"; the mark keeps them apart. Names stay
-    as they are, and where the pattern meets a closing quote, the mark is harmless white space.
+    A value read as text gives `1.5` for both 1.5 and "1.5"; the mark keeps them apart.
     """
-    return F.regexp_replace(text, r':\s*"', f':"{STRING_MARK}')
+    return F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{STRING_MARK}$2")
 
 
 def json_type(marked: Column) -> Column:

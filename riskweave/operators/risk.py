@@ -3,39 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.documents import (
-    FLAWED_TEXT,
-    STRING_MARK,
-    fields_once,
-    mark_strings,
-    once,
-    parse_object,
-)
+from riskweave.functions.documents import fields_once, once, parse_object
 from riskweave.functions.ordering import RECORD_ORDER
 from riskweave.functions.scores import is_finite
 from riskweave.functions.times import strict_instant
 from riskweave.operators.records import with_value_text
 from riskweave.schemas import RISK
 
-# A score is a JSON number or one of these three strings.
-_SCORE_SPELLING = rf"\A(?:-?\d|{STRING_MARK}(?:NaN|Infinity|-Infinity)\z)"
-
 
 def parse_risk(rows: DataFrame) -> DataFrame:
     """Add `customer`, `score` and `riskDate`, read from the column `value_text`."""
-    fields = parse_object("value_text", RISK, with_flaw=True)
-    # Spark takes further spellings of infinity, and keeps the first of two scores if the last is
-    # unusable. The few values in which either can happen get a second look at what was written.
-    doubtful = F.col(FLAWED_TEXT).isNotNull() | ~is_finite(F.col("score"))
-    second_look = F.json_tuple(F.when(doubtful, mark_strings(F.col("value_text"))), "score")
-    written = F.col("written_score")
-    confirmed = written.isNull() | written.rlike(_SCORE_SPELLING)
-    return (
-        rows.select("*", fields_once(fields))
-        .select("*", second_look.alias("written_score"))
-        .withColumn("score", F.when(confirmed, F.col("score")))
-        .drop(FLAWED_TEXT, "written_score")
-    )
+    return rows.select("*", fields_once(parse_object("value_text", RISK)))
 
 
 def risk_values(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from riskweave.functions.documents import any_fields, json_type, mark_strings, o
 from riskweave.functions.text import base64_text
 from riskweave.operators.changes import envelopes
 from riskweave.operators.records import with_value_text
-from riskweave.schemas import CUSTOMER, ENVELOPE, RISK, TEXT, struct_of
+from riskweave.schemas import CUSTOMER, ELEMENTS_ONLY, ENVELOPE, RISK, TEXT, struct_of
 from riskweave.sources.inputs import read_changes, read_risk_events
 
 DECLARED = {
@@ -69,14 +69,14 @@ def _last_of_each_name(layouts: DataFrame) -> DataFrame:
 
 def _change_documents(changes: DataFrame) -> DataFrame:
     """The three nested documents of each change record, each as JSON `text`."""
-    entries = envelopes(changes, struct_of(zSetEntries=ArrayType(TEXT)))
-    entry = F.get("zSetEntries", 0)
-    nested = entries.select(
+    # As text, a string that spells an object looks like one; the declared schema knows better.
+    first = envelopes(changes, ELEMENTS_ONLY).withColumn("first", F.get("zSetEntries", 0))
+    nested = envelopes(first.drop("zSetEntries"), struct_of(zSetEntries=ArrayType(TEXT))).select(
         "record_ts",
         F.col("value_text").alias("envelope"),
-        entry.alias("entry"),
-        once(F.from_json(entry, DECLARED["entry"])["element"]).alias("element"),
-    ).withColumn("payload", base64_text(F.col("element")))
+        F.when(F.isnotnull("first"), F.get("zSetEntries", 0)).alias("entry"),
+        base64_text(F.col("first.element")).alias("payload"),
+    )
     return nested.unpivot("record_ts", ["envelope", "entry", "payload"], "document", "text")
 
 

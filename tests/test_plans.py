@@ -41,8 +41,11 @@ def scanned_columns(rows):
     ],
 )
 def test_each_document_is_parsed_once_unless_it_is_flawed(spark, odd_dir, query, documents):
-    parsed = re.findall(r"from_json\(.*?#\d+(\.flawed_text)?", plan_of(query(spark, odd_dir)))
-    assert parsed == ["", ".flawed_text"] * documents
+    plan = plan_of(query(spark, odd_dir))
+    first_readings = re.findall(r"array\(transform\(array\(from_json.*?lambdafunction\((.*)", plan)
+    assert len(first_readings) == documents
+    assert all(re.match(r"CASE WHEN \(?isnotnull\(.*?flawed_text", rest) for rest in first_readings)
+    assert plan.count("from_json") == documents + "".join(first_readings).count("from_json")
 
 
 @pytest.mark.parametrize("query", [customer_birth_year, risk_scores])
