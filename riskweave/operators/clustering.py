@@ -1,11 +1,13 @@
 """K-means whose outcome depends on the rows alone, and not on how they are partitioned.
 
-Spark ML's k-means draws its start per partition and makes a single attempt. Here the best of many
-starts is chosen on a small weighted sample, drawn by a hash of each row's key (Bachem et al.,
-"Practical Coreset Constructions for Machine Learning", 2017), and then refined on all rows.
+Spark ML's k-means draws its start per partition and makes a single attempt. Here many k-means++
+starts are drawn by a hash of each row's key, and every pass over the rows serves all of them.
+Only centres ever leave the executors.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,12 +15,10 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import lottery
 
-SAMPLE_SIZE = 2000
 _STARTS = 16
 _MAX_STEPS = 100
-# Refinement ends when a step, and the search when a new sample, gains less than this share.
+# A start is final when a step would gain less than this share of its cost.
 _STEP_GAIN = 1e-3
-_SAMPLE_GAIN = 0.05
 
 
 @dataclass(frozen=True)
@@ -30,111 +30,82 @@ class Clusters:
     sizes: np.ndarray
     cost: float
 
+    def would_gain(self) -> bool:
+        """Whether moving the centres to the means is sure to be worth a pass."""
+        return self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1) > _STEP_GAIN * self.cost
+
 
 def nearest_centre(point: Column, centres: np.ndarray) -> Column:
     """The squared `distance` to the closest centre and its `index`; the first one wins a tie."""
-    known = F.lit(centres.tolist())
-    options = []
-    for index, centre in enumerate(centres):
-        offsets = [point[axis] - known[index][axis] for axis in range(len(centre))]
-        distance = sum(offset * offset for offset in offsets)
-        options.append(F.struct(distance.alias("distance"), F.lit(index).alias("index")))
-    return F.array_min(F.array(*options))
+    return _nearest(point, F.lit(centres.tolist()), centres.shape)
 
 
-def k_means(rows: DataFrame, key: str, k: int, mean: np.ndarray) -> Clusters:
-    """Cluster the array column `point`, whose mean is given, into k non-empty clusters.
+def k_means(rows: DataFrame, key: str, k: int) -> Clusters:
+    """Cluster the array column `point` of at least one row into k non-empty clusters.
 
-    There are fewer only if there are fewer distinct points. Each sample favours the rows that the
-    clusters so far fit worst, so far outliers and fine structure beside them are both found.
+    There are fewer only if there are fewer distinct points. Lloyd's steps go on for as long as
+    they pay and leave no cluster empty.
     """
-    best = _assign(rows, mean[np.newaxis])
-    while best.cost > 0:
-        points, weights = _sample(rows, key, best)
-        centres = _best_start(points, weights, k)
-        promised = _cost(points, weights, centres)
-        if len(best.centres) >= len(centres):
-            if promised >= (1 - _SAMPLE_GAIN) * _cost(points, weights, best.centres):
-                break
-        found = _refine(rows, centres)
-        if (-len(found.centres), found.cost) >= (-len(best.centres), best.cost):
-            break
-        best = found
-    return best
-
-
-def _assign(rows: DataFrame, centres: np.ndarray) -> Clusters:
-    point, nearest = F.col("point"), F.col("nearest")
-    means = F.array(*(F.avg(point[axis]) for axis in range(centres.shape[1])))
-    summary = (
-        rows.withColumn("nearest", nearest_centre(point, centres))
-        .groupBy(nearest["index"])
-        .agg(means, F.count("*"), F.sum(nearest["distance"]))
-    )
-    used, means, sizes, costs = map(np.array, zip(*sorted(summary.collect())))
-    return Clusters(centres[used], means, sizes, float(costs.sum()))
-
-
-def _refine(rows: DataFrame, centres: np.ndarray) -> Clusters:
-    """Lloyd's steps over all rows, for as long as they pay and leave no cluster empty."""
-    current = _assign(rows, centres)
-    for _ in range(_MAX_STEPS):
-        sure_gain = current.sizes @ ((current.means - current.centres) ** 2).sum(axis=1)
-        if sure_gain <= _STEP_GAIN * current.cost:
-            break
-        moved = _assign(rows, current.means)
-        if len(moved.centres) < len(current.centres) or moved.cost >= current.cost:
-            break
-        current = moved
-    return current
-
-
-def _sample(rows: DataFrame, key: str, clusters: Clusters) -> tuple[np.ndarray, np.ndarray]:
-    """About `SAMPLE_SIZE` points at most, and how many rows each stands for."""
-    nearest = nearest_centre(F.col("point"), clusters.centres)
-    misfit = nearest["distance"] / clusters.cost
-    # Each cluster has an equal claim to the other half of the sample, so a small one is not lost.
-    claim = F.lit((1 / clusters.sizes / len(clusters.sizes)).tolist())[nearest["index"]]
-    chance = F.least(SAMPLE_SIZE * (misfit + claim) / 2, F.lit(1.0))
-    drawn = rows.where(lottery(0, key) < chance).select("point", 1 / chance)
-    points, weights = map(np.array, zip(*sorted(drawn.collect())))
-    return points, weights
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    dice = np.random.default_rng(0)
-    starts = [_settle(points, weights, _spread(points, weights, k, dice)) for _ in range(_STARTS)]
-    return min(starts, key=lambda centres: _cost(points, weights, centres))
-
-
-def _spread(
-    points: np.ndarray, weights: np.ndarray, k: int, dice: np.random.Generator
-) -> np.ndarray:
-    """Up to k distinct points, drawn as k-means++ does."""
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.sum() > 0:
-        chosen.append(dice.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    owners = _distances(points, centres).argmin(axis=1)
+    found = _assign(rows, _draw_starts(rows, key, k))
+    moving = set(found)
     for _ in range(_MAX_STEPS):
-        shares = (owners == np.arange(len(centres))[:, np.newaxis]) * weights
-        moved = shares @ points / shares.sum(axis=1, keepdims=True)
-        previous, owners = owners, _distances(points, moved).argmin(axis=1)
-        if len(np.unique(owners)) < len(centres):
+        targets = {start: found[start].means for start in moving if found[start].would_gain()}
+        if not targets:
             break
-        centres = moved
-        if np.array_equal(previous, owners):
-            break
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, np.newaxis] - centres) ** 2).sum(axis=2)
-
-
-def _cost(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
-    return float(weights @ _distances(points, centres).min(axis=1))
+        better = {
+            start: moved
+            for start, moved in _assign(rows, targets).items()
+            if len(moved.centres) == len(targets[start]) and moved.cost < found[start].cost
+        }
+        found, moving = found | better, set(better)
+    return min(found.values(), key=lambda clusters: clusters.cost)
+
+
+def _draw_starts(rows: DataFrame, key: str, k: int) -> dict[int, np.ndarray]:
+    """Up to k distinct points each, drawn in proportion to their distance from those before."""
+
+    def wait(centre: int) -> Column:
+        """An exponential wait: the row with the shortest, divided by its weight, is a fair draw."""
+        return -F.log1p(-lottery(centre, "start", key))
+
+    def winners(weighted: DataFrame, centre: int) -> dict[int, list[float]]:
+        first = F.min(F.struct(wait(centre) / F.col("distance"), "point"))["point"]
+        return dict(weighted.where("distance > 0").groupBy("start").agg(first).collect())
+
+    numbered = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1))))
+    drawn = winners(numbered.withColumn("distance", F.lit(1.0)), 0)
+    starts = {start: np.array([point]) for start, point in drawn.items()}
+    for centre in range(1, k):
+        for start, point in winners(_with_nearest(rows, starts), centre).items():
+            starts[start] = np.vstack([starts[start], point])
+    return starts
+
+
+def _assign(rows: DataFrame, starts: Mapping[int, np.ndarray]) -> dict[int, Clusters]:
+    axes = range(next(iter(starts.values())).shape[1])
+    means = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
+    by_cluster = _with_nearest(rows, starts).groupBy("start", "index")
+    summary = sorted(by_cluster.agg(means, F.count("*"), F.sum("distance")).collect())
+    found = {}
+    for start, clusters in groupby(summary, key=lambda row: row.start):
+        _, used, means, sizes, costs = map(np.array, zip(*clusters))
+        found[start] = Clusters(starts[start][used], means, sizes, float(costs.sum()))
+    return found
+
+
+def _with_nearest(rows: DataFrame, starts: Mapping[int, np.ndarray]) -> DataFrame:
+    """Each row once for every `start`, with the `distance` and `index` of its nearest centre."""
+    listed = F.arrays_zip(F.lit(list(starts)), F.lit([each.tolist() for each in starts.values()]))
+    each = rows.select("*", F.inline(listed).alias("start", "centres"))
+    nearest = _nearest(F.col("point"), F.col("centres"), next(iter(starts.values())).shape)
+    return each.withColumn("nearest", nearest).select("*", "nearest.*")
+
+
+def _nearest(point: Column, centres: Column, shape: tuple[int, ...]) -> Column:
+    count, axes = shape
+    options = []
+    for index in range(count):
+        offsets = [point[axis] - centres[index][axis] for axis in range(axes)]
+        distance = sum(offset * offset for offset in offsets)
+        options.append(F.struct(distance.alias("distance"), F.lit(index).alias("index")))
+    return F.array_min(F.array(*options))

@@ -36,7 +36,7 @@ class Segments:
         centres = np.array([offsets]) / scales
         if count:
             points = customers.select("customer", _point(scales).alias("point"))
-            clusters = k_means(points, "customer", segments, mean=centres[0])
+            clusters = k_means(points, "customer", segments)
             centres = clusters.centres[np.lexsort(clusters.means.T[::-1])]
         model = {"offsets": offsets, "scales": scales, "centres": centres.tolist()}
         one_row = customers.sparkSession.range(1, numPartitions=1)
