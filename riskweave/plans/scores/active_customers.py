@@ -1,32 +1,42 @@
 """Distinct scored customers per day and per trailing week, from daily HyperLogLog sketches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.times import WEEK, utc_day
+from riskweave.operators.lookups import broadcast_if_small
 from riskweave.operators.risk import attributed_scores
 from riskweave.sources.inputs import read_risk_events
-from riskweave.storage.scratch import scratch_folder
+from riskweave.storage.scratch import materialize, scratch_folder
 from riskweave.storage.tables import VersionedTable
 
-DAILY_SKETCH = "record_day date, records long, sketch binary"
+# A row sums up a day, or says how far a partition has been counted. One table commits both at once.
+SUMMARY = "record_day date, records long, sketch binary, partition_id long, counted_until long"
 # A sketch of 2 ** 14 registers takes at most 16 KiB and has a standard error of 0.8%.
 REGISTER_BITS = 14
 
 
 def daily_sketches(scores: DataFrame) -> DataFrame:
     """Per day of sending, the number of records and a sketch of their customers."""
-    # The sketch would skip empty text, which is a customer like any other; it takes its hash.
-    sketch = F.hll_sketch_agg(F.xxhash64("customer"), REGISTER_BITS)
-    return scores.groupBy(utc_day(F.col("record_ts")).alias("record_day")).agg(
-        F.count("*").alias("records"), sketch.alias("sketch")
-    )
+    return scores.groupBy(_sending_day()).agg(*_sketched())
 
 
-def fullest_sketches(sketches: DataFrame) -> DataFrame:
-    """Of several sketches of a day, the one made when the topic held most of its records."""
-    return sketches.groupBy("record_day").agg(
-        F.max("records").alias("records"), F.max_by("sketch", "records").alias("sketch")
+def updated_summary(summary: DataFrame, scores: DataFrame) -> DataFrame:
+    """A `SUMMARY` with the scores added that lie beyond what it has counted of their partition."""
+    counted = summary.select("partition_id", "counted_until").dropna()
+    placed = scores.join(broadcast_if_small(counted), "partition_id", "left")
+    new = materialize(
+        placed.where("counted_until IS NULL OR record_offset > counted_until")
+        .groupBy(_sending_day(), "partition_id")
+        .agg(*_sketched(), F.max("record_offset").alias("counted_until"))
+    )
+    both = summary.unionByName(new)
+    days = both.dropna(subset="record_day").groupBy("record_day")
+    partitions = both.dropna(subset="partition_id").groupBy("partition_id")
+    return days.agg(
+        F.sum("records").alias("records"), F.hll_union_agg("sketch").alias("sketch")
+    ).unionByName(
+        partitions.agg(F.max("counted_until").alias("counted_until")), allowMissingColumns=True
     )
 
 
@@ -45,14 +55,24 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _sending_day() -> Column:
+    return utc_day(F.col("record_ts")).alias("record_day")
+
+
+def _sketched() -> list[Column]:
+    # The sketch would skip empty text, which is a customer like any other; it takes its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("customer"), REGISTER_BITS)
+    return [F.count("*").alias("records"), sketch.alias("sketch")]
+
+
 def approx_active_customers(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Store a sketch per day, and estimate daily and weekly customers from the sketches alone.
 
-    Sketches that are in `folder` already are kept, so the estimates outlast the topic's retention.
+    Sketches that are in `folder` already are added to, so they outlast the topic's retention.
     """
-    table = VersionedTable(spark, folder or scratch_folder(spark, "sketches"), DAILY_SKETCH)
-    fresh = daily_sketches(attributed_scores(read_risk_events(spark, data_dir)))
-    table.replace(fullest_sketches(fresh.unionByName(table.read())))
-    return active_customers(table.read())
+    table = VersionedTable(spark, folder or scratch_folder(spark, "sketches"), SUMMARY)
+    scores = attributed_scores(read_risk_events(spark, data_dir))
+    table.replace(updated_summary(table.read(), scores))
+    return active_customers(table.read().dropna(subset="record_day"))

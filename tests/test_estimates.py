@@ -65,6 +65,14 @@ def test_stored_sketches_outlast_the_records_that_they_were_made_of(spark, tmp_p
     assert [day[1:] for day in days] == [(2, 2, 2), (2, 2, 3), (1, 1, 4)]
 
 
+def test_late_records_add_to_a_day_whose_others_have_expired(spark, tmp_path):
+    scores = [record(n, risk(name)) for n, name in enumerate("abcde")]
+    for name, retained in (("first", scores[:3]), ("later", scores[3:]), ("again", scores[3:])):
+        data_dir = Tables(risk_events=retained).write(tmp_path / name)
+        days = rows_of(approx_active_customers(spark, data_dir, str(tmp_path / "sketches")))
+    assert [day[1:] for day in days] == [(5, 5, 5)]
+
+
 def assert_hot_customers(rows, counts, min_share):
     total = sum(counts.values())
     hot = {name for name, count in counts.items() if count >= min_share * total}
