@@ -2,23 +2,28 @@
 
 The rows of a hot e-mail are dealt over several lanes, and its rows on the other side are copied
 into each of them, so every pair still meets exactly once. Other e-mails use one lane and are not
-copied. An e-mail that is hot on both sides has a grid of lanes, numbered so that its risk rows can
+copied. An e-mail that is hot on both sides has a grid of lanes, numbered so that either side can
 be given further lanes later without renumbering the present ones.
 """
 
 import json
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
+from math import ceil
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import RECORD_ID
 
 # A lane holds about this part of an average task, so that two lanes in one task do no harm.
 LANES_PER_TASK = 8
-MIN_SAMPLED_PER_LANE = 10
+MIN_COUNTED_PER_LANE = 10
+MIN_HOT_ROWS = 100
+
+_GRID_WIDTH = 2**32
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class Lanes:
         totals = sampled_sides.agg(F.struct(*(F.sum(side).alias(side) for side in sides))).scalar()
 
         def lanes(side: str) -> Column:
-            size = F.greatest(totals[side] / (tasks * LANES_PER_TASK), F.lit(MIN_SAMPLED_PER_LANE))
+            size = F.greatest(totals[side] / (tasks * LANES_PER_TASK), F.lit(MIN_COUNTED_PER_LANE))
             return F.ceil(F.col(side) / size).alias(side)
 
         hot = sampled_sides.select("email", *map(lanes, sides)).where(F.greatest(*sides) > 1)
@@ -59,9 +64,9 @@ class Lanes:
         return json.dumps(asdict(self))
 
     def widens(self, earlier: Self) -> bool:
-        """Whether these lanes differ from earlier ones only by giving risk rows more of them."""
+        """Whether these lanes differ from earlier ones only by giving e-mails more of them."""
         return (
-            self.profiles == earlier.profiles
+            all(self.profiles.get(email, 1) >= lanes for email, lanes in earlier.profiles.items())
             and self.usual_risk >= earlier.usual_risk
             and all(
                 self.risk.get(email, self.usual_risk) >= earlier.risk.get(email, earlier.usual_risk)
@@ -69,34 +74,90 @@ class Lanes:
             )
         )
 
+    def fit_for(self, profiles: "Traffic", risk: "Traffic") -> Self:
+        """These lanes, with more for each e-mail whose present ones cannot bear its traffic."""
+        return type(self)(
+            {**self.profiles, **profiles.wanted_lanes(self.profiles, 1)},
+            {**self.risk, **risk.wanted_lanes(self.risk, self.usual_risk)},
+            self.usual_risk,
+        )
+
+    def of_profile(self) -> Column:
+        """The lanes of a change record with an `email`: one for each lane of its risk rows."""
+        rows, columns = self._counts(F.col("email"))
+        first = _deal(rows) * _GRID_WIDTH
+        return F.sequence(first, first + columns - 1)
+
+    def of_score(self) -> Column:
+        """The lanes of a risk record with a `customer`: one for each lane of its profiles."""
+        rows, columns = self._counts(F.col("customer"))
+        return F.sequence(_deal(columns), rows * _GRID_WIDTH - 1, F.lit(_GRID_WIDTH))
+
     def spread_profiles(self, profiles: DataFrame) -> DataFrame:
-        """Add `profile_lane`, with a copy of the row for each lane of its e-mail's risk rows."""
-        own, other = self._counts(F.col("email"))
-        lanes = F.sequence(_deal(own), own * other - 1, own)
-        return profiles.withColumn("profile_lane", F.explode(lanes))
+        """A copy of each row for each `profile_lane`."""
+        return profiles.withColumn("profile_lane", F.explode(self.of_profile()))
 
     def spread_risk(self, scores: DataFrame) -> DataFrame:
-        """Add `lane`, with a copy of the row for each lane of its customer's profiles."""
-        other, own = self._counts(F.col("customer"))
-        first = _deal(own) * other
-        return scores.withColumn("lane", F.explode(F.sequence(first, first + other - 1)))
+        """A copy of each row for each `lane`."""
+        return scores.withColumn("lane", F.explode(self.of_score()))
 
-    def fill_new_lanes(self, spread: DataFrame, earlier: Self) -> DataFrame:
+    def further_profiles(self, spread: DataFrame, earlier: Self) -> DataFrame:
         """For profiles that were spread over `earlier` lanes, the copies that these lanes lack."""
-        own, other = self._counts(F.col("email"))
-        _, earlier_other = earlier._counts(F.col("email"))
+        before, now = (lanes._counts(F.col("email"))[1] for lanes in (earlier, self))
         lane = F.col("profile_lane")
-        new_lanes = F.sequence(lane + own * earlier_other, own * other - 1, own)
-        first_copies = spread.where((lane < own) & (other > earlier_other))
-        return first_copies.withColumn("profile_lane", F.explode(new_lanes))
+        originals = spread.where((lane % _GRID_WIDTH == 0) & (now > before))
+        further = F.sequence(lane + before, lane + now - 1)
+        return originals.withColumn("profile_lane", F.explode(further))
+
+    def further_scores(self, spread: DataFrame, earlier: Self) -> DataFrame:
+        """For scores that were spread over `earlier` lanes, the copies that these lanes lack."""
+        before, now = (lanes._counts(F.col("customer"))[0] for lanes in (earlier, self))
+        lane, width = F.col("lane"), F.lit(_GRID_WIDTH)
+        originals = spread.where((lane < width) & (now > before))
+        further = F.sequence(lane + before * width, now * width - 1, width)
+        return originals.withColumn("lane", F.explode(further))
 
     def _counts(self, email: Column) -> tuple[Column, Column]:
         return _lane_count(email, self.profiles, 1), _lane_count(email, self.risk, self.usual_risk)
 
 
+class Traffic:
+    """The rows that one side of a join in so many tasks has had, and its busiest e-mails.
+
+    Each batch is counted by a sketch as it passes, so no record is read twice for this.
+    """
+
+    def __init__(self, key: str, tasks: int):
+        self._key, self._tasks = key, tasks
+        self._name = f"traffic_by_{key}"
+        self._total, self._busiest = 0, Counter()
+
+    def observed(self, rows: DataFrame) -> DataFrame:
+        """The same stream, whose progress now has the metrics that `add` takes."""
+        tracked = F.lit(self._tasks * LANES_PER_TASK)
+        busiest = F.call_function("approx_top_k", F.col(self._key), F.lit(self._tasks), tracked)
+        return rows.observe(self._name, F.count("*").alias("rows"), F.to_json(busiest).alias("top"))
+
+    def add(self, metrics: Mapping[str, Row]) -> None:
+        """Count the observed metrics of a batch."""
+        rows, busiest = metrics.get(self._name, (0, "[]"))
+        self._total += rows
+        self._busiest.update({each["item"]: each["count"] for each in json.loads(busiest)})
+        self._busiest = Counter(dict(self._busiest.most_common(self._tasks * LANES_PER_TASK)))
+
+    def wanted_lanes(self, present: Mapping[str, int], usual: int) -> dict[str, int]:
+        """New numbers of lanes for the e-mails of which one lane holds more than a task's share."""
+        too_many = max(self._total / self._tasks, MIN_HOT_ROWS)
+        return {
+            email: ceil(rows * LANES_PER_TASK / too_many)
+            for email, rows in self._busiest.items()
+            if rows > too_many * present.get(email, usual)
+        }
+
+
 def _deal(lanes: Column) -> Column:
     """A record's lane. It depends on the record alone, so a retried task deals the same way."""
-    return F.pmod(F.hash(*RECORD_ID), lanes)
+    return F.pmod(F.hash(*RECORD_ID), lanes).cast("long")
 
 
 def _lane_count(email: Column, hot: Mapping[str, int], usual: int) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.documents import fields_once, parse_object
 from riskweave.functions.scores import needs_exponent, shortest_exponent_text
-from riskweave.operators.lanes import Lanes
 from riskweave.operators.lookups import broadcast_if_small
 from riskweave.schemas import PAIR
 from riskweave.storage.scratch import materialize
@@ -21,32 +20,20 @@ LOOKAHEAD = timedelta(hours=1)
 DISORDER = timedelta(days=3)
 
 
-def pairs(
-    profiles: DataFrame,
-    scores: DataFrame,
-    lanes: Lanes | None = None,
-    bound: Column | None = None,
-    copies: DataFrame | None = None,
-) -> DataFrame:
+def pairs(profiles: DataFrame, scores: DataFrame) -> DataFrame:
     """Pair every profile with every score of exactly the same e-mail, versions and resends too.
 
-    The result has `PAIR_COLUMNS`, `profile_ts` and the score's `record_ts`; `bound` is a further
-    condition on a pair. Streams need `lanes` to spread hot accounts; `copies` are further profiles
-    that have their lane already. In a batch, pass the profiles through `profile_side` instead.
+    The result has `PAIR_COLUMNS`, `profile_ts` and the score's `record_ts`. Pass the profiles
+    through `profile_side`, which sees to hot accounts in a batch.
     """
     profiles = profiles.withColumnRenamed("record_ts", "profile_ts")
-    match = F.expr("email = customer")
-    if lanes is not None:
-        profiles = lanes.spread_profiles(profiles)
-        scores = lanes.spread_risk(scores)
-        match &= F.col("profile_lane") == F.col("lane")
-    if copies is not None:
-        # A stored column counts as nullable, but the state's key must have one type in all batches.
-        copies = copies.fillna({"profile_lane": 0})
-        profiles = profiles.unionByName(copies, allowMissingColumns=True)
-    if bound is not None:
-        match &= bound
-    return profiles.join(scores, match).select(*PAIR_COLUMNS, "profile_ts", "record_ts")
+    joined = profiles.join(scores, F.expr("email = customer"))
+    return joined.select(*PAIR_COLUMNS, "profile_ts", "record_ts")
+
+
+def meet_in_lane() -> Column:
+    """The condition for the same pairs on streams, whose sides have been spread over `Lanes`."""
+    return F.expr("email = customer AND profile_lane = lane")
 
 
 def profile_side(profiles: DataFrame) -> DataFrame:

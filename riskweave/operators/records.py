@@ -25,6 +25,6 @@ def with_value_text(records: DataFrame) -> DataFrame:
     return records.withColumn("value_text", utf8_text(F.col("record_value")))
 
 
-def allowing_disorder(records: DataFrame, disorder: timedelta) -> DataFrame:
-    """Give a stream a watermark that trails its newest `record_ts` by `disorder`."""
-    return records.withWatermark("record_ts", f"{micros(disorder)} microseconds")
+def allowing_disorder(rows: DataFrame, disorder: timedelta, clock: str = "record_ts") -> DataFrame:
+    """Give a stream a watermark that trails the newest value of its `clock` by `disorder`."""
+    return rows.withWatermark(clock, f"{micros(disorder)} microseconds")

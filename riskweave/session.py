@@ -75,10 +75,3 @@ def broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
         return BROADCAST_BYTES
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def executor_heap_bytes(spark: SparkSession) -> int:
-    """The size of one executor's heap."""
-    if runs_locally(spark):
-        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return spark._jsc.getConf().getSizeAsBytes("spark.executor.memory", "1g")

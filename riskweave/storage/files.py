@@ -21,9 +21,9 @@ class Location:
         """Whether a file, and not a folder or nothing, is there."""
         return self._files.isFile(self._path)
 
-    def is_local(self) -> bool:
-        """Whether the path is on a disk of this machine, or mounted like one."""
-        return self._files.getUri().getScheme() == "file"
+    def make_folder(self) -> None:
+        """Create the folder, unless it is there."""
+        self._files.mkdirs(self._path)
 
     def holds(self, name: str) -> bool:
         """Whether the folder has a file or subfolder of this name."""

@@ -11,108 +11,182 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from riskweave.session import FILE_SETTINGS, default_settings
 from riskweave.storage.files import Location
 
+# Up to so many keys become a filter by which Parquet skips pages. More are matched in one scan.
+LOOKUP_KEYS = 1024
+
 _COMPLETE = "_SUCCESS"
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+_KEY_HASH = StructField("key_hash", LongType())
 
 
 class _Part(NamedTuple):
-    kind: str
+    """Batch or version `number`. It absorbs the parts of lower levels that directly precede it."""
+
     number: int
+    level: int
     attempt: str
 
     @property
     def folder(self) -> str:
-        return f"{self.kind}_{self.number}_{self.attempt}"
+        return f"batch_{self.number}_{self.level}_{self.attempt}"
 
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = self._stored_schema = StructType.fromDDL(schema)
+        self._options = _MARK_COMPLETE
         self._location = Location(spark, path)
         self._own_parts: list[_Part] = []
 
-    def _parts(self, kind: str, number: int | str = "*", before: int | None = None) -> list[_Part]:
-        """The complete parts of a kind, in order and one for each number."""
-        parts = {}
-        for mark in self._location.glob(f"{kind}_{number}_*/{_COMPLETE}"):
-            _, digits, attempt = mark.parent.name.split("_")
-            if before is None or int(digits) < before:
-                parts.setdefault(digits, _Part(kind, int(digits), attempt))
-        return sorted(parts.values())
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        if self._parts(kind, number):
-            return
-        part = _Part(kind, number, uuid.uuid4().hex)
-        writer = rows.select(*self.schema.names).write.option(_MARK_COMPLETE, True)
+    def _listed(self) -> list[_Part]:
+        """The complete parts, in order."""
+        marks = self._location.glob(f"batch_*/{_COMPLETE}")
+        names = (mark.parent.name.split("_") for mark in marks)
+        return sorted(_Part(int(number), int(level), unique) for _, number, level, unique in names)
+
+    def _write(self, rows: DataFrame, number: int, level: int = 0) -> _Part:
+        part = _Part(number, level, uuid.uuid4().hex)
+        writer = self._arranged(rows.select(*self.schema.names)).write.options(**self._options)
         with default_settings(rows.sparkSession, FILE_SETTINGS):
             writer.parquet(f"{self.path}/{part.folder}")
         self._own_parts.append(part)
+        return part
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         if parts:
             paths = (f"{self.path}/{part.folder}" for part in parts)
-            return self.spark.read.schema(self.schema).parquet(*paths)
+            return self.spark.read.schema(self._stored_schema).parquet(*paths)
         # Spark can tell that this is empty, and drops every join and union with it from a plan.
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in self._stored_schema)
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def _remove_own(self, below: int) -> None:
+    def _remove_own(self, keep: Sequence[_Part]) -> None:
         """Free the space of outdated parts. Those of earlier runs are left alone."""
-        for part in [part for part in self._own_parts if part.number < below]:
+        for part in [part for part in self._own_parts if part not in keep]:
             self._location.remove_own(part.folder)
             self._own_parts.remove(part)
 
 
-class AppendTable(_Table):
-    """Rows that only accumulate."""
+class VersionedTable(_Table):
+    """Rows that are replaced as a whole. The previous version stays for those still reading it."""
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Write a version: by default the next one, in a streaming job that of the batch id."""
+        previous = self._listed()[-1:]
+        newest = previous[0].number if previous else -1
+        if version is None or version > newest:
+            written = self._write(rows, newest + 1 if version is None else version)
+            self._remove_own(keep=[*previous, written])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest version, or the newest one below `before`. No rows if there is none."""
+        return self._read(_before(self._listed(), before)[-1:])
+
+
+class _BatchTable(_Table):
+    """Before a batch is added, any `fan_in` parts of one level become one part of the next.
+
+    The number of parts, and how often a row is rewritten, thus grow with the logarithm of the
+    number of batches. The writer lists the folder only at its start.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int | None):
+        super().__init__(spark, path, schema)
+        self.fan_in = fan_in
+        self._written: list[_Part] = []
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch has been appended."""
-        return bool(self._parts("batch", batch_id))
+        """Whether this batch has been added."""
+        return any(part.number >= batch_id for part in self._current())
+
+    def next_batch(self) -> int:
+        """The id for a batch that does not come from a stream."""
+        return max((part.number + 1 for part in self._current()), default=0)
+
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        if self.has_batch(batch_id):
+            return
+        parts = self._current()
+        # Parts that were combined earlier have stayed until now for those still reading them.
+        if self._is_due(parts):
+            self._remove_own(keep=parts)
+        while self._is_due(parts):
+            combined, newest = self._combined(self._read(parts[-self.fan_in :])), parts[-1]
+            parts = [*parts[: -self.fan_in], self._write(combined, newest.number, newest.level + 1)]
+        self._written = [*parts, self._write(rows, batch_id)]
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _is_due(self, parts: Sequence[_Part]) -> bool:
+        return sum(part.level == parts[-1].level for part in parts) == self.fan_in
+
+    def _current(self) -> list[_Part]:
+        """The parts that no other has absorbed, oldest first."""
+        if self._written:
+            return self._written
+        parts = []
+        for part in self._listed():
+            while parts and (parts[-1].level < part.level or parts[-1].number == part.number):
+                parts.pop()
+            parts.append(part)
+        return parts
+
+
+class AppendTable(_BatchTable):
+    """Rows that only accumulate. A filter on the column `sorted_by` reads only its own pages."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        sorted_by: str | None = None,
+        fan_in: int | None = 16,
+    ):
+        super().__init__(spark, path, schema, fan_in)
+        self.sorted_by = sorted_by
+        if sorted_by:
+            self._options = _MARK_COMPLETE | _SMALL_PAGES
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless the table has that batch already."""
-        self._write(rows, "batch", batch_id)
+        self._add(rows, batch_id)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read(self._parts("batch"))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before the latest."""
+        return self._read(_before(self._current(), before))
 
     def stream(self) -> DataFrame:
-        """The batches so far as a stream. A restarted job gets those that it has not had yet."""
-        folders = ",".join(part.folder for part in self._parts("batch")) or "none"
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{{{folders}}}")
-
-
-class VersionedTable(_Table):
-    """Rows that are replaced as a whole. The previous version stays for those still reading it."""
+        """The batches so far as a stream. A restarted job gets those that it has not had yet.
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write a version: by default the next one, in a streaming job that of the batch id."""
-        if version is None:
-            version = max((part.number for part in self._parts("version")), default=-1) + 1
-        self._write(rows, "version", version)
-        self._remove_own(below=version - 1)
+        This needs a table without `fan_in`, as a combined part would be taken for new.
+        """
+        folders = ",".join(part.folder for part in self._current()) or "none"
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{{{folders}}}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest one below `before`. No rows if there is none."""
-        return self._read(self._parts("version", before=before)[-1:])
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.sorted_by, F.xxhash64(*rows.columns)) if self.sorted_by else rows
 
 
-class MergedTable(_Table):
+class MergedTable(_BatchTable):
     """Keyed rows that each batch updates without rewriting the others.
 
     `merge` reduces rows of the table's schema to one per key, and must give the same result
     whether it gets them at once or in stages. Each batch stores its own merged rows, and reading
-    merges them with the last snapshot. A new snapshot is taken every `snapshot_every` batches.
+    merges the parts. With `looked_up_by`, parts are sorted by the hash of that column, so reading
+    a few of its values takes one page of each part however large the table is.
     """
 
     def __init__(
@@ -121,46 +195,57 @@ class MergedTable(_Table):
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = 32,
+        looked_up_by: str | None = None,
+        fan_in: int = 8,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, fan_in)
         self.merge = merge
-        self.snapshot_every = snapshot_every
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch has been merged, be it into a snapshot by now."""
-        return any(part.number >= batch_id for part in self._current_parts())
+        self.looked_up_by = looked_up_by
+        if looked_up_by:
+            self._stored_schema = StructType([*self.schema, _KEY_HASH])
+            self._options = _MARK_COMPLETE | _SMALL_PAGES
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge the rows of a batch in, unless the table has that batch already."""
-        if self.has_batch(batch_id):
-            return
-        parts = self._current_parts()
-        if len(parts) > self.snapshot_every:
-            self._write(self.merge(self._read(parts)), "snapshot", parts[-1].number)
-            self._remove_own(below=parts[0].number)
-        self._write(self.merge(rows), "batch", batch_id)
+        self._add(self.merge(rows), batch_id)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The merged rows of the latest batch alone."""
-        return self._read(self._parts("batch", batch_id))
-
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """The rows as stored, possibly several per key. Reading them takes no shuffle."""
-        return self._read(self._current_parts(before))
+        latest = [part for part in self._current() if part.number == batch_id]
+        return self._read(latest).select(*self.schema.names)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch; with `keys`, only their rows."""
-        parts = self._current_parts(before)
+        """The table as it is now, or as it was before the latest batch.
+
+        With `keys`, which has the column `looked_up_by`, only the rows of its values.
+        """
+        parts = _before(self._current(), before)
         rows = self._read(parts)
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        return (self.merge(rows) if len(parts) > 1 else rows).select(*self.schema.names)
-
-    def _current_parts(self, before: int | None = None) -> list[_Part]:
-        """The newest snapshot, if there is one, and the batches since."""
-        batches = self._parts("batch", before=before)
-        snapshots = self._parts("snapshot", before=before)
-        if not snapshots:
-            return batches
-        return [snapshots[-1], *(part for part in batches if part.number > snapshots[-1].number)]
+        if keys is not None and parts:
+            wanted = keys.select(self.looked_up_by).distinct()
+            hashes = wanted.select(F.xxhash64("*")).take(LOOKUP_KEYS + 1)
+            if len(hashes) <= LOOKUP_KEYS:
+                rows = rows.where(_any_of([f"{_KEY_HASH.name} = {each}" for (each,) in hashes]))
+            rows = rows.join(wanted, self.looked_up_by, "left_semi")
+        return (self._combined(rows) if len(parts) > 1 else rows).select(*self.schema.names)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows.select(*self.schema.names))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if not self.looked_up_by:
+            return rows
+        hashed = rows.withColumn(_KEY_HASH.name, F.xxhash64(self.looked_up_by))
+        return hashed.orderBy(_KEY_HASH.name, F.xxhash64(*self.schema.names))
+
+
+def _before(parts: Sequence[_Part], number: int | None) -> list[_Part]:
+    return [part for part in parts if number is None or part.number < number]
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """A balanced tree of ORs. Of a long IN list, Parquet would use only the least and greatest."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})"

@@ -1,7 +1,5 @@
 """The three main jobs as one service."""
 
-import time
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.lanes import Lanes
-from riskweave.sources.inputs import Topics
+from riskweave.sources.inputs import CHANGES, RISK_EVENTS, Topics
 from riskweave.storage.scratch import scratch_folder
 from riskweave.storage.sinks import KafkaSink, Sink
 from riskweave.streaming.core.birth_years import BirthYears
 from riskweave.streaming.core.publish import Publisher
 from riskweave.streaming.core.risk_scores import RiskScores
-from riskweave.streaming.settings import state_fits_heap
+from riskweave.streaming.job import run_together
 
 OUTPUT_TOPIC = "customer_risk"
-_WATCH_SECONDS = 0.05
 
 
 @dataclass
@@ -34,10 +31,9 @@ class Delivery:
     folder: str
     sink: Sink | None = None
     lanes: Lanes | None = None
-    state_on_heap: bool = False
 
     def __post_init__(self) -> None:
-        join = {"sink": self.sink, "lanes": self.lanes, "state_on_heap": self.state_on_heap}
+        join = {"sink": self.sink, "lanes": self.lanes}
         self.jobs = {
             "birth_years": BirthYears(self.spark, self.topics, f"{self.folder}/birth_years"),
             "risk_scores": RiskScores(self.spark, self.topics, f"{self.folder}/risk_scores"),
@@ -46,16 +42,7 @@ class Delivery:
 
     def run(self, until_done: bool = False, interval: str | None = None) -> None:
         """Start the jobs and wait until all have ended or one has failed."""
-        with ExitStack() as started:
-            running = []
-            for job in self.jobs.values():
-                running.append(job.start(until_done, interval))
-                started.callback(running[-1].stop)
-            while running:
-                time.sleep(_WATCH_SECONDS)
-                for ended in [query for query in running if not query.isActive]:
-                    ended.awaitTermination()
-                    running.remove(ended)
+        run_together(self.jobs.values(), until_done, interval)
 
     def result(self) -> DataFrame:
         """Per job, the kind of its sink and the number of rows found there."""
@@ -71,19 +58,30 @@ class Delivery:
 
 
 def live_topic_delivery(
-    spark: SparkSession, data_dir: str, brokers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    brokers: str | None = None,
+    folder: str | None = None,
+    changes_topic: str = CHANGES,
+    risk_topic: str = RISK_EVENTS,
+    output_topic: str = OUTPUT_TOPIC,
+    tolerate_loss: bool = False,
 ) -> DataFrame:
-    """Replay both topics through the three main jobs and count what each has delivered.
+    """Take both topics through the three main jobs, and count what each has delivered so far.
 
-    With `brokers`, the topics are read from and the pairs published to Kafka. Without, the tables
-    in `data_dir` and a scratch folder stand in for the topics.
+    With `brokers`, the topics are read from and the pairs published to Kafka. Progress is then
+    saved in `folder`, so the next call publishes only what is new, and records that expired unread
+    stop the jobs unless `tolerate_loss` is set. Without brokers, the tables in `data_dir` and a
+    subfolder stand in for the topics.
     """
-    folder = scratch_folder(spark, "Delivery")
-    if brokers:
-        topics = Topics.on_brokers(brokers, tolerate_loss=True)
-        delivery = Delivery(spark, topics, folder, KafkaSink(brokers, OUTPUT_TOPIC))
+    names = changes_topic, risk_topic
+    if not brokers:
+        topics, sink = Topics.in_folder(data_dir, *names), None
+    elif folder:
+        topics = Topics.on_brokers(brokers, *names, tolerate_loss=tolerate_loss)
+        sink = KafkaSink(brokers, output_topic)
     else:
-        on_heap = state_fits_heap(spark, data_dir)
-        delivery = Delivery(spark, Topics.in_folder(data_dir), folder, state_on_heap=on_heap)
+        raise ValueError("Delivering to brokers needs a folder in which to save the progress")
+    delivery = Delivery(spark, topics, folder or scratch_folder(spark, "Delivery"), sink)
     delivery.run(until_done=True)
     return delivery.result()

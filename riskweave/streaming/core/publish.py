@@ -4,55 +4,18 @@ Both sides stay in the state store without a time limit, so a score meets its cu
 arrives first and however far apart. `riskweave.streaming.joins` has joins that keep less.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.operators.changes import profiles
-from riskweave.operators.lanes import Lanes
-from riskweave.operators.pairs import PAIR_COLUMNS, pairs, published_records
-from riskweave.operators.risk import attributed_scores
-from riskweave.storage.tables import AppendTable
+from riskweave.operators.pairs import PAIR_COLUMNS, meet_in_lane, published_records
 from riskweave.streaming.joining import JoinJob
 
-PROFILE_COPY = "email string, birthYear string, profile_lane int"
-
 
 class JoinedPairs(JoinJob):
-    """Appends `email`, `birthYear`, `customer` and `score` for each pair of profile and score.
-
-    An account whose scores have become hot can be given more `lanes` at a restart. Its profiles
-    are then read from the state and fed into the new lanes. These hold no scores yet, so no pair
-    is formed twice.
-    """
-
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        self.copies = AppendTable(self.spark, self.path("profile_copies"), PROFILE_COPY)
-
-    def prepare(self) -> None:
-        super().prepare()
-        for number, (earlier, later) in enumerate(pairwise(self.lanes_history()), start=1):
-            if not self.copies.has_batch(number):
-                state = self.spark.read.load(self.path("progress"), "statestore", joinSide="left")
-                self.copies.append(later.fill_new_lanes(state.select("value.*"), earlier), number)
-
-    def change_lanes(self, saved: Lanes) -> None:
-        if not self.lanes.widens(saved):
-            super().change_lanes(saved)
-        elif not self.ended_between_batches():
-            raise ValueError("Run the job until it is done before giving it more lanes")
-        else:
-            self.save_lanes(self.lanes)
+    """Appends `email`, `birthYear`, `customer` and `score` for each pair of profile and score."""
 
     def rows(self) -> DataFrame:
-        joined = pairs(
-            profiles(self.topics.changes.stream(self.spark)),
-            attributed_scores(self.topics.risk.stream(self.spark)),
-            self.saved_lanes(),
-            copies=self.copies.stream(),
-        )
-        return joined.select(*PAIR_COLUMNS)
+        written, scores = self.sides()
+        return written.join(scores, meet_in_lane()).select(*PAIR_COLUMNS)
 
 
 class Publisher(JoinedPairs):

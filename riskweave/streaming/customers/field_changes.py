@@ -27,14 +27,14 @@ LAST_PROFILE = """
 class FieldChanges(OrderedJob):
     """Appends the old and new value of each field in which a profile differs from the one before.
 
-    A profile that arrives in a later batch than a newer one of its e-mail has been overtaken, and
-    changes nothing. Set `disorder` to wait for such profiles instead.
+    Changes wait for `disorder`. A profile that is overtaken by more than that changes nothing, and
+    is counted in `too_late`.
     """
 
     def __post_init__(self) -> None:
         self.feed = AppendTable(self.spark, self.path("feed"), FIELD_CHANGE)
         self.last_profiles = MergedTable(
-            self.spark, self.path("last_profiles"), LAST_PROFILE, _newest
+            self.spark, self.path("last_profiles"), LAST_PROFILE, _newest, "email"
         )
 
     def rows(self) -> DataFrame:
@@ -42,9 +42,9 @@ class FieldChanges(OrderedJob):
         written = profiles(self.topics.changes.stream(self.spark))
         return written.select("email", *RECORD_ORDER, profile)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process_in_order(self, batch: DataFrame, batch_id: int) -> None:
         # Remembered rows have no record time, which puts them before all rows of the batch.
-        remembered = self.last_profiles.read(before=batch_id, keys=batch.select("email"))
+        remembered = self.last_profiles.read(before=batch_id, keys=batch)
         compared = Timeline.measured(batch, ["email"]).running(
             batch.unionByName(remembered, allowMissingColumns=True), F.max, previous="profile"
         )

@@ -20,8 +20,6 @@ class GraphPoints(TableJob):
     and one reading per e-mail, and a hot account is reduced to that before the shuffle.
     """
 
-    uses_state_store = True
-
     def __post_init__(self) -> None:
         self.points = MergedTable(self.spark, self.path("points"), POINT, _last_upserts)
 

@@ -1,59 +1,56 @@
 """Running statistics of the points that the main job publishes, per birth year.
 
 The points themselves are never formed. An e-mail with m profiles of one year contributes its score
-totals m times, so the job keeps only counts and totals per e-mail and multiplies them.
+totals m times, so the job keeps only counts and totals per e-mail and multiplies them. The spread
+is kept as squared deviations from the mean, as a sum of squares would cancel for large scores.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.scores import is_finite
 from riskweave.operators.changes import profiles
+from riskweave.operators.lookups import shuffled, splittable
 from riskweave.operators.risk import attributed_scores
 from riskweave.operators.score_totals import TOTALS_SCHEMA, added_totals, mean_score, single_totals
 from riskweave.storage.tables import MergedTable
 from riskweave.streaming.job import TableJob
 
-_MOMENTS = f"{TOTALS_SCHEMA}, square_sum double"
+_MOMENTS = f"{TOTALS_SCHEMA}, deviations double"
 YEAR = f"birthYear string, {_MOMENTS}"
 # A row with a birth year counts an e-mail's profiles; the row without one totals its scores.
 SIDE = f"email string, birthYear string, profiles long, {_MOMENTS}"
+_SIDE_KEY = ("email", "birthYear")
 
 
 class YearSummary(TableJob):
     """Adds each batch's new points to a stored summary per birth year."""
 
     def __post_init__(self) -> None:
-        self.sides = MergedTable(self.spark, self.path("sides"), SIDE, _add_sides)
+        self.sides = MergedTable(self.spark, self.path("sides"), SIDE, _add_sides, "email")
         self.years = MergedTable(self.spark, self.path("years"), YEAR, _add_years)
 
     def rows(self) -> DataFrame:
         written = profiles(self.topics.changes.stream(self.spark)).select(
             "email", "birthYear", F.lit(1).cast("long").alias("profiles")
         )
-        score = F.col("score").cast("double")
-        scored = (
-            attributed_scores(self.topics.risk.stream(self.spark))
-            .where(is_finite(score))
-            .select(
-                F.col("customer").alias("email"),
-                *single_totals(),
-                (score * score).alias("square_sum"),
-            )
+        scores = attributed_scores(self.topics.risk.stream(self.spark))
+        scored = scores.where(is_finite(F.col("score"))).select(
+            F.col("customer").alias("email"), *single_totals()
         )
         return written.unionByName(scored, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.sides.upsert(batch, batch_id)
+        deviations = (F.var_pop("score_sum") * F.sum("readings")).alias("deviations")
+        reduced = batch.groupBy(*_SIDE_KEY).agg(*added_totals(), deviations, _added_profiles())
+        self.sides.upsert(reduced, batch_id)
         new = self.sides.changes(batch_id)
-        old = self.sides.read(before=batch_id, keys=new.select("email"))
+        old = self.sides.read(before=batch_id, keys=new)
         new_points = _points(new, old.unionByName(new)).unionByName(_points(old, new))
         self.years.upsert(new_points, batch_id)
 
     def result(self) -> DataFrame:
-        # What cancels here is far smaller than the precision of the 32-bit scores.
-        deviations = F.col("square_sum") - F.col("score_sum") ** 2 / F.col("readings")
-        spread = F.when(F.expr("min_score < max_score"), F.greatest(deviations, F.lit(0.0)))
+        spread = F.when(F.expr("min_score < max_score"), F.col("deviations"))
         variance = F.try_divide(spread.otherwise(0.0), F.col("readings") - 1)
         return self.years.read().select(
             "birthYear",
@@ -66,12 +63,27 @@ class YearSummary(TableJob):
 
 
 def _add_sides(sides: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("profiles", "square_sum"))
-    return sides.groupBy("email", "birthYear").agg(*added_totals(), *sums)
+    """These have one row per key from each batch, so a window can hold them."""
+    key = Window.partitionBy(*_SIDE_KEY)
+    centred = sides.withColumn("mean", F.sum("score_sum").over(key) / F.sum("readings").over(key))
+    return centred.groupBy(*_SIDE_KEY).agg(*added_totals(), _pooled_deviations(), _added_profiles())
 
 
 def _add_years(years: DataFrame) -> DataFrame:
-    return years.groupBy("birthYear").agg(*added_totals(), F.sum("square_sum").alias("square_sum"))
+    means = years.groupBy("birthYear").agg((F.sum("score_sum") / F.sum("readings")).alias("mean"))
+    centred = years.join(shuffled(splittable(means, "birthYear")), "birthYear")
+    by_year = splittable(centred, "birthYear").groupBy("birthYear")
+    return by_year.agg(*added_totals(), _pooled_deviations())
+
+
+def _pooled_deviations() -> Column:
+    """Aggregate: the squared deviations of all rows' scores from their common `mean`."""
+    between = F.col("readings") * (mean_score() - F.col("mean")) ** 2
+    return F.sum(F.col("deviations") + between).alias("deviations")
+
+
+def _added_profiles() -> Column:
+    return F.sum("profiles").alias("profiles")
 
 
 def _points(with_profiles: DataFrame, with_scores: DataFrame) -> DataFrame:
@@ -79,7 +91,7 @@ def _points(with_profiles: DataFrame, with_scores: DataFrame) -> DataFrame:
     counts = with_profiles.where("birthYear IS NOT NULL").select("email", "birthYear", "profiles")
     totals = with_scores.where("birthYear IS NULL").drop("birthYear", "profiles")
     return counts.join(totals, "email").withColumns(
-        {name: F.col(name) * F.col("profiles") for name in ("readings", "score_sum", "square_sum")}
+        {name: F.col(name) * F.col("profiles") for name in ("readings", "score_sum", "deviations")}
     )
 
 

@@ -1,19 +1,29 @@
 """What all streaming jobs share: their folder, their settings, and how they are run."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from riskweave.session import default_settings
 from riskweave.sources.inputs import Topics
 from riskweave.storage.files import Location
 from riskweave.storage.scratch import scratch_folder
 from riskweave.storage.sinks import FolderSink, Sink
-from riskweave.streaming.settings import state_fits_heap, stream_settings
+from riskweave.storage.tables import AppendTable
+from riskweave.streaming.settings import STREAM_SETTINGS
+
+_LOG = logging.getLogger(__name__)
+_WATCH_SECONDS = 1
 
 # Starting a job briefly changes settings and views of the session, which threads may share.
 _STARTING = threading.Lock()
@@ -24,22 +34,16 @@ class StreamJob(ABC):
     """A job that reads `topics` and keeps its progress and its tables in `folder`.
 
     A job made on the folder of an earlier one resumes it. On a cluster, all executors must be
-    able to reach the folder. Spark's state goes to the executors' disks; `state_on_heap` is about
-    twice as fast, but only fit for input that is known to stay small.
+    able to reach the folder.
     """
 
     spark: SparkSession
     topics: Topics
     folder: str
-    state_on_heap: bool = field(default=False, kw_only=True)
-
-    uses_state_store: ClassVar[bool] = False
 
     @classmethod
     def on_tables(cls, spark: SparkSession, data_dir: str, **parameters: Any) -> Self:
-        """The job for a single run over a folder of tables, working in scratch space."""
-        if cls.uses_state_store:
-            parameters.setdefault("state_on_heap", state_fits_heap(spark, data_dir))
+        """The job for a single batch over a folder of tables, working in scratch space."""
         folder = scratch_folder(spark, cls.__name__)
         return cls(spark, Topics.in_folder(data_dir), folder, **parameters)
 
@@ -69,22 +73,44 @@ class StreamJob(ABC):
         it can. With `until_done`, it ends by itself when the present backlog is done.
         """
         self.prepare()
-        settings = stream_settings(self.spark, self.folder, self.state_on_heap)
-        with _STARTING, default_settings(self.spark, settings):
-            writer = self.writer().option("checkpointLocation", self.path("progress"))
-            if until_done:
-                writer = writer.trigger(availableNow=True)
-            elif interval:
-                writer = writer.trigger(processingTime=interval)
-            return writer.start()
+        if until_done:
+            return self._launch(availableNow=True)
+        return self._launch(processingTime=interval or "0 seconds")
 
     def run(self, until_done: bool = False, interval: str | None = None) -> None:
-        """Start the job and wait until it ends."""
-        query = self.start(until_done, interval)
-        try:
+        """Start the job, `review` its batches, and wait until it ends."""
+        run_together([self], until_done, interval)
+
+    def review(self, progress: StreamingQueryProgress) -> None:
+        """Learn from a batch that has ended."""
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        self.report_too_late(dropped, progress.batchId)
+
+    def needs_adjusting(self) -> bool:
+        """Whether the job should be stopped for `adjust`, and then started again."""
+        return False
+
+    def adjust(self) -> None:
+        """Change what can change only between two batches."""
+
+    @cached_property
+    def too_late(self) -> AppendTable:
+        """How many `records` of each batch came later than the job allows for, if any did."""
+        return AppendTable(self.spark, self.path("too_late"), "batch_id long, records long")
+
+    def report_too_late(self, records: int, batch_id: int) -> None:
+        """Warn of records that came too late to count in full, and add them to `too_late`."""
+        if records:
+            _LOG.warning("%s: %d records of batch %d came too late", self.folder, records, batch_id)
+            batch = self.spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id")
+            self.too_late.append(batch.withColumn("records", F.lit(records).cast("long")), batch_id)
+
+    def finish_batch(self) -> None:
+        """Complete the batch that the job had begun when it was stopped, if there is one."""
+        if not self.ended_between_batches():
+            query = self._launch(once=True)
             query.awaitTermination()
-        finally:
-            query.stop()
+            self.review(query.lastProgress)
 
     def ended_between_batches(self) -> bool:
         """Whether the job has run, and has finished the last batch that it began."""
@@ -97,6 +123,53 @@ class StreamJob(ABC):
         self.run(until_done=True)
         return self.result()
 
+    def _launch(self, **trigger: Any) -> StreamingQuery:
+        with _STARTING, default_settings(self.spark, STREAM_SETTINGS):
+            writer = self.writer().option("checkpointLocation", self.path("progress"))
+            return writer.trigger(**trigger).start()
+
+
+def run_together(jobs: Iterable[StreamJob], until_done: bool, interval: str | None) -> None:
+    """Run jobs side by side until all have ended. If one fails, the others are stopped."""
+    with ExitStack() as started:
+        runs = []
+        for job in jobs:
+            runs.append(_Run(job, until_done, interval))
+            started.callback(runs[-1].stop)
+        while runs:
+            runs = [run for run in runs if run.goes_on()]
+
+
+class _Run:
+    def __init__(self, job: StreamJob, until_done: bool, interval: str | None):
+        self._job, self._pace = job, (until_done, interval)
+        self._query = job.start(*self._pace)
+        self._reviewed_until = ""
+
+    def goes_on(self) -> bool:
+        """Wait a moment, let the job learn from its new batches, and adjust it if it needs that."""
+        has_ended = self._query.awaitTermination(_WATCH_SECONDS)
+        self._review()
+        if self._job.needs_adjusting():
+            self.stop()
+            self._job.finish_batch()
+            self._job.adjust()
+            if not has_ended:
+                self._query = self._job.start(*self._pace)
+        return not has_ended
+
+    def stop(self) -> None:
+        self._query.stop()
+        self._review()
+
+    def _review(self) -> None:
+        latest = self._query.lastProgress
+        if latest and latest.timestamp > self._reviewed_until:
+            for progress in self._query.recentProgress:
+                if progress.timestamp > self._reviewed_until:
+                    self._job.review(progress)
+                    self._reviewed_until = progress.timestamp
+
 
 @dataclass
 class SinkJob(StreamJob):

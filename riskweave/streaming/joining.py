@@ -1,42 +1,45 @@
-"""The base of the jobs that join the two streams in Spark's state store."""
+"""The bases of the jobs that join the two streams in Spark's state store."""
 
 import itertools
+import logging
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from riskweave.operators.changes import profiles
-from riskweave.operators.lanes import Lanes
+from riskweave.operators.lanes import Lanes, Traffic
 from riskweave.operators.pairs import join_sides
 from riskweave.operators.risk import attributed_scores
 from riskweave.session import shuffle_tasks
 from riskweave.sources.topic import Topic
 from riskweave.storage.files import Location
+from riskweave.storage.tables import AppendTable
 from riskweave.streaming.job import SinkJob
 
 _LANES_FILE = "lanes_{}.json"
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass
-class JoinJob(SinkJob):
+class LanedJob(SinkJob):
     """A join whose hot accounts are spread over `lanes`.
 
-    Without `lanes`, they are measured on `sample_fraction` of the backlog at the first start. The
-    state is keyed by them, so they are saved, and later starts go on with the saved ones.
+    Without `lanes`, they are measured on `sample_fraction` of the backlog at the first start; 0
+    saves that reading. The state is keyed by them, so they are saved for later starts.
     """
 
     lanes: Lanes | None = None
     sample_fraction: float = 0.01
 
-    uses_state_store = True
-
     def prepare(self) -> None:
         history = self.lanes_history()
         if not history:
             if Location(self.spark, self.folder).holds("progress"):
                 raise FileNotFoundError(f"{self.folder} has saved progress but no lanes")
             self.save_lanes(self.lanes or self._measure_lanes())
-        elif self.lanes not in (None, history[-1]):
+        elif self.lanes not in (None, *history):
             self.change_lanes(history[-1])
 
     def change_lanes(self, saved: Lanes) -> None:
@@ -59,6 +62,8 @@ class JoinJob(SinkJob):
         Location(self.spark, self.folder).write_text(name, lanes.to_json())
 
     def _measure_lanes(self) -> Lanes:
+        if not self.sample_fraction:
+            return Lanes()
         sides = join_sides(
             profiles(self._sample(self.topics.changes)),
             attributed_scores(self._sample(self.topics.risk)),
@@ -67,3 +72,76 @@ class JoinJob(SinkJob):
 
     def _sample(self, topic: Topic) -> DataFrame:
         return topic.history(self.spark).sample(self.sample_fraction, seed=0)
+
+
+class JoinJob(LanedJob):
+    """A join that gives more lanes to an account that turns hot, on either side, while it runs.
+
+    It then restarts itself between two batches. The account's rows of the other side are read from
+    the state and fed into the new lanes. Those have nothing to meet yet, so no pair is repeated.
+    """
+
+    profile_state: ClassVar[str] = "email string, birthYear string, profile_lane long"
+    score_state: ClassVar[str] = "customer string, score float, lane long"
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._copies = [
+            AppendTable(self.spark, self.path(f"{name}_copies"), state, fan_in=None)
+            for name, state in (("profile", self.profile_state), ("score", self.score_state))
+        ]
+
+    def prepare(self) -> None:
+        super().prepare()
+        history = self.lanes_history()
+        for number, (earlier, later) in enumerate(itertools.pairwise(history), start=1):
+            if not all(table.has_batch(number) for table in self._copies):
+                written, scores = self.state()
+                self._copies[0].append(later.further_profiles(written, earlier), number)
+                self._copies[1].append(later.further_scores(scores, earlier), number)
+        self._present = history[-1]
+        self._traffic = [Traffic(key, shuffle_tasks(self.spark)) for key in ("email", "customer")]
+
+    def change_lanes(self, saved: Lanes) -> None:
+        if not self.lanes.widens(saved):
+            super().change_lanes(saved)
+        elif not self.ended_between_batches():
+            raise ValueError("Run the job until it is done before giving it more lanes")
+        else:
+            self.save_lanes(self.lanes)
+
+    def arrivals(self) -> tuple[DataFrame, DataFrame]:
+        """The streams of profiles and of scores, with the columns of their state but the lane."""
+        written = profiles(self.topics.changes.stream(self.spark))
+        return written, attributed_scores(self.topics.risk.stream(self.spark))
+
+    def state(self) -> tuple[DataFrame, ...]:
+        """The profiles and the scores that the join holds, fit to be fed to it again."""
+        progress = self.path("progress")
+        return tuple(
+            self.spark.read.load(progress, "statestore", joinSide=side).select("value.*")
+            for side in ("left", "right")
+        )
+
+    def sides(self) -> tuple[DataFrame, ...]:
+        """The `arrivals` in their lanes, together with the copies for lanes added later."""
+        written, scores = map(Traffic.observed, self._traffic, self.arrivals())
+        spread = self._present.spread_profiles(written), self._present.spread_risk(scores)
+        # A stored column counts as nullable, but the state's key must have one type in all batches.
+        return tuple(
+            rows.select(*table.schema.names).union(table.stream().fillna({lane: 0}))
+            for rows, table, lane in zip(spread, self._copies, ("profile_lane", "lane"))
+        )
+
+    def review(self, progress: StreamingQueryProgress) -> None:
+        super().review(progress)
+        for traffic in self._traffic:
+            traffic.add(progress.observedMetrics)
+
+    def needs_adjusting(self) -> bool:
+        return self._present.fit_for(*self._traffic) != self._present
+
+    def adjust(self) -> None:
+        self._present = self._present.fit_for(*self._traffic)
+        self.save_lanes(self._present)
+        _LOG.info("%s goes on with %s", self.folder, self._present)

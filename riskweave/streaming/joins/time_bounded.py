@@ -7,39 +7,57 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.times import micros
-from riskweave.operators.changes import profiles
-from riskweave.operators.pairs import DISORDER, LOOKAHEAD, LOOKBACK, pairs
+from riskweave.functions.times import micros, shifted
+from riskweave.operators.pairs import DISORDER, LOOKAHEAD, LOOKBACK, PAIR_COLUMNS, meet_in_lane
 from riskweave.operators.records import allowing_disorder
-from riskweave.operators.risk import attributed_scores
 from riskweave.streaming.joining import JoinJob
 
+# The times by which Spark admits and forgets the rows of each side.
+_CLOCKS = ("profile_clock", "score_clock")
+
 
 @dataclass
 class BoundedPairs(JoinJob):
     """Appends the pairs whose profile was sent at most `lookback` before or `lookahead` after.
 
     Records leave the state once the watermark shows that they can no longer match. `disorder` is
-    how far out of time order records may arrive and still be joined.
+    how far out of time order records may arrive and still be joined. Later ones are counted in
+    `too_late`.
     """
 
     lookback: timedelta = LOOKBACK
     lookahead: timedelta = LOOKAHEAD
     disorder: timedelta = DISORDER
 
-    def rows(self) -> DataFrame:
+    profile_state = f"{JoinJob.profile_state}, profile_ts timestamp, profile_clock timestamp"
+    score_state = f"{JoinJob.score_state}, record_ts timestamp, score_clock timestamp"
+
+    def arrivals(self) -> tuple[DataFrame, DataFrame]:
+        written, scores = super().arrivals()
         sent = F.col("record_ts")
-        written = profiles(self.topics.changes.stream(self.spark))
-        scores = attributed_scores(self.topics.risk.stream(self.spark))
-        is_near = F.col("profile_ts").between(
-            sent - _exact_interval(self.lookback), sent + _exact_interval(self.lookahead)
-        )
-        return pairs(
-            allowing_disorder(written, self.disorder),
-            allowing_disorder(scores, self.disorder),
-            self.saved_lanes(),
-            bound=is_near,
+        written = written.withColumns({"profile_ts": sent, "profile_clock": sent})
+        return written, scores.withColumn("score_clock", sent)
+
+    def state(self) -> tuple[DataFrame, ...]:
+        """Rows from behind the watermark get a clock just ahead of it, lest they count as late."""
+        sides = list(zip(super().state(), _CLOCKS))
+        newest = [rows.agg(F.max(F.unix_micros(clock))).first()[0] for rows, clock in sides]
+        slower = F.timestamp_micros(F.lit(None if None in newest else min(newest) + 1).cast("long"))
+        on_time = shifted(slower, -self.disorder)
+        return tuple(rows.withColumn(clock, F.greatest(clock, on_time)) for rows, clock in sides)
+
+    def rows(self) -> DataFrame:
+        written, scores = (
+            allowing_disorder(rows, self.disorder, clock)
+            for rows, clock in zip(self.sides(), _CLOCKS)
         )
+        back, ahead = _exact_interval(self.lookback), _exact_interval(self.lookahead)
+        clock, sent, profile_ts = F.col("score_clock"), F.col("record_ts"), F.col("profile_ts")
+        may_be_near = F.col("profile_clock").between(clock - back, clock + ahead)
+        # Written as an equality, because Spark takes every inequality for a bound on its state.
+        is_near = F.least(F.greatest(profile_ts, sent - back), sent + ahead) == profile_ts
+        joined = written.join(scores, meet_in_lane() & may_be_near & is_near)
+        return joined.select(*PAIR_COLUMNS, profile_ts, sent)
 
 
 def _exact_interval(duration: timedelta) -> Column:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from riskweave.functions.ordering import RECORD_ORDER
 from riskweave.functions.times import HOUR, shifted
 from riskweave.operators.changes import customer_records, is_profile
+from riskweave.operators.pairs import DISORDER
 from riskweave.operators.risk import risk_values
 from riskweave.storage.tables import AppendTable, MergedTable, VersionedTable
+from riskweave.streaming.clock import Clock
 from riskweave.streaming.job import TableJob
 
 TIMEOUT = "partition_id long, record_offset long, customer string, score float, deadline timestamp"
 FIRST_PROFILE = "email string, first_ts timestamp"
-CLOCKS = "change_sent timestamp, risk_sent timestamp"
 
 
 @dataclass
@@ -23,11 +24,12 @@ class UnmatchedTimeouts(TableJob):
     """Appends each risk record for which no profile was sent until `patience` after it.
 
     A record waits until both topics have moved past its deadline, so a lagging change log raises
-    no false alarm. `disorder` adds to the wait where records arrive out of time order.
+    no false alarm. `disorder` adds to the wait, as records arrive out of time order. A profile that
+    is later still may have caused one, and is counted in `too_late`.
     """
 
     patience: timedelta = HOUR
-    disorder: timedelta = timedelta(0)
+    disorder: timedelta = DISORDER
 
     reads_batch_twice = True
 
@@ -37,9 +39,11 @@ class UnmatchedTimeouts(TableJob):
             self.spark, self.path("unmatched"), f"{TIMEOUT}, timed_out boolean"
         )
         self.first_profiles = MergedTable(
-            self.spark, self.path("first_profiles"), FIRST_PROFILE, _earliest
+            self.spark, self.path("first_profiles"), FIRST_PROFILE, _earliest, "email"
         )
-        self.clocks = VersionedTable(self.spark, self.path("clocks"), CLOCKS)
+        self.clocks = {
+            sent: Clock(self.spark, self.path(sent)) for sent in ("change_sent", "risk_sent")
+        }
 
     def rows(self) -> DataFrame:
         changes = customer_records(self.topics.changes.stream(self.spark)).select(
@@ -55,7 +59,8 @@ class UnmatchedTimeouts(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         written = batch.select("email", F.col("change_sent").alias("first_ts")).dropna()
         self.first_profiles.upsert(written, batch_id)
-        clock = self._advance_clock(batch, batch_id)
+        judged_until, clock = self._advance_clock(batch, batch_id)
+        self.report_too_late(written.where(F.col("first_ts") < judged_until).count(), batch_id)
 
         waiting = self._waiting(batch, batch_id)
         awaited = waiting.select(F.col("customer").alias("email"))
@@ -70,13 +75,13 @@ class UnmatchedTimeouts(TableJob):
     def result(self) -> DataFrame:
         return self.timeouts.read()
 
-    def _advance_clock(self, batch: DataFrame, batch_id: int) -> Column:
-        """The time up to which both topics are complete; null until each has sent a record."""
-        names = self.clocks.schema.names
-        times = batch.select(*names).unionByName(self.clocks.read(before=batch_id))
-        self.clocks.replace(times.agg(*(F.max(name).alias(name) for name in names)), batch_id)
-        slower = self.clocks.read().dropna().select(F.least(*names))
-        return shifted(slower.scalar(), -self.disorder)
+    def _advance_clock(self, batch: DataFrame, batch_id: int) -> list[Column]:
+        """Up to when both topics are complete, before and after the batch; null until both send."""
+        times = (clock.advance(batch, sent, batch_id) for sent, clock in self.clocks.items())
+        return [
+            shifted(F.when(change < risk, change).when(change >= risk, risk), -self.disorder)
+            for change, risk in zip(*times)
+        ]
 
     def _waiting(self, batch: DataFrame, batch_id: int) -> DataFrame:
         names = self.timeouts.schema.names
@@ -92,4 +97,5 @@ def _earliest(written: DataFrame) -> DataFrame:
 
 def stream_unmatched_risk_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both topics and return the risk records that waited an hour for a profile in vain."""
-    return UnmatchedTimeouts.on_tables(spark, data_dir).catch_up()
+    # A single batch has all records, so none needs to be waited for.
+    return UnmatchedTimeouts.on_tables(spark, data_dir, disorder=timedelta(0)).catch_up()

@@ -1,14 +1,19 @@
 """The base of the jobs that follow each customer's records in order of time."""
 
+from abc import abstractmethod
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import cached_property
+from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskweave.functions.ordering import RECORD_ORDER
+from riskweave.operators.pairs import DISORDER
 from riskweave.operators.records import allowing_disorder
+from riskweave.streaming.clock import Clock
 from riskweave.streaming.job import TableJob
 
 
@@ -16,18 +21,41 @@ from riskweave.streaming.job import TableJob
 class OrderedJob(TableJob):
     """A job that sorts each batch itself, but needs the batches to come in order of time.
 
-    Where records may arrive out of order by as much as `disorder`, each is held back for that long
-    in Spark's state store. Without it the job answers at once, and ignores overtaken records.
+    Records may arrive out of order by as much as `disorder`, so each is held back for that long in
+    Spark's state store. With a disorder of zero the job answers at once. Either way, the records
+    that come later than allowed are counted in `too_late`.
     """
 
-    disorder: timedelta = field(default=timedelta(0), kw_only=True)
+    disorder: timedelta = field(default=DISORDER, kw_only=True)
 
     reads_batch_twice = True
 
+    @classmethod
+    def on_tables(cls, spark: SparkSession, data_dir: str, **parameters: Any) -> Self:
+        """A single batch has all records, so none needs to be waited for."""
+        return super().on_tables(spark, data_dir, **{"disorder": timedelta(0)} | parameters)
+
     def writer(self) -> DataStreamWriter:
         rows = _held_back(self.rows(), self.disorder) if self.disorder else self.rows()
         return rows.writeStream.outputMode("append").foreachBatch(self._process_batch)
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.disorder:
+            self._report_overtaken(batch, batch_id)
+        self.process_in_order(batch, batch_id)
+
+    @abstractmethod
+    def process_in_order(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch of `rows`."""
+
+    @cached_property
+    def _clock(self) -> Clock:
+        return Clock(self.spark, self.path("clock"))
+
+    def _report_overtaken(self, batch: DataFrame, batch_id: int) -> None:
+        before, _ = self._clock.advance(batch, "record_ts", batch_id)
+        self.report_too_late(batch.where(F.col("record_ts") < before).count(), batch_id)
+
 
 def _held_back(rows: DataFrame, disorder: timedelta) -> DataFrame:
     """Each record is a group of its own, which Spark emits once the watermark has passed it."""

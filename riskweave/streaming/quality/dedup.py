@@ -17,8 +17,6 @@ class FirstSightings(TableJob):
     before the shuffle, and its state tells whether an earlier batch has seen the reading.
     """
 
-    uses_state_store = True
-
     def __post_init__(self) -> None:
         self.distinct = AppendTable(self.spark, self.path("readings"), READING)
 

@@ -31,16 +31,16 @@ class ScoreJumps(OrderedJob):
     def __post_init__(self) -> None:
         self.alerts = AppendTable(self.spark, self.path("alerts"), ALERT)
         self.last_accepted = MergedTable(
-            self.spark, self.path("last_accepted"), LAST_ACCEPTED, _last_accepted
+            self.spark, self.path("last_accepted"), LAST_ACCEPTED, _last_accepted, "customer"
         )
 
     def rows(self) -> DataFrame:
         return readings(self.topics.risk.stream(self.spark)).where("risk_ts <= record_ts")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process_in_order(self, batch: DataFrame, batch_id: int) -> None:
         ranked = batch.withColumn("reading", _ranked_reading(batch_id))
         # Remembered rows have no record time, which puts them before all rows of the batch.
-        remembered = self.last_accepted.read(before=batch_id, keys=batch.select("customer"))
+        remembered = self.last_accepted.read(before=batch_id, keys=batch)
         compared = Timeline.measured(batch, ["customer"]).running(
             ranked.unionByName(remembered, allowMissingColumns=True), F.max, previous="reading"
         )

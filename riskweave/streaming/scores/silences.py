@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from riskweave.functions.times import WEEK, shifted
 from riskweave.operators.risk import risk_values
 from riskweave.operators.spans import SPAN, merge_spans, single_span
-from riskweave.storage.tables import MergedTable
+from riskweave.storage.tables import AppendTable, MergedTable
+from riskweave.streaming.clock import Clock
 from riskweave.streaming.job import TableJob
 
 ALERT = "customer string, last_seen timestamp, resumed_at timestamp, stands boolean, batch_id long"
+ENDING = "customer string, last_ts timestamp"
 
 
 @dataclass
@@ -29,19 +31,23 @@ class SilentCustomers(TableJob):
     patience: timedelta = WEEK
 
     def __post_init__(self) -> None:
-        self.activity = MergedTable(self.spark, self.path("activity"), SPAN, self._merge)
-        self.alerts = MergedTable(self.spark, self.path("alerts"), ALERT, _last_revisions)
+        spark = self.spark
+        self.activity = MergedTable(spark, self.path("activity"), SPAN, self._merge, "customer")
+        self.endings = AppendTable(spark, self.path("endings"), ENDING, sorted_by="last_ts")
+        self.alerts = MergedTable(spark, self.path("alerts"), ALERT, _last_revisions, "customer")
+        self.clock = Clock(spark, self.path("clock"))
 
     def rows(self) -> DataFrame:
         return risk_values(self.topics.risk.stream(self.spark)).select(*single_span("record_ts"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.activity.upsert(batch, batch_id)
-        new, earlier = self.activity.changes(batch_id), self.activity.unmerged(before=batch_id)
-        old_clock = earlier.agg(F.max("last_ts")).scalar()
-        clock = F.greatest(old_clock, new.agg(F.max("last_ts")).scalar())
-        fell_silent = earlier.where(self._silent_until(clock) & ~self._silent_until(old_clock))
-        affected = new.unionByName(fell_silent).select("customer")
+        new = self.activity.changes(batch_id)
+        self.endings.append(new, batch_id)
+        old_clock, clock = self.clock.advance(new, "last_ts", batch_id)
+        just_now = self._silent_until(clock) & ~self._silent_until(old_clock)
+        fell_silent = self.endings.read(before=batch_id).where(just_now)
+        affected = new.select("customer").union(fell_silent.select("customer"))
 
         spans = self.activity.read(before=batch_id + 1, keys=affected)
         silences = self._silences(spans, clock).withColumn("stands", F.lit(True))
@@ -64,7 +70,7 @@ class SilentCustomers(TableJob):
         )
 
     def _silent_until(self, instant: Column) -> Column:
-        return instant > shifted(F.col("last_ts"), self.patience)
+        return F.col("last_ts") < shifted(instant, -self.patience)
 
 
 def _last_revisions(alerts: DataFrame) -> DataFrame:

@@ -1,48 +1,15 @@
 """The Spark settings with which streaming jobs start, unless the session has chosen its own."""
 
-from pyspark.sql import SparkSession
+from riskweave.session import FILE_SETTINGS
 
-from riskweave.session import FILE_SETTINGS, executor_heap_bytes
-from riskweave.sources.inputs import read_both_topics
-from riskweave.storage.files import Location
-
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-COMMON = {
+STREAM_SETTINGS = {
     **FILE_SETTINGS,
     # A cached batch is read once or twice, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
-
-# State that is kept for ever outgrows the executors' heaps, so it goes to their disks.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    # State that is kept for ever outgrows the executors' heaps, so it goes to their disks.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-
-# On a local disk Hadoop keeps checksums itself, and its default renaming starts a process per file.
-LOCAL_FOLDER = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
-# A record takes some 300 bytes as state; the rest is room for everything else on the heap.
-HEAP_BYTES_PER_RECORD = 4096
-
-
-def stream_settings(spark: SparkSession, folder: str, state_on_heap: bool) -> dict[str, str]:
-    """The settings for a job that saves its progress in `folder`."""
-    return (
-        COMMON
-        | ({} if state_on_heap else STATE_ON_DISK)
-        | (LOCAL_FOLDER if Location(spark, folder).is_local() else {})
-    )
-
-
-def state_fits_heap(spark: SparkSession, data_dir: str) -> bool:
-    """Whether a single executor could hold all records in a folder of tables as state."""
-    records = read_both_topics(spark, data_dir).count()
-    return records * HEAP_BYTES_PER_RECORD <= executor_heap_bytes(spark)

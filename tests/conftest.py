@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.feeds import Feed
 from tests.made_up import Tables, odd_tables
 from tests.sessions import start_session
 
@@ -55,6 +56,11 @@ def side_by_side(request: pytest.FixtureRequest, spark: SparkSession) -> Callabl
     return run
 
 
+@pytest.fixture
+def feed(spark: SparkSession, tmp_path: Path) -> Feed:
+    return Feed(spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic set of tables."""

@@ -13,7 +13,7 @@ import pytest
 
 from riskweave.catalog import self_contained_queries
 from tests.made_up import START, Tables, at, profile, record, risk
-from tests.sessions import in_new_process, start_session
+from tests.sessions import EVENT_LOG, in_new_process, start_session
 
 HOT_ROWS = 8000
 TASKS = 24
@@ -26,10 +26,7 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0",
-    "spark.eventLog.enabled": "true",
-    "spark.eventLog.compress": "false",
-    "spark.eventLog.rolling.enabled": "false",
-    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
+    **EVENT_LOG,
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.components import least_connected
 from riskweave.operators.lanes import LANES_PER_TASK, Lanes
-from riskweave.operators.pairs import join_sides, pairs
+from riskweave.operators.pairs import PAIR_COLUMNS, join_sides, meet_in_lane, pairs
 from riskweave.operators.percentiles import exact_percentiles
 from riskweave.operators.timelines import SLICES_PER_TASK, Timeline
 from tests.compare import rows_of
@@ -134,4 +134,5 @@ def test_lanes_split_only_hot_emails_and_lose_no_pair(skewed_sides):
     fullest = lanes.spread_risk(scores).groupBy("customer", "lane").count().agg(F.max("count"))
     assert fullest.first()[0] < 1.5 * scores.count() / (8 * LANES_PER_TASK)
     assert lanes.spread_profiles(written).count() < 1.02 * written.count()
-    assert rows_of(pairs(written, scores, lanes)) == rows_of(pairs(written, scores))
+    in_lanes = lanes.spread_profiles(written).join(lanes.spread_risk(scores), meet_in_lane())
+    assert rows_of(in_lanes[PAIR_COLUMNS]) == rows_of(pairs(written, scores)[PAIR_COLUMNS])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.operators.lanes import Lanes
 from riskweave.operators.risk import parse_risk, with_risk_ts
 from riskweave.plans.customers.snapshot import as_change_records
+from riskweave.schemas import RECORD
 from riskweave.sources.inputs import Topics, read_commits, read_snapshot
 from riskweave.sources.topic import LostRecordsError
 from riskweave.storage.sinks import ConsoleSink, FolderSink
@@ -24,7 +25,7 @@ from riskweave.streaming.graph.points import GraphPoints
 from riskweave.streaming.graph.year_summary import YearSummary
 from riskweave.streaming.joins.time_bounded import BoundedPairs
 from riskweave.streaming.joins.timeouts import UnmatchedTimeouts
-from riskweave.streaming.quality.dedup import FirstSightings
+from riskweave.streaming.quality.dedup import FirstSightings, stream_risk_dedup
 from riskweave.streaming.quality.quarantine import ChangeQuarantine, RiskQuarantine
 from riskweave.streaming.quality.repair import RiskRepairs
 from riskweave.streaming.scores.hourly import HourlyScores
@@ -49,33 +50,6 @@ from tests.made_up import (
 )
 
 
-class Feed:
-    """Topics in a folder to which a test sends records, and jobs that read them."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.next_offset = spark, folder, 0
-        self.topics = Topics.in_folder(Tables().write(folder))
-
-    def job(self, kind, **parameters):
-        return kind(self.spark, self.topics, str(self.folder / kind.__name__), **parameters)
-
-    def change(self, value, sent=START):
-        Tables(store_changes=[self._record(value, sent)]).write(self.folder)
-
-    def score(self, email, sent=START, score=1.0, taken=None):
-        value = risk(email, score, taken or sent)
-        Tables(risk_events=[self._record(value, sent)]).write(self.folder)
-
-    def _record(self, value, sent):
-        self.next_offset += 1
-        return record(self.next_offset, value, sent)
-
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path)
-
-
 def test_a_running_join_pairs_whichever_side_comes_first(feed):
     job = feed.job(JoinedPairs)
     query = job.start()
@@ -263,13 +237,14 @@ def test_a_silence_is_raised_by_the_clock_then_closed_then_corrected(feed):
 
 
 def test_a_score_waits_until_both_topics_have_passed_its_deadline(feed):
+    job = feed.job(UnmatchedTimeouts, disorder=timedelta(0))
     for email, sent in (("a", START), ("b", START), ("c", at(days=9))):
         feed.score(email, sent)
-    assert feed.job(UnmatchedTimeouts).catch_up().count() == 0
+    assert job.catch_up().count() == 0
     feed.change(profile("a"), at(hours=1))
-    assert feed.job(UnmatchedTimeouts).catch_up().count() == 0
+    assert job.catch_up().count() == 0
     feed.change(profile("b"), at(hours=1) + TICK)
-    timeouts = feed.job(UnmatchedTimeouts).catch_up()
+    timeouts = job.catch_up()
     assert rows_of(timeouts.select("customer", "deadline")) == [("b", at(hours=1))]
 
 
@@ -283,7 +258,7 @@ def test_the_threshold_of_a_jump_is_a_parameter(feed):
 def test_an_overtaken_profile_changes_no_field(feed):
     for day, phone in ((2, "old"), (1, "overtaken"), (3, "new")):
         feed.change(profile("a", phone=phone), at(days=day))
-        changes = feed.job(FieldChanges).catch_up()
+        changes = feed.job(FieldChanges, disorder=timedelta(0)).catch_up()
     assert rows_of(changes.select("field", "old_value", "new_value")) == [("phone", "old", "new")]
 
 
@@ -322,14 +297,14 @@ def test_the_audit_finds_a_lost_and_a_repeated_record_although_the_totals_agree(
     assert rows_of(audit_delivery(damaged, feed.topics)) == [("1950", 4, 4, 1, 1)]
 
 
-def test_state_goes_to_disk_unless_the_input_is_known_to_be_small(spark, feed, monkeypatch):
-    def keeps_state_on_disk(job):
-        query = job.start(until_done=True)
-        query.awaitTermination()
-        return any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
-
+@pytest.mark.parametrize("kind", [FirstSightings, GraphPoints, Publisher, BoundedPairs])
+def test_state_goes_to_disk_however_small_the_input_is(spark, feed, kind):
     feed.score("a")
-    assert keeps_state_on_disk(feed.job(FirstSightings))
-    assert not keeps_state_on_disk(FirstSightings.on_tables(spark, str(feed.folder)))
-    monkeypatch.setattr("riskweave.streaming.settings.HEAP_BYTES_PER_RECORD", 2**40)
-    assert keeps_state_on_disk(FirstSightings.on_tables(spark, str(feed.folder)))
+    query = kind.on_tables(spark, str(feed.folder)).start(until_done=True)
+    query.awaitTermination()
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+
+
+def test_a_job_on_one_topic_does_not_need_the_other(spark, tmp_path):
+    Topics.in_folder(str(tmp_path)).risk.publish(spark.createDataFrame(records(risk("a")), RECORD))
+    assert rows_of(stream_risk_dedup(spark, str(tmp_path))) == [("a", START, 1.0)]
