@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.ordering import newest
 from riskweave.functions.text import to_base64
 from riskweave.operators.changes import PROFILE_FIELDS, profiles, snapshot_profiles
+from riskweave.operators.lookups import shuffled
 from riskweave.operators.records import record_texts
 from riskweave.schemas import CUSTOMER
 from riskweave.sources.folders import FolderTopic
@@ -74,9 +75,14 @@ def snapshot_to_change_records(
 ) -> DataFrame:
     """Add the export to a folder of change records, so that old customers reach the streams.
 
-    Returns the added records as text.
+    Entries that the folder has already are not added again. Returns all of them as text.
     """
     topic = FolderTopic(folder or scratch_folder(spark, "exported"), CHANGES)
-    topic.publish(as_change_records(read_snapshot(spark, data_dir)))
-    added = record_texts(topic.history(spark).where(F.col("partition_id") == EXPORT_PARTITION))
-    return added.select(F.col("record_offset").alias("entry_no"), "key", "value")
+    topic.create(spark)
+
+    def exported() -> DataFrame:
+        return topic.history(spark).where(F.col("partition_id") == EXPORT_PARTITION)
+
+    entries = as_change_records(read_snapshot(spark, data_dir))
+    topic.publish(entries.join(shuffled(exported()), "record_offset", "left_anti"))
+    return record_texts(exported()).select(F.col("record_offset").alias("entry_no"), "key", "value")

@@ -3,43 +3,67 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.ordering import record_position
+from riskweave.functions.ordering import RECORD_ORDER
+from riskweave.functions.times import utc_day
+from riskweave.operators.lookups import shuffled
 from riskweave.operators.risk import is_reading, parse_risk, readings, with_risk_ts
 from riskweave.sources.inputs import read_risk_events
 from riskweave.sources.json_lines import read_json_lines
-from riskweave.storage.scratch import scratch_folder
-from riskweave.storage.tables import VersionedTable
+from riskweave.storage.scratch import materialize, scratch_folder
+from riskweave.storage.tables import MergedTable
 
-SCORE = "customer string, risk_ts timestamp, score float, source string"
-_KEY = ["customer", "risk_ts"]
+SCORE = """
+    risk_day date, customer string, risk_ts timestamp,
+    winner struct<
+        record_ts: timestamp, record_offset: long, partition_id: long,
+        file_name: string, score: float
+    >
+"""
+_KEY = ["risk_day", "customer", "risk_ts"]
 
 
 class RiskHistory:
-    """A table with one score per customer and instant; `source` is `archive` or `topic`."""
+    """A table with one score per customer and instant, which keeps what its sources have lost.
+
+    The newest record of the topic wins. Among lines, which have no record time and so lose to any
+    record, the file whose name sorts last wins, and in it the greatest score. Merges may thus come
+    in any order and any number of times. Each reads only the days on which its scores were taken,
+    and writes only the scores that win.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.table = VersionedTable(spark, folder, SCORE)
+        self.table = MergedTable(spark, folder, SCORE, _winners, "risk_day")
 
     def load_archive(self, folder: str) -> None:
-        """Start the table afresh from a folder of JSON-lines files.
-
-        Where lines disagree, the file whose name sorts last wins, and in it the greatest score.
-        """
-        best = F.max(F.struct("file_name", "score"))["score"].alias("score")
+        """Merge in the usable lines of a folder of JSON-lines files."""
         usable = with_risk_ts(parse_risk(read_json_lines(self.spark, folder))).where(is_reading())
-        self.table.replace(usable.groupBy(_KEY).agg(best, F.lit("archive").alias("source")))
+        self._merge(usable.withColumns(dict.fromkeys(RECORD_ORDER, F.lit(None))))
 
     def merge_topic(self, records: DataFrame) -> None:
-        """Let the newest reading of each customer and instant replace what the table has."""
-        newest = F.max_by("score", record_position()).alias("score")
-        fresh = readings(records).groupBy(_KEY).agg(newest, F.lit("topic").alias("source"))
-        merged = fresh.alias("fresh").join(self.table.read().alias("stored"), _KEY, "full")
-        winners = (F.coalesce(f"fresh.{c}", f"stored.{c}").alias(c) for c in ("score", "source"))
-        self.table.replace(merged.select(*_KEY, *winners))
+        """Merge in the readings of the topic."""
+        self._merge(readings(records).withColumn("file_name", F.lit(None)))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The scores, each with its `source`: `archive` or `topic`."""
+        source = F.when(F.isnull("winner.record_ts"), "archive").otherwise("topic")
+        return self.table.read().select(*_KEY[1:], "winner.score", source.alias("source"))
+
+    def _merge(self, scores: DataFrame) -> None:
+        rank = self.table.schema["winner"].dataType
+        ranked = scores.withColumns(
+            {"risk_day": utc_day(F.col("risk_ts")), "winner": F.struct(*rank.names).cast(rank)}
+        )
+        offered = materialize(_winners(ranked))
+        stored = self.table.read(keys=offered).withColumnRenamed("winner", "stored")
+        compared = offered.join(shuffled(stored), _KEY, "left")
+        news = materialize(compared.where("stored IS NULL OR winner > stored").drop("stored"))
+        if not news.isEmpty():
+            self.table.upsert(news, self.table.next_batch())
+
+
+def _winners(scores: DataFrame) -> DataFrame:
+    return scores.groupBy(_KEY).agg(F.max("winner").alias("winner"))
 
 
 def build_risk_history(

@@ -31,6 +31,10 @@ class FolderTopic(Topic):
     tolerate_loss: bool = True
     files_per_batch: int | None = None
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the topic's folder, unless it is there."""
+        Location(spark, self.path).make_folder()
+
     def history(self, spark: SparkSession) -> DataFrame:
         return self._records(spark.read, self.path)
 

@@ -1,5 +1,6 @@
 """Tables, scratch space, and the batch jobs that keep tables."""
 
+import json
 from datetime import date
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.plans.core.backfill import PairTable, backfill_one_day
 from riskweave.plans.customers.latest import customer_latest_profiles
+from riskweave.plans.customers.snapshot import snapshot_to_change_records
 from riskweave.plans.scores.history import RiskHistory, build_risk_history
 from riskweave.session import default_settings
 from riskweave.sources.inputs import Topics, read_risk_events
@@ -49,15 +51,26 @@ def test_a_failed_replacement_leaves_the_previous_version(spark, tmp_path):
 
 def test_a_merged_table_stays_compact_and_removes_only_what_it_wrote(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 5)], AMOUNT).coalesce(1)
-    MergedTable(spark, str(tmp_path), AMOUNT, add_amounts).upsert(rows, 0)
-    table = MergedTable(spark, str(tmp_path), AMOUNT, add_amounts, snapshot_every=2)
+    MergedTable(spark, str(tmp_path), AMOUNT, add_amounts, "key").upsert(rows, 0)
+    table = MergedTable(spark, str(tmp_path), AMOUNT, add_amounts, "key", fan_in=3)
     for batch_id in (*range(1, 10), 9, 1):
         table.upsert(rows, batch_id)
 
     assert rows_of(table.read()) == [("a", 20), ("b", 50)]
-    assert rows_of(table.read(before=9, keys=rows.select("key").where("key = 'a'"))) == [("a", 18)]
-    kept = {"batch_0", "batch_6", "batch_7", "batch_8", "batch_9", "snapshot_6", "snapshot_8"}
-    assert sorted(name.rpartition("_")[0] for name in names_in(tmp_path)) == sorted(kept)
+    reopened = MergedTable(spark, str(tmp_path), AMOUNT, add_amounts, "key")
+    assert rows_of(reopened.read(before=9, keys=rows.where("key = 'a'"))) == [("a", 18)]
+    many_keys = spark.range(5000).selectExpr("if(id = 0, 'b', string(id)) AS key")
+    assert rows_of(reopened.read(keys=many_keys)) == [("b", 50)]
+    kept = "0_0 2_1 5_1 6_0 7_0 8_0 8_1 8_2 9_0".split()
+    assert sorted(name[len("batch_") :][:3] for name in names_in(tmp_path)) == kept
+
+
+def test_an_append_table_combines_its_parts(spark, tmp_path):
+    for batch_id in range(9):
+        table = AppendTable(spark, str(tmp_path), "id long", fan_in=2)
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert rows_of(table.read()) == [(number,) for number in range(batch_id + 1)]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
 def test_rows_are_materialized_in_the_shared_folder(spark):
@@ -125,3 +138,25 @@ def test_the_history_prefers_the_topic_then_later_files_and_merges_only_once(spa
     assert rows_of(build_risk_history(spark, data_dir, str(archive), folder)) == expected
     RiskHistory(spark, folder).merge_topic(read_risk_events(spark, data_dir))
     assert rows_of(RiskHistory(spark, folder).read()) == expected
+
+
+def test_the_history_outlives_its_sources_and_rewrites_no_day(spark, tmp_path):
+    def rebuilt(name, scores):
+        data_dir = Tables(risk_events=scores).write(tmp_path / name)
+        return build_risk_history(spark, data_dir, str(archive), str(tmp_path / "history"))
+
+    archive = tmp_path / "archive"
+    archive.mkdir()
+    (archive / "1.jsonl").write_text(json.dumps(risk("a", 9)))
+    first_files = set(rebuilt("first", records(risk("a", 1))).inputFiles())
+    later = rebuilt("later", [record(5, risk("b", 2, at(days=1)), at(days=1))])
+
+    assert rows_of(later) == [("a", START, 1.0, "topic"), ("b", at(days=1), 2.0, "topic")]
+    assert first_files < set(later.inputFiles()) == set(rebuilt("later", []).inputFiles())
+
+
+def test_a_second_export_adds_only_new_entries(spark, tmp_path):
+    for entry_no in (1, 2):
+        data_dir = Tables(customer_snapshot=[(entry_no, "N", "a", "1", "1950")]).write(tmp_path)
+        exported = snapshot_to_change_records(spark, data_dir, str(tmp_path / "exported"))
+    assert rows_of(exported.select("entry_no")) == [(1,), (2,)]
