@@ -17,6 +17,10 @@ from riskweave.session import build_session
 from riskweave.sources.inputs import CHANGES, RISK_EVENTS, Topics, read_commits, read_snapshot
 from riskweave.storage.sinks import ConsoleSink, KafkaSink, Sink
 
+# The console gathers each batch in one place, so a backlog is paced unless a size is given.
+_CONSOLE_RECORDS = 10_000
+_CONSOLE_FILES = 1
+
 
 class UsageError(ValueError):
     """The arguments do not fit the chosen job or query."""
@@ -134,7 +138,7 @@ def _topics(options: argparse.Namespace) -> Topics:
             options.brokers,
             *names,
             tolerate_loss=bool(options.tolerate_loss),
-            records_per_batch=options.batch_size,
+            records_per_batch=_batch_size(options, _CONSOLE_RECORDS),
             client_options=_client_options(options),
         )
     in_files = Topics.in_folder if options.data else Topics.in_archive
@@ -142,10 +146,14 @@ def _topics(options: argparse.Namespace) -> Topics:
         options.data or options.archive,
         *names,
         tolerate_loss=options.tolerate_loss is not False,
-        files_per_batch=options.batch_size,
+        files_per_batch=_batch_size(options, _CONSOLE_FILES),
     )
 
 
+def _batch_size(options: argparse.Namespace, for_console: int) -> int | None:
+    return options.batch_size or (for_console if options.console else None)
+
+
 def _sink(options: argparse.Namespace) -> Sink | None:
     if options.output_topic and not options.brokers:
         raise UsageError("--output-topic needs --brokers")

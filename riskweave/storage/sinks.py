@@ -53,7 +53,7 @@ class FolderSink(Sink):
 
 @dataclass(frozen=True)
 class KafkaSink(Sink):
-    """Publishes rows of `key` and `value` to a topic, at least once."""
+    """Publishes to a topic, at least once. Rows without a `value` are sent whole, as JSON."""
 
     brokers: str
     topic: str
@@ -65,6 +65,9 @@ class KafkaSink(Sink):
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.topic, **self.client_options}
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
+        if "value" not in rows.columns:
+            no_key = F.lit(None).cast("string").alias("key")
+            rows = rows.select(no_key, F.to_json(F.struct("*")).alias("value"))
         return rows.writeStream.format(self.connector).options(**self.options())
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
