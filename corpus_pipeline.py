@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.llm.corpus import read_table, stored
@@ -12,6 +14,7 @@ from riskweave.llm.line_dedup import drop_repeated_lines
 from riskweave.llm.near_duplicates import drop_near_duplicates
 from riskweave.llm.packing import pack_pieces
 from riskweave.llm.queries import training_pieces
+from riskweave.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
