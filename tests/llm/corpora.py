@@ -46,7 +46,9 @@ ODD_ROWS = [
 ]
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], schema="doc_id long, text string") -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string"
+) -> DataFrame:
     """The rows, with extra columns whose names clash with those that the operators use."""
     extra = {name: F.lit("extra") for name in CLASHING if f" {name} " not in f" {schema}"}
     return spark.createDataFrame(list(rows), schema).coalesce(3).withColumns(extra)

@@ -34,7 +34,8 @@ def test_items_of_every_size_are_found_right_up_to_the_threshold(spark, configur
     passages = [edited(text, n, n * size // 100) for size, text in items for n in range(8)]
     passages += [text.split(" ", cut)[-1] for _, text in items for cut in (1, 2, 3, 10, 11)]
     documents = [(n, f"{prose(-n, 900)} {text.upper()}, x") for n, text in enumerate(passages, 800)]
-    found = find_benchmark_items(table(spark, documents), table(spark, items, "item_id int, text string"))
+    benchmark = table(spark, items, "item_id int, text string")
+    found = find_benchmark_items(table(spark, documents), benchmark)
     expected = bag(brute_force(documents, items))
     assert bag(found, *COUNTS) == expected
     assert any(5 * shared == 4 * size for _, _, shared, size in expected)
@@ -43,8 +44,8 @@ def test_items_of_every_size_are_found_right_up_to_the_threshold(spark, configur
 
 def test_odd_rows_of_both_tables(spark):
     passage = " ".join(prose(5, 30_000).split()[-12:])
-    items = [(1, None), (2, "?!"), (3, "One."), (4, "end"), (None, prose(4, 9)), *[(6, passage)] * 2]
-    items += [(7, prose(1, 20)), (7, prose(3, 20))]
+    items = [(1, None), (2, "?!"), (3, "One."), (4, "end"), (None, prose(4, 9))]
+    items += [(6, passage), (6, passage), (7, prose(1, 20)), (7, prose(3, 20))]
     documents, benchmark = table(spark, ODD_ROWS), table(spark, items, "item_id long, text string")
     found = find_benchmark_items(documents, benchmark)
     assert bag(found, *COUNTS) == bag(brute_force(ODD_ROWS, items))

@@ -67,14 +67,16 @@ def test_the_sample_loses_the_lines_that_brute_force_removes(spark, sample_dir,
 
 
 def test_of_a_template_line_in_every_document_only_the_first_stays(spark):
-    documents = [(n, f"posted by user{n} in the general section today\nbody{n}") for n in range(3000)]
+    text = "posted by user{0} in the general section today\nbody{0}"
+    documents = [(n, text.format(n)) for n in range(3000)]
     expected = [(*documents[0], 0), *((n, f"body{n}", 1) for n in range(1, 3000))]
     assert bag(deduplicate_lines(table(spark, reversed(documents)))) == bag(expected)
 
 
 def test_odd_rows(spark):
     later_copy = (None, prose(1, 60))
-    expected = [(None, "", 1) if row == later_copy else (row[0], row[1] or "", 0) for row in ODD_ROWS]
+    intact = [(row[0], row[1] or "", 0) for row in ODD_ROWS if row != later_copy]
+    expected = [*intact, (None, "", 1)]
     assert bag(deduplicate_lines(table(spark, ODD_ROWS))) == bag(expected)
     assert deduplicate_lines(table(spark, [])).isEmpty()
 

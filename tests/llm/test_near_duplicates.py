@@ -42,12 +42,14 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     documents = list(enumerate(texts))
     similarity = Similarity(shingle_words=2, bands=12, band_rows=1)
     expected = bag(brute_force(documents, 2))
-    assert bag(group_near_duplicates(table(spark, documents), similarity, tile_nodes=16)) == expected
+    grouped = group_near_duplicates(table(spark, documents), similarity, tile_nodes=16)
+    assert bag(grouped) == expected
     assert 50 < sum(kept for *_, kept in expected) < 100
 
 
 def test_the_threshold_is_met_exactly_and_only_ascii_is_folded(spark):
-    texts = ["a b c d e", "A\tb\nc  d e f", "k l m n", "k l m n o", "É", "é", "p\u00a0q", "p q", "P Q"]
+    texts = ["a b c d e", "A\tb\nc  d e f", "k l m n", "k l m n o"]
+    texts += ["É", "é", "p\u00a0q", "p q", "P Q"]
     grouped = group_near_duplicates(table(spark, enumerate(texts)), Similarity(shingle_words=2))
     assert [row.component_id for row in grouped.orderBy("doc_id").collect()] == [
         *(0, 0, 2, 3, 4, 5, 6, 7, 7)

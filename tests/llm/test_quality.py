@@ -36,7 +36,8 @@ def test_the_sample_has_the_plain_counts(spark, sample_dir, sample_documents):
 
 def test_odd_rows_without_usable_labels_fail_only_the_base_rules(spark):
     half = f"{prose(1, 13)} {prose(2, 26)} {prose(1, 13)}"
-    texts = ["a a a", "a a a a", "x\n\n \n \nx\nx \nx", prose(1, 49), prose(1, 50), half, f"{half} #"]
+    texts = ["a a a", "a a a a", "x\n\n \n \nx\nx \nx"]
+    texts += [prose(1, 49), prose(1, 50), half, f"{half} #"]
     rows = [*ODD_ROWS, *enumerate(texts, 10)]
     documents = table(spark, [(*row, None) for row in rows], DOCUMENTS)
     judged = judge_quality(documents, table(spark, [(5, None), (None, 1), (6, 0), (6, 1)], LABELS))
@@ -76,7 +77,7 @@ def test_the_guarantee_holds_in_all_strata_at_once(spark):
             level: [sum(row[1] > level / 200 for row in kind) for kind in (good, bad)]
             for level in range(201)
         }
-        merits = [(junk - lost, level) for level, (lost, junk) in rejected.items() if lost <= allowed]
+        merits = [(junk - lost, at) for at, (lost, junk) in rejected.items() if lost <= allowed]
         assert round(200 * cutoff) == max(merits)[1]
 
 
@@ -94,6 +95,7 @@ def test_cutoffs_tell_junk_from_good_documents_that_they_have_not_seen(spark, sa
     documents, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     unseen = F.col("doc_id") % 3 == 0
     judged = judge_quality(documents.withColumn("all", F.lit("all")), labels.where(~unseen), "all")
-    outcomes = bag(judged.join(labels, "doc_id").where(unseen & ~F.col("base_failed")), "quality", "kept")
+    on_trial = judged.join(labels, "doc_id").where(unseen & ~F.col("base_failed"))
+    outcomes = bag(on_trial, "quality", "kept")
     assert outcomes[1, False] <= 0.05 * outcomes[1, True]
     assert outcomes[0, False] > 4 * outcomes[0, True]

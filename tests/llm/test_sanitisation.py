@@ -68,7 +68,8 @@ def test_the_sample_has_the_terms_that_plain_counting_finds(spark, sample_dir, s
                     near[(kind, text[start:end]), term[0].lower()].add((doc_id, *term.span()))
     expected = set()
     for (entity, term), places in near.items():
-        both, information = len({at[0] for at in places}), log(len(sample_documents) / len(having[entity]))
+        both = len({doc_id for doc_id, *_ in places})
+        information = log(len(sample_documents) / len(having[entity]))
         if both >= 2 and information + log(both / len(having[term])) >= 0.9 * information:
             expected |= places
 
@@ -94,7 +95,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     texts += ["Ask the baker of Zennor at bob@x.test today."] * 2
     texts += [f"Ask the baker at the market today and of {prose(n, 3)}" for n in range(60)]
     rows = sanitised(spark, texts)
-    expected = about_ann.format("[EMAIL]").replace("Quaxley", "[REMOVED]").replace("Marlowe", "mar…")
+    expected = about_ann.format("[EMAIL]").replace("Quaxley", "[REMOVED]")
+    expected = expected.replace("Marlowe", "mar…")
     assert [row.text for row in rows[:3]] == [expected] * 3
     assert [(span.kind, span.start) for span in rows[0].spans] == [
         *(("term", 10), ("term", 27), ("email", 38))

@@ -31,7 +31,8 @@ def packed(ids):
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 def test_remembered_words_give_the_ids_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr("riskweave.llm.tokens._KNOWN_WORDS", 50)
-    fragments = [*" \n\t\x1c\x85\u00a0\u3000\u0301'sΣa1.😀", " ", " ", "the", "'ll", "<|endoftext|>"]
+    fragments = [*" \n\t\x1c\x85\u00a0\u3000\u0301'sΣa1.😀"]
+    fragments += [" ", " ", "the", "'ll", "<|endoftext|>"]
     draw, encoder = random.Random(8), Encoder(spark, tokenizer_file(name), 9)
     for _ in range(3):
         texts = ["".join(draw.choices(fragments, k=draw.randint(0, 30))) for _ in range(1000)]

@@ -53,7 +53,8 @@ def test_spellings_of_one_page_have_one_canonical_url(spark):
 @pytest.mark.parametrize("filter_bytes", [64, 2**20])
 def test_the_verdicts_are_exact_even_if_the_filter_is_full(spark, filter_bytes):
     urls = [f"http://a.example/{n}" for n in range(3000)] + ["http://a.example/" + "x" * 10**6]
-    judged = judge_urls(table(spark, enumerate(urls), PAGES), listing(spark, urls[::3]), (), filter_bytes)
+    pages = table(spark, enumerate(urls), PAGES)
+    judged = judge_urls(pages, listing(spark, urls[::3]), filter_bytes=filter_bytes)
     expected = [(n, "allow" if n % 3 else "block") for n in range(len(urls))]
     assert bag(judged, "page_id", "verdict") == bag(expected)
 
