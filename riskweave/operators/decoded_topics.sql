@@ -12,23 +12,29 @@ records AS (
     UNION ALL BY NAME
     SELECT * REPLACE ('risk_events' AS topic) FROM risk_events
 ),
+all_records AS (
+    SELECT * FROM records
+    UNION ALL BY NAME
+    SELECT * REPLACE ('published_records' AS topic) FROM published_records
+),
 repaired_records AS (
     SELECT raw, decode(unhex(array_to_string(list_transform(
                regexp_extract_all(hex(raw), sequence, 1),
                lambda piece: if(piece != '', piece, 'EFBFBD')), ''))) AS text
-    FROM (SELECT DISTINCT unnest([record_key, record_value]) AS raw FROM records), utf8
+    FROM (SELECT DISTINCT unnest([record_key, record_value]) AS raw FROM all_records), utf8
     WHERE raw IS NOT NULL AND try(decode(raw)) IS NULL
 ),
-record_texts AS (
-    SELECT records.*,
+all_texts AS (
+    SELECT all_records.*,
            CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS record_day,
            {'ts': record_ts, 'offset': record_offset, 'partition': partition_id} AS record_order,
            coalesce(try(decode(record_key)), bad_key.text) AS key_text,
            coalesce(try(decode(record_value)), bad_value.text) AS value_text
-    FROM records
+    FROM all_records
     LEFT JOIN repaired_records AS bad_key ON bad_key.raw = record_key
     LEFT JOIN repaired_records AS bad_value ON bad_value.raw = record_value
 ),
+record_texts AS (SELECT * FROM all_texts WHERE topic != 'published_records'),
 objects AS (
     SELECT *,
            coalesce(try(json_type(value_text)) = 'OBJECT', false) AS is_object,
@@ -94,6 +100,12 @@ encoded_removals AS (
     SELECT record_order, unnest(json_extract(member_list, '$[*]')) ->> '$' AS element
     FROM encoded_envelopes
 ),
+encoded_others AS (
+    SELECT record_order, value AS element FROM encoded_envelopes
+    UNION ALL
+    SELECT record_order, unnest(json_extract(twin_list, '$[*].element')) ->> '$'
+    FROM encoded_envelopes
+),
 base64_bytes AS MATERIALIZED (
     SELECT element, regexp_replace(element, '\s', '', 'g') AS bare, rtrim(bare, '=') AS digits,
            CASE WHEN regexp_full_match(bare,
@@ -102,6 +114,7 @@ base64_bytes AS MATERIALIZED (
     FROM (
         SELECT element FROM encoded_entries
         UNION SELECT element FROM encoded_removals
+        UNION SELECT element FROM encoded_others
         UNION SELECT key FROM encoded_envelopes
     )
 ),
@@ -159,6 +172,22 @@ pairs AS (
            profiles.record_ts AS profile_ts, risk_values.record_ts, record_day
     FROM profiles JOIN risk_values ON email = customer
 ),
+delivered AS (
+    SELECT record_ts,
+           if(try(json_type(value_text)) = 'OBJECT', value_text, NULL) AS document,
+           list_reverse(json_keys(document)) AS names,
+           list_reverse(json_extract(document, '$.*')) AS items,
+           items[list_position(names, 'email')] ->> '$' AS email,
+           items[list_position(names, 'birthYear')] ->> '$' AS birthYear,
+           items[list_position(names, 'customer')] ->> '$' AS customer,
+           items[list_position(names, 'score')] ->> '$' AS score_text,
+           CASE WHEN regexp_full_match(score_text,
+                    '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|NaN|-?Infinity')
+                THEN CAST(score_text AS FLOAT) END AS score
+    FROM all_texts
+    WHERE topic = 'published_records'
+      AND email IS NOT NULL AND birthYear IS NOT NULL AND customer IS NOT NULL
+),
 published AS (
     SELECT customer AS key,
            '{"email":' || to_json(email) || ',"birthYear":' || to_json(birthYear)

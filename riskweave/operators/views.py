@@ -4,21 +4,29 @@ from pyspark.sql import DataFrame
 
 from riskweave.functions.ordering import RECORD_ID
 from riskweave.operators.changes import customer_records, envelopes
+from riskweave.operators.lanes import Lanes
 from riskweave.operators.risk import risk_values, with_risk_ts
 from riskweave.schemas import CUSTOMER, RISK, VIEWED_ENVELOPE
 
 _RECORD = (*RECORD_ID, "record_ts")
 
 
-def create_change_views(records: DataFrame) -> None:
-    """Create `change_envelopes` and `customer_records`, each with one row per change record."""
+def create_change_views(records: DataFrame, lanes: Lanes | None = None) -> None:
+    """Create `change_envelopes` and `customer_records`, each with one row per change record.
+
+    For a join of streams, customers also get the array of their `lanes`.
+    """
     envelope_rows = envelopes(records).select(*_RECORD, *VIEWED_ENVELOPE.names)
     envelope_rows.createOrReplaceTempView("change_envelopes")
     customer_rows = customer_records(records).select(*_RECORD, "customer", *CUSTOMER.names)
+    if lanes:
+        customer_rows = customer_rows.withColumn("lanes", lanes.of_profile())
     customer_rows.createOrReplaceTempView("customer_records")
 
 
-def create_risk_view(records: DataFrame) -> None:
-    """Create `customer_risk`, with one row per risk record."""
+def create_risk_view(records: DataFrame, lanes: Lanes | None = None) -> None:
+    """Create `customer_risk`, with one row per risk record and, if given, its `lanes`."""
     risk_rows = with_risk_ts(risk_values(records)).select(*_RECORD, *RISK.names, "risk_ts")
+    if lanes:
+        risk_rows = risk_rows.withColumn("lanes", lanes.of_score())
     risk_rows.createOrReplaceTempView("customer_risk")

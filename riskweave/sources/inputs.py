@@ -12,6 +12,7 @@ from riskweave.sources.topic import Topic
 
 CHANGES = "store_changes"
 RISK_EVENTS = "risk_events"
+PUBLISHED = "published_records"
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,11 @@ def read_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Topics.in_folder(data_dir).risk.history(spark)
 
 
+def read_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records of the main job's output topic."""
+    return FolderTopic(table_path(data_dir, PUBLISHED), PUBLISHED).history(spark)
+
+
 def read_both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records, told apart by `topic`."""
     return read_changes(spark, data_dir).unionByName(read_risk_events(spark, data_dir))

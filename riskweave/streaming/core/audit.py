@@ -7,41 +7,37 @@ records is therefore the only way to tell whether a failure has lost or repeated
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators.changes import profiles
-from riskweave.operators.lookups import shuffled
-from riskweave.operators.pairs import PAIR_COLUMNS, parse_published
-from riskweave.operators.risk import attributed_scores
-from riskweave.sources.inputs import Topics
-from riskweave.streaming.core.publish import Publisher
+from riskweave.operators.deliveries import added_balances, delivery_balance, with_content
+from riskweave.sources.inputs import Topics, read_published
+from riskweave.sources.kafka import KafkaTopic
 
 
 def audit_delivery(published: DataFrame, topics: Topics) -> DataFrame:
-    """Per birth year, the records `expected` and `published`, and those `missing` or `surplus`."""
-    spark = published.sparkSession
-    versions = profiles(topics.changes.history(spark)).groupBy("email", "birthYear")
-    scores = attributed_scores(topics.risk.history(spark)).groupBy("customer", "score")
-    # Equal pairs are multiplied out instead of being formed.
-    owed = (
-        versions.agg(F.count("*").alias("versions"))
-        .join(shuffled(scores.count()), F.expr("email = customer"))
-        .select(*PAIR_COLUMNS, F.expr("versions * count AS expected"), F.lit(0).alias("published"))
-    )
-    found = parse_published(published).select(*PAIR_COLUMNS, F.lit(0), F.lit(1))
-    counts = [F.sum(name).alias(name) for name in ("expected", "published")]
-    return (
-        owed.union(found)
-        .groupBy(*PAIR_COLUMNS)
-        .agg(*counts)
-        .groupBy("birthYear")
-        .agg(
-            *counts,
-            F.sum(F.expr("greatest(expected - published, 0)")).alias("missing"),
-            F.sum(F.expr("greatest(published - expected, 0)")).alias("surplus"),
-        )
+    """Per birth year, the records `expected` and `published`, and those `missing` or `surplus`.
+
+    `published` has each record's JSON in a column `value`. Records without content are ignored.
+    """
+    balance = delivery_balance(published.sparkSession, topics, with_content(published, "value"))
+    return balance.groupBy("birthYear").agg(
+        *added_balances(),
+        F.sum(F.expr("greatest(expected - published, 0)")).alias("missing"),
+        F.sum(F.expr("greatest(published - expected, 0)")).alias("surplus"),
     )
 
 
-def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job, and count per birth year the records that it has lost or repeated."""
-    job = Publisher.on_tables(spark, data_dir)
-    return audit_delivery(job.catch_up(), job.topics)
+def stream_delivery_audit(
+    spark: SparkSession, data_dir: str, published: str | None = None, brokers: str | None = None
+) -> DataFrame:
+    """Count per birth year the records that the main job's output has lost or repeated.
+
+    `published` is the job's output folder, or with `brokers` its output topic. By default the
+    table `published_records` is audited.
+    """
+    if not published:
+        records = read_published(spark, data_dir)
+    elif brokers:
+        records = KafkaTopic(brokers, published, tolerate_loss=False).history(spark)
+    else:
+        records = spark.read.parquet(published)
+    values = records.withColumnRenamed("record_value", "value").select("value")
+    return audit_delivery(values, Topics.in_folder(data_dir))

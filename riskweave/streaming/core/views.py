@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.operators.views import create_change_views, create_risk_view
 from riskweave.streaming.job import SinkJob
+from riskweave.streaming.joining import LanedJob
 
 ENVELOPE_FIELDS = """
     SELECT partition_id, record_offset, key, exitType, existType, ch, incr,
@@ -25,6 +26,26 @@ RISK_FIELDS = """
     FROM customer_risk
 """
 
+AGE_AT_SCORE = r"""
+    WITH profiles AS (
+        SELECT email, customerName, birthDay, explode(lanes) AS lane,
+               if(birthDay RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d\z', try_cast(birthDay AS DATE), NULL)
+                   AS born
+        FROM customer_records
+        WHERE birthDay IS NOT NULL
+    ),
+    readings AS (
+        SELECT customer, score, risk_ts, explode(lanes) AS lane,
+               date_from_unix_date(int(floor(unix_seconds(risk_ts) / 86400))) AS taken
+        FROM customer_risk
+        WHERE abs(score) < float('Infinity') AND risk_ts IS NOT NULL
+    )
+    SELECT email, customerName, birthDay, score, risk_ts,
+           CASE WHEN born <= taken THEN year(taken) - year(born)
+               - int(100 * month(taken) + day(taken) < 100 * month(born) + day(born)) END AS age
+    FROM profiles JOIN readings ON email = customer AND profiles.lane = readings.lane
+"""
+
 
 @dataclass
 class ChangeSql(SinkJob):
@@ -50,6 +71,23 @@ class RiskSql(SinkJob):
         return self.spark.sql(self.statement)
 
 
+@dataclass
+class JoinSql(LanedJob):
+    """Appends the rows of a `statement` on the views of both topics.
+
+    These are `change_envelopes`, `customer_records` and `customer_risk`. A join of the last two by
+    e-mail spreads hot accounts if it also explodes their `lanes` and matches those.
+    """
+
+    _: KW_ONLY
+    statement: str
+
+    def rows(self) -> DataFrame:
+        create_change_views(self.topics.changes.stream(self.spark), self.saved_lanes())
+        create_risk_view(self.topics.risk.stream(self.spark), self.saved_lanes())
+        return self.spark.sql(self.statement)
+
+
 def change_envelopes_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query the fields and the first entry of every envelope, in SQL on the stream."""
     return ChangeSql.on_tables(spark, data_dir, statement=ENVELOPE_FIELDS).catch_up()
@@ -63,3 +101,8 @@ def customer_records_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_risk_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query every risk value, with its date as text and as an instant, in SQL on the stream."""
     return RiskSql.on_tables(spark, data_dir, statement=RISK_FIELDS).catch_up()
+
+
+def stream_sql_both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join customers and readings in SQL on both streams, for the age at which each was scored."""
+    return JoinSql.on_tables(spark, data_dir, statement=AGE_AT_SCORE).catch_up()

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import fields
 from pathlib import Path
 
 import duckdb
@@ -9,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskweave.definitions import sql_definition, with_decoded_topics
+from tests.made_up import Tables
 
-TABLES = ("risk_events", "store_changes", "customer_snapshot", "risk_archive", "reader_commits")
+TABLES = [table.name for table in fields(Tables)]
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:

@@ -24,6 +24,7 @@ _LAYOUTS = {
     "customer_snapshot": CUSTOMER_SNAPSHOT,
     "risk_archive": struct_of(file_name=TEXT, line_text=TEXT),
     "reader_commits": READER_COMMIT,
+    "published_records": RECORD,
 }
 
 
@@ -44,6 +45,7 @@ class Tables:
     customer_snapshot: list[tuple] = field(default_factory=list)
     risk_archive: list[tuple] = field(default_factory=list)
     reader_commits: list[tuple] = field(default_factory=list)
+    published_records: list[Record] = field(default_factory=list)
 
     def write(self, data_dir: Path) -> str:
         """Add the rows to the tables in a folder, as one new file each."""
@@ -107,6 +109,10 @@ def risk(email: Any, score: Any = 1.0, taken: Any = START) -> dict:
     return {"customer": email, "score": score, "riskDate": date}
 
 
+def pair(email: Any, score: Any, birth_year: Any = "1950") -> dict:
+    return {"email": email, "birthYear": birth_year, "customer": email, "score": score}
+
+
 def _bytes(value: Any) -> bytes | None:
     if isinstance(value, dict | list):
         value = json.dumps(value, ensure_ascii=False)
@@ -161,6 +167,7 @@ def odd_tables(seed: int = 0, size: int = 400) -> Tables:
         topic, partition = dice.choice(["risk_events", "store_changes"]), dice.randrange(4)
         offset, saved = dice.randrange(-20, size), at(days=dice.randrange(3))
         tables.reader_commits.append((reader, topic, partition, offset, saved))
+    tables.published_records = _topic(dice, size, lambda _: _odd_pair(dice))
     return tables
 
 
@@ -197,6 +204,11 @@ def _odd_risk(dice: random.Random, sent: datetime) -> dict:
     return extra | risk(dice.choice(_EMAILS + _STRANGERS), score, date)
 
 
+def _odd_pair(dice: random.Random) -> dict:
+    score = dice.choice(_SCORES) if dice.random() < 0.3 else dice.randrange(-130, 130) / 2
+    return pair(dice.choice(_EMAILS), score, dice.choice(["1950", "1950", 1950, "", None]))
+
+
 def _odd_customer(dice: random.Random) -> dict:
     phone = dice.choice([None, None, "", dice.choice(_PHONES[:5]), dice.choice(_PHONES)])
     name = dice.choice(["N", "N", "N", "N", None, 'Å "x"\n' * 20])
