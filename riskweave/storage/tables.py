@@ -16,8 +16,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from riskweave.session import FILE_SETTINGS, default_settings
 from riskweave.storage.files import Location
 
-# Up to so many keys become a filter by which Parquet skips pages. More are matched in one scan.
-LOOKUP_KEYS = 1024
+# Up to so many keys become a filter by which Parquet skips pages. More are matched in one scan,
+# as their filter would outgrow what Spark can compile.
+LOOKUP_KEYS = 512
 
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -98,7 +99,7 @@ class _BatchTable(_Table):
     """Before a batch is added, any `fan_in` parts of one level become one part of the next.
 
     The number of parts, and how often a row is rewritten, thus grow with the logarithm of the
-    number of batches. The writer lists the folder only at its start.
+    number of batches. A writer that adds batch after batch lists the folder only for the first.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int | None):
@@ -108,7 +109,7 @@ class _BatchTable(_Table):
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch has been added."""
-        return any(part.number >= batch_id for part in self._current())
+        return any(part.number >= batch_id for part in self._current(batch_id))
 
     def next_batch(self) -> int:
         """The id for a batch that does not come from a stream."""
@@ -117,7 +118,7 @@ class _BatchTable(_Table):
     def _add(self, rows: DataFrame, batch_id: int) -> None:
         if self.has_batch(batch_id):
             return
-        parts = self._current()
+        parts = self._current(batch_id)
         # Parts that were combined earlier have stayed until now for those still reading them.
         if self._is_due(parts):
             self._remove_own(keep=parts)
@@ -132,9 +133,9 @@ class _BatchTable(_Table):
     def _is_due(self, parts: Sequence[_Part]) -> bool:
         return sum(part.level == parts[-1].level for part in parts) == self.fan_in
 
-    def _current(self) -> list[_Part]:
-        """The parts that no other has absorbed, oldest first."""
-        if self._written:
+    def _current(self, before: int | None = None) -> list[_Part]:
+        """The parts that no other has absorbed, oldest first: all, or at least those `before`."""
+        if before is not None and self._written and self._written[-1].number >= before - 1:
             return self._written
         parts = []
         for part in self._listed():
@@ -166,7 +167,7 @@ class AppendTable(_BatchTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the latest."""
-        return self._read(_before(self._current(), before))
+        return self._read(_before(self._current(before), before))
 
     def stream(self) -> DataFrame:
         """The batches so far as a stream. A restarted job gets those that it has not had yet.
@@ -211,7 +212,7 @@ class MergedTable(_BatchTable):
 
     def changes(self, batch_id: int) -> DataFrame:
         """The merged rows of the latest batch alone."""
-        latest = [part for part in self._current() if part.number == batch_id]
+        latest = [part for part in self._current(batch_id + 1) if part.number == batch_id]
         return self._read(latest).select(*self.schema.names)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
@@ -219,7 +220,7 @@ class MergedTable(_BatchTable):
 
         With `keys`, which has the column `looked_up_by`, only the rows of its values.
         """
-        parts = _before(self._current(), before)
+        parts = _before(self._current(before), before)
         rows = self._read(parts)
         if keys is not None and parts:
             wanted = keys.select(self.looked_up_by).distinct()

@@ -14,7 +14,7 @@ from riskweave.plans.scores.history import RiskHistory, build_risk_history
 from riskweave.session import default_settings
 from riskweave.sources.inputs import Topics, read_risk_events
 from riskweave.storage.scratch import materialize, shared_folder
-from riskweave.storage.tables import AppendTable, MergedTable, VersionedTable
+from riskweave.storage.tables import LOOKUP_KEYS, AppendTable, MergedTable, VersionedTable
 from tests.compare import rows_of
 from tests.made_up import START, Tables, at, profile, record, records, risk
 
@@ -59,15 +59,17 @@ def test_a_merged_table_stays_compact_and_removes_only_what_it_wrote(spark, tmp_
     assert rows_of(table.read()) == [("a", 20), ("b", 50)]
     reopened = MergedTable(spark, str(tmp_path), AMOUNT, add_amounts, "key")
     assert rows_of(reopened.read(before=9, keys=rows.where("key = 'a'"))) == [("a", 18)]
-    many_keys = spark.range(5000).selectExpr("if(id = 0, 'b', string(id)) AS key")
-    assert rows_of(reopened.read(keys=many_keys)) == [("b", 50)]
+    for count in (LOOKUP_KEYS, LOOKUP_KEYS + 1):
+        many_keys = spark.range(count).selectExpr("if(id = 0, 'b', string(id)) AS key")
+        assert rows_of(reopened.read(keys=many_keys)) == [("b", 50)]
     kept = "0_0 2_1 5_1 6_0 7_0 8_0 8_1 8_2 9_0".split()
     assert sorted(name[len("batch_") :][:3] for name in names_in(tmp_path)) == kept
 
 
-def test_an_append_table_combines_its_parts(spark, tmp_path):
+def test_an_append_table_combines_the_parts_of_writers_that_take_turns(spark, tmp_path):
+    writers = [AppendTable(spark, str(tmp_path), "id long", fan_in=2) for _ in range(2)]
     for batch_id in range(9):
-        table = AppendTable(spark, str(tmp_path), "id long", fan_in=2)
+        table = writers[batch_id // 3 % 2]
         table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
         assert rows_of(table.read()) == [(number,) for number in range(batch_id + 1)]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
