@@ -12,4 +12,6 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store for each task of a join, where the default format opens and commits four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }

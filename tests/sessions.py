@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
+    # The tests open hundreds of tiny state stores, none of which needs disk set aside for it.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # The tests run many short queries, for which compiling quickly beats compiling well.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.extraJavaOptions": (
