@@ -90,6 +90,7 @@ class JoinJob(LanedJob):
             AppendTable(self.spark, self.path(f"{name}_copies"), state, fan_in=None)
             for name, state in (("profile", self.profile_state), ("score", self.score_state))
         ]
+        self._traffic = [Traffic(key, shuffle_tasks(self.spark)) for key in ("email", "customer")]
 
     def prepare(self) -> None:
         super().prepare()
@@ -100,7 +101,6 @@ class JoinJob(LanedJob):
                 self._copies[0].append(later.further_profiles(written, earlier), number)
                 self._copies[1].append(later.further_scores(scores, earlier), number)
         self._present = history[-1]
-        self._traffic = [Traffic(key, shuffle_tasks(self.spark)) for key in ("email", "customer")]
 
     def change_lanes(self, saved: Lanes) -> None:
         if not self.lanes.widens(saved):
@@ -126,7 +126,8 @@ class JoinJob(LanedJob):
     def sides(self) -> tuple[DataFrame, ...]:
         """The `arrivals` in their lanes, together with the copies for lanes added later."""
         written, scores = map(Traffic.observed, self._traffic, self.arrivals())
-        spread = self._present.spread_profiles(written), self._present.spread_risk(scores)
+        lanes = self.saved_lanes()
+        spread = lanes.spread_profiles(written), lanes.spread_risk(scores)
         # A stored column counts as nullable, but the state's key must have one type in all batches.
         return tuple(
             rows.select(*table.schema.names).union(table.stream().fillna({lane: 0}))
