@@ -26,7 +26,9 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """A stored side, to be broadcast if it is within the limit and else shuffled."""
     row_bytes = sum(_bytes_of(stored[field.name], field.dataType) for field in stored.schema)
     size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(stored) if size <= broadcast_limit(stored.sparkSession) else shuffled(stored)
+    # Spark drops a join with an empty side but keeps its shuffle, and then splits no hot key.
+    is_small = size <= max(broadcast_limit(stored.sparkSession), 0)
+    return F.broadcast(stored) if is_small else shuffled(stored)
 
 
 def shuffled(side: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from tests.sessions import EVENT_LOG, in_new_process, start_session
 
 HOT_ROWS = 8000
 TASKS = 24
+MEAN_TASK_ROWS = 3 * HOT_ROWS // TASKS
+# The 200 winners of each task meet in one, however large their group is.
+BOUNDED_BY_TASKS = {"graph_sample_by_birth_year": 200 * TASKS}
 
 # Spark's thresholds for splitting a partition, scaled down to the size of the test.
 SETTINGS = {
@@ -90,7 +93,7 @@ def runs(tmp_path_factory):
 @pytest.mark.parametrize("name", self_contained_queries())
 def test_no_task_gets_a_whole_hot_group(runs, name):
     excess, _ = runs[name]
-    assert excess < 0.75 * HOT_ROWS
+    assert excess < BOUNDED_BY_TASKS.get(name, 3 * MEAN_TASK_ROWS)
 
 
 @pytest.mark.parametrize("step", ["CartesianProduct", "NestedLoopJoin", "EvalPython"])
