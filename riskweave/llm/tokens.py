@@ -3,22 +3,28 @@
 import os
 import re
 from collections.abc import Sequence
-from itertools import chain, islice
+from itertools import pairwise
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 ID_TYPE = "<u4"
 
-# Holds a worker's memory for known words to about 80 MB.
-_KNOWN_WORDS = 500_000
+# Holds a worker's memory for known words to about 100 MB.
+_KNOWN_WORDS = 690_000
 _KNOWN_WORD_CHARS = 24
 
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
-# A made-up text with the spacing on which tokenizers differ.
-_PROBE = " It's  one of the \n\n 12 345 tests , isn't it ?\tÉté . \n"
+# Latin, Greek and Cyrillic letters, none of which Unicode composes with its neighbour.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+# The last byte but one of every white space character beyond ASCII.
+_BEFORE_END_OF_SPACE = list(b"\xc2\x80\x81\x9a")
+_PUNCTUATION = list(b".,;:!?\n")
+# A made-up text with the spacing and spelling on which tokenizers differ.
+_PROBE = " It's  one of the \n\n 12 345 camelCase tests , isn't it?\tÉté.\nAnd so: ΣΑΣ, ja! . \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,17 +35,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts inside tasks, each as its ids and `end_id` in little-endian 32-bit integers.
 
-    Where the tokenizer never joins a word with the space behind it, a text's ids are those of its
-    words in a row. Each worker then remembers the words that it has met, and the tokenizer sees
-    only the new ones. Any other tokenizer is given whole texts.
+    Most tokenizers never join a word with the space or punctuation behind it, so that a text's ids
+    are those of its words in a row. Each worker then remembers the words that it has met, and the
+    tokenizer sees only the new ones. One that fails a probe of this is given whole texts.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._end = pack("<I", end_id)
-        self._by_word = _encode_words(tokenizer, {}, [_PROBE]) == _encode(tokenizer, [_PROBE])
+        self._end = _packed([end_id])
+        self._spelling = _model_spelling(tokenizer)
+        letters = "".join(map(chr, self._spelling)).replace(" ", "")
+        self._plain_word = re.compile(f" [{letters}]+" if letters else "(?!)")
+        self._by_word = self._encode_words(tokenizer, {}, [_PROBE]) == [_encode(tokenizer, _PROBE)]
         # A worker unpacks a broadcast value once, so its known words outlive a task.
         self._per_worker = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -47,25 +56,72 @@ class Encoder:
         """The ids of each text."""
         tokenizer, known = self._per_worker.value
         if self._by_word:
-            return [ids + self._end for ids in _encode_words(tokenizer, known, texts)]
-        return [ids + self._end for ids in _encode(tokenizer, texts)]
-
-
-def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-
-def _encode_words(
-    tokenizer: Tokenizer, known: dict[str, bytes], texts: Sequence[str]
-) -> list[bytes]:
-    split = [_SPACE_AFTER_WORD.split(text) for text in texts]
-    openings = _encode(tokenizer, [words.pop(0) for words in split])
-    new = list(set(chain.from_iterable(split)).difference(known))
-    room = _KNOWN_WORDS - len(known)
-    known.update(zip(new, _encode(tokenizer, [f" {word}" for word in new])))
-    ids = [first + b"".join(map(known.get, words)) for first, words in zip(openings, split)]
-    worth_keeping = islice((word for word in new if len(word) <= _KNOWN_WORD_CHARS), room)
-    for word in set(new).difference(worth_keeping):
-        del known[word]
-    return ids
+            return [ids + self._end for ids in self._encode_words(tokenizer, known, texts)]
+        return [_encode(tokenizer, text) + self._end for text in texts]
+
+    def _encode_words(
+        self, tokenizer: Tokenizer, known: dict[str, bytes], texts: Sequence[str]
+    ) -> list[bytes]:
+        model = tokenizer.model
+
+        def learn(word: str) -> bytes:
+            if self._plain_word.fullmatch(word):
+                # Normalising and splitting, which such a word can skip, cost more than the merges.
+                tokens = model.tokenize(word.translate(self._spelling))
+                ids = _packed([token.id for token in tokens])
+            else:
+                ids = _encode(tokenizer, word)
+            if len(known) < _KNOWN_WORDS and len(word) <= _KNOWN_WORD_CHARS:
+                known[word] = ids
+            return ids
+
+        words, text_bounds = _split_words(texts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([known.get(word) or learn(word) for word in distinct], pa.large_binary())
+        _, offsets, content = ids.take(words.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[text_bounds].tolist()
+        return [content[start:end].to_pybytes() for start, end in pairwise(bounds)]
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _split_words(texts: Sequence[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut behind each word, and at which piece each text starts and the last one ends."""
+    raw = [text.encode() for text in texts]
+    content = pa.py_buffer(b"".join(raw))
+    data = np.frombuffer(content, np.uint8)
+    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+    marks = np.flatnonzero(np.isin(data, _PUNCTUATION, kind="sort"))
+    text_bounds = np.cumsum([0, *map(len, raw)])
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    after_space = (data[spaces - 1] <= ord(" ")) | np.isin(data[spaces - 2], _BEFORE_END_OF_SPACE)
+    is_cut[spaces] = ~after_space
+    is_cut[marks] = np.strings.isalpha(data[marks - 1].view("S1"))
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return words.dictionary_encode(), np.searchsorted(cuts, text_bounds)
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a word's leading space, and each letter that never splits a word, reach the model."""
+
+    def as_seen(text: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else []
+        return pieces[0][0] if len(pieces) == 1 else ""
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    opening = as_seen(" a")
+    if not opening.endswith("a") or any(token.content.strip().isalpha() for token in added):
+        return {}
+    seen = {ord(letter): as_seen(f" a{letter}a") for letter in _PLAIN_LETTERS}
+    letters = {letter: word[len(opening) : -1] for letter, word in seen.items() if word}
+    return letters | {ord(" "): opening[:-1]}

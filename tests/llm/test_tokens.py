@@ -32,13 +32,22 @@ def packed(ids):
 def test_remembered_words_give_the_ids_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr("riskweave.llm.tokens._KNOWN_WORDS", 50)
     fragments = [*" \n\t\x1c\x85\u00a0\u3000\u0301'sΣa1.😀"]
-    fragments += [" ", " ", "the", "'ll", "<|endoftext|>"]
+    fragments += [*"\u1680\u2009\u2028\u205f\x00\x7fİÉßŉª,!?:"]
+    fragments += [" ", " ", " ", "the", "'ll", "<|endoftext|>"]
     draw, encoder = random.Random(8), Encoder(spark, tokenizer_file(name), 9)
     for _ in range(3):
         texts = ["".join(draw.choices(fragments, k=draw.randint(0, 30))) for _ in range(1000)]
         assert encoder.encode(texts) == list(map(packed, plain_ids(name, texts, 9)))
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_every_character_of_the_common_alphabets_is_encoded_as_usual(spark, name):
+    texts = [f"{letter} {letter} x{letter}{letter}s {letter}." for letter in map(chr, range(0x600))]
+    encoder = Encoder(spark, tokenizer_file(name), 9)
+    for some in (texts, [""], []):
+        assert encoder.encode(some) == list(map(packed, plain_ids(name, some, 9)))
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_given_whole_texts(spark, tmp_path):
     vocabulary = {"e": 0, " ": 1, "e ": 2, "x": 3}
     Tokenizer(models.BPE(vocabulary, [("e", " ")])).save(str(tmp_path / "merging.json"))
