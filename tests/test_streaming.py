@@ -251,7 +251,7 @@ def test_a_score_waits_until_both_topics_have_passed_its_deadline(feed):
 def test_the_threshold_of_a_jump_is_a_parameter(feed):
     for minute, score in enumerate([0, 2, 3.5]):
         feed.score("a", at(minutes=minute), score)
-    alerts = feed.job(ScoreJumps, threshold=2).catch_up()
+    alerts = feed.job(ScoreJumps, threshold=2, disorder=timedelta(0)).catch_up()
     assert rows_of(alerts) == [("a", at(minutes=1), 2.0, START, 0.0)]
 
 
