@@ -7,13 +7,16 @@ markup is heard too: what it declares to be furniture goes, and what it declares
 is template only on stronger evidence.
 
 A large host is split into shards of bounded size, each with a suffix array of its own. Their
-counts are added up, so all pages of a host are cleaned of one and the same template.
+counts are added up, so all pages of a host are cleaned of one and the same template. A shard knows
+only its own repeats and copies, so a count may lack one page of it, and copies count once in each.
 """
 
+import json
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,7 @@ from riskweave.llm.suffixes import run_keys, shared_runs
 from riskweave.llm.urls import host_of
 from riskweave.operators.lookups import join_lookup, shuffled
 
-_BLOCKS = pa.list_(pa.struct({"tags": pa.string(), "text": pa.string(), "zone": pa.int8()}))
-_PARSED = (
-    "page_id long, url string, host string, shards long, shard long, "
-    "blocks array<struct<tags: string, text: string, zone: tinyint>>"
-)
+_PARSED = "page_id long, url string, host string, shards long, shard long, blocks binary"
 _EXTRACTED = "page_id long, url string, text string"
 
 
@@ -42,7 +41,8 @@ class Template:
 
     A run of `run_tokens` tokens does if it is on `share` of the host's distinct pages, and on more
     than one. Within a declared article it must be on `article_share` of them, and on
-    `article_pages` at least. A block goes if such runs cover `coverage` of its words.
+    `article_pages` at least. A block goes if such runs cover `coverage` of its words. A shard has
+    about `shard_pages` pages, or fewer if they come to `shard_bytes`.
     """
 
     run_tokens: int = 8
@@ -50,7 +50,8 @@ class Template:
     article_share: float = 0.8
     article_pages: int = 5
     coverage: float = 0.7
-    shard_bytes: int = 4 * 2**20
+    shard_pages: int = 200
+    shard_bytes: int = 8 * 2**20
 
 
 def extract_main_text(pages: DataFrame, template: Template = Template()) -> DataFrame:
@@ -66,7 +67,8 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
         host_of(text_of("url")).alias("host"),
         text_of("html"),
     )
-    needed = F.ceil(F.sum(F.octet_length("html") + 1) / template.shard_bytes).alias("shards")
+    by_bytes = F.sum(F.octet_length("html")) / template.shard_bytes
+    needed = F.ceil(F.greatest(by_bytes, F.count("*") / template.shard_pages)).alias("shards")
     large_hosts = hosted.groupBy("host").agg(needed).where("shards > 1")
     # Both passes over the pages read this one shuffle, so each page is parsed once.
     parsed = (
@@ -128,15 +130,16 @@ def _templates(parsed: DataFrame, template: Template) -> DataFrame:
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's blocks, deflated: the shuffle's own codec does little for prose."""
     for batch in bounded_slices(batches, "html"):
-        blocks = pa.array(map(read_blocks, batch["html"].to_pylist()), _BLOCKS)
-        yield batch.drop_columns("html").append_column("blocks", blocks)
+        pages = map(read_blocks, batch["html"].to_pylist())
+        packed = [zlib.compress(json.dumps(page, ensure_ascii=False).encode(), 1) for page in pages]
+        yield batch.drop_columns("html").append_column("blocks", pa.array(packed))
 
 
 def _pages(batch: pa.RecordBatch) -> Iterator[list[Block]]:
-    fields = (field.to_pylist() for field in batch["blocks"].flatten().flatten())
-    blocks = map(Block, *fields)
-    return (list(islice(blocks, size)) for size in batch["blocks"].value_lengths().to_pylist())
+    for packed in batch["blocks"].to_pylist():
+        yield [Block(*fields) for fields in json.loads(zlib.decompress(packed))]
 
 
 def _content_zone(blocks: list[Block]) -> int:
