@@ -1,8 +1,10 @@
 """Reading a web page as blocks of text, each with what the markup says about its role."""
 
 import re
+import zlib
 from enum import IntEnum
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -16,11 +18,17 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """A block's `text` and `zone`, and the `tags` that stand between it and the block before."""
+    """A block's `text` and `zone`, and the `tags` that stand between it and the block before.
+
+    It shares `common_depth` ancestors with that block. `path` is a hash of the tags and classes
+    of its own ancestors.
+    """
 
     tags: str
     text: str
     zone: int
+    common_depth: int
+    path: int
 
 
 # HTML elements by how they lay out, and by what they are for.
@@ -90,12 +98,33 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def around_headline(blocks: list[Block], candidates: list[int]) -> list[int]:
+    """Of the indexes of blocks that may be the article, those that belong with its headline.
+
+    They lie in the headline's nearest ancestor that has half of their text, or on the same path as
+    a block there. Without a headline, all do.
+    """
+    headline = next((at for at in candidates if blocks[at].tags.endswith("<h1>")), None)
+    if headline is None:
+        return candidates
+    depths = [block.common_depth for block in blocks]
+    before = [*accumulate(depths[headline:0:-1], min)][::-1]
+    shared = [*before, max(depths), *accumulate(depths[headline + 1 :], min)]
+    body = sorted((at for at in candidates if at != headline), key=lambda at: -shared[at])
+    sizes = list(accumulate(len(blocks[at].text) for at in body))
+    depth = next((shared[at] for at, size in zip(body, sizes) if 2 * size >= sizes[-1]), 0)
+    paths = {blocks[at].path for at in candidates if shared[at] >= depth}
+    return [at for at in candidates if blocks[at].path in paths]
+
+
 class _Element(NamedTuple):
     tag: str
     zone: Zone = Zone.UNMARKED
     block_tag: str = ""
     is_unseen: bool = False
     is_link: bool = False
+    depth: int = 0
+    path: int = 0
 
     def child(self, tag: str, attributes: dict[str, str]) -> "_Element":
         zone = self._zone_of(tag, attributes)
@@ -106,8 +135,17 @@ class _Element(NamedTuple):
             or bool(_INVISIBLE.search(attributes.get("style", "")))
             or (tag not in _BLOCKS and zone < self.zone)
         )
-        block_tag = tag if tag in _BLOCKS else self.block_tag
-        return _Element(tag, zone, block_tag, is_unseen, self.is_link or tag == "a")
+        is_link = self.is_link or tag == "a"
+        if tag not in _BLOCKS:
+            return _Element(tag, zone, self.block_tag, is_unseen, is_link, self.depth, self.path)
+        # The parts of a declared article, and sections anywhere, belong together.
+        depth = self.depth + (self.zone != Zone.ARTICLE and tag != "section")
+        path = zlib.crc32(f"{tag}.{attributes.get('class')}".encode(), self.path)
+        return _Element(tag, zone, tag, is_unseen, is_link, depth, path)
+
+    def may_be_menu(self) -> bool:
+        """Whether a block here that is nearly all links is a menu, and not part of the article."""
+        return self.zone < Zone.MAIN or self.block_tag in ("div", "li")
 
     def _zone_of(self, tag: str, attributes: dict[str, str]) -> Zone:
         role = attributes.get("role")
@@ -135,7 +173,8 @@ class _BlockReader:
         self._tags: list[str] = []
         self._parts: list[str] = []
         self._link_chars = 0
-        self._zone = Zone.UNMARKED
+        self._owner = self._open[0]
+        self._common_depth = 0
 
     def open(self, tag: str, attributes: str) -> None:
         while tag in _ENDED_BY.get(self._open[-1].block_tag, ()):
@@ -153,21 +192,24 @@ class _BlockReader:
             closed = self._open.pop().tag
             self._open_count[closed] -= 1
         self._pass_tag(tag, f"/{tag}")
+        self._common_depth = min(self._common_depth, self._open[-1].depth)
 
     def text(self, data: str) -> None:
         element = self._open[-1]
         if data and not element.is_unseen:
             self._parts.append(unescape(_ENDLESS_NUMBER.sub("&#xFFFD;", data)))
-            self._zone = element.zone
+            self._owner = element
             self._link_chars += len(data.strip()) if element.is_link else 0
 
     def end_block(self) -> None:
         """Close the block of text being read, if there is one."""
         if text := " ".join("".join(self._parts).split()):
-            is_menu = self._zone < Zone.MAIN and self._link_chars > _MOST_LINK_TEXT * len(text)
-            zone = Zone.FURNITURE if is_menu else self._zone
-            self.blocks.append(Block(" ".join(self._tags), text, zone.value))
-            self._tags = []
+            owner = self._owner
+            is_menu = owner.may_be_menu() and self._link_chars > _MOST_LINK_TEXT * len(text)
+            zone = Zone.FURNITURE if is_menu else owner.zone
+            tags = " ".join(self._tags)
+            self.blocks.append(Block(tags, text, zone, self._common_depth, owner.path))
+            self._tags, self._common_depth = [], owner.depth
         self._parts, self._link_chars = [], 0
 
     def _pass_tag(self, tag: str, written: str) -> None:

@@ -3,8 +3,8 @@
 The pages of a host, as streams of tags and words, are concatenated into a suffix array. Long runs
 that recur on many distinct pages are the host's template. Blocks that they cover are removed, and
 the unique runs are kept. Repetition cannot tell an advert that changes from page to page, so the
-markup is heard too: what it declares to be furniture goes, and what it declares to be the article
-is template only on stronger evidence.
+markup is heard too: what it declares to be furniture or sets apart from the headline goes, and what
+it declares to be the article is template only on stronger evidence.
 
 A large host is split into shards of bounded size, each with a suffix array of its own. Their
 counts are added up, so all pages of a host are cleaned of one and the same template. A shard knows
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.documents import fields_once
 from riskweave.llm.batches import bounded_slices, hash_each
 from riskweave.llm.corpus import id_of, text_of
-from riskweave.llm.html_blocks import Block, Zone, read_blocks
+from riskweave.llm.html_blocks import Block, Zone, around_headline, read_blocks
 from riskweave.llm.suffixes import run_keys, shared_runs
 from riskweave.llm.urls import host_of
 from riskweave.operators.lookups import join_lookup, shuffled
@@ -166,20 +166,22 @@ def _clean(template: Template, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         for blocks, runs, article_runs in zip(_pages(batch), batch["runs"], batch["article_runs"]):
             zone = _content_zone(blocks)
             repeated = (article_runs if zone == Zone.ARTICLE else runs).values
-            unique = _uncovered(blocks, repeated.to_numpy(), template) if repeated else blocks
-            texts.append("\n\n".join(block.text for block in unique if block.zone == zone))
+            unique = _uncovered(blocks, repeated, template) if repeated else range(len(blocks))
+            article = around_headline(blocks, [at for at in unique if blocks[at].zone == zone])
+            texts.append("\n\n".join(blocks[at].text for at in article))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _uncovered(blocks: list[Block], runs: np.ndarray, template: Template) -> Iterator[Block]:
+def _uncovered(blocks: list[Block], runs: pa.Array, template: Template) -> Iterator[int]:
+    """The indexes of the blocks that the runs do not cover."""
     tokens = _token_stream(blocks)
     starts = np.arange(len(tokens) - template.run_tokens + 1)
-    starts = starts[np.isin(run_keys(tokens, starts, template.run_tokens), runs)]
+    starts = starts[np.isin(run_keys(tokens, starts, template.run_tokens), runs.to_numpy())]
     covered = np.zeros(len(tokens), bool)
     covered[starts[:, None] + np.arange(template.run_tokens)] = True
     end = 0
-    for block in blocks:
+    for at, block in enumerate(blocks):
         start = end + len(block.tags.split())
         end = start + block.text.count(" ") + 1
         if covered[start:end].mean() < template.coverage:
-            yield block
+            yield at

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from riskweave.llm.html_blocks import Zone, read_blocks
+from riskweave.llm.html_blocks import Zone, around_headline, read_blocks
 from riskweave.llm.main_text import Template, extract_main_text
 from riskweave.llm.queries import page_main_texts
 from riskweave.llm.suffixes import run_keys, shared_runs, suffix_array
@@ -79,6 +79,24 @@ def test_blocks_outside_the_furniture(page, blocks):
     assert [block.text for block in read_blocks(page) if block.zone > Zone.FURNITURE] == blocks
 
 
+@pytest.mark.parametrize(
+    ("page", "article"),
+    [
+        ("<div>x</div><div><h1>t</h1><p>aaaa<p>b</div><div><div><p>says</div></div>", "t aaaa b"),
+        ("<div><div><h1>t</h1><p>by</div><div class=b><p>aaaa</div></div><div>x", "t by aaaa"),
+        ("<div class=a><h1>t</h1><p>aaaa</div><div>x</div><div class=a><p>b</div>", "t aaaa b"),
+        ("<article><div><h1>t</h1><p>aaaa</div><ul><li>b</ul></article><article>x", "t aaaa b"),
+        ("<section><h1>t</h1><p>aaaa</section><section><h2>u</h2></section>", "t aaaa u"),
+        ("<div><p>aaaa</div><div>b</div>", "aaaa b"),
+        ("<h1>t</h1>", "t"),
+    ],
+)
+def test_unique_blocks_apart_from_the_headline_are_not_the_article(page, article):
+    blocks = read_blocks(page)
+    chosen = around_headline(blocks, list(range(len(blocks))))
+    assert " ".join(blocks[at].text for at in chosen) == article
+
+
 def test_odd_pages(spark):
     long_text = prose(1, 200_000)
     rows = [
@@ -108,4 +126,5 @@ def test_the_suffix_array_finds_the_runs_that_brute_force_does(length):
         for run, n_pages in Counter(run for own in runs for run in own).items()
         if n_pages > 1
     }
-    assert dict(zip(*shared_runs([np.array(page, np.uint64) for page in pages], length))) == expected
+    found = shared_runs([np.array(page, np.uint64) for page in pages], length)
+    assert dict(zip(*found)) == expected
