@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.operators.lookups import splittable
-from riskweave.storage.scratch import materialize
+from riskweave.storage.scratch import scratch_folder
+from riskweave.storage.tables import VersionedTable
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
     """For edges in two columns, each `node` with the `least` node of its component.
 
-    The least nodes themselves have no row.
+    The least nodes themselves have no row. Only the edges of the last two passes stay on disk.
     """
-    one, other = edges.columns
+    spark, (one, other) = edges.sparkSession, edges.columns
     downward = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(downward.where("high != low").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    passes = VersionedTable(spark, scratch_folder(spark, "edges"), downward.schema.toDDL())
+    passes.replace(downward.where("high != low").distinct())
+    while not _are_stars(edges := passes.read()):
+        passes.replace(_small_star(_large_star(edges)))
     return edges.toDF("node", "least")
 
 

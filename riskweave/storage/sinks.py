@@ -38,14 +38,21 @@ class ConsoleSink(Sink):
 
 @dataclass(frozen=True)
 class FolderSink(Sink):
-    """Appends Parquet files to a folder, exactly once across restarts."""
+    """Appends Parquet files to a folder, exactly once across restarts.
+
+    With `partition_by`, the rows of a subfolder are brought together first, so that a batch does
+    not write a file per task into each. That is for streams without state: only there does Spark
+    split a large subfolder over several tasks.
+    """
 
     path: str
     partition_by: tuple[str, ...] = ()
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.format("parquet").option("path", self.path)
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+        writer = rows.writeStream
+        if folders := self.partition_by:
+            writer = rows.hint("rebalance", *folders).writeStream.partitionBy(*folders)
+        return writer.format("parquet").option("path", self.path)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(self.path).select(*schema.names)
