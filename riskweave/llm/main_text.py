@@ -9,10 +9,14 @@ it declares to be the article is template only on stronger evidence.
 A large host is split into shards of bounded size, each with a suffix array of its own. Their
 counts are added up, so all pages of a host are cleaned of one and the same template. A shard knows
 only its own repeats and copies, so a count may lack one page of it, and copies count once in each.
+
+A host may also have any number of sections, each with a template that few of its pages carry. A
+shard is told only of those that it repeats itself, so a page needs a second of its section there.
 """
 
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,10 +33,17 @@ from riskweave.llm.corpus import id_of, text_of
 from riskweave.llm.html_blocks import Block, Zone, around_headline, read_blocks
 from riskweave.llm.suffixes import run_keys, shared_runs
 from riskweave.llm.urls import host_of
-from riskweave.operators.lookups import join_lookup, shuffled
+from riskweave.operators.lookups import join_lookup, shuffled, splittable
+from riskweave.session import shuffle_tasks
 
 _PARSED = "page_id long, url string, host string, shards long, shard long, blocks binary"
+_SEARCHED = (
+    "host string, shards long, shard long, total long, "
+    "run array<long>, n_pages array<int>, undeclared array<long>"
+)
 _EXTRACTED = "page_id long, url string, text string"
+_SHARD = ["host", "shard"]
+_SHARDS_PER_COPY = 1000
 
 
 @dataclass(frozen=True)
@@ -43,6 +54,10 @@ class Template:
     than one. Within a declared article it must be on `article_share` of them, and on
     `article_pages` at least. A block goes if such runs cover `coverage` of its words. A shard has
     about `shard_pages` pages, or fewer if they come to `shard_bytes`.
+
+    A run on `section_pages` pages is a section's template, whatever their share, and goes from
+    pages that declare no article. It stays where it is marked up like the bulk of the page's own
+    text, as a quotation is, and in pages that are mostly such runs, as near copies are.
     """
 
     run_tokens: int = 8
@@ -52,6 +67,7 @@ class Template:
     coverage: float = 0.7
     shard_pages: int = 200
     shard_bytes: int = 8 * 2**20
+    section_pages: int = 10
 
 
 def extract_main_text(pages: DataFrame, template: Template = Template()) -> DataFrame:
@@ -77,55 +93,90 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
         .withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "html"), "shards"))
         .select("page_id", "url", "host", "shards", "shard", "html")
         .mapInArrow(_parse, _PARSED)
-        .repartition("host", "shard")
+        .repartition(*_SHARD)
+    )
+    searched = _search_shards(parsed, template)
+    repeats = searched.select("host", F.inline(F.arrays_zip("run", "n_pages")))
+    counts = repeats.groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages"))
+    counts = counts.select(fields_once(F.struct("*")))
+    return (
+        parsed.join(shuffled(_host_templates(searched, counts, template)), _SHARD, "left")
+        .join(shuffled(_section_templates(searched, counts, template)), _SHARD, "left")
+        .mapInArrow(partial(_clean, template), _EXTRACTED)
     )
-    with_template = parsed.join(shuffled(_templates(parsed, template)), ["host", "shard"], "left")
-    return with_template.mapInArrow(partial(_clean, template), _EXTRACTED)
 
 
-def _templates(parsed: DataFrame, template: Template) -> DataFrame:
-    """For each `host` and `shard`, the host's template `runs` and the `article_runs` among them."""
+def _search_shards(parsed: DataFrame, template: Template) -> DataFrame:
+    """Each shard's `total` of distinct pages, and each repeated `run` with its `n_pages`.
+
+    `undeclared` lists those of the runs that are on a page without a declared article.
+    """
 
-    def count_runs(
-        shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    def search(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """On how many pages of a shard each repeated run is. The null run is on all of them."""
-        host, shards, _ = shard
-        if host.as_py() and (streams := _distinct_streams(batches)):
-            runs, n_pages = shared_runs(streams, template.run_tokens)
-            yield pa.record_batch(
-                {
-                    "host": pa.repeat(host, len(runs) + 1),
-                    "shards": pa.repeat(shards, len(runs) + 1),
-                    "run": pa.concat_arrays([pa.array(runs), pa.nulls(1, pa.int64())]),
-                    "n_pages": np.append(n_pages, len(streams)),
-                }
-            )
-
-    counts = (
-        parsed.groupBy("host", "shards", "shard")
-        .applyInArrow(count_runs, "host string, shards long, run long, n_pages long")
-        .groupBy("host", "shards", "run")
-        .agg(F.sum("n_pages").alias("n_pages"))
-        .select(fields_once(F.struct("*")))
-    )
-    totals = counts.where("run IS NULL").select("host", "shards", F.col("n_pages").alias("total"))
+        host, shards, shard = (part.as_py() for part in key)
+        if not host or not (pages := _distinct_pages(batches)):
+            return
+        streams = list(map(_token_stream, pages))
+        runs, n_pages = shared_runs(streams, template.run_tokens)
+        undeclared = [
+            _all_runs(stream, template)
+            for stream, blocks in zip(streams, pages)
+            if _content_zone(blocks) != Zone.ARTICLE
+        ]
+        yield pa.record_batch(
+            {
+                "host": [host],
+                "shards": [shards],
+                "shard": [shard],
+                "total": [len(pages)],
+                "run": [runs],
+                "n_pages": [n_pages.astype(np.int32)],
+                "undeclared": [np.intersect1d(runs, np.concatenate([runs[:0], *undeclared]))],
+            }
+        )
+
+    # All uses of the result read one shuffle, so each suffix array is built once.
+    searched = parsed.groupBy("host", "shards", "shard").applyInArrow(search, _SEARCHED)
+    return searched.repartition(*_SHARD).select(fields_once(F.struct("*")))
+
+
+def _host_templates(searched: DataFrame, counts: DataFrame, template: Template) -> DataFrame:
+    """For each `host` and `shard`, the host's template `runs` and the `article_runs` among them."""
+    totals = searched.groupBy("host", "shards").agg(F.sum("total").alias("total"))
     share = F.col("n_pages") / F.col("total")
     even_in_article = (share >= template.article_share) & (
         F.col("n_pages") >= template.article_pages
     )
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    return (
-        counts.where("run IS NOT NULL")
-        .join(shuffled(totals), ["host", "shards"])
+    templates = (
+        counts.join(shuffled(splittable(totals, "host")), "host")
         .where(share >= template.share)
-        .groupBy("host")
+        .groupBy("host", "shards")
         .agg(
-            F.max("shards").alias("shards"),
             F.collect_list("run").alias("runs"),
             F.collect_list(F.when(even_in_article, F.col("run"))).alias("article_runs"),
         )
-        .select("host", every_shard.alias("shard"), "runs", "article_runs")
+    )
+    # A template is copied in two steps, so that no task writes it for all shards of a hot host.
+    first, last = F.col("first"), F.col("shards") - 1
+    firsts = F.sequence(F.lit(0), last, F.lit(_SHARDS_PER_COPY))
+    shards = F.sequence(first, F.least(first + _SHARDS_PER_COPY - 1, last))
+    return (
+        templates.withColumn("first", F.explode(firsts))
+        .repartition(shuffle_tasks(searched.sparkSession), "host", "first")
+        .select("host", F.explode(shards).alias("shard"), "runs", "article_runs")
+    )
+
+
+def _section_templates(searched: DataFrame, counts: DataFrame, template: Template) -> DataFrame:
+    """For each `host` and `shard`, the `section_runs` among those that it repeats."""
+    frequent = counts.where(F.col("n_pages") >= template.section_pages)
+    return (
+        searched.select(*_SHARD, F.explode("undeclared").alias("run"))
+        .join(shuffled(frequent), ["host", "run"], "semi")
+        .groupBy(*_SHARD)
+        .agg(F.collect_list("run").alias("section_runs"))
     )
 
 
@@ -150,33 +201,63 @@ def _token_stream(blocks: list[Block]) -> np.ndarray:
     return hash_each(" ".join(f"{block.tags} {block.text}" for block in blocks).encode().split())
 
 
-def _distinct_streams(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
-    """The token streams of one page, the least, for each different content."""
+def _all_runs(tokens: np.ndarray, template: Template) -> np.ndarray:
+    return run_keys(tokens, np.arange(len(tokens) - template.run_tokens + 1), template.run_tokens)
+
+
+def _distinct_pages(batches: Iterable[pa.RecordBatch]) -> list[list[Block]]:
+    """One page, the least, for each different content."""
     pages: dict[str, list[Block]] = {}
     for blocks in chain.from_iterable(map(_pages, batches)):
         zone = _content_zone(blocks)
         if content := " ".join(block.text for block in blocks if block.zone == zone):
             pages[content] = min(blocks, pages.get(content, blocks))
-    return list(map(_token_stream, pages.values()))
+    return list(pages.values())
 
 
 def _clean(template: Template, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for blocks, runs, article_runs in zip(_pages(batch), batch["runs"], batch["article_runs"]):
-            zone = _content_zone(blocks)
-            repeated = (article_runs if zone == Zone.ARTICLE else runs).values
-            unique = _uncovered(blocks, repeated, template) if repeated else range(len(blocks))
-            article = around_headline(blocks, [at for at in unique if blocks[at].zone == zone])
-            texts.append("\n\n".join(blocks[at].text for at in article))
+        runs = zip(batch["runs"], batch["article_runs"], batch["section_runs"])
+        texts = [_article(template, blocks, *own) for blocks, own in zip(_pages(batch), runs)]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _uncovered(blocks: list[Block], runs: pa.Array, template: Template) -> Iterator[int]:
+def _article(
+    template: Template,
+    blocks: list[Block],
+    runs: pa.ListScalar,
+    article_runs: pa.ListScalar,
+    section_runs: pa.ListScalar,
+) -> str:
+    zone = _content_zone(blocks)
+
+    def content_without(*repeated: pa.ListScalar) -> list[int]:
+        unique = range(len(blocks))
+        if known := [each.values.to_numpy() for each in repeated if each.values]:
+            unique = _uncovered(blocks, np.concatenate(known), template)
+        return [at for at in unique if blocks[at].zone == zone]
+
+    content = content_without(article_runs if zone == Zone.ARTICLE else runs)
+    if zone != Zone.ARTICLE and section_runs.values:
+        content = _with_quotations(blocks, content, content_without(runs, section_runs))
+    return "\n\n".join(blocks[at].text for at in around_headline(blocks, content))
+
+
+def _with_quotations(blocks: list[Block], content: list[int], own: list[int]) -> list[int]:
+    """The indexes of a page's `own` blocks, and of its other `content` that belongs to them."""
+    sizes = Counter()
+    for at in own:
+        sizes[blocks[at].path] += len(blocks[at].text)
+    if 2 * sizes.total() <= sum(len(blocks[at].text) for at in content):
+        return content
+    bulk = max(sizes, key=sizes.get)
+    return sorted({*own, *(at for at in content if blocks[at].path == bulk)})
+
+
+def _uncovered(blocks: list[Block], runs: np.ndarray, template: Template) -> Iterator[int]:
     """The indexes of the blocks that the runs do not cover."""
     tokens = _token_stream(blocks)
-    starts = np.arange(len(tokens) - template.run_tokens + 1)
-    starts = starts[np.isin(run_keys(tokens, starts, template.run_tokens), runs.to_numpy())]
+    starts = np.flatnonzero(np.isin(_all_runs(tokens, template), runs))
     covered = np.zeros(len(tokens), bool)
     covered[starts[:, None] + np.arange(template.run_tokens)] = True
     end = 0

@@ -52,6 +52,19 @@ def test_a_template_without_telling_markup_is_removed_on_its_own_host(spark, sha
     assert extracted(spark, pages, Template(shard_bytes=shard_bytes)) == expected
 
 
+@pytest.mark.parametrize("shard_pages", [500, 150])
+def test_each_section_of_a_host_loses_its_own_template(spark, shard_pages):
+    def page(section, body):
+        return f"<div>{prose(-section, 12)}</div><p>{'<p>'.join(body)}<div>{prose(section + 50, 9)}"
+
+    bodies = [[prose(n, 40), prose(n + 1000, 30)] for n in range(100, 380)]
+    bodies += [[prose(500, 60), f"{prose(501, 60)} {n}"] for n in range(20)]
+    pages = [(f"http://a.test/{n}", page(n % 10, body)) for n, body in enumerate(bodies)]
+    texts = extracted(spark, pages, Template(shard_pages=shard_pages))
+    assert texts[:280] == ["\n\n".join(body) for body in bodies[:280]]
+    assert all("\n\n".join(body) in text for body, text in zip(bodies[280:], texts[280:]))
+
+
 def test_within_an_article_only_what_nearly_all_pages_repeat_is_removed(spark):
     notice, quote = prose(-1, 10), prose(-2, 30)
     bodies = [[prose(n, 30), *[quote] * (n % 2)] for n in range(10, 20)]
