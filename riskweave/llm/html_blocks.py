@@ -30,6 +30,10 @@ class Block(NamedTuple):
     common_depth: int
     path: int
 
+    @property
+    def is_headline(self) -> bool:
+        return self.tags.endswith("<h1>")
+
 
 # HTML elements by how they lay out, and by what they are for.
 _BLOCKS = set(
@@ -38,7 +42,11 @@ _BLOCKS = set(
     "nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_UNSEEN = set(
+    "audio button canvas datalist iframe noembed noframes noscript object select svg template "
+    "video".split()
+)
 _RAW_TEXT_END = {
     tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE)
     for tag in ("script", "style", "textarea", "title")
@@ -62,13 +70,14 @@ _FURNITURE_NAMES = set(
     "social sponsor sponsored subscribe".split()
 )
 # A name like has-sidebar or tag-cookies describes the article, and is not itself furniture.
-_DESCRIBING = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIBING = re.compile(r"\b(?:has|with|no|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HOME_PAGE = re.compile(r"(?:(?:https?:)?//[^/]*)?/?")
 _MOST_LINK_TEXT = 0.8
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
+    r"""<!--(?:-?> | .*?(?:--!?>|\Z)) | <[!?][^>]*>?
     | <(?P<closes>/?)(?P<tag>[A-Za-z][^\s/>]*)
       (?P<attributes>(?:=\s*"[^"]*"? | =\s*'[^']*'? | [^>])*+)>?""",
     re.DOTALL | re.VERBOSE,
@@ -82,20 +91,16 @@ def read_blocks(html: str) -> list[Block]:
     """The blocks with visible text, in page order, with references decoded and spaces collapsed.
 
     As in a browser, markup that is never closed runs to the end. Any input takes linear time.
+
+    Some sites wrap the whole page in a form, or in an element that is named like furniture. If an
+    article with a headline lies there and says more than the rest, the page is read from it on.
     """
-    reader, at = _BlockReader(), 0
-    while markup := _MARKUP.search(html, at):
-        reader.text(html[at : markup.start()])
-        at, tag = markup.end(), (markup["tag"] or "").lower()
-        if markup["closes"]:
-            reader.close(tag)
-        elif tag in _RAW_TEXT_END:
-            at = _RAW_TEXT_END[tag].search(html, at).start()
-        elif tag:
-            reader.open(tag, markup["attributes"])
-    reader.text(html[at:])
-    reader.end_block()
-    return reader.blocks
+    blocks, wrapped_at = _read_from(html, 0)
+    if wrapped_at and all(block.zone < Zone.MAIN for block in blocks):
+        unwrapped, _ = _read_from(html, wrapped_at)
+        if _chars_in(unwrapped, Zone.ARTICLE) > _chars_in(blocks, Zone.UNMARKED):
+            return unwrapped
+    return _with_teasers_as_furniture(blocks)
 
 
 def around_headline(blocks: list[Block], candidates: list[int]) -> list[int]:
@@ -104,7 +109,7 @@ def around_headline(blocks: list[Block], candidates: list[int]) -> list[int]:
     They lie in the headline's nearest ancestor that has half of their text, or on the same path as
     a block there. Without a headline, all do.
     """
-    headline = next((at for at in candidates if blocks[at].tags.endswith("<h1>")), None)
+    headline = next((at for at in candidates if blocks[at].is_headline), None)
     if headline is None:
         return candidates
     depths = [block.common_depth for block in blocks]
@@ -117,6 +122,45 @@ def around_headline(blocks: list[Block], candidates: list[int]) -> list[int]:
     return [at for at in candidates if blocks[at].path in paths]
 
 
+def _read_from(html: str, at: int) -> tuple[list[Block], int]:
+    """The blocks, and where the first article with a headline in furniture starts, or else 0."""
+    reader, article_at, wrapped_at = _BlockReader(), 0, 0
+    while markup := _MARKUP.search(html, at):
+        reader.text(html[at : markup.start()])
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["closes"]:
+            reader.close(tag)
+        elif tag in _RAW_TEXT_END:
+            at = _RAW_TEXT_END[tag].search(html, at).start()
+        elif tag:
+            reader.open(tag, markup["attributes"])
+            if tag == "article":
+                article_at = markup.start()
+            elif tag == "h1" and reader.is_in_wrapped_article():
+                wrapped_at = wrapped_at or article_at
+    reader.text(html[at:])
+    reader.end_block()
+    return reader.blocks, wrapped_at
+
+
+def _chars_in(blocks: list[Block], zone: Zone) -> int:
+    return sum(len(block.text) for block in blocks if block.zone == zone)
+
+
+def _with_teasers_as_furniture(blocks: list[Block]) -> list[Block]:
+    """Declared articles only point to other pages if the headline's text lies in none of them."""
+    headline_zones = {block.zone for block in blocks if block.is_headline}
+    if Zone.ARTICLE in headline_zones or not _chars_in(blocks, Zone.ARTICLE):
+        return blocks
+    content = [at for at, block in enumerate(blocks) if block.zone > Zone.FURNITURE]
+    if any(blocks[at].zone == Zone.ARTICLE for at in around_headline(blocks, content)):
+        return blocks
+    return [
+        block._replace(zone=Zone.FURNITURE) if block.zone == Zone.ARTICLE else block
+        for block in blocks
+    ]
+
+
 class _Element(NamedTuple):
     tag: str
     zone: Zone = Zone.UNMARKED
@@ -135,7 +179,7 @@ class _Element(NamedTuple):
             or bool(_INVISIBLE.search(attributes.get("style", "")))
             or (tag not in _BLOCKS and zone < self.zone)
         )
-        is_link = self.is_link or tag == "a"
+        is_link = self.is_link or (tag == "a" and self._leads_away(attributes.get("href")))
         if tag not in _BLOCKS:
             return _Element(tag, zone, self.block_tag, is_unseen, is_link, self.depth, self.path)
         # The parts of a declared article, and sections anywhere, belong together.
@@ -147,11 +191,17 @@ class _Element(NamedTuple):
         """Whether a block here that is nearly all links is a menu, and not part of the article."""
         return self.zone < Zone.MAIN or self.block_tag in ("div", "li")
 
+    def _leads_away(self, href: str | None) -> bool:
+        """A headline links to its own page, unless it is the site's name and links to its home."""
+        return href is not None and (self.block_tag != "h1" or bool(_HOME_PAGE.fullmatch(href)))
+
     def _zone_of(self, tag: str, attributes: dict[str, str]) -> Zone:
         role = attributes.get("role")
         if "main" in (tag, role):
             return max(self.zone, Zone.MAIN)
-        names = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
+        # In a listing, classes such as "comment" only colour the code.
+        is_named = attributes and tag not in ("html", "body") and self.block_tag != "pre"
+        names = _name_words(tag, attributes) if is_named else set()
         is_page_header = self.zone < Zone.MAIN and (tag == "header" or "header" in names)
         if self.zone == Zone.FURNITURE or tag in _FURNITURE or is_page_header:
             return Zone.FURNITURE
@@ -160,9 +210,13 @@ class _Element(NamedTuple):
         return Zone.ARTICLE if "article" in (tag, role) else self.zone
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return set(map(str.lower, _NAME_WORD.findall(_DESCRIBING.sub("", names))))
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    # A heading's id, such as social-policy, mostly repeats what it says.
+    is_slug = tag in _HEADINGS and attributes.get("id") not in _FURNITURE_NAMES
+    naming = ("class", "role") if is_slug else ("class", "id", "role")
+    names = " ".join(attributes.get(name, "") for name in naming).split()
+    telling = " ".join(name for name in names if not _DESCRIBING.search(name))
+    return set(map(str.lower, _NAME_WORD.findall(telling)))
 
 
 class _BlockReader:
@@ -180,8 +234,11 @@ class _BlockReader:
         while tag in _ENDED_BY.get(self._open[-1].block_tag, ()):
             self.close(self._open[-1].block_tag)
         self._pass_tag(tag, tag)
-        if tag not in _VOID and not attributes.endswith("/"):
-            pairs = _ATTRIBUTE.findall(attributes)
+        if tag in _VOID:
+            return
+        pairs = _ATTRIBUTE.findall(attributes)
+        # A final slash closes the element, unless it ends a value without quotes.
+        if not attributes.endswith("/") or (pairs and pairs[-1][1].endswith("/")):
             values = {name.lower(): value.strip("\"'") for name, value in pairs}
             self._open.append(self._open[-1].child(tag, values))
             self._open_count[tag] = self._open_count.get(tag, 0) + 1
@@ -201,6 +258,12 @@ class _BlockReader:
             self._owner = element
             self._link_chars += len(data.strip()) if element.is_link else 0
 
+    def is_in_wrapped_article(self) -> bool:
+        """Whether this is a visible article that only a form or a name makes furniture."""
+        element, is_open = self._open[-1], self._open_count.get
+        is_wrapped = element.zone == Zone.FURNITURE and not any(map(is_open, _FURNITURE - {"form"}))
+        return is_wrapped and not element.is_unseen and bool(is_open("article"))
+
     def end_block(self) -> None:
         """Close the block of text being read, if there is one."""
         if text := " ".join("".join(self._parts).split()):

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -85,6 +86,11 @@ def test_within_an_article_only_what_nearly_all_pages_repeat_is_removed(spark):
         ("<p>a<span hidden>h</span> <i class=ad>x</i><i style='display: none'>y</i>b", ["a b"]),
         ("<p><a href='a>b'>menu entry</a><p>1 < 2, see <a>this</a></div></x>", ["1 < 2, see this"]),
         ("<form><main>m<aside>s</aside></main></form><![odd[ x ]]>", ["m"]),
+        ("<div class=ad data-url=/a/>x</div><div class='ad'/>a<p><a href=/b/>menu</a>", ["a"]),
+        ("<h1><a href=/>site</a></h1><h1><a href=/7>t</a></h1><a name=top><p>a", ["t", "a"]),
+        ("<!-->a<!--->b<!-- x --!>c<noframes>x</noframes><datalist><option>y</datalist>", ["abc"]),
+        ("<h2 id=social-policy>s</h2><h2 id=comments>x</h2><h2 class=share>y</h2>", ["s"]),
+        ("<pre>a <span class=hljs-comment># b</span></pre><p class=comment>x", ["a # b"]),
         pytest.param("a&#" + "9" * 5000 + ";" + "<a b='" * 100_000, ["a\ufffd"], id="endless"),
     ],
 )
@@ -110,6 +116,27 @@ def test_unique_blocks_apart_from_the_headline_are_not_the_article(page, article
     assert " ".join(blocks[at].text for at in chosen) == article
 
 
+def test_the_article_is_found_inside_wrappers_and_beside_teasers(spark):
+    story, teaser = "<h1>title</h1><p>what happened today", "<article><h1>x</h1><p>y</article>"
+    pages = [
+        f"<form><nav>n</nav><article>{story}</article><div class=ad>x</div></form>",
+        f"<div class=content-sidebar-wrap><article>{story}</article><div>x</div></div>",
+        f"<main><div>{story}</div><section><article><h3>x</h3><p>y</article></section></main>",
+        f"<div>{story}</div><div><article>x</article><article>y</article></div>",
+        f"<div>{story}</div><div class=sidebar>{teaser}</div>",
+    ]
+    without_article = [f"<form>{story}</form>", f"<aside>{teaser}</aside>"]
+    texts = extracted(spark, [(None, page) for page in pages + without_article])
+    assert texts == ["title\n\nwhat happened today"] * len(pages) + ["", ""]
+
+
+@pytest.mark.parametrize("page", ["<p class={}>a", "<p id='x {}'>a", "<h1><a href=//{}/b>a"])
+def test_a_long_attribute_takes_linear_time(page):
+    start = time.process_time()
+    assert [block.text for block in read_blocks(page.format("b" * 100_000))] == ["a"]
+    assert time.process_time() - start < 5
+
+
 def test_odd_pages(spark):
     long_text = prose(1, 200_000)
     rows = [
