@@ -4,6 +4,7 @@ The list may be far too long to broadcast. A Bloom filter of it clears most page
 only its possible hits are shuffled into a hash join, which removes the false ones.
 """
 
+import operator
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.documents import once
+from riskweave.llm.arrays import bind, scan
 from riskweave.llm.bloom import BlockedBloomFilter
 from riskweave.llm.corpus import id_of, stored, text_of
 
@@ -22,6 +24,8 @@ _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _HOST_EXTRAS = r"^(?:.*@)?(?:www\.)?|\.?(?::(?:80|443)?)?\z"
 # Query parameters that tell where a visitor came from, and not which page is meant.
 _TRACKING = r"^(?:utm_[a-z]+|gclid|fbclid|msclkid|ref)(?:=|\z)"
+# The escapes of # % & + / = and ?, which mean something else than the characters themselves.
+_ESCAPED_DELIMITER = r"(?i)^%(?:2[356BF]|3[DF])"
 
 
 class UrlRule(NamedTuple):
@@ -84,17 +88,50 @@ def path_of(url: Column) -> Column:
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a page, or null for a text without a host.
 
-    It has no scheme, user, www, default port, final slash, tracking parameter or fragment, and
-    its other parameters are sorted.
+    It has no scheme, user, www, default port, needless escape, tracking parameter or fragment. Its
+    path has no empty, `.` or `..` segment, and its other parameters are sorted. A path or query
+    with an escape that is broken or not UTF-8 keeps all its escapes.
     """
     host = F.regexp_replace(host_of(url), _HOST_EXTRAS, "")
-    parameters = F.split(F.regexp_extract(url, _HOST_PATH_QUERY, 3), "&")
+    parameters = F.split(_unescaped(F.regexp_extract(url, _HOST_PATH_QUERY, 3)), "&")
     telling = F.filter(parameters, lambda each: (each != "") & ~each.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(telling), "&"), F.lit(""))
-    page = F.concat(host, F.rtrim(path_of(url), F.lit("/")))
+    page = F.concat(host, bind(_unescaped(path_of(url)), _resolved))
     return F.when(host != "", F.concat_ws("?", page, query))
 
 
+def _unescaped(part: Column) -> Column:
+    def protected(piece: Column) -> Column:
+        code, rest = F.substring(piece, 2, 2), F.substr(piece, F.lit(4))
+        escaped_twice = F.concat(F.lit("%25"), F.upper(code), rest)
+        return F.when(piece.rlike(_ESCAPED_DELIMITER), escaped_twice).otherwise(piece)
+
+    def decoded(text: Column) -> Column:
+        pieces = F.transform(F.split(text, "(?=%)"), protected)
+        plain = F.try_url_decode(F.replace(F.concat_ws("", pieces), F.lit("+"), F.lit("%2B")))
+        sound = bind(plain, lambda plain: F.when(~plain.contains("\ufffd"), plain))
+        return F.coalesce(F.when(text.contains("%"), sound), text)
+
+    return bind(part, decoded)
+
+
+def _resolved(path: Column) -> Column:
+    """A segment stays unless a later `..` climbs above it."""
+
+    def staying(segments: Column) -> Column:
+        def with_depths(depths: Column) -> Column:
+            lowest_after = F.reverse(scan(F.reverse(depths), F.least))
+            stays = F.zip_with(depths, lowest_after, lambda depth, lowest: depth == lowest)
+            return F.zip_with(segments, stays, lambda name, ok: F.when(ok & (name != ".."), name))
+
+        steps = F.transform(segments, lambda name: F.when(name == "..", -1).otherwise(1))
+        return bind(scan(steps, operator.add), with_depths)
+
+    segments = F.filter(F.split(path, "/"), lambda name: ~name.isin("", "."))
+    resolved = F.concat_ws("/", F.lit(""), bind(segments, staying))
+    return F.when(path.rlike("/[/.]"), resolved).otherwise(F.rtrim(path, F.lit("/")))
+
+
 def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
     def if_fitting(rule: UrlRule) -> Column:
         in_domain = F.concat(F.lit("."), "host").endswith(f".{rule.host}")

@@ -1,4 +1,6 @@
+import posixpath
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +52,25 @@ def test_spellings_of_one_page_have_one_canonical_url(spark):
     ]
 
 
+def test_only_the_escapes_that_change_the_meaning_stay(spark):
+    cases = {
+        "/%61%7e/%C3%a9?%62=%31&a=+": "/a~/é?a=+&b=1",
+        "/a%2fb%3F%2561?x=%26%3d%2b": "/a%2Fb%3F%2561?x=%26%3D%2B",
+        "/x/%2E%2e/a+b": "/a+b",
+        "/%61%E9?%61=100%": "/%61%E9?%61=100%",
+        "/%zz": "/%zz",
+    }
+    found = evaluate(spark, canonical_url, [f"http://a.test{rest}" for rest in cases])
+    assert found == [f"a.test{rest}" for rest in cases.values()]
+
+
+def test_paths_are_resolved_as_in_a_file_system(spark):
+    paths = ["/".join(names) for names in product(["a", ".b", "", ".", ".."], repeat=5)]
+    paths.append("a/" * 30_000 + "../" * 29_999)
+    found = evaluate(spark, canonical_url, [f"http://a.test/{path}" for path in paths])
+    assert found == [f"a.test{posixpath.normpath(f'/./{path}')}".rstrip("/") for path in paths]
+
+
 @pytest.mark.parametrize("filter_bytes", [64, 2**20])
 def test_the_verdicts_are_exact_even_if_the_filter_is_full(spark, filter_bytes):
     urls = [f"http://a.example/{n}" for n in range(3000)] + ["http://a.example/" + "x" * 10**6]
