@@ -30,23 +30,27 @@ def bound_coverage(
 
     No pair is formed. Under each bound, a profile matches the scores of a certain period. A running
     count of open periods along each e-mail's timeline is then the number of pairs of each score.
+    An e-mail's profiles of one instant have the same periods, and enter the timeline together.
     """
     counters = {hours: f"open_{hours}" for hours in lookback_hours}
     names = ["unbounded", *counters.values()]
-    sent = F.col("record_ts")
+    sent, writes = F.col("record_ts"), F.col("writes")
 
-    def event(at: Column, phase: int, change: int, affected: Sequence[str]) -> Column:
+    def event(at: Column, phase: int, change: Column | None, affected: Sequence[str]) -> Column:
         changes = (F.lit(change if name in affected else None).alias(name) for name in names)
         return F.struct(at.alias("at"), F.lit(phase).alias("phase"), *changes)
 
     periods = F.array(
-        event(F.lit(None), _OPENS, 1, ["unbounded"]),
-        event(shifted(sent, -lookahead), _OPENS, 1, list(counters.values())),
-        *(event(shifted(sent, h * HOUR), _CLOSES, -1, [name]) for h, name in counters.items()),
+        event(F.lit(None), _OPENS, writes, ["unbounded"]),
+        event(shifted(sent, -lookahead), _OPENS, writes, list(counters.values())),
+        *(event(shifted(sent, h * HOUR), _CLOSES, -writes, [name]) for h, name in counters.items()),
+    )
+    scored = F.array(event(sent, _SCORE, None, []))
+    instants = written.groupBy("email", sent).agg(
+        F.count("*").alias("writes"), F.min("record_offset").alias("record_offset")
     )
-    scored = F.array(event(sent, _SCORE, 0, []))
     events = materialize(
-        written.select("email", "record_offset", F.inline(periods)).union(
+        instants.select("email", "record_offset", F.inline(periods)).union(
             scores.select("customer", "record_offset", F.inline(scored))
         )
     )
