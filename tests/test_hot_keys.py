@@ -1,7 +1,8 @@
 """No query gathers a hot group in one task, even where nothing is small enough to broadcast.
 
 A third of each made-up topic consists of copies of one record, sent at one instant. The queries
-run with Spark's event log on, which tells how many rows each task took from a shuffle.
+run with Spark's event log on, which tells how many rows each task took from a shuffle. The jobs
+that keep state per e-mail also start on empty topics, and meet the hot accounts in later batches.
 """
 
 import json
@@ -11,7 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from riskweave.catalog import self_contained_queries
+from riskweave.catalog import self_contained_queries, streaming_jobs
+from tests.feeds import Feed
 from tests.made_up import START, Tables, at, profile, record, risk
 from tests.sessions import EVENT_LOG, in_new_process, start_session
 
@@ -20,6 +22,15 @@ TASKS = 24
 MEAN_TASK_ROWS = 3 * HOT_ROWS // TASKS
 # The 200 winners of each task meet in one, however large their group is.
 BOUNDED_BY_TASKS = {"graph_sample_by_birth_year": 200 * TASKS}
+LIVE_JOBS = [
+    "joined_pairs",
+    "bounded_pairs",
+    "score_jumps",
+    "field_changes",
+    "unmatched_timeouts",
+    "year_summary",
+    "silent_customers",
+]
 
 # Spark's thresholds for splitting a partition, scaled down to the size of the test.
 SETTINGS = {
@@ -62,16 +73,48 @@ def run_all_queries(data_dir, log_dir):
     spark.stop()
 
 
+def run_live_jobs(folder):
+    spark = start_session("local[8]", SETTINGS | {"spark.eventLog.dir": str(folder)})
+    first, *later = skewed_tables().deliveries(TASKS, in_order=True)
+    rest = Tables(
+        [row for part in later for row in part.store_changes],
+        [row for part in later for row in part.risk_events],
+    )
+
+    def run(name):
+        feed = Feed(spark.newSession(), folder / name)
+        batches = {"empty": [], "turning hot": [first], name: rest.deliveries(8, in_order=False)}
+        for label, deliveries in batches.items():
+            for delivery in deliveries:
+                delivery.write(feed.folder)
+            spark.sparkContext.setLocalProperty("query", label)
+            feed.job(streaming_jobs()[name]).run(until_done=True)
+
+    with ThreadPoolExecutor(4) as threads:
+        list(threads.map(run, LIVE_JOBS))
+    spark.stop()
+
+
+@pytest.fixture(scope="module")
+def live_runs(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("live")
+    in_new_process(run_live_jobs, folder)
+    return read_log(folder)
+
+
 @pytest.fixture(scope="module")
 def runs(tmp_path_factory):
-    """Per query, the most rows that a task took beyond its even share, and all its plans."""
     data_dir, log_dir = tmp_path_factory.mktemp("skewed"), tmp_path_factory.mktemp("log")
     tables = skewed_tables()
     Tables(reader_commits=tables.reader_commits).write(data_dir)
     for delivery in tables.deliveries(8, in_order=False):
         delivery.write(data_dir)
     in_new_process(run_all_queries, str(data_dir), str(log_dir))
+    return read_log(log_dir)
+
 
+def read_log(log_dir):
+    """Per query, the most rows that a task took beyond its even share, and all its plans."""
     owners, executions, loads, plans = {}, {}, defaultdict(list), defaultdict(set)
     with next(log_dir.glob("local-*")).open() as log:
         for event in map(json.loads, log):
@@ -96,6 +139,12 @@ def test_no_task_gets_a_whole_hot_group(runs, name):
     assert excess < BOUNDED_BY_TASKS.get(name, 3 * MEAN_TASK_ROWS)
 
 
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_no_task_gets_a_whole_group_that_turned_hot_after_the_start(live_runs, name):
+    excess, _ = live_runs[name]
+    assert 0 < excess < 3 * MEAN_TASK_ROWS
+
+
 @pytest.mark.parametrize("step", ["CartesianProduct", "NestedLoopJoin", "EvalPython"])
 def test_no_plan_forms_all_pairs_or_calls_python(runs, step):
     assert [name for name, (_, plans) in runs.items() if step in plans] == []
