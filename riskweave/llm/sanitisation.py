@@ -4,7 +4,7 @@ The model is that of Sánchez and Batet, "C-sanitized" (2016). Every identifier
 mentions is a protected entity with the information content -log p(entity). A term beside it
 discloses their pointwise mutual information, log p(entity | term) / p(entity), as counted over
 all documents. A term that discloses too large a share is generalised to its first characters, or
-removed if even those disclose too much.
+removed if even those disclose too much, throughout every document that mentions the entity.
 """
 
 from dataclasses import dataclass
@@ -52,8 +52,8 @@ class Disclosure:
 def sanitise(documents: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
     """The `doc_id`, sanitised `text` and sorted `spans` of every row.
 
-    The spans are those of `personal_data`, and those of kind `term` wherever a term stands within
-    reach of an entity that it gives away. A text without identifiers stays as it is, and a null
+    The spans are those of `personal_data`, and those of kind `term` wherever a term stands in one
+    text with an entity that it gives away. A text without identifiers stays as it is, and a null
     one is empty. Repeated rows count each time and are each returned.
     """
     texts = keyed_texts(documents)
@@ -61,11 +61,10 @@ def sanitise(documents: DataFrame, policy: Disclosure = Disclosure()) -> DataFra
     has_identifier = F.size("spans") > 0
     personal = stored(searched.where(has_identifier))
     nearby = stored(_terms_near_entities(personal, policy))
-    replacements = broadcast_if_small(stored(_replacements(texts, nearby, policy)))
+    replacements = stored(_replacements(texts, nearby, policy))
+    exposing = stored(_exposing_terms(personal, nearby, replacements))
 
-    term_span = span(F.col("match"), len(KINDS), "term", F.col("replacement"))
-    added = nearby.join(replacements, ["entity", "term"]).groupBy("key")
-    added = splittable(added.agg(F.collect_set(term_span).alias("added")), "key")
+    added = splittable(_term_spans(personal, exposing), "key")
     spans = bind(F.sort_array(F.concat("spans", F.coalesce("added", F.array()))), _without_hidden)
     changed = personal.join(shuffled(added), "key", "left").withColumn("spans", once(spans))
     changed = changed.withColumn("text", replace_spans(F.col("text"), F.col("spans")))
@@ -145,6 +144,34 @@ def _replacements(texts: DataFrame, nearby: DataFrame, policy: Disclosure) -> Da
     )
 
 
+def _exposing_terms(personal: DataFrame, nearby: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Each `key` and `term` that gives one of its entities away, with the safest `replacement`."""
+    terms = F.transform(F.regexp_extract_all("text", F.lit(_TERM), 0), lambda term: F.lower(term))
+    safest = F.max_by("replacement", F.col("replacement") == REMOVED)
+    return (
+        personal.select("key", F.explode(F.array_distinct(terms)).alias("term"))
+        .join(broadcast_if_small(replacements), "term")
+        .distinct()
+        .join(shuffled(nearby.select("key", "entity").distinct()), ["key", "entity"], "semi")
+        .groupBy("key", "term")
+        .agg(safest.alias("replacement"))
+    )
+
+
+def _term_spans(personal: DataFrame, exposing: DataFrame) -> DataFrame:
+    """For each `key` with exposing terms, the spans of all their occurrences as `added`."""
+    exposing = broadcast_if_small(exposing)
+    term_span = span(F.col("match"), len(KINDS), "term", F.col("replacement"))
+    return (
+        personal.join(exposing, "key", "semi")
+        .select("key", F.explode(matches(F.col("text"), _TERM)).alias("match"))
+        .withColumn("term", F.lower("match.value"))
+        .join(exposing, ["key", "term"])
+        .groupBy("key")
+        .agg(F.collect_set(term_span).alias("added"))
+    )
+
+
 def _without_hidden(spans: Column) -> Column:
     """The sorted spans less the terms that an earlier span covers."""
     return bind(

@@ -55,7 +55,7 @@ def test_the_sample_has_the_identifiers_of_the_plain_patterns(spark, sample_dir,
 
 
 def test_the_sample_has_the_terms_that_plain_counting_finds(spark, sample_dir, sample_documents):
-    having, near = defaultdict(set), defaultdict(set)
+    having, near, places = defaultdict(set), defaultdict(set), defaultdict(set)
     for doc_id, text in sample_documents:
         terms, spans = list(re.finditer(r"[^\W_]+", text)), plain_spans(text)
         for term in terms:
@@ -63,15 +63,17 @@ def test_the_sample_has_the_terms_that_plain_counting_finds(spark, sample_dir, s
         for kind, start, end in spans:
             having[kind, text[start:end]].add(doc_id)
             for term in terms:
-                is_hidden = any(first <= term.start() < last for _, first, last in spans)
-                if start - 80 <= term.start() and term.end() <= end + 80 and not is_hidden:
-                    near[(kind, text[start:end]), term[0].lower()].add((doc_id, *term.span()))
+                if not any(first <= term.start() < last for _, first, last in spans):
+                    pair = (kind, text[start:end]), term[0].lower()
+                    places[pair].add((doc_id, *term.span()))
+                    if start - 80 <= term.start() and term.end() <= end + 80:
+                        near[pair].add(doc_id)
     expected = set()
-    for (entity, term), places in near.items():
-        both = len({doc_id for doc_id, *_ in places})
+    for (entity, term), doc_ids in near.items():
+        both = len(doc_ids)
         information = log(len(sample_documents) / len(having[entity]))
         if both >= 2 and information + log(both / len(having[term])) >= 0.9 * information:
-            expected |= places
+            expected |= places[entity, term]
 
     result = sanitise(read_table(spark, sample_dir, "documents"), Disclosure(min_documents=2))
     spans = result.selectExpr("doc_id", "inline(spans)").where("kind = 'term'")
@@ -105,6 +107,19 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert [row.text for row in rows[5:]] == texts[5:]
 
 
+def test_a_revealing_term_goes_from_the_whole_of_each_document_with_its_entity(spark):
+    far = " and" * 40
+    texts = [f"Quaxley ann@x.test{far} QUAXLEY"] * 20 + [f"ann@x.test{far} Quaxley"]
+    others = ["Quaxley and", f"bob@x.test{far} Quaxley"]
+    rows = sanitised(spark, texts + others + ["and a quarter"] * 400)
+    assert [row.text for row in rows[:23]] == [
+        *[f"qua… [EMAIL]{far} qua…"] * 20,
+        f"[EMAIL]{far} qua…",
+        "Quaxley and",
+        f"[EMAIL]{far} Quaxley",
+    ]
+
+
 def test_overlapping_identifiers_leave_nothing_behind(spark):
     rows = sanitised(spark, ["x +1.2.3.4 55555 y", "at 10.0.0.1@a.test."])
     assert [row.text for row in rows] == ["x [PHONE] y", "at [EMAIL]."]
