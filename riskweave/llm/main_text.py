@@ -7,11 +7,10 @@ markup is heard too: what it declares to be furniture or sets apart from the hea
 it declares to be the article is template only on stronger evidence.
 
 A large host is split into shards of bounded size, each with a suffix array of its own. Their
-counts are added up, so all pages of a host are cleaned of one and the same template. A shard knows
-only its own repeats and copies, so a count may lack one page of it, and copies count once in each.
-
-A host may also have any number of sections, each with a template that few of its pages carry. A
-shard is told only of those that it repeats itself, so a page needs a second of its section there.
+counts are added up, with one page for each content of the whole host, so no text depends on the
+split. If any page of the host declares no article, the shards report even the runs that they see
+once, as the pages of a section may each lie in another shard. Otherwise only runs on nearly all
+pages matter: the shards report their repeats, and runs that fall just short are counted again.
 """
 
 import json
@@ -20,12 +19,12 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from riskweave.functions.documents import fields_once
 from riskweave.llm.batches import bounded_slices, hash_each
@@ -36,9 +35,12 @@ from riskweave.llm.urls import host_of
 from riskweave.operators.lookups import join_lookup, shuffled, splittable
 from riskweave.session import shuffle_tasks
 
-_PARSED = "page_id long, url string, host string, shards long, shard long, blocks binary"
+_PARSED = (
+    "page_id long, url string, host string, shards long, shard long, "
+    "blocks binary, version long, content binary, declared boolean"
+)
 _SEARCHED = (
-    "host string, shards long, shard long, total long, "
+    "host string, shards long, shard long, total long, unreported long, "
     "run array<long>, n_pages array<int>, undeclared array<long>"
 )
 _EXTRACTED = "page_id long, url string, text string"
@@ -69,6 +71,15 @@ class Template:
     shard_bytes: int = 8 * 2**20
     section_pages: int = 10
 
+    def on_host(self, n_pages: Column, total: Column) -> Column:
+        """Whether a run on so many of a host's pages is its template."""
+        return (n_pages > 1) & (n_pages / total >= self.share)
+
+    def in_article(self, n_pages: Column, total: Column) -> Column:
+        """Whether it is so even within a declared article."""
+        is_frequent = (n_pages >= self.article_pages) & (n_pages / total >= self.article_share)
+        return self.on_host(n_pages, total) & is_frequent
+
 
 def extract_main_text(pages: DataFrame, template: Template = Template()) -> DataFrame:
     """The `page_id`, `url` and main `text` of every row, its blocks joined by blank lines.
@@ -86,7 +97,7 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     by_bytes = F.sum(F.octet_length("html")) / template.shard_bytes
     needed = F.ceil(F.greatest(by_bytes, F.count("*") / template.shard_pages)).alias("shards")
     large_hosts = hosted.groupBy("host").agg(needed).where("shards > 1")
-    # Both passes over the pages read this one shuffle, so each page is parsed once.
+    # All passes over the pages read this one shuffle, so each page is parsed once.
     parsed = (
         join_lookup(hosted, large_hosts, "host", "left")
         .withColumn("shards", F.coalesce("shards", F.lit(1)))
@@ -95,83 +106,155 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
         .mapInArrow(_parse, _PARSED)
         .repartition(*_SHARD)
     )
-    searched = _search_shards(parsed, template)
-    repeats = searched.select("host", F.inline(F.arrays_zip("run", "n_pages")))
-    counts = repeats.groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages"))
+    marked = parsed.join(shuffled(_counted_versions(parsed)), _SHARD, "left").withColumn(
+        "counted", F.coalesce(F.array_contains("counted", F.col("version")), F.lit(False))
+    )
+    searched = _search_shards(marked, template)
+    reported = searched.select("host", F.inline(F.arrays_zip("run", "n_pages")))
+    counts = reported.groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages"))
     counts = counts.select(fields_once(F.struct("*")))
     return (
-        parsed.join(shuffled(_host_templates(searched, counts, template)), _SHARD, "left")
+        parsed.join(shuffled(_host_templates(marked, searched, counts, template)), _SHARD, "left")
         .join(shuffled(_section_templates(searched, counts, template)), _SHARD, "left")
         .mapInArrow(partial(_clean, template), _EXTRACTED)
     )
 
 
-def _search_shards(parsed: DataFrame, template: Template) -> DataFrame:
-    """Each shard's `total` of distinct pages, and each repeated `run` with its `n_pages`.
+def _counted_versions(parsed: DataFrame) -> DataFrame:
+    """For each `host` and `shard`, the versions `counted` there: one for each content of the host.
 
-    `undeclared` lists those of the runs that are on a page without a declared article.
+    `all_declared` tells whether every page of the host that has content declares its article.
+    """
+    least = F.min(F.struct("version", "shard"))
+    contents = (
+        parsed.select(fields_once(F.struct("*")))
+        .where((F.col("host") != "") & F.isnotnull("content"))
+        .groupBy("host", "content")
+        .agg(least.alias("least"), F.min("declared").alias("declared"))
+        .select(fields_once(F.struct("host", "least.version", "least.shard", "declared")))
+    )
+    hosts = contents.groupBy("host").agg(F.min("declared").alias("all_declared"))
+    return (
+        contents.groupBy(*_SHARD)
+        .agg(F.collect_list("version").alias("counted"))
+        .join(shuffled(splittable(hosts, "host")), "host")
+    )
+
+
+def _search_shards(marked: DataFrame, template: Template) -> DataFrame:
+    """Each shard's `total` of counted pages, and each reported `run` with its `n_pages`.
+
+    `unreported` is how many pages the shard may withhold from a run that others report.
+    `undeclared` lists the runs that may be a section's on its pages without a declared article.
     """
 
     def search(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         host, shards, shard = (part.as_py() for part in key)
-        if not host or not (pages := _distinct_pages(batches)):
+        if not host or not (pages := _distinct_versions(batches)):
             return
-        streams = list(map(_token_stream, pages))
-        runs, n_pages = shared_runs(streams, template.run_tokens)
-        undeclared = [
-            _all_runs(stream, template)
-            for stream, blocks in zip(streams, pages)
-            if _content_zone(blocks) != Zone.ARTICLE
-        ]
+        streams, undeclared = [], [np.empty(0, np.int64)]
+        for page in pages:
+            stream = _token_stream(_unpacked(page["blocks"]))
+            if page["counted"]:
+                streams.append(stream)
+            if not page["declared"]:
+                undeclared.append(_all_runs(stream, template))
+        # A run with the article share of a host has it in some shard, which must report it.
+        repeats_suffice = pages[0]["all_declared"] and len(streams) * template.article_share > 1
+        min_pages = 2 if shards == 1 or repeats_suffice else 1
+        runs, n_pages = shared_runs(streams, template.run_tokens, min_pages)
+        wanted = np.unique(np.concatenate(undeclared))
         yield pa.record_batch(
             {
                 "host": [host],
                 "shards": [shards],
                 "shard": [shard],
-                "total": [len(pages)],
+                "total": [len(streams)],
+                "unreported": [min_pages - 1 if shards > 1 else 0],
                 "run": [runs],
                 "n_pages": [n_pages.astype(np.int32)],
-                "undeclared": [np.intersect1d(runs, np.concatenate([runs[:0], *undeclared]))],
+                "undeclared": [wanted if shards > 1 else np.intersect1d(runs, wanted)],
             }
         )
 
     # All uses of the result read one shuffle, so each suffix array is built once.
-    searched = parsed.groupBy("host", "shards", "shard").applyInArrow(search, _SEARCHED)
+    searched = marked.groupBy("host", "shards", "shard").applyInArrow(search, _SEARCHED)
     return searched.repartition(*_SHARD).select(fields_once(F.struct("*")))
 
 
-def _host_templates(searched: DataFrame, counts: DataFrame, template: Template) -> DataFrame:
+def _host_templates(
+    marked: DataFrame, searched: DataFrame, counts: DataFrame, template: Template
+) -> DataFrame:
     """For each `host` and `shard`, the host's template `runs` and the `article_runs` among them."""
-    totals = searched.groupBy("host", "shards").agg(F.sum("total").alias("total"))
-    share = F.col("n_pages") / F.col("total")
-    even_in_article = (share >= template.article_share) & (
-        F.col("n_pages") >= template.article_pages
+    n_pages, total = F.col("n_pages"), F.col("total")
+    totals = searched.groupBy("host", "shards").agg(
+        F.sum("total").alias("total"), F.sum("unreported").alias("unreported")
     )
-    templates = (
+    at_most = n_pages + F.col("unreported")
+    in_doubt = template.in_article(at_most, total) & ~template.in_article(n_pages, total)
+    frequent = (
         counts.join(shuffled(splittable(totals, "host")), "host")
-        .where(share >= template.share)
+        .where(template.on_host(n_pages, total) | in_doubt)
+        .select(fields_once(F.struct("*")))
+    )
+    return _for_each_shard(
+        frequent.where(~in_doubt)
+        .drop("unreported")
+        .unionByName(_recounted(marked, frequent.where(in_doubt), template))
         .groupBy("host", "shards")
         .agg(
-            F.collect_list("run").alias("runs"),
-            F.collect_list(F.when(even_in_article, F.col("run"))).alias("article_runs"),
+            F.collect_list(F.when(template.on_host(n_pages, total), F.col("run"))).alias("runs"),
+            F.collect_list(F.when(template.in_article(n_pages, total), F.col("run"))).alias(
+                "article_runs"
+            ),
         )
     )
-    # A template is copied in two steps, so that no task writes it for all shards of a hot host.
+
+
+def _recounted(marked: DataFrame, doubtful: DataFrame, template: Template) -> DataFrame:
+    """The `doubtful` runs with their exact `n_pages`, by looking for them on each counted page."""
+    host = ["host", "shards", "total"]
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                np.intersect1d(_all_runs(_token_stream(blocks), template), runs.values.to_numpy())
+                for blocks, runs in zip(_pages(batch), batch["runs"])
+            ]
+            yield batch.select(host).append_column("runs", pa.array(found, pa.list_(pa.int64())))
+
+    sought = _for_each_shard(doubtful.groupBy(*host).agg(F.collect_list("run").alias("runs")))
+    return (
+        marked.join(shuffled(sought), _SHARD, "left")
+        .select(fields_once(F.struct("*")))
+        .where(F.col("counted") & F.isnotnull("runs"))
+        .select(*host, "blocks", "runs")
+        .mapInArrow(look_up, "host string, shards long, total long, runs array<long>")
+        .select(*host, F.explode("runs").alias("run"))
+        .groupBy(*host, "run")
+        .agg(F.count("*").alias("n_pages"))
+    )
+
+
+def _for_each_shard(hosts: DataFrame) -> DataFrame:
+    """Each host's row once for every `shard` of its `shards`."""
+    # A row is copied in two steps, so that no task writes it for all shards of a hot host.
     first, last = F.col("first"), F.col("shards") - 1
     firsts = F.sequence(F.lit(0), last, F.lit(_SHARDS_PER_COPY))
     shards = F.sequence(first, F.least(first + _SHARDS_PER_COPY - 1, last))
     return (
-        templates.withColumn("first", F.explode(firsts))
-        .repartition(shuffle_tasks(searched.sparkSession), "host", "first")
-        .select("host", F.explode(shards).alias("shard"), "runs", "article_runs")
+        hosts.withColumn("first", F.explode(firsts))
+        .repartition(shuffle_tasks(hosts.sparkSession), "host", "first")
+        .withColumn("shard", F.explode(shards))
+        .drop("first", "shards")
     )
 
 
 def _section_templates(searched: DataFrame, counts: DataFrame, template: Template) -> DataFrame:
-    """For each `host` and `shard`, the `section_runs` among those that it repeats."""
-    frequent = counts.where(F.col("n_pages") >= template.section_pages)
+    """For each `host` and `shard`, the `section_runs` on its pages without a declared article."""
+    frequent = counts.where(F.col("n_pages") >= max(template.section_pages, 2))
     return (
         searched.select(*_SHARD, F.explode("undeclared").alias("run"))
         .join(shuffled(frequent), ["host", "run"], "semi")
@@ -181,16 +264,33 @@ def _section_templates(searched: DataFrame, counts: DataFrame, template: Templat
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's blocks, deflated: the shuffle's own codec does little for prose."""
+    """Each page's blocks, deflated: the shuffle's own codec does little for prose.
+
+    `version` is a hash of all blocks, and `content` one of the text in the content zone, if any.
+    """
     for batch in bounded_slices(batches, "html"):
-        pages = map(read_blocks, batch["html"].to_pylist())
-        packed = [zlib.compress(json.dumps(page, ensure_ascii=False).encode(), 1) for page in pages]
-        yield batch.drop_columns("html").append_column("blocks", pa.array(packed))
+        packed, contents, declared = [], [], []
+        for blocks in map(read_blocks, batch["html"].to_pylist()):
+            zone = _content_zone(blocks)
+            content = " ".join(block.text for block in blocks if block.zone == zone)
+            packed.append(zlib.compress(json.dumps(blocks, ensure_ascii=False).encode(), 1))
+            contents.append(xxh3_128_digest(content.encode()) if content else None)
+            declared.append(zone == Zone.ARTICLE)
+        yield (
+            batch.drop_columns("html")
+            .append_column("blocks", pa.array(packed))
+            .append_column("version", pa.array(hash_each(packed).view(np.int64)))
+            .append_column("content", pa.array(contents, pa.binary()))
+            .append_column("declared", pa.array(declared))
+        )
+
+
+def _unpacked(packed: bytes) -> list[Block]:
+    return [Block(*fields) for fields in json.loads(zlib.decompress(packed))]
 
 
 def _pages(batch: pa.RecordBatch) -> Iterator[list[Block]]:
-    for packed in batch["blocks"].to_pylist():
-        yield [Block(*fields) for fields in json.loads(zlib.decompress(packed))]
+    return map(_unpacked, batch["blocks"].to_pylist())
 
 
 def _content_zone(blocks: list[Block]) -> int:
@@ -205,14 +305,10 @@ def _all_runs(tokens: np.ndarray, template: Template) -> np.ndarray:
     return run_keys(tokens, np.arange(len(tokens) - template.run_tokens + 1), template.run_tokens)
 
 
-def _distinct_pages(batches: Iterable[pa.RecordBatch]) -> list[list[Block]]:
-    """One page, the least, for each different content."""
-    pages: dict[str, list[Block]] = {}
-    for blocks in chain.from_iterable(map(_pages, batches)):
-        zone = _content_zone(blocks)
-        if content := " ".join(block.text for block in blocks if block.zone == zone):
-            pages[content] = min(blocks, pages.get(content, blocks))
-    return list(pages.values())
+def _distinct_versions(batches: Iterable[pa.RecordBatch]) -> list[dict]:
+    """One row for each version of a page that has content."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return list({row["version"]: row for row in rows if row["content"]}.values())
 
 
 def _clean(template: Template, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,11 +25,15 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         sorted_to += step
 
 
-def shared_runs(pages: Sequence[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `run_keys` of the runs of `length` tokens on several pages, and on how many each is.
+def shared_runs(
+    pages: Sequence[np.ndarray], length: int, min_pages: int = 2
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `run_keys` of the runs of `length` tokens on `min_pages` or more, and on how many.
 
     A longer repeated substring shows as all the runs within it.
     """
+    if not pages:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     tokens = np.concatenate(pages)
     sizes = [len(page) for page in pages]
     page_of = np.repeat(np.arange(len(pages)), sizes)
@@ -40,8 +44,8 @@ def shared_runs(pages: Sequence[np.ndarray], length: int) -> tuple[np.ndarray, n
     is_new_run = np.diff(ranks, prepend=0) != 0
     is_new_page = is_new_run | (np.diff(page_of[order], prepend=-1) != 0)
     n_pages = np.bincount(np.cumsum(is_new_run)[is_new_page] - 1)
-    starts = order[is_new_run][n_pages > 1]
-    return run_keys(tokens, starts, length), n_pages[n_pages > 1]
+    starts = order[is_new_run][n_pages >= min_pages]
+    return run_keys(tokens, starts, length), n_pages[n_pages >= min_pages]
 
 
 def run_keys(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:

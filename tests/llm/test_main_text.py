@@ -66,6 +66,30 @@ def test_each_section_of_a_host_loses_its_own_template(spark, shard_pages):
     assert all("\n\n".join(body) in text for body, text in zip(bodies[280:], texts[280:]))
 
 
+def test_one_shard_and_a_hundred_give_the_same_texts(spark):
+    bodies = [prose(n, 60) for n in range(100, 188)]
+    headers = [prose(n // 10, 12) for n in range(88)]
+    pages = [f"<div>{header}</div><p>{body}" for header, body in zip(headers, bodies)]
+    expected = bodies[:80] + [f"{headers[-1]}\n\n{body}" for body in bodies[80:]]
+    # Copies lose their section's template too, and do not make a section of the last eight pages.
+    chosen = [*range(88), *[0, 87] * 6]
+    rows = [("http://a.test/", pages[n]) for n in chosen]
+    for shard_pages in (100, 1):
+        texts = extracted(spark, rows, Template(shard_pages=shard_pages))
+        assert texts == [expected[n] for n in chosen]
+
+
+def test_the_share_within_articles_is_exact_across_shards(spark):
+    notice, bodies = prose(1, 10), [prose(n, 30) for n in range(100, 150)]
+    pages = [
+        (f"http://{host}.test/", f"<article><p>{body}<p>{notice * (n < noticed)}")
+        for host, noticed in (("enough", 40), ("short", 39))
+        for n, body in enumerate(bodies)
+    ]
+    expected = [*bodies, *(f"{body}\n\n{notice}" for body in bodies[:39]), *bodies[39:]]
+    assert extracted(spark, pages, Template(shard_pages=2)) == expected
+
+
 def test_within_an_article_only_what_nearly_all_pages_repeat_is_removed(spark):
     notice, quote = prose(-1, 10), prose(-2, 30)
     bodies = [[prose(n, 30), *[quote] * (n % 2)] for n in range(10, 20)]
