@@ -8,7 +8,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.llm.corpus import read_table, stored
-from riskweave.llm.decontamination import drop_contaminated
+from riskweave.llm.decontamination import drop_contaminated, with_passages
 from riskweave.llm.language import keep_known_languages, learn_profiles
 from riskweave.llm.line_dedup import drop_repeated_lines
 from riskweave.llm.near_duplicates import drop_near_duplicates
@@ -33,8 +33,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that contain an item of the benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Remove the documents that contain a benchmark item, or a passage that is left of one."""
+    return drop_contaminated(docs, with_passages(read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

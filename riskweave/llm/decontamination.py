@@ -68,6 +68,28 @@ def drop_contaminated(
     return keyed_rows(documents).join(broadcast_if_small(leaking), "key", "anti").select("row.*")
 
 
+def with_passages(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The `item_id` and `text` of each item and its passages, for texts that may have lost lines.
+
+    A passage is a line, with as many of the next lines as it needs to come to `min_words` words.
+    Fewer words, such as a heading or a stock question, also occur in unrelated documents.
+    """
+
+    def extended(words: Column, line: Column) -> Column:
+        return F.when(F.size(words) < min_words, F.concat(words, line)).otherwise(words)
+
+    def passages(lines: Column) -> Column:
+        joined = F.transform(
+            lines, lambda line, at: F.aggregate(F.slice(lines, at + 2, min_words), line, extended)
+        )
+        long_enough = F.filter(joined, lambda words: F.size(words) >= min_words)
+        return F.transform(long_enough, lambda words: F.array_join(words, " "))
+
+    lines = F.filter(F.transform(F.split("text", "\n"), _words), lambda words: F.size(words) > 0)
+    texts = F.array_prepend(bind(lines, passages), F.col("text"))
+    return benchmark.select("item_id", text_of()).select("item_id", F.explode(texts).alias("text"))
+
+
 def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
     items = _sketch_items(benchmark, rule)
     candidates = _candidates(documents, items, rule)

@@ -9,10 +9,10 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(99, 30)
 
 
-def write_tables(spark, folder, rows):
+def write_tables(spark, folder, rows, items=(ITEM,)):
     described = [(doc_id, text, "made up", None, text and len(text) or 0) for doc_id, text in rows]
     table(spark, described, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    benchmark = table(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark = table(spark, enumerate(items, 1), "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -42,6 +42,21 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert count_sequences(packed.collect()) <= 2
 
 
+def test_an_item_is_found_after_some_of_its_lines_are_removed(spark, tmp_path):
+    long_lines = [prose(60, 20), prose(61, 10), prose(62, 6)]
+    short_lines = [prose(n, 8) for n in range(70, 74)]
+    items = ["\n".join(long_lines), "\n\n".join(short_lines)]
+    rows = [(1, f"{prose(1, 50)}\n{short_lines[2]}")]
+    for n, item in enumerate([items[0], *items], 2):
+        rows.append((n, f"{prose(n, 50)} {item} {prose(n + 10, 50)}"))
+    folder = write_tables(spark, tmp_path, rows, [*items, None, "\n"])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = stored(corpus_pipeline.remove_repeated_lines(spark, docs, folder))
+    texts = {row.doc_id: row.text for row in docs.collect()}
+    assert long_lines[1] not in texts[3] and short_lines[2] not in texts[4]
+    assert bag(corpus_pipeline.decontaminate(spark, docs, folder), "doc_id") == bag([(1,)])
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_tables_pass_through_all_stages(spark, tmp_path, rows):
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows))
