@@ -1,10 +1,10 @@
 """Removing personal data together with the terms that would give it away.
 
 The model is that of Sánchez and Batet, "C-sanitized" (2016). Every identifier that a document
-mentions is a protected entity with the information content -log p(entity). A term beside it
-discloses their pointwise mutual information, log p(entity | term) / p(entity), as counted over
-all documents. A term that discloses too large a share is generalised to its first characters, or
-removed if even those disclose too much, throughout every document that mentions the entity.
+mentions is a protected entity with the information content -log p(entity). A term anywhere in that
+document discloses their pointwise mutual information, log p(entity | term) / p(entity), as counted
+over all documents. A term that discloses too large a share is generalised to its first characters,
+or removed if even those disclose too much, throughout every document that mentions the entity.
 """
 
 from dataclasses import dataclass
@@ -38,14 +38,13 @@ _ELLIPSIS = "…"
 class Disclosure:
     """When a term gives an entity away, and what is left of it then.
 
-    It does so if it stands within `reach` characters of the entity in at least `min_documents`
-    documents, and discloses `max_share` of the entity's information or more. Its generalisation
-    keeps `stem_chars` characters.
+    It does so if it shares at least `min_documents` documents with the entity, and discloses
+    `max_share` of the entity's information or more. Its generalisation keeps `stem_chars`
+    characters.
     """
 
     max_share: float = 0.9
     min_documents: int = 3
-    reach: int = 80
     stem_chars: int = 3
 
 
@@ -60,9 +59,9 @@ def sanitise(documents: DataFrame, policy: Disclosure = Disclosure()) -> DataFra
     searched = texts.withColumn("spans", once(identifier_spans(F.col("text"))))
     has_identifier = F.size("spans") > 0
     personal = stored(searched.where(has_identifier))
-    nearby = stored(_terms_near_entities(personal, policy))
-    replacements = stored(_replacements(texts, nearby, policy))
-    exposing = stored(_exposing_terms(personal, nearby, replacements))
+    mentions = stored(_recurring_mentions(personal, policy))
+    replacements = stored(_replacements(texts, personal, mentions, policy))
+    exposing = stored(_exposing_terms(personal, mentions, replacements))
 
     added = splittable(_term_spans(personal, exposing), "key")
     spans = bind(F.sort_array(F.concat("spans", F.coalesce("added", F.array()))), _without_hidden)
@@ -72,64 +71,59 @@ def sanitise(documents: DataFrame, policy: Disclosure = Disclosure()) -> DataFra
     return changed.drop("added").unionByName(untouched).select("key.doc_id", "text", "spans")
 
 
-def _terms_near_entities(personal: DataFrame, policy: Disclosure) -> DataFrame:
-    """For each `row`, each `entity` with every `term` within reach, or null if there is none."""
+def _recurring_mentions(personal: DataFrame, policy: Disclosure) -> DataFrame:
+    """Each distinct `key` and `entity`, if the entity's `n_entity` documents are enough."""
 
-    def surroundings(between: Slicer, mention: Column) -> Column:
-        first, last = mention["start"] - policy.reach, mention["end"] + policy.reach
-        # One character more on each side shows which terms run out of reach.
-        origin = F.greatest(first - 1, F.lit(0))
+    def entities(between: Slicer) -> Column:
+        return F.transform(
+            "spans", lambda at: identity(at["kind"], between(at["start"], at["end"]))
+        )
 
-        def in_text(match: Column) -> Column:
-            moved = match.withField("start", match["start"] + origin)
-            return moved.withField("end", match["end"] + origin)
+    named = F.array_distinct(with_slicer(F.col("text"), entities))
+    mentions = stored(personal.select("key", F.explode(named).alias("entity")))
+    counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    recurring = counts.where(F.col("n_entity") >= policy.min_documents)
+    return mentions.distinct().join(shuffled(splittable(recurring, "entity")), "entity")
 
-        def is_near(match: Column) -> Column:
-            is_apart = (match["end"] <= mention["start"]) | (match["start"] >= mention["end"])
-            return is_apart & (match["start"] >= first) & (match["end"] <= last)
 
-        around = bind(between(origin, last + 1), lambda part: matches(part, _TERM))
-        terms = F.transform(around, in_text)
-        entity = identity(mention["kind"], between(mention["start"], mention["end"]))
-        return F.struct(entity.alias("entity"), F.filter(terms, is_near).alias("terms"))
-
-    mentions = with_slicer(
-        F.col("text"), lambda between: F.transform("spans", lambda at: surroundings(between, at))
-    )
-    return (
-        personal.withColumn("row", F.monotonically_increasing_id())
-        .select("row", "key", F.inline(mentions))
-        .select("row", "key", "entity", F.explode_outer("terms").alias("match"))
-        .withColumn("term", F.lower("match.value"))
-    )
-
-
-def _replacements(texts: DataFrame, nearby: DataFrame, policy: Disclosure) -> DataFrame:
+def _replacements(
+    texts: DataFrame, personal: DataFrame, mentions: DataFrame, policy: Disclosure
+) -> DataFrame:
     """Each `entity` and `term` that gives it away, with the term's `replacement`."""
+    n_documents = texts.count()
 
     def generalised(term: Column) -> Column:
         return F.concat(F.left(term, F.lit(policy.stem_chars)), F.lit(_ELLIPSIS))
 
-    def documents_by(rows: DataFrame, *keys: str, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count_distinct("row").alias(name))
+    def reveals(n_both: Column, n_entity: Column) -> Column:
+        information = F.log(n_documents / n_entity)
+        disclosed = information + F.log(n_both / F.col("n_form"))
+        return (disclosed > 0) & (disclosed >= policy.max_share * information)
 
-    term = F.col("term")
-    forms = nearby.dropna(subset="term").withColumn(
-        "form", F.explode(F.array(term, generalised(term)))
-    )
-    together = documents_by(forms, "entity", "form", name="n_both")
-    entities = documents_by(nearby, "entity", name="n_entity")
+    term, n_entity, commonest = F.col("term"), F.col("n_entity"), F.col("commonest")
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
     all_forms = bind(terms, lambda own: F.array_union(own, F.transform(own, generalised)))
-    corpus = texts.select(F.explode(all_forms).alias("form")).groupBy("form")
-
-    information = F.log(texts.count() / F.col("n_entity"))
-    disclosed = information + F.log(F.col("n_both") / F.col("n_form"))
+    corpus = stored(
+        texts.select(F.explode(all_forms).alias("form"))
+        .groupBy("form")
+        .agg(F.count("*").alias("n_form"))
+        .where(F.col("n_form") >= policy.min_documents)
+    )
+    # A form too common to reveal a document's commonest entity, even if it stood in all of that
+    # entity's documents, reveals none of them. It goes before forms and entities are paired.
+    documents = stored(mentions.groupBy("key").agg(F.max(n_entity).alias("commonest")))
+    candidates = (
+        personal.join(broadcast_if_small(documents), "key")
+        .select("key", commonest, F.explode(all_forms).alias("form"))
+        .join(broadcast_if_small(corpus), "form")
+        .where(reveals(commonest, commonest))
+    )
     revealing = stored(
-        together.where(F.col("n_both") >= policy.min_documents)
-        .join(shuffled(splittable(entities, "entity")), "entity")
-        .join(shuffled(splittable(corpus.agg(F.count("*").alias("n_form")), "form")), "form")
-        .where((disclosed > 0) & (disclosed >= policy.max_share * information))
+        candidates.join(broadcast_if_small(mentions), "key")
+        .where(reveals(F.least(n_entity, "n_form"), n_entity))
+        .groupBy("entity", "form", "n_entity", "n_form")
+        .agg(F.count("*").alias("n_both"))
+        .where((F.col("n_both") >= policy.min_documents) & reveals(F.col("n_both"), n_entity))
         .select("entity", "form")
     )
     is_stem = F.col("form").endswith(_ELLIPSIS)
@@ -144,7 +138,7 @@ def _replacements(texts: DataFrame, nearby: DataFrame, policy: Disclosure) -> Da
     )
 
 
-def _exposing_terms(personal: DataFrame, nearby: DataFrame, replacements: DataFrame) -> DataFrame:
+def _exposing_terms(personal: DataFrame, mentions: DataFrame, replacements: DataFrame) -> DataFrame:
     """Each `key` and `term` that gives one of its entities away, with the safest `replacement`."""
     terms = F.transform(F.regexp_extract_all("text", F.lit(_TERM), 0), lambda term: F.lower(term))
     safest = F.max_by("replacement", F.col("replacement") == REMOVED)
@@ -152,7 +146,7 @@ def _exposing_terms(personal: DataFrame, nearby: DataFrame, replacements: DataFr
         personal.select("key", F.explode(F.array_distinct(terms)).alias("term"))
         .join(broadcast_if_small(replacements), "term")
         .distinct()
-        .join(shuffled(nearby.select("key", "entity").distinct()), ["key", "entity"], "semi")
+        .join(shuffled(mentions), ["key", "entity"], "semi")
         .groupBy("key", "term")
         .agg(safest.alias("replacement"))
     )

@@ -55,7 +55,7 @@ def test_the_sample_has_the_identifiers_of_the_plain_patterns(spark, sample_dir,
 
 
 def test_the_sample_has_the_terms_that_plain_counting_finds(spark, sample_dir, sample_documents):
-    having, near, places = defaultdict(set), defaultdict(set), defaultdict(set)
+    having, places = defaultdict(set), defaultdict(set)
     for doc_id, text in sample_documents:
         terms, spans = list(re.finditer(r"[^\W_]+", text)), plain_spans(text)
         for term in terms:
@@ -66,11 +66,9 @@ def test_the_sample_has_the_terms_that_plain_counting_finds(spark, sample_dir, s
                 if not any(first <= term.start() < last for _, first, last in spans):
                     pair = (kind, text[start:end]), term[0].lower()
                     places[pair].add((doc_id, *term.span()))
-                    if start - 80 <= term.start() and term.end() <= end + 80:
-                        near[pair].add(doc_id)
     expected = set()
-    for (entity, term), doc_ids in near.items():
-        both = len(doc_ids)
+    for entity, term in places:
+        both = len(having[entity] & having[term])
         information = log(len(sample_documents) / len(having[entity]))
         if both >= 2 and information + log(both / len(having[term])) >= 0.9 * information:
             expected |= places[entity, term]
@@ -98,10 +96,10 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     texts += [f"Ask the baker at the market today and of {prose(n, 3)}" for n in range(60)]
     rows = sanitised(spark, texts)
     expected = about_ann.format("[EMAIL]").replace("Quaxley", "[REMOVED]")
-    expected = expected.replace("Marlowe", "mar…")
+    expected = expected.replace("Marlowe", "mar…").replace("Farside", "[REMOVED]")
     assert [row.text for row in rows[:3]] == [expected] * 3
     assert [(span.kind, span.start) for span in rows[0].spans] == [
-        *(("term", 10), ("term", 27), ("email", 38))
+        *(("term", 10), ("term", 27), ("email", 38), ("term", 176))
     ]
     assert rows[3].text == "Ask the baker of Zennor at [EMAIL] today."
     assert [row.text for row in rows[5:]] == texts[5:]
@@ -120,6 +118,17 @@ def test_a_revealing_term_goes_from_the_whole_of_each_document_with_its_entity(s
     ]
 
 
+def test_a_term_counts_however_far_it_stands_from_the_entity(spark):
+    far = " and" * 40
+    letters = [f"Quaxley{far} Zennor ann@x.test"] * 8 + [f"Quaxley Zennor{far} ann@x.test"] * 12
+    rows = sanitised(spark, letters + ["and a quarter"] * 400)
+    assert [row.text for row in rows] == [
+        *[f"qua…{far} [REMOVED] [EMAIL]"] * 8,
+        *[f"qua… [REMOVED]{far} [EMAIL]"] * 12,
+        *["and a quarter"] * 400,
+    ]
+
+
 def test_overlapping_identifiers_leave_nothing_behind(spark):
     rows = sanitised(spark, ["x +1.2.3.4 55555 y", "at 10.0.0.1@a.test."])
     assert [row.text for row in rows] == ["x [PHONE] y", "at [EMAIL]."]
