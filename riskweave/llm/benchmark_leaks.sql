@@ -6,13 +6,16 @@ WITH worded AS (
         SELECT false, doc_id, text FROM documents
     )
 ),
+widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE is_item AND len(words) > 0
+),
 shingles AS (
     SELECT is_item, id, len(own) AS size, unnest(own) AS shingle
     FROM (
-        SELECT is_item, id, list_distinct(list_transform(range(greatest(len(words) - 4, 1)),
-                   lambda n: array_to_string(words[n + 1:n + 5], ' '))) AS own
-        FROM worded
-        WHERE len(words) > 0
+        SELECT is_item, id, list_distinct(list_transform(range(len(words) - width + 1),
+                   lambda n: array_to_string(words[n + 1:n + width], ' '))) AS own
+        FROM worded JOIN widths ON len(words) >= width
+        WHERE NOT is_item OR width = least(len(words), 5)
     )
 )
 SELECT document.id AS doc_id, item.id AS item_id, count(*) AS shared_shingles,

@@ -10,9 +10,13 @@ threshold is turned into a sketch length for each partition from its upper bound
 2. A document's sketch is its shingle hashes up to the greatest in any partition that could fit
    into it, so it grows with the document.
 3. Pairs whose sketches agree often enough are verified on the shingles' own words.
+
+Items too short for a shingle have a partition for each number of words, and documents are shingled
+at each width that the benchmark has.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +51,9 @@ def find_benchmark_items(
     """One row for each document and item (`item_id`, `text`) that it contains.
 
     Returns `doc_id`, `item_id`, `shared_shingles`, `item_shingles` and `containment`. Words are
-    runs of letters and digits in any case. A text with too few words for a shingle has them all
-    as its only one, so such an item matches only a document that says nothing else. Texts without
-    words match nothing. Repeated rows of either table count once, and null ids stay null.
+    runs of letters and digits in any case. An item with too few words for a shingle has them all
+    as its only one, and matches any document that has them in a row. Texts without words match
+    nothing. Repeated rows of either table count once, and null ids stay null.
     """
     return _matches(documents, benchmark, rule).select(
         "key.doc_id",
@@ -92,7 +96,9 @@ def with_passages(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
 
 def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
     items = _sketch_items(benchmark, rule)
-    candidates = _candidates(documents, items, rule)
+    widths = sorted(row.width for row in items.select("width").distinct().collect())
+    widths = widths or [rule.shingle_words]
+    candidates = _candidates(documents, items, widths, rule)
     contents = items.select("item", "item_id", "item_shingles", "shingles")
     sought = stored(
         candidates.join(broadcast_if_small(contents), "item").select(
@@ -101,7 +107,8 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment) -> D
     )
     # A document is shingled once, however many items it is a candidate for.
     by_document = stored(sought.groupBy("key").agg(F.collect_set("shingle").alias("sought")))
-    present = F.array_intersect("sought", _shingles(_words(F.col("text")), rule))
+    shingles = F.concat(*(_shingles(_words(F.col("text")), width) for width in widths))
+    present = F.array_intersect("sought", shingles)
     found = keyed_texts(documents).join(broadcast_if_small(by_document), "key")
     found = found.select("key", F.explode(present).alias("shingle"))
     lacking = F.col("item_shingles") - F.col("shared_shingles")
@@ -114,13 +121,14 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment) -> D
 
 
 def _sketch_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
-    """Each distinct `item` with its `shingles`, its partition's `size_bound` and its `sketch`."""
+    """Each distinct `item` with its `shingles`, `sketch` and partition (`width`, `size_bound`)."""
     worded = benchmark.select(id_of("item_id"), _words(text_of()).alias("words")).distinct()
     hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
     sketch_length = (rule.may_lack(F.col("size_bound")) + rule.agreements).cast("int")
     return stored(
         worded.where(F.size("words") > 0)
-        .select("item_id", _shingles(F.col("words"), rule).alias("shingles"))
+        .withColumn("width", F.least(F.size("words"), F.lit(rule.shingle_words)))
+        .select("item_id", "width", _shingles(F.col("words"), rule.shingle_words).alias("shingles"))
         .withColumn("item", F.monotonically_increasing_id())
         .withColumn("item_shingles", F.size("shingles").cast("long"))
         .withColumn("size_bound", F.pow(2, F.ceil(F.log2("item_shingles"))).cast("long"))
@@ -128,53 +136,66 @@ def _sketch_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     )
 
 
-def _candidates(documents: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
+def _candidates(
+    documents: DataFrame, items: DataFrame, widths: list[int], rule: Containment
+) -> DataFrame:
     """The `key` and `item` of the pairs whose sketches agree as often as containment implies."""
     may_lack = rule.may_lack(F.col("item_shingles"))
     index = items.select(
         "item", (F.size("sketch") - may_lack).alias("needed"), F.explode("sketch").alias("hash")
     )
-    partitions = items.groupBy("size_bound").agg(
-        F.min(F.col("item_shingles") - may_lack), F.max(F.array_max("sketch"))
+    sketches = (_sketch_documents(documents, items, width, rule) for width in widths)
+    return (
+        reduce(DataFrame.union, sketches)
+        .join(broadcast_if_small(index), "hash")
+        .groupBy("key", "item", "needed")
+        .agg(F.count_distinct("hash").alias("agreements"))
+        .where("agreements >= needed")
+        .select("key", "item")
+    )
+
+
+def _sketch_documents(
+    documents: DataFrame, items: DataFrame, width: int, rule: Containment
+) -> DataFrame:
+    """Each `key` with every `hash` of its sketch for the items with shingles of `width` words."""
+    size = F.col("item_shingles")
+    partitions = (
+        items.where(F.col("width") == width)
+        .groupBy("size_bound")
+        .agg(F.min(size - rule.may_lack(size)), F.max(F.array_max("sketch")))
     )
     words, start = F.col("words"), F.col("start")
     # There is one partition for each power of two.
     ceilings = [
-        F.when(_last_start(words, rule) + 1 >= fewest_shingles, greatest_hash)
+        F.when(_last_start(words, width) + 1 >= fewest_shingles, greatest_hash)
         for _, fewest_shingles, greatest_hash in partitions.collect()
     ]
-    sketches = (
+    return (
         documents.select(document_key(), _words(text_of()).alias("words"))
         .withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<long>")))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), _last_start(words, rule))))
-        .withColumn("hash", F.xxhash64(_shingle_at(words, start, rule)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), _last_start(words, width))))
+        .withColumn("hash", F.xxhash64(_shingle_at(words, start, width)))
         .where("hash <= ceiling")
         .select("key", "hash")
     )
-    return (
-        sketches.join(broadcast_if_small(index), "hash")
-        .groupBy("key", "item", "needed")
-        .agg(F.count_distinct("hash").alias("agreements"))
-        .where("agreements >= needed")
-        .select("key", "item")
-    )
 
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _BETWEEN_WORDS), lambda word: word != "")
 
 
-def _last_start(words: Column, rule: Containment) -> Column:
-    return F.greatest(F.size(words) - rule.shingle_words, F.lit(0))
+def _last_start(words: Column, width: int) -> Column:
+    return F.greatest(F.size(words) - width, F.lit(0))
 
 
-def _shingle_at(words: Column, start: Column, rule: Containment) -> Column:
-    return F.concat_ws(" ", *(F.get(words, start + step) for step in range(rule.shingle_words)))
+def _shingle_at(words: Column, start: Column, width: int) -> Column:
+    return F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
 
 
-def _shingles(words: Column, rule: Containment) -> Column:
+def _shingles(words: Column, width: int) -> Column:
     def all_of(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), _last_start(words, rule))
-        return F.transform(starts, lambda start: _shingle_at(words, start, rule))
+        starts = F.sequence(F.lit(0), _last_start(words, width))
+        return F.transform(starts, lambda start: _shingle_at(words, start, width))
 
     return F.array_distinct(bind(words, all_of))

@@ -9,13 +9,17 @@ COUNTS = "doc_id", "item_id", "shared_shingles", "item_shingles"
 
 
 def brute_force(documents, items, rule=Containment()):
-    def shingles(text):
-        words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-        return set(zip(*(words[at:] for at in range(min(rule.shingle_words, len(words))))))
+    def words_of(text):
+        return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
-    sought = [(item_id, shingles(text)) for item_id, text in set(items)]
+    def shingles(words, width):
+        return set(zip(*(words[at:] for at in range(min(width, len(words))))))
+
+    widest = rule.shingle_words
+    sought = [(item_id, shingles(words_of(text), widest)) for item_id, text in set(items)]
     for doc_id, text in set(documents):
-        present = shingles(text)
+        words = words_of(text)
+        present = set().union(*(shingles(words, width + 1) for width in range(widest)))
         for item_id, wanted in sought:
             if wanted and 100 * len(wanted & present) >= rule.percent * len(wanted):
                 yield doc_id, item_id, len(wanted & present), len(wanted)
@@ -42,6 +46,17 @@ def test_items_of_every_size_are_found_right_up_to_the_threshold(spark, configur
     assert len(expected) < len(documents)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = [(size, prose(size, size)) for size in range(1, 6)]
+    documents = [(n, f"{prose(50, 20)} {text.upper()}, {prose(51, 20)}") for n, text in items]
+    four = prose(4, 4)
+    documents += [(6, f"x y {four}"), (7, four), (8, four.replace(" ", " x ", 1))]
+    benchmark = table(spark, items, "item_id long, text string")
+    found = find_benchmark_items(table(spark, documents), benchmark)
+    pairs = [*((n, n) for n, _ in items), (6, 4), (7, 4)]
+    assert bag(found, *COUNTS) == bag((*pair, 1, 1) for pair in pairs)
+
+
 def test_odd_rows_of_both_tables(spark):
     passage = " ".join(prose(5, 30_000).split()[-12:])
     items = [(1, None), (2, "?!"), (3, "One."), (4, "end"), (None, prose(4, 9))]
