@@ -9,11 +9,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.storage.scratch import materialize
+
 BLOOM_FILTER = "word long, bits long, words long"
 
 # Sixteen bits for each key, six of them set, let about one in 250 other keys through.
 KEYS_PER_WORD = 4
 BITS_SET = 6
+# Sixteen megabytes of bits. A screen for more keys than fit these lets more others through.
+MAX_SCREEN_WORDS = 2**21
 
 
 def bloom_filter(rows: DataFrame, key: str) -> DataFrame:
@@ -36,6 +40,30 @@ def with_membership(rows: DataFrame, key: str, bloom: DataFrame, name: str) -> D
     return looked_up.select(*rows.columns, (missing_bits == 0).alias(name))
 
 
+class Screen:
+    """A filter of bounded size for the keys of stored rows, which is asked without a shuffle.
+
+    Put before an exact join with those keys, it spares the join most rows that have no partner.
+    """
+
+    def __init__(self, stored: DataFrame, key: str):
+        self._length = min(stored.count() // KEYS_PER_WORD + 1, MAX_SCREEN_WORDS)
+        hashed = F.xxhash64(key)
+        by_word = stored.groupBy(F.pmod(hashed, self._length).alias("_word"))
+        self._words = F.broadcast(materialize(by_word.agg(F.bit_or(_mask(hashed)).alias("_bits"))))
+
+    def marked(self, rows: DataFrame, key: Column, name: str = "passes") -> DataFrame:
+        """Add the column `name`: true for each of the keys, false for null and most others."""
+        hashed = F.col("_hash")
+        missing_bits = _mask(hashed).bitwiseAND(F.bitwise_not(F.zeroifnull("_bits")))
+        return (
+            rows.withColumn("_key", key)
+            .withColumn("_hash", F.when(F.isnotnull("_key"), F.xxhash64("_key")))
+            .join(self._words, F.pmod(hashed, self._length) == F.col("_word"), "left")
+            .select(*rows.columns, (missing_bits == 0).alias(name))
+        )
+
+
 def _mask(hashed: Column) -> Column:
     """The key's bits within its word, placed by six-bit pieces of a second hash."""
     places = (F.shiftright(F.xxhash64(hashed), 6 * n).bitwiseAND(63) for n in range(BITS_SET))

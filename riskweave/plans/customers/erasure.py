@@ -4,6 +4,9 @@ A text names an e-mail if it is that e-mail, or a JSON object with it as `email`
 row holds the e-mails that its texts name, and a change record also those named by the base64 texts
 in its envelope. Those texts become null, so the other customers of a record survive. Rows that hold
 an erased e-mail in any other way are dropped, and all others are copied byte for byte.
+
+Few rows hold an erased e-mail. Screens pick the rows that may, and only these are parsed,
+digested and compared exactly. The others are never shuffled.
 """
 
 from collections.abc import Mapping
@@ -23,7 +26,8 @@ from riskweave.operators.changes import (
     snapshot_profiles,
     with_customer,
 )
-from riskweave.operators.lookups import broadcast_if_small, shuffled, splittable
+from riskweave.operators.lookups import broadcast_if_small, shuffled
+from riskweave.operators.membership import Screen
 from riskweave.operators.records import with_value_text
 from riskweave.schemas import TEXT, struct_of
 from riskweave.sources.inputs import (
@@ -65,7 +69,10 @@ def removed_customers(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("written", "document")).alias("version"))
         .select("email", "version.*")
     )
-    members = envelopes(changes, struct_of(members=_MEMBERS))
+    # A field's name is either spelt out or has an escaped letter.
+    text = F.col("record_value").cast("string")
+    may_remove = changes.where(text.contains("members") | text.contains("\\u"))
+    members = envelopes(may_remove, struct_of(members=_MEMBERS))
     members = members.select(*RECORD_ORDER, F.explode("members").alias("member"))
     removals = with_customer(members, F.col("member")).groupBy("email", document)
     removals = removals.agg(F.max(record_position()).alias("removed"))
@@ -79,20 +86,25 @@ def erase(tables: Mapping[str, DataFrame], emails: DataFrame, folder: str) -> Da
     A receipt counts the rows that held an e-mail in each table.
     """
     emails = materialize(emails)
-    erased = broadcast_if_small(emails)
+    screen, erased = Screen(emails, "email"), broadcast_if_small(emails)
+
+    def holdings(name: str, rows: DataFrame) -> DataFrame:
+        return _mentions(name, rows, screen).join(erased, "email", "semi")
+
     receipts, copies = emails, {}
     for name, rows in tables.items():
-        held = materialize(_holdings(name, rows, erased))
-        column, texts = TABLES[name]
-        by_row = splittable(held.select("digest", "email").distinct(), "digest")
-        holders = _with_digest(rows, texts).select("digest").join(shuffled(by_row), "digest")
-        counts = holders.groupBy("email").agg(F.count("*").alias(column))
+        found = holdings(name, rows)
+        # A row gives each of its mentions once, so their count is the number of equal rows.
+        held = materialize(found.groupBy(*found.columns).count())
+        holders = held.groupBy("digest", "email").agg(F.max("count").alias("rows"))
+        counts = holders.groupBy("email").agg(F.sum("rows").alias(TABLES[name][0]))
         receipts = receipts.join(shuffled(counts), "email", "left")
         path = table_path(folder, name)
         _cleaned(name, rows, held).write.parquet(path)
         copies[name] = emails.sparkSession.read.schema(rows.schema).parquet(path)
-    left_over = reduce(DataFrame.union, (_holdings(*copy, erased) for copy in copies.items()))
-    if not left_over.isEmpty():
+    left_over = reduce(DataFrame.union, (holdings(*copy) for copy in copies.items()))
+    # Unlike `isEmpty`, a count reads all files side by side.
+    if left_over.count():
         raise RuntimeError(f"The copies in {folder} still hold erased customers")
     return receipts.fillna(0)
 
@@ -106,41 +118,79 @@ def erase_removed_customers(
     return erase(tables, emails, folder or scratch_folder(spark, "erased"))
 
 
-def _with_digest(rows: DataFrame, texts: tuple[str, ...]) -> DataFrame:
+def _digest(texts: tuple[str, ...]) -> Column:
     """Rows with equal texts have one `digest`, and need to be treated alike."""
     each = (F.coalesce(F.sha2(F.col(text).cast("binary"), 256), F.lit("")) for text in texts)
-    return rows.withColumn("digest", F.unhex(F.sha2(F.concat_ws(",", *each), 256)))
+    return F.unhex(F.sha2(F.concat_ws(",", *each), 256)).alias("digest")
 
 
-def _holdings(name: str, rows: DataFrame, erased: DataFrame) -> DataFrame:
-    """The `digest` of the rows that hold an erased `email`, and the `encoded` text if it is one."""
+def _mentions(name: str, rows: DataFrame, screen: Screen) -> DataFrame:
+    """Each `email` that a row holds and that passes the screen, with the row's `hash` and `digest`.
+
+    The text that names it is told by its `place`, and given as `encoded` if it is in base64.
+    """
     _, texts = TABLES[name]
-    rows = _with_digest(rows, texts)
-    plain = F.explode(F.array(*(utf8_text(F.col(text)) for text in texts))).alias("text")
-    found = rows.select("digest", F.lit(None).cast("string").alias("encoded"), plain)
+    identity = [F.xxhash64(*texts).alias("hash"), _digest(texts)]
+    plain = F.posexplode(F.array(*(utf8_text(F.col(text)) for text in texts)))
+    found = _with_named(rows.select(*texts, plain.alias("place", "text")), screen)
+    found = found.select(*identity, "place", F.lit(None).cast("string").alias("encoded"), "named")
     if name == CHANGES:
         parsed = parse_object("value_text", _ENCODED).cast(_DISTINCT_NAMES)
         lists = F.array(F.array("value"), "members", "entries.element", "twins.element")
-        encoded = with_value_text(rows).select("digest", fields_once(parsed))
-        encoded = encoded.select("digest", F.explode(F.flatten(F.array_compact(lists))).alias("it"))
-        found = found.union(encoded.select("*", once(base64_text(F.col("it")))))
-    named = found.select("*", fields_once(parse_object("text", _NAMING)))
-    email = F.explode(F.array_distinct(F.array("text", *_NAMING.names))).alias("email")
-    return named.select("digest", "encoded", email).join(erased, "email", "semi").distinct()
+        items = F.posexplode(F.array_distinct(F.flatten(F.array_compact(lists))))
+        # Here the digest comes first, or a long envelope would be copied for each of its items.
+        encoded = with_value_text(rows).select(*identity, fields_once(parsed))
+        encoded = encoded.select("hash", "digest", items.alias("place", "encoded"))
+        decoded = encoded.select("*", once(base64_text(F.col("encoded"))).alias("text"))
+        found = found.union(_with_named(decoded, screen).select(*found.columns))
+    return found.withColumnRenamed("named", "email")
+
+
+def _with_named(texts: DataFrame, screen: Screen) -> DataFrame:
+    """A row for each e-mail that is `named` by a `text` and passes the screen."""
+    fields = fields_once(parse_object("text", _NAMING)).alias("as_email", "as_customer")
+    named = F.explode(F.array_distinct(F.array("text", "as_email", "as_customer")))
+    mentions = _worth_parsing(texts, screen).select("*", fields).withColumn("named", named)
+    return screen.marked(mentions, F.col("named")).where("passes")
+
+
+def _worth_parsing(texts: DataFrame, screen: Screen) -> DataFrame:
+    """The rows without those whose `text` plainly names no e-mail that passes the screen.
+
+    Without escapes and single quotes, names and strings stand in a document just as they read. If
+    a name then occurs once and a string follows it, the field has that value or none.
+    """
+    text, rest = F.col("text"), F.col("rest")
+    marked = screen.marked(texts, text)
+    may_name = F.col("passes") | text.contains("\\") | text.contains("'")
+    marked = marked.withColumn("may_name", may_name)
+    for name in (f'"{field}"' for field in _NAMING.names):
+        after_name = F.when(text.contains(name), F.substring_index(text, name, -1))
+        next_string = F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
+        is_string = F.trim(F.substring_index(rest, '"', 1)) == ":"
+        occurs_once = F.substring_index(text, name, 2) == text
+        is_unclear = rest.isNotNull() & ~(is_string & occurs_once)
+        marked = screen.marked(marked.drop("passes").withColumn("rest", after_name), next_string)
+        marked = marked.withColumn("may_name", F.expr("may_name OR passes") | is_unclear)
+    return marked.where("may_name").select(*texts.columns)
 
 
 def _cleaned(name: str, rows: DataFrame, held: DataFrame) -> DataFrame:
-    findings = held.groupBy("digest").agg(
-        F.max(F.isnull("encoded")).alias("in_plain"), F.collect_set("encoded").alias("doomed")
+    _, texts = TABLES[name]
+    findings = materialize(
+        held.groupBy("hash", "digest").agg(
+            F.max(F.isnull("encoded")).alias("in_plain"), F.collect_set("encoded").alias("doomed")
+        )
     )
-    digested = _with_digest(rows, TABLES[name][1])
-    kept = digested.join(broadcast_if_small(materialize(findings)), "digest", "left")
+    marked = Screen(findings, "hash").marked(rows, F.xxhash64(*texts), "_suspect")
+    suspects = marked.where("_suspect").select("*", _digest(texts))
+    kept = suspects.join(broadcast_if_small(findings.drop("hash")), "digest", "left")
     kept = kept.where("in_plain IS NOT TRUE")
     if name == CHANGES:
         value = F.col("record_value")
         blanked = _with_nulls(value, F.col("doomed"))
         kept = kept.withColumn("record_value", F.when(F.isnull("doomed"), value).otherwise(blanked))
-    return kept.select(*rows.columns)
+    return marked.where("NOT _suspect").drop("_suspect").union(kept.select(*rows.columns))
 
 
 def _with_nulls(document: Column, doomed: Column) -> Column:
