@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.ordering import RECORD_ORDER
 from riskweave.functions.times import WITH_MICROSECONDS
-from riskweave.session import shuffle_tasks
+from riskweave.operators.shares import in_shares, tasks_for
 
 # A slice holds about this part of an average task, so that several in one task do no harm.
 SLICES_PER_TASK = 8
@@ -26,13 +26,14 @@ class Timeline:
     """The rows of each key in an order.
 
     `slice_of` must never fall as that order advances. Where only some keys have several slices,
-    `is_cut` tells which.
+    `is_cut` tells which. Where the `size` in rows is known, the number of tasks follows it.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_of: Column
     is_cut: Column | None = None
+    size: int = 0
 
     @classmethod
     def measured(
@@ -41,12 +42,13 @@ class Timeline:
         """A timeline that cuts the hot keys of `rows` into even slices, and leaves the rest whole.
 
         The cuts are taken from a sample, so bursts and rows of one instant are divided too. The
-        size of the sample follows the number of tasks and not the number of rows. `rows` should
-        be stored, as they are read here already.
+        sample has a few dozen rows for each task. `rows` should be stored, as they are read here
+        already.
         """
         key, position = F.xxhash64(*keys), F.struct(F.xxhash64(*keys).alias("_key"), *order)
-        wanted = shuffle_tasks(rows.sparkSession) * SLICES_PER_TASK * _SAMPLED_PER_SLICE
-        sample = rows.sample(wanted / max(rows.count(), wanted), seed=0)
+        size = rows.count()
+        wanted = tasks_for(rows.sparkSession, size) * SLICES_PER_TASK * _SAMPLED_PER_SLICE
+        sample = rows.sample(wanted / max(size, wanted), seed=0)
         cuts = sample.agg(F.sort_array(F.collect_list(position)).alias("sampled")).select(
             F.filter("sampled", _fills_a_slice).alias("cuts")
         )
@@ -56,7 +58,7 @@ class Timeline:
         known_cuts = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType, WITH_MICROSECONDS)
         is_cut = key.isin(hot_keys)
         slice_of = F.when(is_cut, _rank(position, known_cuts, count)).otherwise(0)
-        return cls(keys, order, slice_of, is_cut)
+        return cls(keys, order, slice_of, is_cut, size)
 
     def steps(self, rows: DataFrame, value: str, keep: Column) -> DataFrame:
         """Add `previous`, the `value` of the key's row before, and keep the rows that meet `keep`.
@@ -66,7 +68,7 @@ class Timeline:
         inside = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
         on_edge = F.col("previous").isNull() | F.lead(F.lit(True)).over(inside).isNull()
         local = (
-            rows.withColumn("_slice", self.slice_of)
+            in_shares(rows.withColumn("_slice", self.slice_of), self.size, *self.keys, "_slice")
             .withColumn("previous", F.lag(value).over(inside))
             .withColumn("_inner_slice", F.when(~on_edge, F.col("_slice")))
             .where(F.col("_inner_slice").isNull() | keep)
@@ -98,6 +100,7 @@ class Timeline:
         opened = sliced.withColumn("_given", F.lit(True)).unionByName(
             openers.withColumn("_given", F.lit(False)), allowMissingColumns=True
         )
+        opened = in_shares(opened, self.size, *self.keys, "_slice")
         inside = _earlier(Window.partitionBy(*self.keys, "_slice").orderBy("_given", *self.order))
         return (
             opened.withColumns({name: fold(value).over(inside) for name, value in results.items()})

@@ -1,14 +1,18 @@
 """How long pairs take from the input topics to the output topic: how stale the graph gets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.functions.ordering import RECORD_ID
 from riskweave.functions.times import utc_day
 from riskweave.operators.changes import profiles
 from riskweave.operators.deliveries import with_content
+from riskweave.operators.lanes import Lanes
 from riskweave.operators.lookups import shuffled
+from riskweave.operators.pairs import join_sides, meet_in_lane
 from riskweave.operators.percentiles import exact_percentiles
 from riskweave.operators.risk import attributed_scores
+from riskweave.operators.shares import in_shares, tasks_for
 from riskweave.operators.timelines import Timeline
 from riskweave.sources.inputs import read_changes, read_published, read_risk_events
 from riskweave.storage.scratch import materialize
@@ -25,28 +29,19 @@ def daily_latency(written: DataFrame, scores: DataFrame, published: DataFrame) -
     is published from then on delivers it. Pairs and records are put on one timeline per content,
     which runs backwards and carries the latest record seen.
     """
-    versions = written.groupBy("email", "birthYear", F.col("record_ts").alias("profile_ts"))
-    sent = scores.groupBy("customer", "score", "record_ts").count()
-    due = versions.agg(F.count("*").alias("versions")).join(
-        shuffled(sent), F.expr("email = customer")
-    )
-    due = due.select(
-        *_CONTENT,
-        F.unix_micros(F.greatest("profile_ts", "record_ts")).alias("at"),
-        F.expr("versions * count AS pairs"),
-    )
     delivered = with_content(published).where("email = customer")
-    events = materialize(
-        due.union(delivered.select(*_CONTENT, F.unix_micros("record_ts"), F.lit(0)))
-        .groupBy(*_CONTENT, "at")
-        .agg(F.sum("pairs").alias("pairs"), F.expr("max(if(pairs = 0, at, NULL)) AS delivery"))
-        .withColumn("backwards", -F.col("at"))
+    delivered = delivered.select(
+        *_CONTENT, F.unix_micros("record_ts").alias("at"), F.lit(0).alias("pairs"), "record_offset"
     )
-    followed = Timeline.measured(events, _CONTENT, ["backwards"]).running(
-        events, F.min, next_delivery="delivery"
+    events = _due_pairs(written, scores).unionByName(delivered, allowMissingColumns=True)
+    events = materialize(events.withColumn("score", _score_key(F.col("score")))).withColumns(
+        {"backwards": -F.col("at"), "delivery": F.expr("if(pairs = 0, at, NULL)")}
     )
+    # The records of an instant come before its pairs, and their offsets let a burst be cut.
+    timeline = Timeline.measured(events, _CONTENT, ["backwards", "pairs", "record_offset"])
+    followed = timeline.running(events, F.min, next_delivery="delivery")
     due_day = utc_day(F.timestamp_micros("at")).alias("due_day")
-    wait = F.expr("(coalesce(delivery, next_delivery) - at) DIV 1000 AS wait")
+    wait = F.expr("(next_delivery - at) DIV 1000 AS wait")
     tallies = materialize(
         followed.where("pairs > 0").groupBy(due_day, wait).agg(F.sum("pairs").alias("count"))
     )
@@ -64,3 +59,34 @@ def publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         attributed_scores(read_risk_events(spark, data_dir)),
         read_published(spark, data_dir),
     )
+
+
+def _due_pairs(written: DataFrame, scores: DataFrame) -> DataFrame:
+    """Numbers of `pairs` of a content that are due `at` a microsecond, one row for each lane.
+
+    A hot account is spread over lanes, so every task counts and joins an even share of the rows.
+    """
+    versions = written.groupBy("email", "birthYear", F.col("record_ts").alias("profile_ts"))
+    identity = (F.min(name).alias(name) for name in RECORD_ID)
+    versions = materialize(versions.agg(F.count("*").alias("versions"), *identity))
+    scores = materialize(scores)
+    size = versions.count() + scores.count()
+    lanes = Lanes.measure(join_sides(versions, scores), tasks_for(scores.sparkSession, size))
+    sent = (
+        in_shares(lanes.spread_risk(scores), size, "customer", "lane")
+        .groupBy("customer", "lane", "score", "record_ts")
+        .count()
+    )
+    return (
+        in_shares(lanes.spread_profiles(versions), size, "email", "profile_lane")
+        .join(shuffled(sent), meet_in_lane())
+        .withColumn("at", F.unix_micros(F.greatest("profile_ts", "record_ts")))
+        .groupBy(*_CONTENT, "profile_lane", "at")
+        .agg(F.expr("sum(versions * count) AS pairs"))
+        .drop("profile_lane")
+    )
+
+
+def _score_key(score: Column) -> Column:
+    """A text that equal scores share. Adding zero turns -0.0 into 0.0."""
+    return (score + F.lit(0).cast("float")).cast("string")
