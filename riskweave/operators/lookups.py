@@ -11,24 +11,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from riskweave.functions.documents import once
-from riskweave.session import broadcast_limit
+from riskweave.session import broadcast_limit, shuffle_tasks
 from riskweave.storage.scratch import materialize
 
 _FIELD_BYTES = 8
+# The most that a task hashes of a side. Unlike a sort, a hash table cannot spill to disk.
+_HASHED_BYTES = 128 * 2**20
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows` with a `lookup`, which is first stored and measured."""
-    return rows.join(broadcast_if_small(materialize(lookup)), key, how)
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", unique: bool = False
+) -> DataFrame:
+    """Join `rows` with a `lookup`, which is first stored and measured by `broadcast_if_small`."""
+    return rows.join(broadcast_if_small(materialize(lookup), unique), key, how)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored side, to be broadcast if it is within the limit and else shuffled."""
+def broadcast_if_small(stored: DataFrame, unique: bool = False) -> DataFrame:
+    """A stored side, to be broadcast if it is within the limit and else shuffled.
+
+    A side whose keys are `unique` divides evenly, so each task can hash its share. The other side
+    then streams past unsorted, and takes no memory however many of its rows have one key.
+    """
     row_bytes = sum(_bytes_of(stored[field.name], field.dataType) for field in stored.schema)
     size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
     # Spark drops a join with an empty side but keeps its shuffle, and then splits no hot key.
-    is_small = size <= max(broadcast_limit(stored.sparkSession), 0)
-    return F.broadcast(stored) if is_small else shuffled(stored)
+    if size <= max(broadcast_limit(stored.sparkSession), 0):
+        return F.broadcast(stored)
+    if unique and size <= _HASHED_BYTES * shuffle_tasks(stored.sparkSession):
+        return stored.hint("shuffle_hash")
+    return shuffled(stored)
 
 
 def shuffled(side: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def score_bands(taken: DataFrame, years: DataFrame, accuracy: int = 1000) -> Dat
     """Per birth year, scores whose ranks are within 1 / `accuracy` of the `QUANTILES`."""
     estimates = F.percentile_approx("score", list(QUANTILES.values()), accuracy)
     return (
-        join_lookup(taken, years, "customer")
+        join_lookup(taken, years, "customer", unique=True)
         .groupBy("birthYear")
         .agg(
             F.count("*").alias("readings"),

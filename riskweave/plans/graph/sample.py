@@ -19,7 +19,7 @@ def sample_per_year(taken: DataFrame, years: DataFrame, size: int, seed: int) ->
     The readings with the lowest lottery numbers win. A year is first dealt over all tasks, and
     only the winners of each part meet, so no task sorts a whole year.
     """
-    tickets = join_lookup(taken, years, "customer").select(
+    tickets = join_lookup(taken, years, "customer", unique=True).select(
         *_DRAWN,
         lottery(seed, *RECORD_ID).alias("number"),
         F.pmod(F.hash(*RECORD_ID), shuffle_tasks(taken.sparkSession)).alias("part"),

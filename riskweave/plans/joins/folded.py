@@ -27,8 +27,8 @@ def join_folded(scores: DataFrame, written: DataFrame) -> DataFrame:
     )
     exact = spellings.select(F.col("email").alias("customer"), F.lit(True).alias("exact"))
     folded = scores.withColumn("folded", once(folded_email(F.col("customer"))))
-    matched = join_lookup(folded, newest_by_folded, "folded")
-    return join_lookup(matched, exact.distinct(), "customer", "left").select(
+    matched = join_lookup(folded, newest_by_folded, "folded", unique=True)
+    return join_lookup(matched, exact.distinct(), "customer", "left", unique=True).select(
         *RECORD_ID, "customer", "email", "birthYear", "score", F.isnull("exact").alias("recovered")
     )
 

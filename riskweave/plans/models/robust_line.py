@@ -125,7 +125,8 @@ def _matrix(moments: list[float]) -> np.ndarray:
 def robust_risk_age_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The robust line of all readings' scores on their customers' birth years since 1900."""
     taken = readings(read_risk_events(spark, data_dir))
-    dated = join_lookup(taken, numeric_birth_years(read_changes(spark, data_dir)), "customer")
+    years = numeric_birth_years(read_changes(spark, data_dir))
+    dated = join_lookup(taken, years, "customer", unique=True)
     return huber_line(
         dated.select((F.col("birth_year") - BASE_YEAR).alias("x"), F.col("score").alias("y"))
     )

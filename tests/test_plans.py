@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from riskweave.operators.lookups import join_lookup
 from riskweave.plans.core.decoding import customer_birth_year, risk_scores, sql_view_customers
 from riskweave.plans.core.join import customer_risk_join, sink_records
+from riskweave.plans.graph.bands import approx_score_quantiles
 from riskweave.plans.graph.top_customers import top_risk_per_birth_year
+from riskweave.plans.joins.folded import join_on_folded_email
 from riskweave.plans.scores.rolling import customer_rolling_risk
 from riskweave.plans.topics.offset_gaps import topic_offset_gaps
 from riskweave.sources.inputs import Topics
@@ -80,5 +82,21 @@ def test_a_lookup_is_broadcast_by_its_size_in_memory(spark, configure, limit, jo
     assert join in plan_of(join_lookup(spark.range(10), lookup, "id"))
 
 
+@pytest.mark.parametrize("query", [join_on_folded_email, approx_score_quantiles])
+def test_scores_are_not_sorted_to_meet_a_large_lookup(spark, configure, odd_dir, query):
+    with_broadcasts = query(spark, odd_dir).count()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = query(spark, odd_dir)
+    assert "ShuffledHashJoin" in plan_of(rows) and "SortMergeJoin" not in plan_of(rows)
+    assert rows.count() == with_broadcasts > 0
+
+
+def test_a_lookup_whose_shares_are_too_large_to_hash_is_sorted(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("riskweave.operators.lookups._HASHED_BYTES", 100)
+    joined = join_lookup(spark.range(10), spark.range(1500), "id", unique=True)
+    assert "SortMergeJoin" in plan_of(joined)
+
+
 def test_each_task_keeps_only_its_own_top_customers_before_the_shuffle(spark, odd_dir):
     assert "row_number(), 10, Partial" in plan_of(top_risk_per_birth_year(spark, odd_dir))
